@@ -37,9 +37,14 @@ def with_field_numbers(rows: DataFrame, feeds: FeedSet) -> DataFrame:
     for spec in feeds:
         for column in spec.loaded:
             numbers[column.name][spec.name] = column.field_no
-    notes = {name: {FIELD_NUMBERS: by_feed} for name, by_feed in numbers.items()}
-    fields = [StructField(f.name, f.dataType, True, notes.get(f.name)) for f in rows.schema]
-    return rows.to(StructType(fields))
+    return rows.select(
+        *[
+            rows[name].alias(name, metadata={FIELD_NUMBERS: numbers[name]})
+            if name in numbers
+            else rows[name]
+            for name in rows.columns
+        ]
+    )
 
 
 def item_values(feeds: FeedSet) -> Column:
@@ -67,9 +72,14 @@ def conform_to_target(rows: DataFrame, target: StructType) -> DataFrame:
         names = {target_names.get(address) for address in addresses} or {field.name}
         if len(names) > 1 or not names <= set(target.names):
             raise SpecError(f"the target has no single field for column {field.name}")
-        sources[names.pop()] = f"`{field.name}`"
-    renamed = rows.selectExpr(*[f"{sources.get(name, 'NULL')} AS `{name}`" for name in target.names])
-    return renamed.to(target.toNullable())
+        sources[names.pop()] = field
+
+    def conformed(field: StructField) -> Column:
+        source = sources.get(field.name)
+        value = rows[source.name] if source else F.lit(None).cast(field.dataType)
+        return value if source == field else value.alias(field.name, metadata=field.metadata)
+
+    return rows.select(*map(conformed, target))
 
 
 def explode_values(rows: DataFrame, values: Column, *kept: str) -> DataFrame:

@@ -26,3 +26,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work, if the scan has fewer splits than cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key for work that waits on files or requests, and not on the size of the data.
+
+    There is one partition per core, since Spark would merge small ones into a single task.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)

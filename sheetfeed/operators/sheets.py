@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
+from sheetfeed.operators.partitioning import lookup_table
 from sheetfeed.plans.cleaning import (
     ColumnChoice,
     apply_column_rules,
@@ -18,6 +19,7 @@ from sheetfeed.plans.cleaning import (
 from sheetfeed.plans.spec import KEY, FeedSet
 
 SHEET = ["feed", "file_id"]
+BLOCK = [*SHEET, "block"]
 ROWS_PER_BLOCK = 8192
 BATCH_SIZE = 1000
 
@@ -91,10 +93,21 @@ def renumber_rows(rows: DataFrame) -> DataFrame:
 
 
 def assign_batches(rows: DataFrame, batch_size: int | None = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``: consecutive batches per file from 1, or one per file for ``None``."""
+    """Add ``batch_no``: consecutive batches per file from 1, or one per file for ``None``.
+
+    Only row numbers are sorted. They give the rows at which a file's later batches start, and the
+    full rows look those up, so that they are usually not shuffled at all.
+    """
     if batch_size is None:
         return rows.withColumn("batch_no", F.lit(1))
     if batch_size < 1:
         raise ValueError(f"batch_size must be positive, not {batch_size}")
-    batch_no = F.floor(F.col("row_no") / batch_size) + 1
-    return renumber_rows(rows).withColumn("batch_no", batch_no.cast("int")).drop("row_no")
+    row_no, sheet_row = F.col("row_no"), F.col("sheet_row")
+    later_rows = renumber_rows(rows.select(*SHEET, sheet_row)).where(row_no >= batch_size)
+    starts = later_rows.groupBy(*SHEET, row_block().alias("block")).agg(
+        F.ceil(F.min(row_no) / batch_size).cast("int").alias("n_started"),
+        F.collect_list(F.when(row_no % batch_size == 0, sheet_row)).alias("starts"),
+    )
+    placed = rows.withColumn("block", row_block()).join(lookup_table(starts), BLOCK, "left")
+    n_started = F.col("n_started") + F.size(F.filter("starts", lambda start: start <= sheet_row))
+    return placed.select(*rows.columns, F.coalesce(n_started, F.lit(1)).alias("batch_no"))

@@ -5,6 +5,7 @@ which. A plan therefore has the same small size for ten columns as for several h
 scan serves every feed. All expressions here expect the columns ``feed`` and ``cells``.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -86,7 +87,8 @@ def _treat(
     apply: Callable[..., Column],
     missing: str | None,
 ) -> Column:
-    treatments = sorted({treatment_of(column) for spec in feeds for column in choose(spec)})
+    uses = Counter(treatment_of(column) for spec in feeds for column in choose(spec))
+    treatments = [treatment for treatment, _ in uses.most_common()]
     numbers = feeds.setting(
         lambda spec: [treatments.index(treatment_of(column)) for column in choose(spec)],
         "array<int>",

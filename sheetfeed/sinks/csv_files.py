@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.encoding import csv_line, import_csv_line
 from sheetfeed.functions.expressions import constant
 from sheetfeed.functions.names import derive_output_name
+from sheetfeed.operators.partitioning import spread_by
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.cleaning import all_columns, coerce_columns, column_attribute
 from sheetfeed.plans.spec import FeedSet
@@ -53,7 +54,7 @@ def write_staging_csv(lines: DataFrame, path: str) -> None:
     name = F.col("output_name")
     fits = F.length(F.url_encode(name)) <= LONGEST_NAME_BYTES
     folder_name = F.when(fits, name).otherwise(F.right(name, F.lit(SHORTENED_NAME_LENGTH)))
-    workbooks = lines.withColumn("output_name", folder_name).repartition(*SHEET)
+    workbooks = spread_by(lines.withColumn("output_name", folder_name), *SHEET)
     _publish_lines(workbooks, path, [*SHEET, "output_name"])
 
 
