@@ -17,6 +17,11 @@ LABEL_ROW = 2
 READERS = ("by_ending", "xlsb", "xlsm")
 DEDUP_STAGES = ("after_rules", "before_rules", "none")
 LOAD_MODES = ("reload", "append")
+# Columns that the jobs store beside the item columns.
+RESERVED_NAMES = (
+    "feed", "file_id", "folder", "file_name", "modified_at", "is_current", "sheet_row", "n_rows",
+    "record_id", "loaded_at", "origin", "origin_id", "outcome", "key_value",
+)
 
 
 class SpecError(ValueError):
@@ -39,6 +44,8 @@ class ColumnSpec:
         _require_known(f"format rule of {self.name}", self.rule, RULES)
         if not self.name.isidentifier():
             raise SpecError(f"column name {self.name!r} may hold only letters, digits and _")
+        if self.name.lower() in RESERVED_NAMES:
+            raise SpecError(f"column name {self.name!r} is reserved")
         if self.position < 0 or self.field_no < 0:
             raise SpecError(f"column {self.name} has a negative position or field number")
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetfeed.sources.tables import SCHEMAS
 from sheetfeed.sql_definitions import with_shared_terms
@@ -34,15 +34,23 @@ def at(month: int, day: int = 1, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2024, month, day, hour, minute, tzinfo=UTC)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(types))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows as a frame; ``schema`` lists the columns or names a table. Omitted values are null."""
+    return spark.createDataFrame(arrow_table(ALL_SCHEMAS.get(schema, schema), rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     """Add one Parquet file of rows to each named table of the folder."""
     for name, rows in tables.items():
-        fields = (field.split() for field in ALL_SCHEMAS[name].split(", "))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(named, schema), table / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(arrow_table(ALL_SCHEMAS[name], rows), table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
