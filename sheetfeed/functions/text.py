@@ -67,5 +67,6 @@ def clean_xml_string(text: Column) -> Column:
 
 def token_set(text: Column) -> Column:
     """The sorted, distinct, upper-cased runs of ASCII letters and digits in the text."""
-    words = F.split(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")), " ")
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), "[^A-Za-z0-9]+", " ")
+    words = F.split(F.upper(spaced), " ")
     return F.sort_array(F.array_distinct(F.array_remove(words, "")))

@@ -8,12 +8,13 @@ The search is exact, yet never pairs up all the files that have some row in comm
 3. The commoner rows are then checked for the partners found.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import set_digest
 from sheetfeed.functions.missing import is_missing
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.partitioning import spread_by
 from sheetfeed.plans.spec import LABEL_ROW
 from sheetfeed.sources.archive import is_readable, last_versions
 from sheetfeed.sources.tables import read_table
@@ -23,86 +24,92 @@ from sheetfeed.workspace import materialize
 def overlapping_files(data_rows: DataFrame) -> DataFrame:
     """The pairs of files that share at least half of the smaller one's distinct, non-empty rows."""
     members = materialize(_distinct_rows(data_rows))
-    contents = materialize(
+    files = materialize(
         members.groupBy("file_id").agg(
             F.count("*").alias("n_rows"), set_digest(F.col("row")).alias("content")
         )
     )
-    originals = materialize(
-        contents.groupBy("content", "n_rows").agg(F.min("file_id").alias("original"))
-    )
+    alike = ["content", "n_rows"]
+    originals = Lookup.of(files.groupBy(*alike).agg(F.min("file_id").alias("original")))
     sizes = originals.select(F.col("original").alias("file_id"), "n_rows")
-    with_themselves = sizes.select(
-        F.col("file_id").alias("small"),
-        F.col("file_id").alias("large"),
-        F.col("n_rows").alias("n_shared"),
-    )
-    pairs = _shared_rows(members.join(sizes, "file_id")).unionByName(with_themselves)
-
-    copies = contents.join(originals, ["content", "n_rows"])
-    for side in ("small", "large"):
-        file = F.struct("file_id", "n_rows").alias(f"{side}_file")
-        pairs = pairs.join(copies.select(F.col("original").alias(side), file), side)
-        pairs = pairs.hint("rebalance") if side == "small" else pairs
-    once = (F.col("small") != F.col("large")) | (F.col("small_file") < F.col("large_file"))
-    a, b = F.least("small_file", "large_file"), F.greatest("small_file", "large_file")
-    return pairs.where(once).select(
-        a["file_id"].alias("file_id_a"),
-        b["file_id"].alias("file_id_b"),
-        a["n_rows"].alias("n_rows_a"),
-        b["n_rows"].alias("n_rows_b"),
-        "n_shared",
-    )
+    with_themselves = sizes.rows.select("file_id", "file_id", "n_rows")
+    pairs = _shared_rows(sizes.join(members, ["file_id"], salt_by="row")).union(with_themselves)
+    return _for_all_copies(pairs, Lookup.of(originals.join(files, alike, salt_by="file_id")))
 
 
 def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping pairs among all current, readable workbooks, such as forgotten copies."""
-    current = last_versions(read_table(spark, data_dir, "sheet_files")).where(is_readable())
+    versions = last_versions(read_table(spark, data_dir, "sheet_files"))
+    current = Lookup.of(versions.where(is_readable()).select("file_id"))
     rows = read_table(spark, data_dir, "sheet_rows").where(F.col("sheet_row") > LABEL_ROW)
-    return overlapping_files(rows.join(lookup_table(current.select("file_id")), "file_id", "semi"))
+    return overlapping_files(current.join(rows, ["file_id"], "semi", salt_by="sheet_row"))
 
 
 def _distinct_rows(data_rows: DataFrame) -> DataFrame:
     """``(file_id, row)``, a row being the digest of its present cells and their positions."""
-    present = F.transform(
-        "cells", lambda cell, i: F.when(~is_missing(cell), F.concat_ws(":", i, F.length(cell), cell))
-    )
-    digests = data_rows.select("file_id", F.sha2(F.concat_ws(",", present), 256).alias("row"))
-    has_value = F.exists("cells", lambda cell: ~is_missing(cell))
-    return digests.where(has_value).distinct()
+
+    def spelled_out(cell: Column, position: Column) -> Column:
+        return F.when(~is_missing(cell), F.concat_ws(":", position, F.octet_length(cell), cell))
+
+    filled = data_rows.where(F.exists("cells", lambda cell: ~is_missing(cell)))
+    row = F.sha2(F.concat_ws(",", F.transform("cells", spelled_out)), 256)
+    return filled.select("file_id", row.alias("row")).distinct()
 
 
 def _shared_rows(members: DataFrame) -> DataFrame:
     """``(small, large, n_shared)`` for the qualifying pairs among ``(file_id, n_rows, row)``."""
-    holders = members.groupBy("row").agg(F.count("*").alias("n_holders"))
-    shared = materialize(members.join(lookup_table(holders.where("n_holders > 1")), "row"))
+    holders = members.groupBy("row").agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    shared = materialize(Lookup.of(holders).join(members, ["row"], salt_by="file_id"))
+    small = Lookup.of(_rarity_limits(shared)).join(shared, ["file_id"], salt_by="row").select(
+        F.col("file_id").alias("small"),
+        F.col("n_rows").alias("n_small"),
+        "row",
+        (F.col("n_holders") <= F.col("rare_up_to")).alias("is_rare"),
+    )
+    large = shared.select(F.col("file_id").alias("large"), F.col("n_rows").alias("n_large"), "row")
 
-    # A row is rare in its file if at least half of the file's rows are as common or more so.
+    pair = ["small", "n_small", "large"]
+    is_smaller = F.struct("n_small", "small") < F.struct("n_large", "large")
+    rare_matches = small.where("is_rare").join(large.hint("merge"), "row").where(is_smaller)
+    partners = Lookup.of(rare_matches.groupBy(*pair).count())
+    to_check = partners.join(small.where("NOT is_rare"), ["small", "n_small"], salt_by="row")
+    common_matches = to_check.join(large.hint("merge"), ["large", "row"], "semi")
+    matches = partners.rows.union(common_matches.select(*pair, F.lit(1)))
+    counted = matches.groupBy(*pair).agg(F.sum("count").alias("n_shared"))
+    return counted.where(2 * F.col("n_shared") >= F.col("n_small")).drop("n_small")
+
+
+def _rarity_limits(shared: DataFrame) -> DataFrame:
+    """Per file, ``rare_up_to``: fewer than half of its rows are in more files than that.
+
+    A file is left out if less than half of its rows are shared with any other file at all.
+    """
     levels = shared.groupBy("file_id", "n_rows", "n_holders").count()
     commonest_first = Window.partitionBy("file_id").orderBy(F.desc("n_holders"))
-    limits = (
+    return (
         levels.withColumn("n_as_common", F.sum("count").over(commonest_first))
         .where(2 * F.col("n_as_common") >= F.col("n_rows"))
         .groupBy("file_id")
         .agg(F.max("n_holders").alias("rare_up_to"))
     )
-    small = shared.join(lookup_table(limits), "file_id").select(
-        F.col("file_id").alias("small"),
-        F.col("n_rows").alias("n_small"),
-        "row",
-        (F.col("n_holders") <= F.col("rare_up_to")).alias("is_rare"),
-    )
-    large = shared.select(F.col("file_id").alias("large"), F.col("n_rows").alias("n_large"), "row")
 
-    is_smaller = F.array("n_small", "small") < F.array("n_large", "large")
-    rare_matches = small.where("is_rare").join(large, "row").where(is_smaller)
-    partners = materialize(rare_matches.groupBy("small", "n_small", "large").count())
-    common_matches = (
-        small.where("NOT is_rare")
-        .join(partners.select("small", "large"), "small")
-        .join(large, ["large", "row"], "semi")
-        .select("small", "n_small", "large", F.lit(1).alias("count"))
+
+def _for_all_copies(pairs: DataFrame, copies: Lookup) -> DataFrame:
+    """Expand pairs of originals, or of an original with itself, to the pairs of their copies."""
+
+    def copies_of(side: str) -> Lookup:
+        file = F.struct("file_id", "n_rows").alias(f"{side}_file")
+        return copies.select(F.col("original").alias(side), file)
+
+    half_expanded = copies_of("small").join(pairs, ["small"], salt_by="large")
+    spread = spread_by(half_expanded, "small_file")
+    expanded = copies_of("large").join(spread, ["large"], salt_by="small_file")
+    once = (F.col("small") != F.col("large")) | (F.col("small_file") < F.col("large_file"))
+    a, b = F.least("small_file", "large_file"), F.greatest("small_file", "large_file")
+    return expanded.where(once).select(
+        a["file_id"].alias("file_id_a"),
+        b["file_id"].alias("file_id_b"),
+        a["n_rows"].alias("n_rows_a"),
+        b["n_rows"].alias("n_rows_b"),
+        "n_shared",
     )
-    totals = partners.unionByName(common_matches).groupBy("small", "n_small", "large")
-    counted = totals.agg(F.sum("count").alias("n_shared"))
-    return counted.where(2 * F.col("n_shared") >= F.col("n_small")).drop("n_small")

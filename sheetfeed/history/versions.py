@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import digest, set_digest
 from sheetfeed.operators.ordering import hour_block, with_neighbours
-from sheetfeed.operators.partitioning import lookup_table
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sources.archive import PATH, VERSION_ORDER, Archive, is_readable, read_archive

@@ -7,7 +7,7 @@ from sheetfeed.functions.encoding import import_csv_line
 from sheetfeed.functions.numbers import parse_number
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.ordering import keep_first
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.plans.cleaning import column_attribute, loaded_columns
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.csv_files import write_feed_csv
@@ -37,12 +37,13 @@ def upsert(archive: Archive, target: Table) -> None:
     incoming = materialize(archive.newest_records().drop("modified_at"))
     old = target.read().withColumn("key_value", parse_number(F.col(KEY)))
     old_keys = old.groupBy(*ITEM).agg(F.min("record_id").alias("record_id"))
-    matched = lookup_table(old_keys.join(incoming, ITEM, "semi"))
-    kept = old.join(matched, ITEM, "anti").withColumn("outcome", F.lit("kept"))
+    matched = Lookup.of(old_keys.join(incoming, ITEM, "semi"))
+    unmatched = matched.join(old, ITEM, "anti", salt_by=F.struct("origin_id", "sheet_row"))
+    kept = unmatched.withColumn("outcome", F.lit("kept"))
     merged = (
         target_rows(incoming, archive.feeds)
         .drop("record_id")
-        .join(matched.withColumn("outcome", F.lit("updated")), ITEM, "left")
+        .join(matched.hinted.withColumn("outcome", F.lit("updated")), ITEM, "left")
         .withColumn("outcome", F.coalesce("outcome", F.lit("inserted")))
     )
     target.replace(kept.unionByName(merged, allowMissingColumns=True).drop("key_value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.numbers import parse_number
 from sheetfeed.functions.text import token_set, unescape_xml
 from sheetfeed.mastering.identity import with_clusters
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.similarity import similar_sets
 from sheetfeed.sources.tables import read_table
@@ -48,11 +49,11 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
             _price_band().alias("band"),
         )
     )
-    sets = materialize(items.groupBy("is_coded", "tokens").agg(F.min("record_id").alias("id")))
-    described = items.join(sets.hint("merge"), ["is_coded", "tokens"])
+    sets = Lookup.of(items.groupBy("is_coded", "tokens").agg(F.min("record_id").alias("id")))
+    described = sets.join(items, ["is_coded", "tokens"], salt_by="record_id")
     uncoded = described.where("NOT is_coded")
 
-    pairs = similar_sets(sets, threshold, across="is_coded")
+    pairs = similar_sets(sets.rows, threshold, across="is_coded")
     both_ways = F.array(
         F.struct(F.col("id_a").alias("id"), F.col("id_b").alias("uncoded_id")),
         F.struct(F.col("id_b").alias("id"), F.col("id_a").alias("uncoded_id")),
@@ -73,7 +74,8 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
         + PRICE_WEIGHT * same_price.cast("int")
     )
     wanted = _by_evidence(uncoded.drop("cluster_id"), band_offsets=(0,))
-    scored = wanted.join(materialize(best_offers), ["id", "evidence"], "left").select(
+    offered = Lookup.of(best_offers).join(wanted, ["id", "evidence"], "left", salt_by="record_id")
+    scored = offered.select(
         "record_id",
         "cluster_id",
         "similarity",

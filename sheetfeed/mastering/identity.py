@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.identifiers import numeric_code, part_key
 from sheetfeed.functions.text import strip_to_null
 from sheetfeed.operators.graph import connected_components, shortest_paths
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.voting import best_supported
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.tables import read_table
@@ -15,46 +15,20 @@ from sheetfeed.workspace import materialize, new_folder
 MASTER_COLUMNS = ("manufacturer", "manufacturer_part_no", "long_description", "product_category", "uop")
 
 
-def with_codes(records: DataFrame) -> DataFrame:
-    """Add the usable ``stock_code`` and ``part_code``, marked so that the two never compare equal."""
-    return records.withColumns(
-        {
-            "stock_code": F.concat(F.lit("#"), numeric_code(F.col("sim"))),
-            "part_code": part_key(F.col("manufacturer_part_no")),
-        }
-    )
-
-
 def with_clusters(records: DataFrame) -> DataFrame:
-    """Add the codes, ``cluster_id`` (the lowest linked ``record_id``) and ``cluster_size``.
+    """Add ``cluster_id``, the lowest linked ``record_id``, and ``cluster_size``.
 
-    The graph has a node per code and not per record, so a common product is no larger in it than a
-    rare one. A code is named by its first record, which already merges the codes that always appear
-    together, and leaves few edges for the search.
+    Also adds ``code``: the record's stock number, or else its part key, or null if it has neither.
     """
-    coded = with_codes(records)
-    own_code = F.coalesce("stock_code", "part_code")
-    pairs = materialize(
-        coded.groupBy("stock_code", "part_code").agg(
-            F.min("record_id").alias("first_record"), F.count("*").alias("n_records")
-        )
-    )
-    ends = pairs.withColumn("code", F.explode(F.array_compact(F.array("stock_code", "part_code"))))
-    codes = materialize(
-        ends.groupBy("code").agg(
-            F.min("first_record").alias("node"),
-            F.sum(F.when(F.col("code") == own_code, F.col("n_records"))).alias("n_records"),
-        )
+    # The mark keeps a stock number from ever equalling a part key.
+    stock_code = F.concat(F.lit("#"), numeric_code(F.col("sim")))
+    part_code = part_key(F.col("manufacturer_part_no"))
+    pairs = records.groupBy(stock_code.alias("stock_code"), part_code.alias("part_code")).agg(
+        F.min("record_id").alias("first_record"), F.count("*").alias("n_records")
     )
-    nodes = codes.select("code", "node")
-    edges = pairs.join(nodes.toDF("stock_code", "src"), "stock_code")
-    edges = edges.join(nodes.toDF("part_code", "dst"), "part_code")
-    placed = codes.where(F.col("n_records") > 0).join(connected_components(edges), "node", "left")
-    placed = placed.select("code", "n_records", F.coalesce("component", "node").alias("cluster_id"))
-    sizes = materialize(placed.groupBy("cluster_id").agg(F.sum("n_records").alias("cluster_size")))
-    clusters = lookup_table(placed.join(sizes, "cluster_id").drop("n_records"))
-    clustered = coded.withColumn("code", own_code).join(clusters, "code", "left")
-    return clustered.withColumns(
+    coded = records.withColumn("code", F.coalesce(stock_code, part_code))
+    clusters = _clusters_by_code(materialize(pairs))
+    return clusters.join(coded, ["code"], "left", salt_by="record_id").withColumns(
         {
             "cluster_id": F.coalesce("cluster_id", "record_id"),
             "cluster_size": F.coalesce("cluster_size", F.lit(1)),
@@ -95,3 +69,32 @@ def golden_item_records(spark: SparkSession, data_dir: str, out_dir: str | None
 def substitute_part_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains of substitutes that the quotes in ``hosted_records`` allow."""
     return substitutes(read_table(spark, data_dir, "hosted_records"))
+
+
+def _clusters_by_code(pairs: DataFrame) -> Lookup:
+    """``(code, cluster_id, cluster_size)`` from the distinct pairs of codes that records carry.
+
+    The graph has a node per code and not per record, so a common product is no larger in it than a
+    rare one. A code is named by its first record, which already merges the codes that always appear
+    together, and leaves few edges for the search.
+    """
+    is_own = F.col("code") == F.coalesce("stock_code", "part_code")
+    ends = pairs.withColumn("code", F.explode(F.array_compact(F.array("stock_code", "part_code"))))
+    codes = Lookup.of(
+        ends.groupBy("code").agg(
+            F.min("first_record").alias("node"),
+            F.sum(F.when(is_own, F.col("n_records"))).alias("n_records"),
+        )
+    )
+    edges = pairs
+    for code, end in (("stock_code", "src"), ("part_code", "dst")):
+        nodes = codes.select(F.col("code").alias(code), F.col("node").alias(end))
+        edges = nodes.join(edges, [code], salt_by="first_record")
+    leaders = connected_components(edges).hinted
+    placed = codes.rows.where(F.col("n_records") > 0).join(leaders, "node", "left")
+    placed = materialize(placed.withColumn("leader", F.coalesce("leader", "node")))
+    totals = placed.groupBy("leader").agg(
+        F.min("node").alias("cluster_id"), F.sum("n_records").alias("cluster_size")
+    )
+    clustered = Lookup.of(totals).join(placed, ["leader"], salt_by="code")
+    return Lookup.of(clustered.select("code", "cluster_id", "cluster_size"))

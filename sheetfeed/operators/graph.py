@@ -7,38 +7,30 @@ stored, so plans stay short and a lost executor repeats only part of one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.workspace import materialize, materialize_and_count, materialize_with
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node with an edge; a component is named by its lowest node.
+def connected_components(edges: DataFrame) -> Lookup:
+    """``(node, leader)`` for each node with an edge; connected nodes have one of them as leader.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In every pass each node
     is replaced by its neighbour, or itself, with the lowest hash, which shrinks the graph by a
     constant factor. That is an aggregate, so a node with very many neighbours is no burden.
     """
-    edges = materialize(_simple(edges))
-    passes = []
+    edges, passes = materialize(_simple(edges)), []
     while True:
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        rank = {end: F.xxhash64(end, F.lit(len(passes))) for end in ("src", "dst")}
-        lower_end = F.when(rank["src"] < rank["dst"], F.col("src")).otherwise(F.col("dst"))
-        leader = F.min_by(lower_end, F.least(*rank.values())).alias("leader")
-        leaders = materialize(ends.groupBy("node").agg(leader))
-        passes.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
+        passes.append(Lookup.of(_lowest_neighbours(edges, seed=len(passes))))
+        edges = _relabel(_relabel(edges, "src", passes[-1], "dst"), "dst", passes[-1], "src")
         edges, n_edges = materialize_and_count(_simple(edges))
         if not n_edges:
             break
-
-    roots = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
-    names = materialize(roots.groupBy("leader").agg(F.min("node").alias("component")))
-    return roots.join(names, "leader").select("node", "component")
+    leaders = passes.pop()
+    for earlier in reversed(passes):
+        followed = _relabel(earlier.rows, "leader", leaders, "node")
+        # Relabelling keeps the size of a table, so a small one needs no measuring again.
+        leaders = Lookup(followed, True) if earlier.is_small else Lookup.of(followed)
+    return leaders
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -67,6 +59,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    src_rank, dst_rank = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
+    lower_end = F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst"))
+    ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
+    return ends.groupBy("node").agg(F.min_by(lower_end, F.least(src_rank, dst_rank)).alias("leader"))
+
+
+def _relabel(pairs: DataFrame, column: str, leaders: Lookup, other_column: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+    joined = renamed.join(pairs, [column], "left", salt_by=other_column)
+    return joined.select(other_column, F.coalesce("_leader", column).alias(column))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Undirected edges, each once and without loops."""
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")

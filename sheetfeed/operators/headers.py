@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.expressions import once, resize
 from sheetfeed.functions.missing import is_missing, missing_to_null
 from sheetfeed.functions.text import WHITE_SPACE, fold_label
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.operators.sheets import join_blocks, skip_header_rows
 from sheetfeed.plans.spec import LABEL_ROW, FeedSet, FeedSpec
 

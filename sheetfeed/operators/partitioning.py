@@ -1,25 +1,6 @@
-"""Choices of join strategy and parallelism that depend on the size of the data."""
+"""Parallelism for work whose cost Spark cannot tell from the size of the data."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from sheetfeed.workspace import materialize_with
-
-BROADCAST_SETTING = "spark.sheetfeed.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
-
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Store and measure the smaller side of a join: broadcast if it is small, else sort-merge.
-
-    Spark judges by compressed file sizes, which here can be a hundredth of the truth, and adapts
-    only after it has shuffled the large side. Beyond the limit, a stored side also gives the join
-    the shape in which adaptive execution can split a hot key.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    stored, totals = materialize_with(frame, n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if totals["n_bytes"] <= limit else "merge")
 
 
 def spread(scan: DataFrame) -> DataFrame:

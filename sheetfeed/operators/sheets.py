@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.plans.cleaning import (
     ColumnChoice,
     apply_column_rules,

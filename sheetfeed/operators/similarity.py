@@ -12,8 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfeed.operators.partitioning import lookup_table
-from sheetfeed.workspace import materialize
+from sheetfeed.operators.lookups import Lookup
 
 # Tokens per signature, by the size of a pair's smaller set. Large sets have too many combinations.
 SIGNATURE_TOKENS_UP_TO_SIZE = {24: 3, 96: 2}
@@ -29,13 +28,13 @@ def similar_sets(sets: DataFrame, threshold: float, across: str | None = None) -
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     t = Fraction(threshold).limit_denominator(10**6)
     side = F.col(across) if across else F.lit(True)
-    ordered = materialize(_rarest_first(sets.select("id", side.alias("side"), "tokens")))
+    ordered = Lookup.of(_rarest_first(sets.select("id", side.alias("side"), "tokens")))
 
     size = F.col("size")
     overlap_with_larger, overlap_with_smaller = _ceil(size, 2 * t / (1 + t)), _ceil(size, t)
-    as_smaller = ordered.withColumn("k", _signature_length(size, t))
+    as_smaller = ordered.rows.withColumn("k", _signature_length(size, t))
     lengths = F.transform(F.sequence(overlap_with_smaller, size), lambda n: _signature_length(n, t))
-    as_larger = ordered.withColumn("k", F.explode(F.array_distinct(lengths)))
+    as_larger = ordered.rows.withColumn("k", F.explode(F.array_distinct(lengths)))
     if across:
         as_larger = as_larger.withColumn("side", ~F.col("side"))
     small = _signatures(as_smaller, overlap_with_larger).toDF("signature", "small", "n_small")
@@ -47,9 +46,9 @@ def similar_sets(sets: DataFrame, threshold: float, across: str | None = None) -
         .select("small", "large")
         .distinct()
     )
-    for end in ("small", "large"):
+    for end, other_end in (("small", "large"), ("large", "small")):
         tokens = ordered.select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
-        candidates = candidates.join(tokens.hint("merge"), end)
+        candidates = tokens.join(candidates, [end], salt_by=other_end)
     n_shared = F.size(F.array_intersect("small_tokens", "large_tokens"))
     n_either = F.size("small_tokens") + F.size("large_tokens") - n_shared
     return candidates.where(n_shared >= _ceil(n_either, t)).select(
@@ -72,9 +71,9 @@ def _signature_length(smaller_size: Column, t: Fraction) -> Column:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("id", "side", F.explode("tokens").alias("token"))
-    repeated = lookup_table(tokens.groupBy("token").count().where(F.col("count") > 1))
+    repeated = Lookup.of(tokens.groupBy("token").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    counted = tokens.join(repeated, "token", "left")
+    counted = repeated.join(tokens, ["token"], "left", salt_by="id")
     return counted.groupBy("id", "side").agg(
         by_rarity.alias("tokens"), F.count("*").cast("int").alias("size")
     )

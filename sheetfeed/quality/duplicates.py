@@ -7,7 +7,7 @@ from sheetfeed.functions.expressions import digest
 from sheetfeed.functions.numbers import parse_number
 from sheetfeed.functions.text import strip_to_null
 from sheetfeed.operators.audit import count_repeats
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import SHEET, clean_rows
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.target import RECORD_COLUMNS, has_positive_key, purge_where
@@ -30,15 +30,14 @@ def discarded_rows(archive: Archive) -> DataFrame:
     """
     keyed, item = archive.keyed_rows(), [*SHEET, KEY]
     keys = keyed.groupBy(*item).agg(F.min("sheet_row").alias("kept_row"), F.count("*").alias("n"))
-    repeated = lookup_table(keys.where(F.col("n") > 1).drop("n"))
-    rivals = materialize(clean_rows(keyed.join(repeated, item), archive.feeds))
+    repeated = Lookup.of(keys.where(F.col("n") > 1).drop("n"))
+    contested = repeated.join(keyed, item, salt_by="sheet_row")
+    rivals = materialize(clean_rows(contested, archive.feeds))
     is_kept = F.col("sheet_row") == F.col("kept_row")
-    winners = rivals.where(is_kept).select(*item, F.col("item_values").alias("kept_values"))
-    differing = F.filter("item_values", lambda value, i: value != F.get("kept_values", i))
-    return (
-        rivals.where(~is_kept)
-        .join(winners.hint("merge"), item)
-        .select(*SHEET, "sheet_row", KEY, "kept_row", F.size(differing).alias("n_differing"))
+    winners = Lookup.of(rivals.where(is_kept).select(*item, F.col("item_values").alias("kept")))
+    differing = F.filter("item_values", lambda value, i: value != F.get("kept", i))
+    return winners.join(rivals.where(~is_kept), item, salt_by="sheet_row").select(
+        *SHEET, "sheet_row", KEY, "kept_row", F.size(differing).alias("n_differing")
     )
 
 

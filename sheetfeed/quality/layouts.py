@@ -9,7 +9,7 @@ from sheetfeed.functions.text import fold_label
 from sheetfeed.operators import sheets
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.headers import folded_labels, locate_columns, with_header
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.cleaning import all_columns, column_attribute, loaded_columns
 from sheetfeed.plans.spec import KEY, LABEL_ROW, FeedSpec

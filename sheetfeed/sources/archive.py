@@ -16,7 +16,7 @@ from sheetfeed.operators import sheets
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.headers import label_blocks, promote_header_row
 from sheetfeed.operators.ordering import keep_first
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sources.config import read_feeds

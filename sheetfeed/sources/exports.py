@@ -28,7 +28,7 @@ def scan_export_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame
     """A folder of one feed's UTF-8 CSV files, in the layout of ``staged_files``."""
     text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
     return scan_folder(spark, folder).select(
-        F.xxhash64("file_id", "modified_at").alias("file_id"),
+        "file_id",
         F.lit(feed).alias("feed"),
         "file_name",
         F.col("modified_at").alias("staged_at"),

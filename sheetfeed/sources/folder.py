@@ -2,6 +2,7 @@
 
 Only files directly in the folder are read. Like every Spark file source, this passes over empty
 files and names that start with ``_`` or ``.``, so uploads in progress can use such a name.
+As in the archive, a ``file_id`` names one save of a file, so an edited file gets a new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from sheetfeed.plans.spec import LANDING_FOLDER, FeedSet
 from sheetfeed.sources.tables import ANY_FILE_AGE, literal_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# People remove files at any time, also between their listing and their reading.
+MAY_VANISH = {"ignoreMissingFiles": "true"}
 
 
 def scan_folder(spark: SparkSession, folder: str, feeds: FeedSet | None = None) -> DataFrame:
     """The folder's files. With ``feeds``, files without any of their tokens are never opened."""
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**MAY_VANISH)
     return _as_files(reader.load(literal_path(folder), pathGlobFilter=_name_pattern(feeds)))
 
 
@@ -24,7 +27,7 @@ def stream_folder(
 ) -> DataFrame:
     """The files that arrive in the folder, each path once; later edits of a file are not seen."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_trigger, **ANY_FILE_AGE)
+    reader = reader.options(maxFilesPerTrigger=files_per_trigger, **ANY_FILE_AGE, **MAY_VANISH)
     return _as_files(reader.load(literal_path(folder), pathGlobFilter=_name_pattern(feeds)))
 
 
@@ -37,7 +40,7 @@ def _name_pattern(feeds: FeedSet | None) -> str:
 
 def _as_files(listing: DataFrame) -> DataFrame:
     return listing.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.lit(LANDING_FOLDER).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),

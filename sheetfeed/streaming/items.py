@@ -12,7 +12,7 @@ from sheetfeed.operators import sheets
 from sheetfeed.operators.columns import item_values, to_named_columns
 from sheetfeed.operators.files import assign_feeds, taken_by_any
 from sheetfeed.operators.ordering import keep_first
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sinks.table import Table
@@ -129,10 +129,11 @@ def start_keep_first(
     Widths are not checked, because a sheet is never known to be complete.
     """
     kept = first_rows_table(rows.sparkSession, out_dir)
-    taken = lookup_table(assign_feeds(versions.where(is_readable()), feeds).select(*SHEET))
+    taken = Lookup.of(assign_feeds(versions.where(is_readable()), feeds).select(*SHEET))
 
     def update(arrived: DataFrame, tag: str) -> None:
-        data_rows = sheets.skip_header_rows(arrived.join(taken, "file_id"), feeds)
+        by_feed = taken.join(arrived, ["file_id"], salt_by="sheet_row")
+        data_rows = sheets.skip_header_rows(by_feed, feeds)
         keyed = sheets.with_item_key(data_rows, feeds).withColumn("n_rows", F.lit(1))
         kept.add(to_named_columns(sheets.clean_rows(_first_with_count(keyed), feeds), feeds), tag)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetfeed.monitoring.receipts import is_kind, with_outcomes
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.ordering import keep_first
-from sheetfeed.operators.partitioning import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sinks.table import Table
@@ -56,7 +56,8 @@ def start_receipt_windows(
     changed = counts.withColumn("window", F.col("window.start"))
     changed = changed.withColumnRenamed("window", "window_start")
     table = windows_table(receipts.sparkSession, out_dir)
-    return start(changed, table.add, out_dir, poll_seconds, output_mode="update")
+    # A replayed trigger must be computed again to restore the state; its repeated rows merge away.
+    return start(changed, lambda rows, _: table.add(rows), out_dir, poll_seconds, "update")
 
 
 def delays_table(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -113,10 +114,11 @@ def _first_imports(events: DataFrame, touched: DataFrame) -> DataFrame:
     """``imported_at`` and ``delay_seconds`` for the known saves among the touched files."""
     modified_at, sent_at = F.col("modified_at"), F.col("sent_at")
     known_saves = events.where(modified_at.isNotNull()).drop("sent_at")
-    saves = lookup_table(known_saves.join(touched.select(*SHEET).distinct(), SHEET, "semi"))
-    imports = events.drop("modified_at").join(saves, SHEET).where(sent_at >= modified_at)
+    saves = Lookup.of(known_saves.join(touched.select(*SHEET).distinct(), SHEET, "semi"))
+    matched = saves.join(events.drop("modified_at"), SHEET, salt_by="sent_at")
+    imports = matched.where(sent_at >= modified_at)
     microseconds = F.unix_micros(F.min(sent_at)) - F.unix_micros(F.min(modified_at))
-    return imports.unionByName(saves, allowMissingColumns=True).groupBy(*SHEET).agg(
+    return imports.unionByName(saves.rows, allowMissingColumns=True).groupBy(*SHEET).agg(
         F.min(sent_at).alias("imported_at"),
         F.call_function("div", microseconds, F.lit(10**6)).alias("delay_seconds"),
     )

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sheetfeed.operators.partitioning import BROADCAST_SETTING
+from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING
 from sheetfeed.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -66,4 +66,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def no_broadcasts(set_conf: Callable[[str, str], None]) -> None:
     """Plan every join as it would be planned on very large tables."""
     set_conf(BROADCAST_SETTING, "-1")
+    set_conf(HOT_KEY_SETTING, "3")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

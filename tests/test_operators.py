@@ -74,7 +74,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     hub = [(5000, spoke) for spoke in range(2000, 2500)]
     others = [(random.randrange(-300, 0), random.randrange(-300, 0)) for _ in range(200)]
     edges = [(a, b) for a, b in chain + hub + others * 2 if a != b]
-    found = connected_components(frame(spark, EDGES, edges))
+    leaders = connected_components(frame(spark, EDGES, edges)).rows
+    found = leaders.select("node", F.min("node").over(Window.partitionBy("leader")))
     assert_same_rows(found, plain_graphs.components(edges).items())
 
 
@@ -87,7 +88,7 @@ def test_shortest_paths_through_chains_shortcuts_and_cycles(spark):
 
 
 def test_graphs_without_edges(spark):
-    assert connected_components(frame(spark, EDGES, [])).isEmpty()
+    assert connected_components(frame(spark, EDGES, [])).rows.isEmpty()
     assert shortest_paths(frame(spark, EDGES, [])).isEmpty()
 
 

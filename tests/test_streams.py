@@ -101,7 +101,7 @@ def test_a_watched_folder_shows_edits_and_removals(spark, tmp_path):
         for attempt in count():
             if target.exists() and bag(target.read().select("mdm_sort")) == bag(zip(keys)):
                 return
-            assert query.isActive and attempt < 300
+            assert query.isActive and attempt < 300, query.exception()
             time.sleep(0.3)
 
     save("a", 0, 1)

@@ -115,13 +115,14 @@ def test_price_periods_continue_across_blocks(spark, awkward_dir, entries_per_bl
     assert_same_rows(periods, run_sql(awkward_dir, sql_definitions()["item_price_history"]))
 
 
-def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark, set_conf, tmp_path):
-    set_conf("spark.checkpoint.dir", str(tmp_path))
+def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = materialize(spark.range(2))
+    before = set(shared.iterdir())
     with scratch_scope():
         materialize(spark.range(3))
-        assert len(list(tmp_path.iterdir())) == 2
-    assert len(list(tmp_path.iterdir())) == 1
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
     assert outside.count() == 2
 
 

@@ -136,3 +136,11 @@ def test_a_real_folder_keeps_names_intact(spark, tmp_path, prefilter):
             ("west", names[2], 3, names[2], 1),
         ],
     )
+
+
+def test_a_file_that_is_removed_after_the_listing_is_passed_over(spark, tmp_path):
+    for name in ("stays.xlsb", "goes.xlsb"):
+        (tmp_path / name).write_bytes(b"abc")
+    files = scan_folder(spark, str(tmp_path))
+    (tmp_path / "goes.xlsb").unlink()
+    assert_same_rows(files.select("file_name", "content"), [("stays.xlsb", b"abc")])
