@@ -1,8 +1,7 @@
 """File names."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 
 def has_ending(name: Column, endings: Sequence[str]) -> Column:
     """Whether the name ends with one of ``endings``, in any case. No endings allows any name."""
-    matches = (F.lower(name).endswith(ending.lower()) for ending in endings)
-    return reduce(or_, matches, F.lit(not endings))
+    return name.rlike(rf"(?iu)(?:{'|'.join(map(re.escape, endings))})\z")
 
 
 def format_by_ending(name: Column) -> Column:

@@ -1,6 +1,7 @@
 """The size of each feed's catalog at the end of every month."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,37 +14,36 @@ from sheetfeed.sources.archive import PATH, Archive, newest_first, read_archive
 from sheetfeed.sources.tables import literal_table
 
 DEFAULT_YEAR = 2024
+MONTHS = range(1, 13)
 
 
 def month_end_sizes(archive: Archive, year: int) -> DataFrame:
     """Per feed and month end (UTC): the accepted sheets in force, their records and their keys.
 
-    Each path is reduced to its last version of every month, so each sheet is read at most once.
+    A key has a counter for every month, so no row is copied for each month in which it counts.
     """
-    day = utc_date(F.col("modified_at"))
-    by_year_end = archive.versions.where(F.year(day) <= year)
-    dated = by_year_end.withColumn("first_month", F.month(F.greatest(day, F.lit(date(year, 1, 1)))))
-    monthly = keep_first(dated, [*PATH, "first_month"], newest_first())
-    replaced_in = F.lead("first_month", 1, 13).over(Window.partitionBy(*PATH).orderBy("first_month"))
-    in_force = archive.with_versions(monthly.withColumn("last_month", replaced_in - 1))
-
+    in_force = archive.with_versions(_with_months_in_force(archive.versions, year))
     span = ["first_month", "last_month"]
-    month = F.explode(F.sequence(*span)).alias("month")
-    files = in_force.accepted().select("feed", month).groupBy("feed", "month")
+    sheet_months = in_force.accepted().select("feed", F.explode(F.sequence(*span)).alias("month"))
+    files = sheet_months.groupBy("feed", "month").agg(F.count("*").alias("n_files"))
+
     kept = in_force.keyed_rows(*span).select(*SHEET, KEY, *span).distinct()
-    records = kept.select("feed", KEY, month).groupBy("feed", "month").agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct(F.nullif(F.col(KEY), F.lit(""))).alias("n_keys"),
+    per_key = kept.groupBy("feed", KEY).agg(
+        *[F.expr(f"count_if({m} BETWEEN first_month AND last_month) AS in_{m}") for m in MONTHS]
+    )
+    totals = ", ".join(
+        f"({m} AS month, sum(in_{m}) AS n_records, count_if(in_{m} > 0 AND {KEY} <> '') AS n_keys)"
+        for m in MONTHS
     )
+    per_feed = per_key.groupBy("feed").agg(F.expr(f"array({totals})").alias("months"))
+
     calendar = literal_table(
-        archive.versions.sparkSession,
-        [(feed, number) for feed in archive.feeds.names for number in range(1, 13)],
-        "feed string, month int",
+        archive.versions.sparkSession, product(archive.feeds.names, MONTHS), "feed string, month int"
     )
     month_end = F.last_day(F.make_date(F.lit(year), "month", F.lit(1))).alias("month_end")
     return (
-        calendar.join(files.agg(F.count("*").alias("n_files")), ["feed", "month"], "left")
-        .join(records, ["feed", "month"], "left")
+        calendar.join(files, ["feed", "month"], "left")
+        .join(per_feed.select("feed", F.inline("months")), ["feed", "month"], "left")
         .select("feed", month_end, "n_files", "n_records", "n_keys")
         .fillna(0)
     )
@@ -52,3 +52,13 @@ def month_end_sizes(archive: Archive, year: int) -> DataFrame:
 def month_end_catalog_size(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """How many sheets, records and distinct keys each feed's folder held through the year."""
     return month_end_sizes(read_archive(spark, data_dir), year)
+
+
+def _with_months_in_force(versions: DataFrame, year: int) -> DataFrame:
+    """The versions that stand at some month end of the year, from ``first_month`` to ``last_month``."""
+    day = utc_date(F.col("modified_at"))
+    first_month = F.month(F.greatest(day, F.lit(date(year, 1, 1))))
+    dated = versions.where(F.year(day) <= year).withColumn("first_month", first_month)
+    monthly = keep_first(dated, [*PATH, "first_month"], newest_first())
+    by_month = Window.partitionBy(*PATH).orderBy("first_month")
+    return monthly.withColumn("last_month", F.lead(F.col("first_month") - 1, 1, 12).over(by_month))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.ordering import hour_block, with_neighbours
-from sheetfeed.operators.sheets import SHEET, clean_rows, dedup_keep_first
-from sheetfeed.plans.cleaning import named_columns
+from sheetfeed.operators.sheets import SHEET, keep_columns, kept_records, where_key
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.archive import PATH, VERSION_ORDER, Archive, read_archive
@@ -33,9 +32,9 @@ def value_periods(
     timeline = with_neighbours(entries, ["feed", *PATH], hour_block("modified_at"), VERSION_ORDER)
     places = timeline.select(*SHEET, "position", F.col("next.modified_at").alias("valid_to"))
 
-    rows = archive.narrowed_to(places).keyed_rows(*PATH, "modified_at", "position", "valid_to")
-    cleaned = clean_rows(rows, archive.feeds, named_columns(*columns))
-    sightings = dedup_keep_first(cleaned, archive.feeds).where(F.col(KEY) != "")
+    rows = archive.narrowed_to(places).data_rows(*PATH, "modified_at", "position", "valid_to")
+    rows, feeds = keep_columns(rows, archive.feeds, KEY, *columns)
+    sightings = where_key(kept_records(rows, feeds), F.col(KEY) != "")
     same = ["feed", *PATH, KEY, "item_values"]
     spans = sightings.select(
         *same,
@@ -56,7 +55,7 @@ def value_periods(
         "feed",
         "first_file_id",
         KEY,
-        *[F.get("item_values", i).alias(name) for i, name in enumerate(columns)],
+        *[F.get("item_values", i).alias(name) for i, name in enumerate(columns, 1)],
         (F.col("last") - F.col("first") + 1).alias("n_versions"),
         "valid_from",
         "valid_to",

@@ -28,9 +28,9 @@ def version_changes(archive: Archive) -> DataFrame:
             F.col("next.file_id").alias("next_file_id"),
         ).where(F.coalesce("previous_file_id", "next_file_id").isNotNull())
     )
-    records = archive.narrowed_to(links).kept_records("previous_file_id", "next_file_id")
+    records = archive.narrowed_to(links).kept_digests("previous_file_id", "next_file_id")
     own_comparison = F.when(F.col("previous_file_id").isNotNull(), F.col("file_id"))
-    sides = records.withColumn("content", digest(F.col("item_values"))).select(
+    sides = records.select(
         "feed",
         KEY,
         "content",

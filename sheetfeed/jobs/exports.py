@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfeed.jobs.feeds import stage_workbooks
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.sheets import SHEET, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet
-from sheetfeed.sinks.table import Table, publish
+from sheetfeed.sinks.table import PublishedFolder, Table, publish
 from sheetfeed.sinks.target import append_records, hosted_rows, target_rows
 from sheetfeed.sources.config import read_feeds
-from sheetfeed.sources.exports import Exports
+from sheetfeed.sources.exports import Exports, scan_staging
 from sheetfeed.sources.tables import read_table
 from sheetfeed.workspace import new_folder
 
@@ -42,6 +43,27 @@ def import_staged_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     hosted = hosted_rows(read_table(spark, data_dir, "hosted_records"), feeds)
     target = Table(spark, f"{out_dir}/target", initial=hosted)
     import_exports(read_table(spark, data_dir, "staged_files"), feeds, target, out_dir)
+    return _imported_rows(target, feeds)
+
+
+def load_through_staging(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the positional feeds' workbooks in two steps: stage them as CSV, then import those files.
+
+    This is the way to load when staged files are to be looked over first. It gives the same records
+    as a direct cycle.
+    """
+    out_dir = out_dir or new_folder(spark, "two-steps")
+    feeds = read_feeds(spark, data_dir).positional
+    stage_workbooks(spark, read_table(spark, data_dir, "workbook_files"), feeds, out_dir)
+    (staged,) = PublishedFolder(spark, f"{out_dir}/staging").locations()
+    target = Table(spark, f"{out_dir}/target")
+    import_exports(scan_staging(spark, staged), feeds, target, out_dir)
+    return _imported_rows(target, feeds)
+
+
+def _imported_rows(target: Table, feeds: FeedSet) -> DataFrame:
     return target.read().where(F.col("origin") == "export").select(
         F.col("origin_id").alias("file_id"),
         F.col("sheet_row").alias("record_no"),

@@ -9,10 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.operators.audit import count_repeats
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.payloads import json_batches
-from sheetfeed.operators.sheets import BATCH_SIZE, SHEET, kept_records, with_item_key
+from sheetfeed.operators.sheets import BATCH_SIZE, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet, FeedSpec
 from sheetfeed.sinks import target as targets
 from sheetfeed.sinks.csv_files import staging_lines, write_staging_csv
@@ -76,7 +75,7 @@ def run_feed(
     """
     feeds = FeedSet([spec])
     intake = stage_workbooks(target.spark, files, feeds, out_dir)
-    counts = _report_files(intake, spec, f"{out_dir}/files")
+    counts = _report_files(intake, f"{out_dir}/files")
     if spec.is_positional:
         records = kept_records(intake.data_rows().drop("file_name"), feeds)
     else:
@@ -112,7 +111,7 @@ def upload_feed(
     folder sends only the batches that were not accepted yet.
     """
     intake = stage_workbooks(spark, files, FeedSet([spec]), out_dir)
-    _report_files(intake, spec, f"{out_dir}/files")
+    _report_files(intake, f"{out_dir}/files")
     return _upload(intake.labelled_records(), send, out_dir, pause, batch_size)
 
 
@@ -213,24 +212,16 @@ def _upload(
     return deliver_batches(payloads, send, Table(records.sparkSession, f"{out_dir}/receipts"), pause)
 
 
-def _report_files(intake: Intake, spec: FeedSpec, path: str) -> dict[str, int]:
-    """Publish each file's status and its rows read, removed and kept; return the feed's totals."""
-    files = intake.statuses().withColumnRenamed("n_data_rows", "n_read")
-    if spec.is_positional and spec.dedup_stage != "none":
-        repeats = count_repeats(with_item_key(intake.data_rows(), intake.feeds))
-        files = files.join(repeats.select(*SHEET, "n_removed"), SHEET, "left")
-    else:
-        files = files.withColumn("n_removed", F.lit(0).cast("bigint"))
-    is_ok = F.col("status") == "ok"
-    files = files.withColumn("n_removed", F.when(is_ok, F.coalesce("n_removed", F.lit(0))))
+def _report_files(intake: Intake, path: str) -> dict[str, int]:
+    """Publish each file's status and its rows read, removed and kept; return their totals."""
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(is_ok, F.col(name))), F.lit(0))
+        return F.coalesce(F.sum(name), F.lit(0))
 
     report, totals = observe(
-        files.withColumn("n_kept", F.col("n_read") - F.col("n_removed")),
+        intake.load_report(),
         n_files=F.count("*"),
-        n_failed=F.count_if(~is_ok),
+        n_failed=F.count_if(F.col("status") != "ok"),
         n_read=total("n_read"),
         n_removed=total("n_removed"),
         n_loaded=total("n_kept"),

@@ -57,6 +57,12 @@ def quarantine_bad_workbooks(
     return intake.statuses().drop("file_name")
 
 
+def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cycle would read, remove and keep of every taken workbook, without loading anything."""
+    files = read_table(spark, data_dir, "workbook_files")
+    return Intake(files, read_feeds(spark, data_dir)).load_report()
+
+
 def convert_workbooks_to_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.receipts import batch_ok, parse_import_receipt, parse_purge_receipt, xml_ok
 from sheetfeed.operators.audit import running_progress
 from sheetfeed.operators.files import assign_feeds
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import hour_block, keep_first, running_totals
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.sources.archive import last_versions
@@ -41,7 +42,14 @@ def batch_progress(outcomes: DataFrame) -> DataFrame:
     upload = ["cycle_id", "file_id"]
     batches = outcomes.where(is_kind("batch")).dropna(subset=["file_id", "batch_no"])
     latest = keep_first(batches, [*upload, "batch_no"], [F.desc(name) for name in SENT_ORDER])
-    progress = running_progress(latest, upload, F.col("ok"))
+    stops = Lookup.of(latest.where("NOT ok").groupBy(*upload).agg(F.min("batch_no").alias("stop")))
+    state = (
+        F.when(F.col("batch_no") == F.col("stop"), "failed")
+        .when(F.col("batch_no") > F.col("stop"), "skipped")
+        .otherwise("uploaded")
+    )
+    states = stops.join(latest, upload, "left", salt_by="batch_no").withColumn("batch_state", state)
+    progress = running_progress(states, upload, F.col("batch_state") == "uploaded")
     return progress.select(*upload, "batch_no", "batch_state", "uploaded", "total_records")
 
 

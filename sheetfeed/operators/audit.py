@@ -46,24 +46,14 @@ def batch_summary(batched_rows: DataFrame) -> DataFrame:
     )
 
 
-def running_progress(receipts: DataFrame, upload: Sequence[str], accepted: Column) -> DataFrame:
-    """Add ``batch_state``, ``uploaded`` and ``total_records`` to one receipt per batch.
+def running_progress(receipts: DataFrame, upload: Sequence[str], delivered: Column) -> DataFrame:
+    """Add ``uploaded``, the records ``delivered`` up to each batch, and ``total_records``.
 
-    The ``upload`` columns name one attempt at one file. Its batches are ``uploaded`` up to the first
-    that is not ``accepted``, which is ``failed``; all later ones are ``skipped``.
+    ``receipts`` has one row per batch, and the ``upload`` columns name one attempt at one file.
     """
-    block, order = F.floor(F.col("batch_no") / BATCHES_PER_BLOCK), ["batch_no"]
-    size, refused = F.coalesce("n_records", F.lit(0)), (~accepted).cast("int")
-    counted = running_totals(receipts, upload, block, order, refusals=refused, records=size)
-    state = (
-        F.when(F.col("refusals") == 0, "uploaded")
-        .when(F.col("refusals") == refused, "failed")
-        .otherwise("skipped")
-    )
-    delivered = F.when(F.col("refusals") == 0, size).otherwise(0)
-    return running_totals(counted, upload, block, order, uploaded=delivered).select(
-        *receipts.columns,
-        state.alias("batch_state"),
-        "uploaded",
-        F.col("records_total").alias("total_records"),
+    size = F.coalesce("n_records", F.lit(0))
+    block = F.floor(F.col("batch_no") / BATCHES_PER_BLOCK)
+    amounts = {"uploaded": F.when(delivered, size).otherwise(0), "records": size}
+    return running_totals(receipts, upload, block, ["batch_no"], **amounts).select(
+        *receipts.columns, "uploaded", F.col("records_total").alias("total_records")
     )

@@ -4,6 +4,8 @@ A record carries its item key in ``mdm_sort`` and its cleaned values in ``item_v
 like its feed's loaded columns. Row order is always ``sheet_row``, never the stored order.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from sheetfeed.plans.cleaning import (
     apply_column_rules,
     coerce_columns,
     item_key,
+    key_cell,
     loaded_columns,
+    named_columns,
+    select_mapped_columns,
 )
 from sheetfeed.plans.spec import KEY, FeedSet
 
@@ -56,9 +61,28 @@ def is_wide_enough(feeds: FeedSet) -> Column:
     return F.col("width") >= feeds.setting(lambda spec: spec.min_width)
 
 
+def keep_columns(rows: DataFrame, feeds: FeedSet, *names: str) -> tuple[DataFrame, FeedSet]:
+    """The rows with only the cells of the named columns, and the feeds that describe such rows."""
+    choose = named_columns(*names)
+    narrowed = FeedSet(replace(spec, columns=tuple(choose(spec))) for spec in feeds)
+    return rows.withColumn("cells", select_mapped_columns(narrowed)), narrowed.packed
+
+
 def with_item_key(data_rows: DataFrame, feeds: FeedSet) -> DataFrame:
-    """Add ``mdm_sort``. Only the key cell is cleaned, so that rows can be dropped cheaply."""
-    return data_rows.withColumn(KEY, item_key(feeds))
+    """Add ``mdm_sort``. Only the key cell is cleaned, so that rows can be dropped cheaply.
+
+    Taking the cell is a step of its own, so that a job that needs no other cell never copies them.
+    """
+    return data_rows.withColumn(KEY, key_cell(feeds)).withColumn(KEY, item_key(F.col(KEY), feeds))
+
+
+def where_key(keyed_rows: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows whose ``mdm_sort`` meets the condition.
+
+    Spark would push a plain filter towards the scan, and clean each key once more for every mention
+    of it. Exploding a list of one key or none has the same effect, and stays in place.
+    """
+    return keyed_rows.withColumn(KEY, F.explode(F.when(condition, F.array(KEY))))
 
 
 def dedup_keep_first(keyed_rows: DataFrame, feeds: FeedSet) -> DataFrame:

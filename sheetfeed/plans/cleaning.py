@@ -12,12 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import pick, switch
-from sheetfeed.functions.missing import is_missing
+from sheetfeed.functions.missing import is_missing, missing_to_null
 from sheetfeed.plans.rules import cell_problem, clean_cell, coerce_cell
 from sheetfeed.plans.spec import KEY, ColumnSpec, FeedSet, FeedSpec
 
 ColumnChoice = Callable[[FeedSpec], Sequence[ColumnSpec]]
 
+# Up to this many cells are taken one by one, which compiles into the scan and spares it copying the
+# other cells. For more, the generated method would grow too large for the JVM to optimize.
+FEW_COLUMNS = 36
+
 
 def all_columns(spec: FeedSpec) -> Sequence[ColumnSpec]:
     return spec.columns
@@ -42,7 +46,13 @@ def column_attribute(feeds: FeedSet, choose: ColumnChoice, attribute: str) -> Co
 
 def select_mapped_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
     """The raw cells of the chosen columns, taken by position whatever the header says."""
-    return pick(F.col("cells"), column_attribute(feeds, choose, "position"))
+    if sum(len(choose(spec)) for spec in feeds) > FEW_COLUMNS:
+        return pick(F.col("cells"), column_attribute(feeds, choose, "position"))
+    lists = {
+        spec.name: F.expr(f"array({', '.join(f'get(cells, {c.position})' for c in choose(spec))})")
+        for spec in feeds
+    }
+    return switch(F.col("feed"), lists, F.array().cast("array<string>"))
 
 
 def coerce_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
@@ -60,20 +70,25 @@ def column_problems(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Colum
     return _treat(feeds, choose, _coercion_and_rule, cell_problem, missing=None)
 
 
-def item_key(feeds: FeedSet) -> Column:
-    """The text on which a feed's rows compete: the key cell as it is at the feed's dedup stage.
+def key_cell(feeds: FeedSet) -> Column:
+    """The raw cell of the key column, or null if it is missing."""
+    return missing_to_null(F.get("cells", feeds.setting(lambda spec: spec.column(KEY).position)))
+
+
+def item_key(cell: Column, feeds: FeedSet) -> Column:
+    """The text on which a feed's rows compete: its :func:`key_cell` as it is at the dedup stage.
 
     Missing and rejected keys are all the one key ``''``.
     """
 
-    def key_treatment(spec: FeedSpec) -> tuple[str, str]:
+    def treatment(spec: FeedSpec) -> tuple[str, str]:
         key = spec.column(KEY)
         return key.coercion, "none" if spec.dedup_stage == "before_rules" else key.rule
 
-    treatments = list(dict.fromkeys(map(key_treatment, feeds)))
-    cell = F.get("cells", feeds.setting(lambda spec: spec.column(KEY).position))
-    number = feeds.setting(lambda spec: treatments.index(key_treatment(spec)))
-    return _dispatch(cell, number, treatments, clean_cell, missing="")
+    treatments = list(dict.fromkeys(map(treatment, feeds)))
+    number = feeds.setting(lambda spec: treatments.index(treatment(spec)))
+    cases = {n: clean_cell(cell, *each) for n, each in enumerate(treatments)}
+    return F.coalesce(switch(number, cases, cell), F.lit(""))
 
 
 def _coercion_and_rule(column: ColumnSpec) -> tuple[str, str]:
@@ -93,20 +108,10 @@ def _treat(
         lambda spec: [treatments.index(treatment_of(column)) for column in choose(spec)],
         "array<int>",
     )
-    return F.zip_with(
-        select_mapped_columns(feeds, choose),
-        numbers,
-        lambda cell, number: _dispatch(cell, number, treatments, apply, missing),
-    )
+    absent = F.lit(missing).cast("string")
 
+    def treat(cell: Column, number: Column) -> Column:
+        cases = {n: apply(cell, *treatment) for n, treatment in enumerate(treatments)}
+        return F.when(is_missing(cell), absent).otherwise(switch(number, cases, absent))
 
-def _dispatch(
-    cell: Column,
-    number: Column,
-    treatments: Sequence[tuple[str, ...]],
-    apply: Callable[..., Column],
-    missing: str | None,
-) -> Column:
-    absent = F.lit(missing).cast("string")
-    cases = {n: apply(cell, *treatment) for n, treatment in enumerate(treatments)}
-    return F.when(is_missing(cell), absent).otherwise(switch(number, cases, absent))
+    return F.zip_with(select_mapped_columns(feeds, choose), numbers, treat)

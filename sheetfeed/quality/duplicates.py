@@ -8,7 +8,7 @@ from sheetfeed.functions.numbers import parse_number
 from sheetfeed.functions.text import strip_to_null
 from sheetfeed.operators.audit import count_repeats
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.sheets import SHEET, clean_rows
+from sheetfeed.operators.sheets import SHEET, clean_rows, where_key
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.target import RECORD_COLUMNS, has_positive_key, purge_where
 from sheetfeed.sources.archive import VERSION_ORDER, Archive, read_archive
@@ -43,9 +43,8 @@ def discarded_rows(archive: Archive) -> DataFrame:
 
 def key_conflicts(archive: Archive) -> DataFrame:
     """The keys that several files hold, with the number of different records among them."""
-    records = archive.kept_records("modified_at").where(F.col(KEY) != "")
-    digests = records.withColumn("variant", digest(F.col("item_values")))
-    variants = digests.groupBy("feed", KEY, "variant").agg(
+    records = where_key(archive.kept_digests("modified_at"), F.col(KEY) != "")
+    variants = records.groupBy("feed", KEY, "content").agg(
         F.count("*").alias("n_files"), F.max(F.struct(*VERSION_ORDER)).alias("newest")
     )
     keys = variants.groupBy("feed", KEY).agg(

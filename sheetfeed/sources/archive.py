@@ -11,12 +11,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.functions.numbers import is_positive, parse_number
+from sheetfeed.functions.expressions import digest
+from sheetfeed.functions.numbers import parse_number
 from sheetfeed.operators import sheets
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.headers import label_blocks, promote_header_row
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.partitioning import spread
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sources.config import read_feeds
@@ -103,11 +105,19 @@ class Archive:
         """The cleaned first record of each item key in each accepted version."""
         return sheets.kept_records(self.data_rows(*version_columns), self.feeds)
 
+    def kept_digests(self, *version_columns: str) -> DataFrame:
+        """Like :meth:`kept_records`, with a digest, ``content``, so that no values are shuffled."""
+        spread_out = replace(self, rows=spread(self.rows))
+        records = sheets.clean_rows(spread_out.keyed_rows(*version_columns), self.feeds)
+        digests = records.withColumn("content", digest(F.col("item_values"))).drop("item_values")
+        return sheets.dedup_keep_first(digests, self.feeds)
+
     def newest_records(self) -> DataFrame:
         """Per feed and positive numeric key, ``key_value``, the newest version's first record."""
         rows = self.keyed_rows("modified_at").withColumn("key_value", parse_number(F.col(KEY)))
-        winners = keep_first(rows, ["feed", "key_value"], [*newest_first(), "sheet_row"])
-        return sheets.clean_rows(winners.where(is_positive(F.col(KEY))), self.feeds)
+        positive = sheets.where_key(rows, F.col("key_value") > 0)
+        winners = keep_first(positive, ["feed", "key_value"], [*newest_first(), "sheet_row"])
+        return sheets.clean_rows(winners, self.feeds)
 
     def labelled_records(self) -> DataFrame:
         """The data rows of accepted versions, each as a ``record`` map under its sheet's labels."""

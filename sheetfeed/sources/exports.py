@@ -13,7 +13,8 @@ from sheetfeed.functions.missing import missing_to_null
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.plans.cleaning import all_columns, column_attribute
 from sheetfeed.plans.spec import FeedSet
-from sheetfeed.sources.folder import scan_folder
+from sheetfeed.sources.folder import BINARY_FILE_SCHEMA, scan_folder
+from sheetfeed.sources.tables import literal_path
 from sheetfeed.workspace import materialize
 
 # A field may start with a quoted part. All quantifiers are possessive, so matching stays linear.
@@ -36,6 +37,18 @@ def scan_export_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame
     )
 
 
+def scan_staging(spark: SparkSession, location: str) -> DataFrame:
+    """The CSV files that a feed run staged at ``location``, in the layout of ``staged_files``."""
+    schema = f"{BINARY_FILE_SCHEMA}, feed string, file_id bigint, output_name string"
+    return spark.read.load(literal_path(location), "binaryFile", schema).select(
+        "file_id",
+        "feed",
+        F.col("output_name").alias("file_name"),
+        F.col("modificationTime").alias("staged_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def split_fields(record: Column) -> Column:
     """The field texts of one well-formed record, with or without its line end."""
 

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.names import format_by_ending
+from sheetfeed.operators.audit import count_repeats
 from sheetfeed.operators.files import assign_feeds, taken_by_any, takes
 from sheetfeed.operators.headers import label_blocks, promote_header_row
-from sheetfeed.operators.sheets import SHEET, is_wide_enough, row_block, skip_header_rows
+from sheetfeed.operators.sheets import (
+    SHEET,
+    is_wide_enough,
+    row_block,
+    skip_header_rows,
+    with_item_key,
+)
 from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sources.workbooks import NO_CONTENT, scan_workbooks
 from sheetfeed.workspace import materialize
@@ -62,6 +69,20 @@ class Intake:
             F.coalesce(error, F.when(is_narrow, shortfall)).alias("detail"),
         )
 
+    def load_report(self) -> DataFrame:
+        """Each taken file's status, and the rows that a load reads, removes and keeps of it."""
+        deduplicating = FeedSet(spec for spec in self.feeds.positional if spec.dedup_stage != "none")
+        keyed = with_item_key(skip_header_rows(self.good_rows(), deduplicating), deduplicating)
+        repeats = count_repeats(keyed.where(F.col("feed").isin(deduplicating.names)))
+        n_read = F.when(F.col("status") == "ok", F.col("n_data_rows")).otherwise(0)
+        n_removed = F.coalesce("n_removed", F.lit(0))
+        return self.statuses().join(repeats, SHEET, "left").select(
+            *[*SHEET, "file_name", "status", "detail"],
+            n_read.alias("n_read"),
+            n_removed.alias("n_removed"),
+            (n_read - n_removed).alias("n_kept"),
+        )
+
     def good_rows(self) -> DataFrame:
         """``(feed, file_id, file_name, sheet_row, cells)`` for all rows of the ``ok`` files."""
         rows = self._by_feed.where((F.col("sheet_row") > 0) & is_wide_enough(self.feeds))

@@ -106,8 +106,8 @@ def start_item_upserts(
 
     def upsert(arrived: DataFrame, tag: str) -> None:
         archive = Archive(arrived, within_id_range(read_rows(), arrived), feeds)
-        winners = _newest_per_key(archive.keyed_rows("modified_at")).where(is_positive(F.col(KEY)))
-        target.add(to_named_columns(sheets.clean_rows(winners, feeds), feeds), tag)
+        offered = sheets.where_key(archive.keyed_rows("modified_at"), is_positive(F.col(KEY)))
+        target.add(to_named_columns(sheets.clean_rows(_newest_per_key(offered), feeds), feeds), tag)
 
     return start(versions.where(taken_by_any(feeds)), upsert, out_dir, poll_seconds)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sheetfeed import FeedSet
 from sheetfeed.jobs import feeds as jobs
 from sheetfeed.jobs import workbooks as workbook_jobs
+from sheetfeed.jobs.exports import load_through_staging
 from sheetfeed.operators.columns import FIELD_NUMBERS
 from sheetfeed.sinks.table import PublishedFolder, Table
 from sheetfeed.sources.config import read_feeds
@@ -79,6 +80,26 @@ def test_all_feeds_report_what_they_did(spark, any_dir):
     assert_same_rows(jobs.run_all_feeds(spark, any_dir), expected)
 
 
+def test_loading_through_staged_files_gives_the_same_records(spark, any_dir):
+    expected = [
+        (file_id, sheet_row - 2, spec.name, *record)
+        for spec in read_feeds(spark, any_dir).positional
+        for _, file_id, sheet_row, *record in new_records(any_dir, spec)
+    ]
+    assert_same_rows(load_through_staging(spark, any_dir), expected)
+
+
+def test_the_load_report_counts_each_workbooks_rows(spark, any_dir):
+    expected = []
+    for spec in read_feeds(spark, any_dir):
+        for file, status, rows in taken_sheets(any_dir, spec):
+            read = list(enumerate(rows))[spec.first_data_row - 1 :] if status == "ok" else []
+            kept = plain.kept_records(read, spec) if spec.is_positional else read
+            counts = len(read), len(read) - len(kept), len(kept)
+            expected.append((spec.name, file["file_id"], file["file_name"], status, *counts))
+    assert_same_rows(workbook_jobs.workbook_load_report(spark, any_dir).drop("detail"), expected)
+
+
 def test_uploaded_batches_parse_back_to_the_sheets(spark, any_dir):
     spec, expected = read_feeds(spark, any_dir)["west"], {}
     for file, rows in good_sheets(any_dir, spec):
