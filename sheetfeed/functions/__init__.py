@@ -1 +1 @@
-"""Column functions for cell values. All are native Spark expressions and none raises on bad text."""
+"""Column functions for cell values. All are native Spark expressions; none raises on bad text."""

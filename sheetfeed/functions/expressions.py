@@ -1,11 +1,30 @@
 """Small helpers for building expressions over cell lists."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def reusable(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expressions that ``build`` makes from specs, while the application runs.
+
+    Building the cleaning rules takes thousands of calls into the JVM, which every job and every
+    trigger of a stream would otherwise repeat.
+    """
+
+    @lru_cache(maxsize=64)
+    def remembered(_application: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
 
 def constant(value: object, data_type: str) -> Column:
     """An array or map literal, built in one call however many elements it has."""

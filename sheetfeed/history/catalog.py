@@ -37,9 +37,8 @@ def month_end_sizes(archive: Archive, year: int) -> DataFrame:
     )
     per_feed = per_key.groupBy("feed").agg(F.expr(f"array({totals})").alias("months"))
 
-    calendar = literal_table(
-        archive.versions.sparkSession, product(archive.feeds.names, MONTHS), "feed string, month int"
-    )
+    spark, feeds = archive.versions.sparkSession, archive.feeds.names
+    calendar = literal_table(spark, product(feeds, MONTHS), "feed string, month int")
     month_end = F.last_day(F.make_date(F.lit(year), "month", F.lit(1))).alias("month_end")
     return (
         calendar.join(files, ["feed", "month"], "left")
@@ -49,13 +48,15 @@ def month_end_sizes(archive: Archive, year: int) -> DataFrame:
     )
 
 
-def month_end_catalog_size(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def month_end_catalog_size(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """How many sheets, records and distinct keys each feed's folder held through the year."""
     return month_end_sizes(read_archive(spark, data_dir), year)
 
 
 def _with_months_in_force(versions: DataFrame, year: int) -> DataFrame:
-    """The versions that stand at some month end of the year, from ``first_month`` to ``last_month``."""
+    """The versions in force at a month end of the year, from ``first_month`` to ``last_month``."""
     day = utc_date(F.col("modified_at"))
     first_month = F.month(F.greatest(day, F.lit(date(year, 1, 1))))
     dated = versions.where(F.year(day) <= year).withColumn("first_month", first_month)

@@ -7,9 +7,11 @@ in_force AS (
 ),
 held AS (
     SELECT feed, month_end, file_id, mdm_sort
-    FROM in_force JOIN accepted_versions USING (file_id) LEFT JOIN kept_records USING (feed, file_id)
+    FROM in_force JOIN accepted_versions USING (file_id)
+    LEFT JOIN kept_records USING (feed, file_id)
 )
 SELECT feed, month_end, count(DISTINCT file_id) AS n_files, count(mdm_sort) AS n_records,
     count(DISTINCT nullif(mdm_sort, '')) AS n_keys
-FROM (SELECT DISTINCT feed, month_end FROM feed_columns, months) LEFT JOIN held USING (feed, month_end)
+FROM (SELECT DISTINCT feed, month_end FROM feed_columns, months)
+LEFT JOIN held USING (feed, month_end)
 GROUP BY feed, month_end

@@ -1,6 +1,7 @@
 -- The readable versions with exactly the rows of the readable log entry before them.
 WITH contents AS (
-    SELECT file_id, to_json(list((sheet_row, cells) ORDER BY sheet_row)) AS content, count(*) AS n_rows
+    SELECT file_id, count(*) AS n_rows,
+        to_json(list((sheet_row, cells) ORDER BY sheet_row)) AS content
     FROM versions JOIN sheet_rows USING (file_id) WHERE is_readable GROUP BY file_id
 )
 SELECT file_id, lag(file_id) OVER path AS previous_file_id, n_rows

@@ -65,7 +65,8 @@ def identical_saves(versions: DataFrame, rows: DataFrame) -> DataFrame:
             *PATH, *VERSION_ORDER, F.when(is_readable(), F.col("content")).alias("content")
         )
     )
-    timeline = with_neighbours(entries, PATH, hour_block("modified_at"), [*VERSION_ORDER, "content"])
+    entry = [*VERSION_ORDER, "content"]
+    timeline = with_neighbours(entries, PATH, hour_block("modified_at"), entry)
     return timeline.where(F.col("content") == F.col("previous.content")).select(
         "file_id", F.col("previous.file_id").alias("previous_file_id"), "content.n_rows"
     )

@@ -2,7 +2,8 @@
 WITH elements AS (
     SELECT feed, file_id, sheet_row, col_pos,
         '        <field name="' || col_label || '">' || replace(replace(replace(
-            translate(if(is_missing, '', raw), '<>', ''), '&', '&amp;'), '"', '&quot;'), '''', '&#x27;'
+            translate(if(is_missing, '', raw), '<>', ''),
+            '&', '&amp;'), '"', '&quot;'), '''', '&#x27;'
         ) || '</field>' AS element
     FROM raw_cells JOIN read_texts USING (raw) WHERE is_current
 )

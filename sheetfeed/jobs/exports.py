@@ -49,7 +49,7 @@ def import_staged_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_through_staging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the positional feeds' workbooks in two steps: stage them as CSV, then import those files.
+    """Load the positional feeds' workbooks in two steps: stage them as CSV, then import that.
 
     This is the way to load when staged files are to be looked over first. It gives the same records
     as a direct cycle.

@@ -62,34 +62,38 @@ def run_feed(
     spec: FeedSpec,
     target: Table,
     out_dir: str,
-    purge: Column | None = None,
+    *,
+    purge_all: bool = False,
+    allow_empty: bool = False,
     send: Sender | None = None,
     pause: float = PAUSE_SECONDS,
 ) -> FeedRun:
     """Run one cycle of a feed into ``target``, with a status per file in ``out_dir/files``.
 
-    A ``reload`` feed removes the rows that meet ``purge``, by default those with a positive key,
-    and adds its records in the same step. Without a usable workbook it changes nothing. An
-    ``append`` feed adds the workbooks that the target lacks. With ``send``, a header-driven feed
-    also uploads its records.
+    A ``reload`` feed purges its rows with a positive key, or with ``purge_all`` all its rows, and
+    adds its records in the same step. Without a usable workbook it changes nothing, unless
+    ``allow_empty`` is set. An ``append`` feed adds the workbooks that the target lacks. With
+    ``send``, a header-driven feed also uploads its records.
     """
     feeds = FeedSet([spec])
     intake = stage_workbooks(target.spark, files, feeds, out_dir)
     counts = _report_files(intake, f"{out_dir}/files")
+    is_purged = F.col("feed") == spec.name
     if spec.is_positional:
-        records = kept_records(intake.data_rows().drop("file_name"), feeds)
+        records = kept_records(intake.data_rows(), feeds)
+        is_purged &= F.lit(purge_all) | targets.has_positive_key()
     else:
-        records = intake.labelled_records().drop("file_name")
-    rows, n_purged = targets.target_rows(records, feeds), 0
+        records = intake.labelled_records()
+
+    rows, n_purged, error = targets.target_rows(records.drop("file_name"), feeds), 0, None
     if spec.load_mode == "append":
         targets.append_records(target, rows)
-    elif counts["n_files"] > counts["n_failed"]:
-        by_default = targets.has_positive_key() if spec.is_positional else F.lit(True)
-        n_purged = targets.full_refresh(target, rows, by_default if purge is None else purge)
-    error = None
+    elif allow_empty or counts["n_files"] > counts["n_failed"]:
+        n_purged = targets.full_refresh(target, rows, is_purged)
     if send and not spec.is_positional:
         n_stopped = _upload(records, send, out_dir, pause).where("sent AND NOT accepted").count()
         error = f"the upload of {n_stopped} workbooks stopped early" if n_stopped else None
+
     n_target = target.read().count() if target.exists() else 0
     run = FeedRun(spec.name, **counts, n_purged=n_purged, n_target=n_target, error=error)
     log.info("%s", run)
@@ -107,8 +111,8 @@ def upload_feed(
 ) -> DataFrame:
     """Send a header-driven feed's workbooks as JSON batches, and return the receipts.
 
-    ``out_dir`` gets ``staging``, ``files``, ``payloads`` and ``receipts``. A later run with the same
-    folder sends only the batches that were not accepted yet.
+    ``out_dir`` gets ``staging``, ``files``, ``payloads`` and ``receipts``. A later run with the
+    same folder sends only the batches that were not accepted yet.
     """
     intake = stage_workbooks(spark, files, FeedSet([spec]), out_dir)
     _report_files(intake, f"{out_dir}/files")
@@ -140,7 +144,9 @@ def run_feeds(
             return FeedRun(spec.name, error=f"{type(error).__name__}: {error}")
 
     with ThreadPoolExecutor() as pool:
-        runs = list(pool.map(inheritable_thread_target(spark)(run_isolated), feeds))
+        # Each thread needs a wrapper of its own, which holds its copy of the job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(run_isolated), s) for s in feeds]
+    runs = [future.result() for future in started]
     _report_runs(spark, runs, out_dir)
     return runs
 
@@ -209,7 +215,8 @@ def _upload(
     records: DataFrame, send: Sender, out_dir: str, pause: float, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     payloads = publish(json_batches(records, batch_size), f"{out_dir}/payloads", PayloadTable)
-    return deliver_batches(payloads, send, Table(records.sparkSession, f"{out_dir}/receipts"), pause)
+    receipts = Table(records.sparkSession, f"{out_dir}/receipts")
+    return deliver_batches(payloads, send, receipts, pause)
 
 
 def _report_files(intake: Intake, path: str) -> dict[str, int]:

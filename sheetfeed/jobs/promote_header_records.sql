@@ -8,7 +8,8 @@ named AS (
     FROM positions p LEFT JOIN sheet_rows h ON h.file_id = p.file_id AND h.sheet_row = 2
 ),
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY file_id, name ORDER BY pos) - 1 AS n_earlier FROM named
+    SELECT *, row_number() OVER (PARTITION BY file_id, name ORDER BY pos) - 1 AS n_earlier
+    FROM named
 )
 SELECT file_id, sheet_row,
     list(if(n_earlier = 0, name, name || '.' || n_earlier) ORDER BY pos) AS labels,

@@ -58,7 +58,7 @@ def quarantine_bad_workbooks(
 
 
 def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a cycle would read, remove and keep of every taken workbook, without loading anything."""
+    """What a cycle would read, remove and keep of every taken workbook, without loading it."""
     files = read_table(spark, data_dir, "workbook_files")
     return Intake(files, read_feeds(spark, data_dir)).load_report()
 

@@ -48,7 +48,9 @@ def train_model(labelled: DataFrame) -> PipelineModel | None:
     categories = [row.actual_category for row in commonest]
     label = F.array_position(constant(categories, "array<string>"), F.col("actual_category")) - 1
     examples = labelled.select(label.alias("label"), _terms()).where(F.col("label") >= 0)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
+    )
     bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     return PipelineModel([hashing, bayes.fit(hashing.transform(examples)), naming])
@@ -78,7 +80,7 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
 def predict_product_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict a category for each described record; publish ``predictions``, ``model``, ``accuracy``."""
+    """Publish ``predictions`` for the described records, with the ``model`` and ``accuracy``."""
     out_dir = out_dir or new_folder(spark, "categories")
     records = with_roles(read_table(spark, data_dir, "hosted_records"))
     model = train_model(records.where(F.col("data_role") == "train"))
@@ -93,4 +95,5 @@ def _terms() -> Column:
     text = F.upper(unescape_xml(F.coalesce("long_description", F.lit(""))))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
     stems = F.regexp_extract_all(text, F.lit(rf"(\p{{L}}{{{STEM_LENGTH}}})\p{{L}}*"))
-    return F.concat(words, F.transform(stems, lambda stem: F.concat(stem, F.lit("-")))).alias("terms")
+    marked_stems = F.transform(stems, lambda stem: F.concat(stem, F.lit("-")))
+    return F.concat(words, marked_stems).alias("terms")

@@ -36,8 +36,8 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
     Candidates are all products with a description at least ``threshold`` similar. The highest
     ``score`` wins, then the lowest ``cluster_id``; without a candidate both are null.
 
-    Candidates are never listed per record. Instead each description keeps its best product for every
-    maker and price band, and for either or both left open, and a record looks up those four.
+    Candidates are never listed per record. Instead each description keeps its best product for
+    every maker and price band, and for either or both left open, and a record looks up those four.
     """
     items = materialize(
         with_clusters(records).select(

@@ -12,7 +12,13 @@ from sheetfeed.sinks.table import publish
 from sheetfeed.sources.tables import read_table
 from sheetfeed.workspace import materialize, new_folder
 
-MASTER_COLUMNS = ("manufacturer", "manufacturer_part_no", "long_description", "product_category", "uop")
+MASTER_COLUMNS = (
+    "manufacturer",
+    "manufacturer_part_no",
+    "long_description",
+    "product_category",
+    "uop",
+)
 
 
 def with_clusters(records: DataFrame) -> DataFrame:
@@ -58,7 +64,9 @@ def item_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select("record_id", "cluster_id", "cluster_size")
 
 
-def golden_item_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def golden_item_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish one ``master`` record per product, and a ``cross_reference`` from the records."""
     out_dir = out_dir or new_folder(spark, "items")
     clustered = with_clusters(read_table(spark, data_dir, "hosted_records"))

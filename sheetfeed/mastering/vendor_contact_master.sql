@@ -19,6 +19,7 @@ SELECT vendor_no, n_records, n_feeds,
     max(winner) FILTER (col_name = 'quote_contact_phone') AS quote_contact_phone,
     max(winner) FILTER (col_name = 'quote_contact_email') AS quote_contact_email
 FROM (
-    SELECT vendor_no, count(*) AS n_records, count(DISTINCT feed) AS n_feeds FROM vendors GROUP BY ALL
+    SELECT vendor_no, count(*) AS n_records, count(DISTINCT feed) AS n_feeds
+    FROM vendors GROUP BY ALL
 ) LEFT JOIN winners USING (vendor_no)
 GROUP BY vendor_no, n_records, n_feeds

@@ -54,7 +54,7 @@ def batch_progress(outcomes: DataFrame) -> DataFrame:
 
 
 def classify_cycles(outcomes: DataFrame) -> DataFrame:
-    """Each reload cycle as ``no_purge``, ``skipped``, ``left_empty``, ``partial`` or ``complete``."""
+    """Each cycle as ``no_purge``, ``skipped``, ``left_empty``, ``partial`` or ``complete``."""
     requests = outcomes.where(is_kind("purge", "import")).select(
         *SENT_ORDER, "feed", "cycle_id", "request_kind", "ok", "n_added", "n_deleted"
     )

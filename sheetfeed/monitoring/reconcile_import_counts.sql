@@ -2,7 +2,9 @@
 WITH last_imports AS (
     SELECT *, count(*) OVER (PARTITION BY feed, file_id) AS n_attempts
     FROM logged_requests WHERE request_kind = 'import'
-    QUALIFY row_number() OVER (PARTITION BY feed, file_id ORDER BY sent_at DESC, receipt_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY feed, file_id ORDER BY sent_at DESC, receipt_id DESC
+    ) = 1
 )
 SELECT feed, file_id, coalesce(n_attempts, 0) AS n_attempts, n_records AS n_sent, n_added,
     CASE

@@ -8,11 +8,12 @@ WITH latest AS (
     ) = 1
 ),
 marked AS (
-    SELECT *, min(batch_no) FILTER (NOT ok) OVER (PARTITION BY cycle_id, file_id) AS failed FROM latest
+    SELECT *, min(batch_no) FILTER (NOT ok) OVER (PARTITION BY cycle_id, file_id) AS failed
+    FROM latest
 )
 SELECT cycle_id, file_id, batch_no,
-    CASE WHEN batch_no = failed THEN 'failed' WHEN batch_no > failed THEN 'skipped' ELSE 'uploaded' END
-        AS batch_state,
+    CASE WHEN batch_no = failed THEN 'failed' WHEN batch_no > failed THEN 'skipped'
+        ELSE 'uploaded' END AS batch_state,
     sum(if(batch_no >= failed, 0, size))
         OVER (PARTITION BY cycle_id, file_id ORDER BY batch_no)::BIGINT AS uploaded,
     sum(size) OVER (PARTITION BY cycle_id, file_id)::BIGINT AS total_records

@@ -18,7 +18,7 @@ def count_files(taken_files: DataFrame) -> DataFrame:
 
 
 def count_repeats(keyed_rows: DataFrame) -> DataFrame:
-    """Per file with rows: ``n_read``, ``n_removed`` by keep-first, ``n_unique``, ``n_blank_key``."""
+    """Per file with rows: ``n_read``, ``n_removed``, ``n_unique`` and ``n_blank_key``."""
     n_rows = F.col("count")
     return (
         keyed_rows.groupBy(*SHEET, KEY)

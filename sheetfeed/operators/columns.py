@@ -4,9 +4,9 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from sheetfeed.functions.expressions import switch
+from sheetfeed.functions.expressions import reusable, switch
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.cleaning import ColumnChoice, column_attribute, loaded_columns
 from sheetfeed.plans.spec import KEY, FeedSet, SpecError
@@ -33,18 +33,8 @@ def to_named_columns(records: DataFrame, feeds: FeedSet) -> DataFrame:
 
 def with_field_numbers(rows: DataFrame, feeds: FeedSet) -> DataFrame:
     """Note the feeds' field numbers in the metadata of the item columns, which Parquet keeps."""
-    numbers: dict[str, dict[str, int]] = defaultdict(dict)
-    for spec in feeds:
-        for column in spec.loaded:
-            numbers[column.name][spec.name] = column.field_no
-    return rows.select(
-        *[
-            rows[name].alias(name, metadata={FIELD_NUMBERS: numbers[name]})
-            if name in numbers
-            else rows[name]
-            for name in rows.columns
-        ]
-    )
+    numbered = _numbered_columns(feeds)
+    return rows.select(*[numbered.get(name, f"`{name}`") for name in rows.columns])
 
 
 def item_values(feeds: FeedSet) -> Column:
@@ -61,25 +51,21 @@ def conform_to_target(rows: DataFrame, target: StructType) -> DataFrame:
 
     Target columns without a match become null. A column with no place in the target is refused.
     """
+    if {f.name: f.metadata for f in rows.schema} == {f.name: f.metadata for f in target}:
+        return rows.selectExpr(*[f"`{name}`" for name in target.names])
     target_names = {
         address: field.name
         for field in target
         for address in field.metadata.get(FIELD_NUMBERS, {}).items()
     }
-    sources = {}
+    values = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in target}
     for field in rows.schema:
         addresses = field.metadata.get(FIELD_NUMBERS, {}).items()
         names = {target_names.get(address) for address in addresses} or {field.name}
-        if len(names) > 1 or not names <= set(target.names):
+        if len(names) > 1 or not names <= values.keys():
             raise SpecError(f"the target has no single field for column {field.name}")
-        sources[names.pop()] = field
-
-    def conformed(field: StructField) -> Column:
-        source = sources.get(field.name)
-        value = rows[source.name] if source else F.lit(None).cast(field.dataType)
-        return value if source == field else value.alias(field.name, metadata=field.metadata)
-
-    return rows.select(*map(conformed, target))
+        values[names.pop()] = f"`{field.name}`"
+    return rows.select(*[F.expr(values[f.name]).alias(f.name, metadata=f.metadata) for f in target])
 
 
 def explode_values(rows: DataFrame, values: Column, *kept: str) -> DataFrame:
@@ -102,3 +88,15 @@ def map_field_ids(
         .select(*SHEET, "sheet_row", field_no, F.col("value").alias("field_value"))
         .where((F.col("field_value") != "") & (F.col("field_no") > 0))
     )
+
+
+@reusable
+def _numbered_columns(feeds: FeedSet) -> dict[str, Column]:
+    numbers: dict[str, dict[str, int]] = defaultdict(dict)
+    for spec in feeds:
+        for column in spec.loaded:
+            numbers[column.name][spec.name] = column.field_no
+    return {
+        name: F.col(name).alias(name, metadata={FIELD_NUMBERS: by_feed})
+        for name, by_feed in numbers.items()
+    }

@@ -6,10 +6,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetfeed.functions.expressions import reusable
 from sheetfeed.functions.names import has_ending
 from sheetfeed.plans.spec import LANDING_FOLDER, FeedSet, FeedSpec
 
 
+@reusable
 def takes(spec: FeedSpec) -> Column:
     """Whether the file lies directly in the landing folder with the feed's token and ending."""
     name = F.col("file_name")
@@ -17,6 +19,7 @@ def takes(spec: FeedSpec) -> Column:
     return in_folder & name.contains(spec.name_token) & has_ending(name, spec.name_endings)
 
 
+@reusable
 def taken_by_any(feeds: FeedSet) -> Column:
     """Whether some feed takes the file, in a form that is pushed down to a table scan."""
     return reduce(or_, map(takes, feeds), F.lit(False))

@@ -63,7 +63,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     src_rank, dst_rank = (F.xxhash64(end, F.lit(seed)) for end in ("src", "dst"))
     lower_end = F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst"))
     ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
-    return ends.groupBy("node").agg(F.min_by(lower_end, F.least(src_rank, dst_rank)).alias("leader"))
+    leader = F.min_by(lower_end, F.least(src_rank, dst_rank))
+    return ends.groupBy("node").agg(leader.alias("leader"))
 
 
 def _relabel(pairs: DataFrame, column: str, leaders: Lookup, other_column: str) -> DataFrame:

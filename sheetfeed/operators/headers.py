@@ -84,7 +84,8 @@ def locate_columns(header: Column, feeds: FeedSet) -> Column:
             hits = F.transform(folded, lambda cell, i: F.when(cell == column["label"], i))
             return F.get(F.array_compact(hits), column["repeat"])
 
-        return F.transform(feeds.setting(wanted, "array<struct<label:string,repeat:int>>"), position)
+        columns = feeds.setting(wanted, "array<struct<label:string,repeat:int>>")
+        return F.transform(columns, position)
 
     return once(F.transform(header, fold_label), locate)
 

@@ -48,8 +48,8 @@ class Lookup:
     ) -> DataFrame:
         """``facts.join(table, keys, how)`` for an inner, left, semi or anti join.
 
-        Without a broadcast, the facts of a frequent key are spread over several tasks by the hash of
-        ``salt_by``, and only that key's rows of the table are copied to each of them.
+        Without a broadcast, the facts of a frequent key are spread over several tasks by the hash
+        of ``salt_by``, and only that key's rows of the table are copied to each of them.
         """
         if self.is_small:
             return facts.join(self.hinted, list(keys), how)

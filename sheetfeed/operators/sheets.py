@@ -9,8 +9,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
 from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
 from sheetfeed.plans.cleaning import (
     ColumnChoice,
     apply_column_rules,
@@ -73,7 +73,7 @@ def with_item_key(data_rows: DataFrame, feeds: FeedSet) -> DataFrame:
 
     Taking the cell is a step of its own, so that a job that needs no other cell never copies them.
     """
-    return data_rows.withColumn(KEY, key_cell(feeds)).withColumn(KEY, item_key(F.col(KEY), feeds))
+    return data_rows.withColumn(KEY, key_cell(feeds)).withColumn(KEY, item_key(feeds, KEY))
 
 
 def where_key(keyed_rows: DataFrame, condition: Column) -> DataFrame:

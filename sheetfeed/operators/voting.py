@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 
 def best_supported(records: DataFrame, entity: str, **attributes: Column) -> DataFrame:
-    """Per ``entity``: ``n_records``, ``n_feeds``, each attribute's winner and its ``n_<name>`` rivals.
+    """Per ``entity``: ``n_records``, ``n_feeds``, and each attribute's winner among ``n_<name>``.
 
-    The most frequent non-null value wins; ties go to the latest ``loaded_at`` and then to the lowest
-    value. All attributes are counted in one pass, and both steps aggregate before they shuffle.
+    The most frequent non-null value wins; ties go to the latest ``loaded_at`` and then to the
+    lowest value. All attributes are counted in one pass, and both steps aggregate before shuffling.
     """
     ballot = F.posexplode(F.array("feed", *attributes.values())).alias("attribute", "value")
     votes = (

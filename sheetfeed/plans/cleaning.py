@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetfeed.functions.expressions import pick, switch
+from sheetfeed.functions.expressions import pick, reusable, switch
 from sheetfeed.functions.missing import is_missing, missing_to_null
 from sheetfeed.plans.rules import cell_problem, clean_cell, coerce_cell
 from sheetfeed.plans.spec import KEY, ColumnSpec, FeedSet, FeedSpec
@@ -36,6 +36,7 @@ def named_columns(*names: str) -> ColumnChoice:
     return lambda spec: [spec.column(name) for name in names]
 
 
+@reusable
 def column_attribute(feeds: FeedSet, choose: ColumnChoice, attribute: str) -> Column:
     """A :class:`ColumnSpec` attribute of the chosen columns of the row's feed, as an array."""
     element = "int" if attribute in ("position", "field_no") else "string"
@@ -57,29 +58,32 @@ def select_mapped_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) ->
 
 def coerce_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
     """The chosen cells after their coercions, with null for missing and rejected ones."""
-    return _treat(feeds, choose, lambda column: (column.coercion,), coerce_cell, missing=None)
+    return _treat(feeds, choose, lambda column: (column.coercion,), coerce_cell, None)
 
 
 def apply_column_rules(feeds: FeedSet, choose: ColumnChoice = loaded_columns) -> Column:
     """The chosen cells coerced and formatted, with ``''`` for missing and rejected ones."""
-    return _treat(feeds, choose, _coercion_and_rule, clean_cell, missing="")
+    return _treat(feeds, choose, _coercion_and_rule, clean_cell, "")
 
 
 def column_problems(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
     """For each chosen cell ``wiped``, ``unparsed``, or null if cleaning has no trouble with it."""
-    return _treat(feeds, choose, _coercion_and_rule, cell_problem, missing=None)
+    return _treat(feeds, choose, _coercion_and_rule, cell_problem, None)
 
 
+@reusable
 def key_cell(feeds: FeedSet) -> Column:
     """The raw cell of the key column, or null if it is missing."""
     return missing_to_null(F.get("cells", feeds.setting(lambda spec: spec.column(KEY).position)))
 
 
-def item_key(cell: Column, feeds: FeedSet) -> Column:
+@reusable
+def item_key(feeds: FeedSet, key_cell_column: str) -> Column:
     """The text on which a feed's rows compete: its :func:`key_cell` as it is at the dedup stage.
 
     Missing and rejected keys are all the one key ``''``.
     """
+    cell = F.col(key_cell_column)
 
     def treatment(spec: FeedSpec) -> tuple[str, str]:
         key = spec.column(KEY)
@@ -95,6 +99,7 @@ def _coercion_and_rule(column: ColumnSpec) -> tuple[str, str]:
     return column.coercion, column.rule
 
 
+@reusable
 def _treat(
     feeds: FeedSet,
     choose: ColumnChoice,
@@ -102,6 +107,7 @@ def _treat(
     apply: Callable[..., Column],
     missing: str | None,
 ) -> Column:
+    """``apply(cell, *treatment)`` for each chosen cell that is present, else ``missing``."""
     uses = Counter(treatment_of(column) for spec in feeds for column in choose(spec))
     treatments = [treatment for treatment, _ in uses.most_common()]
     numbers = feeds.setting(

@@ -92,27 +92,29 @@ class FeedSpec:
         raise SpecError(f"feed {self.name} has no column {name!r}")
 
 
+@dataclass(frozen=True, init=False)
 class FeedSet:
     """Feeds that one plan serves together; a row's ``feed`` column says which spec applies."""
 
+    specs: tuple[FeedSpec, ...]
+
     def __init__(self, specs: Iterable[FeedSpec]) -> None:
-        specs = list(specs)
-        _require_unique("feed names", (spec.name for spec in specs))
-        self._specs = {spec.name: spec for spec in specs}
+        object.__setattr__(self, "specs", tuple(specs))
+        _require_unique("feed names", self.names)
 
     def __iter__(self) -> Iterator[FeedSpec]:
-        return iter(self._specs.values())
+        return iter(self.specs)
 
     def __len__(self) -> int:
-        return len(self._specs)
+        return len(self.specs)
 
     def __getitem__(self, name: str) -> FeedSpec:
-        _require_known("feed", name, self._specs)
-        return self._specs[name]
+        _require_known("feed", name, self.names)
+        return self.specs[self.names.index(name)]
 
     @property
     def names(self) -> list[str]:
-        return list(self._specs)
+        return [spec.name for spec in self]
 
     @property
     def positional(self) -> "FeedSet":

@@ -45,7 +45,9 @@ def count_cells(
     )
 
 
-def coercion_results(archive: Archive, coercion: str, parse: CellFunction | None = None) -> DataFrame:
+def coercion_results(
+    archive: Archive, coercion: str, parse: CellFunction | None = None
+) -> DataFrame:
     """The distinct cells of the columns with a coercion, ``parsed`` and as ``coerced`` text."""
     raw = F.col("raw")
     parsed = [parse(raw).alias("parsed")] if parse else []

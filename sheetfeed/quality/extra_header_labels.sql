@@ -6,5 +6,7 @@ WITH labels AS (
 SELECT feed, file_id, header_text, min(pos)::INT AS first_pos
 FROM labels l
 WHERE header_text NOT IN (SELECT token FROM missing_tokens)
-    AND NOT EXISTS (FROM feed_columns c WHERE c.feed = l.feed AND col_label = header_text AND field_no > 0)
+    AND NOT EXISTS (
+        FROM feed_columns c WHERE c.feed = l.feed AND col_label = header_text AND field_no > 0
+    )
 GROUP BY ALL

@@ -7,7 +7,6 @@ from sheetfeed.functions.expressions import pick, switch
 from sheetfeed.functions.missing import is_missing
 from sheetfeed.functions.text import fold_label
 from sheetfeed.operators import sheets
-from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.headers import folded_labels, locate_columns, with_header
 from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.operators.sheets import SHEET
@@ -64,7 +63,7 @@ def extra_columns(archive: Archive) -> DataFrame:
 
 
 def header_drift(archive: Archive) -> DataFrame:
-    """The positions whose label is ``missing``, differs in ``spelling``, ``moved`` or ``renamed``."""
+    """The positions whose label is ``missing``, off in ``spelling``, ``moved`` or ``renamed``."""
     feeds = archive.feeds
     expected = feeds.setting(
         lambda spec: [{"col_pos": c.position, "col_label": c.label} for c in spec.columns],
@@ -123,7 +122,8 @@ def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 def list_header_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banner and label cells of every archived sheet, by position."""
     headers = read_table(spark, data_dir, "sheet_rows").where(F.col("sheet_row").isin(1, LABEL_ROW))
-    return headers.select("file_id", "sheet_row", F.posexplode("cells").alias("col_pos", "cell_text"))
+    cells = F.posexplode("cells").alias("col_pos", "cell_text")
+    return headers.select("file_id", "sheet_row", cells)
 
 
 def extra_header_labels(spark: SparkSession, data_dir: str) -> DataFrame:

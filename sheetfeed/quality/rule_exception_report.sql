@@ -1,5 +1,6 @@
 -- The present cells of current sheets that a coercion rejects or a rule cannot read.
-SELECT feed, file_id, sheet_row, col_name, raw, if(coercion = 'none', 'unparsed', 'wiped') AS problem
+SELECT feed, file_id, sheet_row, col_name, raw,
+    if(coercion = 'none', 'unparsed', 'wiped') AS problem
 FROM cleaned_cells
 WHERE is_current AND NOT is_missing AND CASE
     WHEN coercion <> 'none' THEN coerced IS NULL

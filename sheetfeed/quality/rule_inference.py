@@ -48,9 +48,9 @@ def column_examples(archive: Archive) -> DataFrame:
     cell = F.col("value")
     shape = F.coalesce(*[F.when(cell.rlike(p), i) for i, p in enumerate(CELL_SHAPES.values())])
     shaped = cells.where(~is_missing(cell)).withColumn("shape", shape)
+    shapes = F.array(*[F.count_if(F.col("shape") == i) for i in range(len(CELL_SHAPES))])
     columns = shaped.groupBy(*SHEET, "index").agg(
-        F.count("*").alias("n_present"),
-        F.array(*[F.count_if(F.col("shape") == i) for i in range(len(CELL_SHAPES))]).alias("shapes"),
+        F.count("*").alias("n_present"), shapes.alias("shapes")
     )
     return columns.where(F.col("n_present") >= MIN_CELLS).select(
         *SHEET,

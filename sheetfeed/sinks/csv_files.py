@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.encoding import csv_line, import_csv_line
@@ -15,8 +15,10 @@ from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sinks.table import PublishedFolder
 from sheetfeed.sources.intake import Intake
 
-# File systems allow 255 bytes in a name. A longer output name is shortened in its folder's name.
-LONGEST_NAME_BYTES, SHORTENED_NAME_LENGTH = 240, 60
+# A folder's name keeps the end of the output name, and shows any other character than these as "_".
+# File systems allow 255 bytes, and a JVM in an ASCII locale cannot create other names at all.
+FOLDER_NAME_LENGTH = 200
+UNSAFE_IN_FOLDER_NAME = r"[^A-Za-z0-9 ._()+&,~$-]"
 
 
 def staging_lines(intake: Intake) -> DataFrame:
@@ -24,26 +26,22 @@ def staging_lines(intake: Intake) -> DataFrame:
 
     Line 0 is the header. Rows are shaped and coerced, but neither formatted nor deduplicated.
     """
-    positional = intake.feeds.positional
-    line_no = F.col("sheet_row") - intake.feeds.setting(lambda spec: spec.first_data_row - 1)
-    good_files = intake.statuses().where(F.col("status") == "ok")
-    parts = [
-        (
-            good_files.where(F.col("feed").isin(positional.names)),
-            F.lit(0),
-            column_attribute(positional, all_columns, "label"),
-        ),
-        (intake.data_rows(), line_no, coerce_columns(positional)),
-    ]
-    if intake.feeds.header_driven:
-        parts.append((intake.labels(), F.lit(0), F.col("labels")))
-        parts.append((intake.labelled_records(), line_no, F.map_values("record")))
     output_name = derive_output_name(F.col("file_name")).alias("output_name")
-    lines = (
-        rows.select(*SHEET, number.alias("line_no"), output_name, csv_line(values).alias("line"))
-        for rows, number, values in parts
-    )
-    return reduce(DataFrame.union, lines)
+    data_line = F.col("sheet_row") - intake.feeds.setting(lambda spec: spec.first_data_row - 1)
+
+    def lines(rows: DataFrame, number: Column, values: Column) -> DataFrame:
+        line = csv_line(values).alias("line")
+        return rows.select(*SHEET, number.alias("line_no"), output_name, line)
+
+    parts = []
+    if feeds := intake.feeds.positional:
+        files = intake.statuses().where((F.col("status") == "ok") & F.col("feed").isin(feeds.names))
+        parts.append(lines(files, F.lit(0), column_attribute(feeds, all_columns, "label")))
+        parts.append(lines(intake.data_rows(), data_line, coerce_columns(feeds)))
+    if intake.feeds.header_driven:
+        parts.append(lines(intake.labels(), F.lit(0), F.col("labels")))
+        parts.append(lines(intake.labelled_records(), data_line, F.map_values("record")))
+    return reduce(DataFrame.union, parts)
 
 
 def write_staging_csv(lines: DataFrame, path: str) -> None:
@@ -51,9 +49,8 @@ def write_staging_csv(lines: DataFrame, path: str) -> None:
 
     One task writes one workbook's lines, whose number the workbook formats bound.
     """
-    name = F.col("output_name")
-    fits = F.length(F.url_encode(name)) <= LONGEST_NAME_BYTES
-    folder_name = F.when(fits, name).otherwise(F.right(name, F.lit(SHORTENED_NAME_LENGTH)))
+    safe_name = F.regexp_replace("output_name", UNSAFE_IN_FOLDER_NAME, "_")
+    folder_name = F.right(safe_name, F.lit(FOLDER_NAME_LENGTH))
     workbooks = spread_by(lines.withColumn("output_name", folder_name), *SHEET)
     _publish_lines(workbooks, path, [*SHEET, "output_name"])
 

@@ -114,7 +114,8 @@ cleaned_texts AS (
             WHEN format_rule = 'email' THEN lower(regexp_replace(coerced, outer_space, '', 'g'))
             WHEN format_rule = 'email_trim' THEN regexp_replace(coerced, outer_space, '', 'g')
             WHEN format_rule = 'text' THEN regexp_replace(
-                regexp_replace(escaped, '[\x00-\x08\x0b\x0c\x0e-\x1f]', '', 'g'), outer_space, '', 'g'
+                regexp_replace(escaped, '[\x00-\x08\x0b\x0c\x0e-\x1f]', '', 'g'),
+                outer_space, '', 'g'
             )
         END, coerced, '') AS cleaned
     FROM coerced_texts JOIN (

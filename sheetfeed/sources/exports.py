@@ -14,14 +14,16 @@ from sheetfeed.operators.partitioning import spread
 from sheetfeed.plans.cleaning import all_columns, column_attribute
 from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sources.folder import BINARY_FILE_SCHEMA, scan_folder
-from sheetfeed.sources.tables import literal_path
-from sheetfeed.workspace import materialize
+from sheetfeed.sources.tables import SCHEMAS, literal_path, literal_table
+from sheetfeed.workspace import Folder, materialize
 
 # A field may start with a quoted part. All quantifiers are possessive, so matching stays linear.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 LINE_END = r"(?:\r?\n|\z)"
 FIRST_RECORD = rf"\A(?:\r?\n)*+({FIELD}(?:,{FIELD})*+){LINE_END}"
+# The record that starts where the last match ended, if it has at most %d commas between fields.
+NEXT_RECORD = rf"\G{FIELD}(?:,{FIELD}){{0,%d}}+{LINE_END}"
 ONLY_EMPTY_LINES = r"\A(?:\r?\n)*+\z"
 
 
@@ -39,6 +41,8 @@ def scan_export_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame
 
 def scan_staging(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files that a feed run staged at ``location``, in the layout of ``staged_files``."""
+    if not any(name.startswith("feed=") for name in Folder(spark, location).names()):
+        return literal_table(spark, [], SCHEMAS["staged_files"])
     schema = f"{BINARY_FILE_SCHEMA}, feed string, file_id bigint, output_name string"
     return spark.read.load(literal_path(location), "binaryFile", schema).select(
         "file_id",
@@ -73,7 +77,7 @@ class Exports:
         text = F.col("csv_text")
         header = split_fields(F.regexp_extract(text, FIRST_RECORD, 1))
         # Matching stops at the first record that is malformed or has too many fields.
-        fitting = F.format_string(rf"\G{FIELD}(?:,{FIELD}){{0,%d}}+{LINE_END}", F.size("header") - 1)
+        fitting = F.format_string(NEXT_RECORD, F.size("header") - 1)
         checked = (
             spread(files)
             .withColumn("header", header)

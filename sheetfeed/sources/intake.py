@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfeed.functions.names import format_by_ending
 from sheetfeed.operators.audit import count_repeats
-from sheetfeed.operators.files import assign_feeds, taken_by_any, takes
+from sheetfeed.operators.files import taken_by_any, takes
 from sheetfeed.operators.headers import label_blocks, promote_header_row
 from sheetfeed.operators.sheets import (
     SHEET,
@@ -16,7 +16,7 @@ from sheetfeed.operators.sheets import (
     skip_header_rows,
     with_item_key,
 )
-from sheetfeed.plans.spec import FeedSet
+from sheetfeed.plans.spec import FeedSet, FeedSpec, SpecError
 from sheetfeed.sources.workbooks import NO_CONTENT, scan_workbooks
 from sheetfeed.workspace import materialize
 
@@ -29,21 +29,11 @@ class Intake:
     """
 
     def __init__(self, files: DataFrame, feeds: FeedSet) -> None:
+        if not feeds:
+            raise SpecError("there is no feed to take workbooks for")
         self.feeds = feeds
-        readers = F.array(*[F.when(takes(spec), spec.reader) for spec in feeds])
-        formats = F.transform(F.array_compact(readers.cast("array<string>")), _expected_format)
-        taken = files.where(taken_by_any(feeds)).select(
-            "file_id",
-            "folder",
-            "file_name",
-            F.explode(F.array_distinct(formats)).alias("format"),
-            "content",
-        )
-        self._decoded = materialize(scan_workbooks(taken))
-        expected = _expected_format(feeds.setting(lambda spec: spec.reader, "string"))
-        self._by_feed = assign_feeds(self._decoded, feeds).where(
-            F.col("format").eqNullSafe(expected)
-        )
+        self._decoded = materialize(scan_workbooks(_by_expected_format(files, feeds)))
+        self._by_feed = self._decoded.withColumn("feed", F.explode("feeds"))
 
     def statuses(self) -> DataFrame:
         """``(feed, file_id, file_name, status, width, n_data_rows, detail)`` per taken file.
@@ -71,9 +61,9 @@ class Intake:
 
     def load_report(self) -> DataFrame:
         """Each taken file's status, and the rows that a load reads, removes and keeps of it."""
-        deduplicating = FeedSet(spec for spec in self.feeds.positional if spec.dedup_stage != "none")
-        keyed = with_item_key(skip_header_rows(self.good_rows(), deduplicating), deduplicating)
-        repeats = count_repeats(keyed.where(F.col("feed").isin(deduplicating.names)))
+        feeds = FeedSet(spec for spec in self.feeds.positional if spec.dedup_stage != "none")
+        competing = self.data_rows().where(F.col("feed").isin(feeds.names))
+        repeats = count_repeats(with_item_key(competing, feeds))
         n_read = F.when(F.col("status") == "ok", F.col("n_data_rows")).otherwise(0)
         n_removed = F.coalesce("n_removed", F.lit(0))
         return self.statuses().join(repeats, SHEET, "left").select(
@@ -110,5 +100,17 @@ class Intake:
         return label_blocks(self._decoded, blocks, feeds)
 
 
-def _expected_format(reader: Column) -> Column:
-    return F.when(reader == "by_ending", format_by_ending(F.col("file_name"))).otherwise(reader)
+def _by_expected_format(files: DataFrame, feeds: FeedSet) -> DataFrame:
+    """Each taken file once per ``format`` that is expected of it, with the ``feeds`` that do so."""
+
+    def claim(spec: FeedSpec) -> Column:
+        by_ending = spec.reader == "by_ending"
+        expected = format_by_ending(F.col("file_name")) if by_ending else F.lit(spec.reader)
+        return F.when(takes(spec), F.struct(F.lit(spec.name), expected))
+
+    claims = F.array(*[claim(spec).cast("struct<feed:string,format:string>") for spec in feeds])
+    claimed = files.where(taken_by_any(feeds)).withColumn("claims", F.array_compact(claims))
+    agreeing = F.filter("claims", lambda each: each["format"].eqNullSafe(F.col("format")))
+    return claimed.withColumn("format", F.explode(F.array_distinct("claims.format"))).select(
+        "file_id", "file_name", "format", agreeing["feed"].alias("feeds"), "content"
+    )

@@ -11,8 +11,8 @@ from sheetfeed.functions.numbers import is_positive
 from sheetfeed.operators import sheets
 from sheetfeed.operators.columns import item_values, to_named_columns
 from sheetfeed.operators.files import assign_feeds, taken_by_any
-from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sinks.table import Table
@@ -147,7 +147,9 @@ def watch_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_mirror(spark, out_dir).select(*SHEET, "sheet_row", KEY, item_values(feeds))
 
 
-def stream_upsert_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The newest record of every item after streaming the saves of ``sheet_files``."""
     out_dir = out_dir or new_folder(spark, "upserts")
     feeds = _follow_versions(spark, data_dir, start_item_upserts, out_dir)

@@ -1,13 +1,15 @@
 """Monitoring tables that follow the log of requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetfeed.monitoring.receipts import is_kind, with_outcomes
 from sheetfeed.operators.files import assign_feeds
-from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sinks.table import Table
@@ -23,9 +25,8 @@ WINDOW_KEY = ["feed", "request_kind", "window_start"]
 
 def windows_table(spark: SparkSession, out_dir: str) -> MergedTable:
     """The table that :func:`start_receipt_windows` maintains. Later counts are larger."""
-    return MergedTable(
-        spark, f"{out_dir}/windows", lambda rows: keep_first(rows, WINDOW_KEY, [F.desc("n_requests")])
-    )
+    latest = partial(keep_first, keys=WINDOW_KEY, order=[F.desc("n_requests")])
+    return MergedTable(spark, f"{out_dir}/windows", latest)
 
 
 def start_receipt_windows(
@@ -50,7 +51,7 @@ def start_receipt_windows(
         .agg(
             F.count("*").alias("n_requests"),
             F.count_if(~F.col("ok")).alias("n_failed"),
-            F.coalesce(F.sum(F.when(F.col("ok"), F.col("n_records"))), F.lit(0)).alias("n_records_ok"),
+            F.expr("coalesce(sum(n_records) FILTER (WHERE ok), 0) AS n_records_ok"),
         )
     )
     changed = counts.withColumn("window", F.col("window.start"))
@@ -62,8 +63,8 @@ def start_receipt_windows(
 
 def delays_table(spark: SparkSession, out_dir: str) -> MergedTable:
     """The table that :func:`start_time_to_load` maintains. The earliest import stands."""
-    earliest = [F.asc_nulls_last("imported_at")]
-    return MergedTable(spark, f"{out_dir}/delays", lambda rows: keep_first(rows, SHEET, earliest))
+    earliest = partial(keep_first, keys=SHEET, order=[F.asc_nulls_last("imported_at")])
+    return MergedTable(spark, f"{out_dir}/delays", earliest)
 
 
 def start_time_to_load(
@@ -81,13 +82,14 @@ def start_time_to_load(
     spark = versions.sparkSession
     seen, delays = Table(spark, f"{out_dir}/seen"), delays_table(spark, out_dir)
     saves = assign_feeds(versions.where(is_readable()), feeds).select(*SHEET, "modified_at")
-    imports = with_outcomes(receipts).where(is_kind("import") & F.col("ok")).select(*SHEET, "sent_at")
+    imports = with_outcomes(receipts).where(is_kind("import") & F.col("ok"))
+    events = saves.unionByName(imports.select(*SHEET, "sent_at"), allowMissingColumns=True)
 
     def update(arrived: DataFrame, tag: str) -> None:
         seen.append(arrived, tag)
         delays.add(_first_imports(within_id_range(seen.read(), arrived), arrived), tag)
 
-    return start(saves.unionByName(imports, allowMissingColumns=True), update, out_dir, poll_seconds)
+    return start(events, update, out_dir, poll_seconds)
 
 
 def stream_receipt_windows(
@@ -100,7 +102,9 @@ def stream_receipt_windows(
     return windows_table(spark, out_dir).read()
 
 
-def stream_time_to_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_time_to_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """How long each save took to reach its target, from ``sheet_files`` and ``load_receipts``."""
     out_dir = out_dir or new_folder(spark, "delays")
     versions = stream_table(spark, data_dir, "sheet_files")

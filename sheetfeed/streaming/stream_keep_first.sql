@@ -13,5 +13,6 @@ items AS (
     FROM cells JOIN cleaned_texts USING (raw, coercion, format_rule) GROUP BY ALL
 )
 SELECT feed, file_id, mdm_sort, min(sheet_row) AS kept_row, count(*) AS n_rows,
-    arg_min(description, sheet_row) AS long_description, arg_min(price, sheet_row) AS sugg_sell_price
+    arg_min(description, sheet_row) AS long_description,
+    arg_min(price, sheet_row) AS sugg_sell_price
 FROM items GROUP BY feed, file_id, mdm_sort

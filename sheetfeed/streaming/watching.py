@@ -1,6 +1,8 @@
 """Watch the landing folder itself."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,8 @@ from sheetfeed.sources.tables import stream_table
 from sheetfeed.streaming.triggers import POLL_SECONDS, start
 from sheetfeed.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def start_new_files(
     files: DataFrame, spec: FeedSpec, out_dir: str, poll_seconds: float | None = POLL_SECONDS
@@ -48,24 +52,29 @@ def start_folder_refresh(
     """Run each feed anew whenever one of its workbooks was added, edited or removed.
 
     A file stream sees neither edits nor removals, so a clock drives this one. Reloads replace the
-    whole target; otherwise rows without a positive key would pile up. A feed that fails is tried
-    again at the next tick. ``options`` go to ``run_feeds``.
+    whole target; otherwise rows without a positive key would pile up. A failed feed or listing is
+    tried again at the next tick. ``options`` go to ``run_feeds``.
     """
-    loaded: dict[str, list[int]] = {}
+    loaded: dict[str, list[int] | None] = dict.fromkeys(feeds.names, [])
 
     def refresh(_tick: DataFrame, _tag: str) -> None:
-        files = scan_folder(spark, folder, feeds)
-        listings = dict(assign_feeds(files, feeds).groupBy("feed").agg(_listing_digest()).collect())
-        changed = [feed for feed, listing in listings.items() if loaded.get(feed) != listing]
-        if changed:
-            runs = run_feeds(spark, files, feeds.only(*changed), out_dir, purge=F.lit(True), **options)
-            loaded.update({run.feed: listings[run.feed] for run in runs if run.error is None})
+        try:
+            files = scan_folder(spark, folder, feeds)
+            listings = _listing_digests(files, feeds)
+        except Exception:
+            log.exception("cannot list %s", folder)
+            return
+        if due := FeedSet(spec for spec in feeds if listings.get(spec.name) != loaded[spec.name]):
+            runs = run_feeds(spark, files, due, out_dir, purge_all=True, **options)
+            loaded.update({run.feed: listings.get(run.feed) for run in runs if run.error is None})
 
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return start(clock, refresh, out_dir, poll_seconds)
 
 
-def watch_new_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def watch_new_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The header-driven feed's target after streaming ``workbook_files`` into it."""
     out_dir = out_dir or new_folder(spark, "watch")
     files = stream_table(spark, data_dir, "workbook_files")
@@ -73,5 +82,7 @@ def watch_new_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None
     return as_label_lists(Table(spark, f"{out_dir}/target").read())
 
 
-def _listing_digest() -> Column:
-    return set_digest(digest(F.struct("file_name", F.unix_micros("modified_at"), "n_bytes")))
+def _listing_digests(files: DataFrame, feeds: FeedSet) -> dict[str, list[int]]:
+    """For each feed with files, a digest that changes whenever one of them does."""
+    listing = set_digest(digest(F.struct("file_id")))
+    return dict(assign_feeds(files, feeds).groupBy("feed").agg(listing).collect())

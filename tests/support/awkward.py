@@ -11,24 +11,25 @@ from tests.support.specs import CONFIG_TABLES, EAST, ITEM_COLUMNS, NORTH, SOUTH,
 from tests.support.tables import at
 
 KEYS = [
-    *("1", "2", "3", "4", "5", "12", "012", "12.0", " 7", "1.001", "1.004", "2.999", "0.001", "1e3"),
-    *("0", "-0", "-0.001", "-4", "TBD", "N/A", "", "\xa0", None),
+    "1", "2", "3", "4", "5", "12", "012", "12.0", " 7", "1.001", "1.004", "2.999", "0.001", "1e3",
+    "0", "-0", "-0.001", "-4", "TBD", "N/A", "", "\xa0", None,
 ]
 NUMBERS = [
-    *("5", "007", "+3", " 12.0\n", "12E3", "2.5", "2.50", "2.675", "0.125", "0.375", "1.005", ".5"),
-    *("5.", "-0", "-0.001", "1e-7", "1234567.891", "0.13043478260869565", "123456789012345678"),
-    *("919059891422965.9", "1,200", "$5", "25%", "1d", "1f", "0x1F", "1_000", "Infinity", "1e999"),
+    "5", "007", "+3", " 12.0\n", "12E3", "2.5", "2.50", "2.675", "0.125", "0.375", "1.005", ".5",
+    "5.", "-0", "-0.001", "1e-7", "1234567.891", "0.13043478260869565", "123456789012345678",
+    "919059891422965.9", "1,200", "$5", "25%", "1d", "1f", "0x1F", "1_000", "Infinity", "1e999",
 ]
 DATES = [
-    *("45292", "45292.75", "45361.1042", "45292.9999999", "0", "60", "106751", "106752", "1.2.3", "."),
-    *("20240115", "-5", " 45292", "1/15/2024", "01/05/2024", "2/30/2024", "1/1/1677", "2024-01-15"),
-    *("2024-1-5", "2024-03-10 02:30:00", "2024-01-15T00:00:00", "2024-01-15 24:00:00", "2262-01-01"),
+    "45292", "45292.75", "45361.1042", "45292.9999999", "0", "60", "106751", "106752", "1.2.3", ".",
+    "20240115", "-5", " 45292", "1/15/2024", "01/05/2024", "2/30/2024", "1/1/1677", "2024-01-15",
+    "2024-1-5", "2024-03-10 02:30:00", "2024-01-15T00:00:00", "2024-01-15 24:00:00", "2262-01-01",
 ]
 TEXTS = [
-    *("Y", "Yes", "yes", "YES", "True", "FALSE", "No", "1", " yes ", "maybe", "straße", "none", " NA"),
-    *("425.555.0123", "tel: 4255550123", "+1 425 555 0123", "4255550123.0", "４２５５５５０１２３"),
-    *("\t Buyer@Example.COM\n", "\xa0É@x.example\x85", " A&B <1> ", "3\" 5'", "&amp;", "a]]>b", "C:\\x"),
-    *("\x01 a\x0bb \x1f", "a\tb\r\nc", "a\x7f", "予備 🔩", "\N{ZERO WIDTH SPACE}", " ", 'say "a,b"'),
+    "Y", "Yes", "yes", "YES", "True", "FALSE", "No", "1", " yes ", "maybe", "straße", "none", " NA",
+    "425.555.0123", "tel: 4255550123", "+1 425 555 0123", "4255550123.0", "４２５５５５０１２３",
+    "\t Buyer@Example.COM\n", "\xa0É@x.example\x85", " A&B <1> ", "3\" 5'", "&amp;", "a]]>b",
+    "C:\\x", "\x01 a\x0bb \x1f", "a\tb\r\nc", "a\x7f", "予備 🔩", "\N{ZERO WIDTH SPACE}", " ",
+    'say "a,b"',
 ]
 CELLS = [*NUMBERS, *DATES, *TEXTS, *MISSING_TOKENS, None, None, None]
 FILE_NAMES = [
@@ -93,7 +94,8 @@ def _archive(random: Random) -> tuple[list, list]:
         modified = at(1) - timedelta(days=20)
         for _ in range(5):
             file_id = ids.pop()
-            modified += timedelta(days=random.choice([0, 20, 31, 90, 150]), hours=random.randrange(2))
+            days = random.choice([0, 20, 31, 90, 150])
+            modified += timedelta(days=days, hours=random.randrange(2))
             seen = modified + timedelta(days=random.choice([0, 0, 80]))
             error = "workbook is encrypted" if random.random() < 0.08 else None
             versions.append((file_id, folder, name, modified, seen, random.random() < 0.1, error))
@@ -168,7 +170,6 @@ def _receipts(random: Random, n_versions: int) -> list:
         batch_no = random.choice([None, 1, 1, 2, 3, 5000, 9000])
         status = random.choice([200] * 7 + [201, 503, None])
         size, response = random.choice([None, 2, 7]), random.choice(RESPONSES)
-        receipts.append(
-            (receipt_id, cycle_id, feed, kind, file_id, batch_no, size, sent, sent, status, response)
-        )
+        request = receipt_id, cycle_id, feed, kind, file_id, batch_no, size
+        receipts.append((*request, sent, sent, status, response))
     return receipts + receipts[:100]

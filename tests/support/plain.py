@@ -109,8 +109,10 @@ def labelled_rows(rows: list[list], spec: FeedSpec) -> tuple[list[str], list[tup
 
 
 def csv_line(values: list[str | None]) -> str:
-    fields = (value or "" for value in values)
-    return ",".join('"' + f.replace('"', '""') + '"' if set(f) & set(',"\r\n') else f for f in fields)
+    def field(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+
+    return ",".join(field(value or "") for value in values)
 
 
 def csv_records(text: str) -> list[list[str]] | None:

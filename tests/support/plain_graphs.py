@@ -33,7 +33,8 @@ def components(edges: list[tuple]) -> dict:
 def shortest_paths(edges: list[tuple]) -> Iterator[tuple]:
     neighbours = neighbours_of(edges)
     for start in neighbours:
-        yield from ((start, end, hops) for end, hops in distances(start, neighbours).items() if hops)
+        reached = distances(start, neighbours)
+        yield from ((start, end, hops) for end, hops in reached.items() if hops)
 
 
 def jaccard(one: set, other: set) -> float:

@@ -98,7 +98,8 @@ def _binary_cells(package: ZipFile) -> Iterator:
 
     def compact(data: bytes) -> str:
         cut = struct.unpack("<d", bytes([0, 0, 0, 0, data[0] & 252]) + data[1:4])[0]
-        return plain_decimal((word(data) // 4 if data[0] & 2 else cut) / (100 if data[0] & 1 else 1))
+        value = word(data) // 4 if data[0] & 2 else cut
+        return plain_decimal(value / (100 if data[0] & 1 else 1))
 
     tab = next(data for kind, data in records(package.read("xl/workbook.bin")) if kind == 156)
     strings = records(package.read("xl/sharedStrings.bin"))

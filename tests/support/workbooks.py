@@ -11,7 +11,8 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="[$-409]d\\-mmm"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0&quot; days&quot;"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 

@@ -42,7 +42,8 @@ EXAMPLES = {
         ["106752", "1.2.3", "-5", " 45292", "45292\n", "2024-01-15 00:00:00"],
     ),
     "number": (
-        {" 12.0 ": "12", "00123": "123", "12E3": "12000", "2.999": "3.00", "2.675": "2.67", "-0": "0"},
+        {" 12.0 ": "12", "00123": "123", "12E3": "12000", "-0": "0"}
+        | {"2.999": "3.00", "2.675": "2.67"},
         ["1,200", "1d", "Infinity"],
     ),
     "currency": (
@@ -123,7 +124,7 @@ def test_answers_of_the_hosted_service(spark):
         (200, ok + "<num_recs_added>7</num_recs_added>"): (True, 7, None, None),
         (200, ok + "<num_records_deleted>3</num_records_deleted>"): (True, None, None, 3),
         (201, ok + f"<num_recs_added>{'9' * 19}</num_recs_added>"): (True, None, None, None),
-        (200, "<errtext>a\n</errtext><errtext>Bad field</errtext>"): (False, None, "Bad field", None),
+        (200, "<errtext>a\n</errtext><errtext>Bad id</errtext>"): (False, None, "Bad id", None),
         (200, "<errtext></errtext>"): (False, None, "", None),
         (200, "not xml"): (False, None, None, None),
         (500, ok + "<errtext>x</errtext>"): (False, None, None, None),

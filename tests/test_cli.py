@@ -34,7 +34,8 @@ def target(spark, tmp_path):
 def test_a_new_feed_needs_only_configuration(spark, run, tmp_path, capsys):
     assert run("run") == 0
     reports = map(json.loads, capsys.readouterr().out.splitlines())
-    assert {report["feed"]: report["n_loaded"] for report in reports} == {"depot": 1, "depot_raw": 2}
+    loaded = {report["feed"]: report["n_loaded"] for report in reports}
+    assert loaded == {"depot": 1, "depot_raw": 2}
     assert_same_rows(target(spark, tmp_path), CLEANED)
 
 

@@ -38,7 +38,8 @@ def test_quantiles(spark, any_dir):
     for estimate, (*group, values) in zip(estimates, sorted(exact), strict=True):
         assert list(estimate[:4]) == [*group, len(values)]
         for name, share in profiles.QUANTILES.items():
-            first, last = bisect_left(values, estimate[name]) + 1, bisect_right(values, estimate[name])
+            value = estimate[name]
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             slack = 0.005 * len(values) + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 

@@ -12,12 +12,13 @@ from sheetfeed.jobs import workbooks as workbook_jobs
 from sheetfeed.jobs.exports import load_through_staging
 from sheetfeed.operators.columns import FIELD_NUMBERS
 from sheetfeed.sinks.table import PublishedFolder, Table
+from sheetfeed.sinks.target import hosted_rows
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.streaming.watching import watch_new_workbooks
 from tests.support import plain
 from tests.support.plain_workbooks import decode, good_sheets, taken_sheets
 from tests.support.specs import EAST, FEEDS, NORTH, WEST, sheet
-from tests.support.tables import assert_same_rows, table_rows
+from tests.support.tables import assert_same_rows, frame, table_rows
 from tests.support.workbooks import xlsb
 
 
@@ -179,16 +180,32 @@ def test_a_second_cycle_reloads_positive_keys_and_appends_nothing_twice(spark, l
     assert_same_rows(per_file, [(3, 1, 2)])
 
 
-def test_without_a_usable_workbook_or_after_a_failure_the_target_stays(spark, landing, tmp_path):
+def test_a_cycle_that_fails_while_writing_leaves_the_target(spark, landing, tmp_path, monkeypatch):
     target, out = Table(spark, f"{tmp_path}/target"), str(tmp_path / "out")
     jobs.run_feed(str(landing), NORTH, target, out)
-    before = target.locations()
+    before = target.read()
+    monkeypatch.setattr(jobs.targets, "has_positive_key", lambda: F.raise_error("lost").isNull())
     with pytest.raises(Exception, match="lost"):
-        jobs.run_feed(str(landing), NORTH, target, out, purge=F.raise_error("lost").isNull())
+        jobs.run_feed(str(landing), NORTH, target, out)
+    assert_same_rows(target.read(), before)
+
+
+def test_without_a_usable_workbook_the_target_is_emptied_only_on_request(spark, landing, tmp_path):
+    target, out = Table(spark, f"{tmp_path}/target"), str(tmp_path / "out")
+    jobs.run_feed(str(landing), NORTH, target, out)
     (landing / "NORTH ITEMS a.xlsb").write_bytes(b"no workbook")
     run = jobs.run_feed(str(landing), NORTH, target, out)
     assert (run.n_failed, run.n_purged, run.n_target) == (1, 0, 2)
-    assert target.locations() == before
+    run = jobs.run_feed(str(landing), NORTH, target, out, purge_all=True, allow_empty=True)
+    assert (run.n_purged, run.n_target) == (2, 0)
+
+
+def test_a_reload_purges_only_its_own_feed(spark, landing, tmp_path):
+    hosted = frame(spark, "hosted_records", [(1, "north", None, "9"), (2, "east", None, "9")])
+    target = Table(spark, f"{tmp_path}/target", hosted_rows(hosted, FEEDS))
+    jobs.run_feed(str(landing), NORTH, target, str(tmp_path / "out"))
+    keys = target.read().select("feed", "mdm_sort")
+    assert_same_rows(keys, [("east", "9"), ("north", "0"), ("north", "1")])
 
 
 def test_a_failing_feed_does_not_stop_the_others(spark, landing, tmp_path):

@@ -29,8 +29,9 @@ def events(spark):
 
 def test_running_totals_equal_those_of_one_window(events):
     group = Window.partitionBy("key")
-    expected = events.select("*", *[F.sum("amount").over(w) for w in (group.orderBy("time"), group)])
-    totals = running_totals(events, ["key"], F.floor(events.time / 16), ["time"], sum=F.col("amount"))
+    so_far, total = F.sum("amount").over(group.orderBy("time")), F.sum("amount").over(group)
+    expected = events.select("*", so_far, total)
+    totals = running_totals(events, ["key"], F.floor(events.time / 16), ["time"], sum=events.amount)
     assert_same_rows(totals, expected)
 
 

@@ -53,7 +53,7 @@ def largest_share(result):
 def test_archive_jobs_stay_in_the_jvm_and_in_parallel(spark, awkward_dir, plan_of, name):
     plan = plan_of(ARCHIVE_PLANS[name](read_archive(spark, awkward_dir)))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
-    assert not re.search(r"[Cc]ondition ?:.*cells#", plan), "a cleaning rule was pushed into a filter"
+    assert not re.search(r"[Cc]ondition ?:.*cells#", plan), "a rule was pushed into a filter"
 
 
 def test_keep_first_drops_repeats_before_its_only_shuffle(spark, awkward_dir, plan_of):
@@ -63,7 +63,8 @@ def test_keep_first_drops_repeats_before_its_only_shuffle(spark, awkward_dir, pl
 
 
 def test_a_report_on_names_does_not_read_the_content(spark, awkward_dir, plan_of):
-    assert "content" not in re.search("ReadSchema.*", plan_of(unclaimed_files(spark, awkward_dir)))[0]
+    plan = plan_of(unclaimed_files(spark, awkward_dir))
+    assert "content" not in re.search("ReadSchema.*", plan)[0]
 
 
 def test_a_table_is_broadcast_by_its_real_size_and_not_its_compressed_size(spark, set_conf):
@@ -74,7 +75,8 @@ def test_a_table_is_broadcast_by_its_real_size_and_not_its_compressed_size(spark
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_is_exact_and_spreads_hot_keys(spark, sixteen_tasks, how):
-    facts = spark.range(12_000).selectExpr("id", "elt(int(id % 3) + 1, 'hot', NULL, id % 50) AS key")
+    key = "elt(int(id % 3) + 1, 'hot', NULL, id % 50) AS key"
+    facts = spark.range(12_000).selectExpr("id", key)
     table = frame(spark, "key string, n int", [("hot", 1), ("hot", 2), ("8", 3), (None, 4)])
     joined = Lookup.of(table).join(facts, ["key"], how, salt_by="id")
     assert_same_rows(joined, facts.join(table, "key", how))

@@ -88,9 +88,8 @@ def test_new_files_of_a_real_folder_are_loaded_once(spark, tmp_path, monkeypatch
     assert_same_rows(statuses, zip(["ok", "ok", "unreadable"]))
 
 
-def test_a_watched_folder_shows_edits_and_removals(spark, tmp_path):
+def test_a_watch_outlasts_a_missing_folder_and_shows_edits_and_removals(spark, tmp_path):
     landing, target = tmp_path / "landing", Table(spark, f"{tmp_path}/out/north/target")
-    landing.mkdir()
 
     def save(name, *keys):
         upload = tmp_path / "upload"
@@ -104,10 +103,14 @@ def test_a_watched_folder_shows_edits_and_removals(spark, tmp_path):
             assert query.isActive and attempt < 300, query.exception()
             time.sleep(0.3)
 
-    save("a", 0, 1)
-    save("b", 2)
-    query = watching.start_folder_refresh(spark, str(landing), FEEDS, f"{tmp_path}/out", 0.5)
+    feeds = FEEDS.only("north")
+    query = watching.start_folder_refresh(spark, str(landing), feeds, f"{tmp_path}/out", 0.5)
     try:
+        while query.isActive and not query.recentProgress:
+            time.sleep(0.1)
+        landing.mkdir()
+        save("a", 0, 1)
+        save("b", 2)
         await_keys("0", "1", "2")
         save("a", 0, 3, 4)
         (landing / "NORTH ITEMS b.xlsb").unlink()

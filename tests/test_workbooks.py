@@ -53,7 +53,10 @@ def test_xml_cells(spark):
         '<c s="1"><v>20240115</v></c>': "20240115",
         '<c t="d"><v>2024-01-15T08:00:00</v></c>': "2024-01-15 08:00:00",
     }
-    shared = "<si><t> N/A </t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>x</t></rPh></si>"
+    shared = (
+        "<si><t> N/A </t></si>"
+        "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>phonetic guide</t></rPh></si>"
+    )
     rows = (
         f"<row>{''.join(expected)}</row>"
         '<row r="3"><c r="AB3"><v>1</v></c></row><row r="9"><c r="ZZ9" s="1"/></row>'
@@ -85,7 +88,7 @@ def test_binary_cells(spark):
         (11, b"\x07" + formula): None,
         (62, b"\x01" + wide("rich") + bytes(8)): "rich",
     }
-    cells = b"".join(cell_record(kind, column, data) for column, (kind, data) in enumerate(expected))
+    cells = b"".join(cell_record(kind, i, data) for i, (kind, data) in enumerate(expected))
     shared = record(19, b"\x00" + wide("first")) + record(19, b"\x01" + wide("second") + bytes(8))
     content = raw_xlsb(row_record(1) + cells + row_record(7) + record(146), shared)
     assert scan(spark, {"a.xlsb": content}) == {"a.xlsb": [[], list(expected.values())]}
@@ -110,7 +113,7 @@ def test_a_file_that_is_damaged_anywhere_gives_an_error_and_no_rows(spark):
         "other ending.xlsx": xlsm([["a"]]),
         "no end.xlsb": raw_xlsb(row),
         "cut record.xlsb": raw_xlsb(row[:-1]),
-        "far row.xlsb": raw_xlsb(row + row_record(2**31) + cell_record(4, 0, b"\x01") + record(146)),
+        "far row.xlsb": raw_xlsb(row + row_record(2**31) + cell_record(4, 0, b"1") + record(146)),
         "unknown text.xlsm": raw_xlsm('<row><c><v>1</v></c></row><row><c t="s"><v>4</v></c></row>'),
         "broken markup.xlsm": raw_xlsm("<row><c><v>1</v></c></row>" * 3000 + "<row>"),
     }
