@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetfeed.operators.ordering import hour_block, with_neighbours
-from sheetfeed.operators.sheets import SHEET, keep_columns, kept_records, where_key
+from sheetfeed.operators.ordering import with_neighbours
+from sheetfeed.operators.sheets import SHEET, where_key
+from sheetfeed.plans.cleaning import named_columns
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.archive import PATH, VERSION_ORDER, Archive, read_archive
@@ -29,12 +30,13 @@ def value_periods(
     entry = ["feed", *PATH, *VERSION_ORDER]
     removals = archive.taken().where("is_removal").select(*entry)
     entries = archive.accepted().select(*entry).union(removals)
-    timeline = with_neighbours(entries, ["feed", *PATH], hour_block("modified_at"), VERSION_ORDER)
+    timeline = with_neighbours(entries, ["feed", *PATH], VERSION_ORDER)
     places = timeline.select(*SHEET, "position", F.col("next.modified_at").alias("valid_to"))
 
-    rows = archive.narrowed_to(places).data_rows(*PATH, "modified_at", "position", "valid_to")
-    rows, feeds = keep_columns(rows, archive.feeds, KEY, *columns)
-    sightings = where_key(kept_records(rows, feeds), F.col(KEY) != "")
+    choose = named_columns(*columns)
+    placed = archive.narrowed_to(places).with_columns(choose)
+    records = placed.kept_records(*PATH, "modified_at", "position", "valid_to", choose=choose)
+    sightings = where_key(records, F.col(KEY) != "")
     same = ["feed", *PATH, KEY, "item_values"]
     spans = sightings.select(
         *same,
@@ -55,7 +57,7 @@ def value_periods(
         "feed",
         "first_file_id",
         KEY,
-        *[F.get("item_values", i).alias(name) for i, name in enumerate(columns, 1)],
+        *[F.get("item_values", i).alias(name) for i, name in enumerate(columns)],
         (F.col("last") - F.col("first") + 1).alias("n_versions"),
         "valid_from",
         "valid_to",

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import digest, set_digest
-from sheetfeed.operators.ordering import hour_block, with_neighbours
+from sheetfeed.operators.ordering import with_neighbours
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sources.archive import PATH, VERSION_ORDER, Archive, is_readable, read_archive
 from sheetfeed.sources.tables import read_table
-from sheetfeed.workspace import materialize
 
 
 def version_changes(archive: Archive) -> DataFrame:
@@ -18,16 +17,12 @@ def version_changes(archive: Archive) -> DataFrame:
     Each record is cleaned once and reduced to a digest, which then counts on the new side of its
     own version's comparison and on the old side of the next one's.
     """
-    timeline = with_neighbours(
-        archive.accepted(), ["feed", *PATH], hour_block("modified_at"), VERSION_ORDER
-    )
-    links = materialize(
-        timeline.select(
-            *SHEET,
-            F.col("previous.file_id").alias("previous_file_id"),
-            F.col("next.file_id").alias("next_file_id"),
-        ).where(F.coalesce("previous_file_id", "next_file_id").isNotNull())
-    )
+    timeline = with_neighbours(archive.accepted(), ["feed", *PATH], VERSION_ORDER)
+    links = timeline.select(
+        *SHEET,
+        F.col("previous.file_id").alias("previous_file_id"),
+        F.col("next.file_id").alias("next_file_id"),
+    ).where(F.coalesce("previous_file_id", "next_file_id").isNotNull())
     records = archive.narrowed_to(links).kept_digests("previous_file_id", "next_file_id")
     own_comparison = F.when(F.col("previous_file_id").isNotNull(), F.col("file_id"))
     sides = records.select(
@@ -60,13 +55,10 @@ def identical_saves(versions: DataFrame, rows: DataFrame) -> DataFrame:
     sheets = row_digests.groupBy("file_id").agg(
         F.struct(F.count("*").alias("n_rows"), set_digest(F.col("row"))).alias("content")
     )
-    entries = materialize(
-        versions.join(sheets, "file_id", "left").select(
-            *PATH, *VERSION_ORDER, F.when(is_readable(), F.col("content")).alias("content")
-        )
+    entries = versions.join(sheets, "file_id", "left").select(
+        *PATH, *VERSION_ORDER, F.when(is_readable(), F.col("content")).alias("content")
     )
-    entry = [*VERSION_ORDER, "content"]
-    timeline = with_neighbours(entries, PATH, hour_block("modified_at"), entry)
+    timeline = with_neighbours(entries, PATH, [*VERSION_ORDER, "content"])
     return timeline.where(F.col("content") == F.col("previous.content")).select(
         "file_id", F.col("previous.file_id").alias("previous_file_id"), "content.n_rows"
     )

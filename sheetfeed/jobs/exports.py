@@ -8,7 +8,7 @@ from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.sheets import SHEET, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sinks.table import PublishedFolder, Table, publish
-from sheetfeed.sinks.target import append_records, hosted_rows, target_rows
+from sheetfeed.sinks.target import append_records, hosted_rows, not_yet_loaded, target_rows
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.exports import Exports, scan_staging
 from sheetfeed.sources.tables import read_table
@@ -25,8 +25,8 @@ def import_exports(files: DataFrame, feeds: FeedSet, target: Table, out_dir: str
     rows = exports.records().select(
         *SHEET, F.col("record_no").alias("sheet_row"), F.col("cell_values").alias("cells")
     )
-    in_column_order = feeds.positional.packed
-    append_records(target, target_rows(kept_records(rows, in_column_order), feeds, "export"))
+    records = kept_records(not_yet_loaded(rows, target, "export"), feeds.positional.packed)
+    append_records(target, target_rows(records, feeds, "export"))
 
 
 def read_staged_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,20 +78,22 @@ def run_feed(
     feeds = FeedSet([spec])
     intake = stage_workbooks(target.spark, files, feeds, out_dir)
     counts = _report_files(intake, f"{out_dir}/files")
-    is_purged = F.col("feed") == spec.name
-    if spec.is_positional:
-        records = kept_records(intake.data_rows(), feeds)
-        is_purged &= F.lit(purge_all) | targets.has_positive_key()
-    else:
-        records = intake.labelled_records()
-
-    rows, n_purged, error = targets.target_rows(records.drop("file_name"), feeds), 0, None
+    sheet_rows = intake.data_rows() if spec.is_positional else intake.labelled_records()
+
+    def for_target(rows: DataFrame) -> DataFrame:
+        records = kept_records(rows, feeds) if spec.is_positional else rows
+        return targets.target_rows(records.drop("file_name"), feeds)
+
+    n_purged, error = 0, None
     if spec.load_mode == "append":
-        targets.append_records(target, rows)
+        targets.append_records(target, for_target(targets.not_yet_loaded(sheet_rows, target)))
     elif allow_empty or counts["n_files"] > counts["n_failed"]:
-        n_purged = targets.full_refresh(target, rows, is_purged)
+        is_purged = F.col("feed") == spec.name
+        if spec.is_positional and not purge_all:
+            is_purged &= targets.has_positive_key()
+        n_purged = targets.full_refresh(target, for_target(sheet_rows), is_purged)
     if send and not spec.is_positional:
-        n_stopped = _upload(records, send, out_dir, pause).where("sent AND NOT accepted").count()
+        n_stopped = _upload(sheet_rows, send, out_dir, pause).where("sent AND NOT accepted").count()
         error = f"the upload of {n_stopped} workbooks stopped early" if n_stopped else None
 
     n_target = target.read().count() if target.exists() else 0

@@ -7,7 +7,7 @@ from sheetfeed.functions.receipts import batch_ok, parse_import_receipt, parse_p
 from sheetfeed.operators.audit import running_progress
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.ordering import hour_block, keep_first, running_totals
+from sheetfeed.operators.ordering import keep_first, running_totals, with_even_blocks
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.sources.archive import last_versions
 from sheetfeed.sources.config import read_feeds
@@ -106,9 +106,8 @@ def failure_spans(requests: DataFrame) -> DataFrame:
     """Each feed's runs of consecutive failed requests, with the success that ended them."""
     ok, sent_at = F.col("ok"), F.col("sent_at")
     unique = requests.select("feed", *SENT_ORDER, "ok").distinct()
-    counted = running_totals(
-        unique, ["feed"], hour_block("sent_at"), SENT_ORDER, successes=ok.cast("int")
-    )
+    blocked = with_even_blocks(unique, ["feed"], SENT_ORDER)
+    counted = running_totals(blocked, ["feed"], blocked.block, SENT_ORDER, successes=ok.cast("int"))
     # Failures and the success that follows them have the same number of successes before them.
     runs = counted.groupBy("feed", F.col("successes") - ok.cast("int")).agg(
         F.min(F.struct(*SENT_ORDER)).alias("first"),

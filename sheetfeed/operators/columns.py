@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sheetfeed.functions.expressions import reusable, switch
 from sheetfeed.operators.sheets import SHEET
-from sheetfeed.plans.cleaning import ColumnChoice, column_attribute, loaded_columns
+from sheetfeed.plans.cleaning import ColumnChoice, all_columns, column_attribute, loaded_columns
 from sheetfeed.plans.spec import KEY, FeedSet, SpecError
 
 # Column metadata that holds the target field number of each feed that loads the column.
@@ -68,6 +68,18 @@ def conform_to_target(rows: DataFrame, target: StructType) -> DataFrame:
     return rows.select(*[F.expr(values[f.name]).alias(f.name, metadata=f.metadata) for f in target])
 
 
+def explode_cells(
+    data_rows: DataFrame, feeds: FeedSet, choose: ColumnChoice = all_columns
+) -> DataFrame:
+    """``(feed, file_id, index, value)`` for each chosen column of each row, absent cells included.
+
+    Exploding the positions and not the cells compiles into the scan, and copies no list.
+    """
+    positions = F.posexplode(column_attribute(feeds, choose, "position")).alias("index", "position")
+    exploded = data_rows.select(*SHEET, "cells", positions)
+    return exploded.select(*SHEET, "index", F.get("cells", "position").alias("value"))
+
+
 def explode_values(rows: DataFrame, values: Column, *kept: str) -> DataFrame:
     """One row per element of ``values``: the ``kept`` columns, ``index`` from 0, and ``value``.
 

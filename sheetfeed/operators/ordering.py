@@ -10,12 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Order = Sequence[str | Column]
-
+from sheetfeed.workspace import materialize
 
-def hour_block(timestamp: str) -> Column:
-    """A block expression for rows that are ordered by time."""
-    return F.floor(F.unix_seconds(timestamp) / 3600)
+Order = Sequence[str | Column]
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str | Column], order: Order, n: int) -> DataFrame:
@@ -33,6 +30,15 @@ def keep_first(frame: DataFrame, keys: Sequence[str | Column], order: Order) ->
     return first_rows(frame, keys, order, 1).drop("row_no")
 
 
+def with_even_blocks(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add ``block`` for an order that has no natural one, such as times, which come in bursts.
+
+    Blocks are the ranges of a range partitioning. The result is stored, so that they stay fixed.
+    """
+    ranges = frame.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
 def running_totals(
     frame: DataFrame, keys: Sequence[str], block: Column, order: Order, **amounts: Column
 ) -> DataFrame:
@@ -58,27 +64,25 @@ def running_totals(
     )
 
 
-def with_neighbours(
-    frame: DataFrame, keys: Sequence[str], block: Column, entry: Sequence[str]
-) -> DataFrame:
+def with_neighbours(frame: DataFrame, keys: Sequence[str], entry: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and its ``previous`` and ``next`` rows.
 
     The ``entry`` columns order the group, and are the fields of the two neighbour structs.
     """
-    blocked = frame.withColumns({"_block": block, "_entry": F.struct(*entry)})
-    summary = blocked.groupBy(*keys, "_block").agg(
+    blocked = with_even_blocks(frame, keys, entry).withColumn("_entry", F.struct(*entry))
+    summary = blocked.groupBy(*keys, "block").agg(
         F.count("*").alias("n"), F.min("_entry").alias("first"), F.max("_entry").alias("last")
     )
-    across = Window.partitionBy(*keys).orderBy("_block")
+    across = Window.partitionBy(*keys).orderBy("block")
     carried = summary.select(
         *keys,
-        "_block",
+        "block",
         (F.sum("n").over(across) - F.col("n")).alias("_n_before"),
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
     )
-    within = Window.partitionBy(*keys, "_block").orderBy("_entry")
-    return blocked.join(carried.hint("merge"), [*keys, "_block"]).select(
+    within = Window.partitionBy(*keys, "block").orderBy("_entry")
+    return blocked.join(carried.hint("merge"), [*keys, "block"]).select(
         *frame.columns,
         (F.col("_n_before") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lag("_entry").over(within), "_before").alias("previous"),

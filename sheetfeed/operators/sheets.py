@@ -18,15 +18,15 @@ from sheetfeed.plans.cleaning import (
     item_key,
     key_cell,
     loaded_columns,
-    named_columns,
-    select_mapped_columns,
 )
-from sheetfeed.plans.spec import KEY, FeedSet
+from sheetfeed.plans.spec import KEY, ColumnSpec, FeedSet
 
 SHEET = ["feed", "file_id"]
 BLOCK = [*SHEET, "block"]
 ROWS_PER_BLOCK = 8192
 BATCH_SIZE = 1000
+# Picking more cells one by one would make a generated method too large for the JVM to compile.
+MAX_PICKED_CELLS = 48
 
 
 def row_block(sheet_row: str = "sheet_row") -> Column:
@@ -61,19 +61,32 @@ def is_wide_enough(feeds: FeedSet) -> Column:
     return F.col("width") >= feeds.setting(lambda spec: spec.min_width)
 
 
-def keep_columns(rows: DataFrame, feeds: FeedSet, *names: str) -> tuple[DataFrame, FeedSet]:
-    """The rows with only the cells of the named columns, and the feeds that describe such rows."""
-    choose = named_columns(*names)
-    narrowed = FeedSet(replace(spec, columns=tuple(choose(spec))) for spec in feeds)
-    return rows.withColumn("cells", select_mapped_columns(narrowed)), narrowed.packed
+def keep_columns(
+    rows: DataFrame, feeds: FeedSet, choose: ColumnChoice
+) -> tuple[DataFrame, FeedSet]:
+    """The rows cut down to the key and chosen cells, and the feeds that describe such rows.
+
+    Spark cannot prune the elements of a list, so this is what keeps unused cells out of a shuffle.
+    """
+    wanted = {spec: dict.fromkeys((spec.column(KEY), *choose(spec))) for spec in feeds}
+    positions = sorted({column.position for columns in wanted.values() for column in columns})
+    if not 0 < len(positions) <= MAX_PICKED_CELLS:
+        return rows, feeds
+
+    def moved(column: ColumnSpec) -> ColumnSpec:
+        return replace(column, position=positions.index(column.position))
+
+    cells = F.expr(f"array({', '.join(f'get(cells, {position})' for position in positions)})")
+    narrowed = (replace(spec, columns=tuple(map(moved, wanted[spec]))) for spec in feeds)
+    return rows.withColumn("cells", cells), FeedSet(narrowed)
 
 
-def with_item_key(data_rows: DataFrame, feeds: FeedSet) -> DataFrame:
+def with_item_key(data_rows: DataFrame, feeds: FeedSet, cells: str = "cells") -> DataFrame:
     """Add ``mdm_sort``. Only the key cell is cleaned, so that rows can be dropped cheaply.
 
     Taking the cell is a step of its own, so that a job that needs no other cell never copies them.
     """
-    return data_rows.withColumn(KEY, key_cell(feeds)).withColumn(KEY, item_key(feeds, KEY))
+    return data_rows.withColumn(KEY, key_cell(feeds, cells)).withColumn(KEY, item_key(feeds, KEY))
 
 
 def where_key(keyed_rows: DataFrame, condition: Column) -> DataFrame:

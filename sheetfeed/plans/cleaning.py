@@ -18,10 +18,6 @@ from sheetfeed.plans.spec import KEY, ColumnSpec, FeedSet, FeedSpec
 
 ColumnChoice = Callable[[FeedSpec], Sequence[ColumnSpec]]
 
-# Up to this many cells are taken one by one, which compiles into the scan and spares it copying the
-# other cells. For more, the generated method would grow too large for the JVM to optimize.
-FEW_COLUMNS = 36
-
 
 def all_columns(spec: FeedSpec) -> Sequence[ColumnSpec]:
     return spec.columns
@@ -47,13 +43,7 @@ def column_attribute(feeds: FeedSet, choose: ColumnChoice, attribute: str) -> Co
 
 def select_mapped_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
     """The raw cells of the chosen columns, taken by position whatever the header says."""
-    if sum(len(choose(spec)) for spec in feeds) > FEW_COLUMNS:
-        return pick(F.col("cells"), column_attribute(feeds, choose, "position"))
-    lists = {
-        spec.name: F.expr(f"array({', '.join(f'get(cells, {c.position})' for c in choose(spec))})")
-        for spec in feeds
-    }
-    return switch(F.col("feed"), lists, F.array().cast("array<string>"))
+    return pick(F.col("cells"), column_attribute(feeds, choose, "position"))
 
 
 def coerce_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
@@ -72,9 +62,10 @@ def column_problems(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Colum
 
 
 @reusable
-def key_cell(feeds: FeedSet) -> Column:
+def key_cell(feeds: FeedSet, cells_column: str) -> Column:
     """The raw cell of the key column, or null if it is missing."""
-    return missing_to_null(F.get("cells", feeds.setting(lambda spec: spec.column(KEY).position)))
+    position = feeds.setting(lambda spec: spec.column(KEY).position)
+    return missing_to_null(F.get(cells_column, position))
 
 
 @reusable

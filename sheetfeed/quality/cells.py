@@ -12,7 +12,7 @@ from sheetfeed.functions.dates import coerce_timestamp
 from sheetfeed.functions.expressions import switch
 from sheetfeed.functions.missing import is_missing, missing_to_blank
 from sheetfeed.functions.numbers import coerce_numeric
-from sheetfeed.operators.columns import explode_values
+from sheetfeed.operators.columns import explode_cells, explode_values
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans import cleaning
 from sheetfeed.plans.rules import RULES, CellFunction, coerce_cell
@@ -30,9 +30,9 @@ def count_cells(
     def choose(spec: FeedSpec) -> list[ColumnSpec]:
         return list(filter(wanted, spec.columns))
 
-    feeds = FeedSet(filter(choose, archive.feeds))
-    rows = archive.with_feeds(feeds).data_rows()
-    cells = explode_values(rows, cleaning.select_mapped_columns(feeds, choose), "feed")
+    narrowed = archive.with_feeds(FeedSet(filter(choose, archive.feeds))).with_columns(choose)
+    feeds, rows = narrowed.feeds, narrowed.data_rows()
+    cells = explode_cells(rows, feeds, choose)
     if where:
         cells = cells.where(where(F.col("value")))
     counted = cells.groupBy("feed", "index", F.coalesce("value", F.lit("")).alias("raw")).count()

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.dates import utc_date
 from sheetfeed.functions.missing import is_missing
 from sheetfeed.functions.numbers import coerce_numeric
-from sheetfeed.operators.columns import explode_values
-from sheetfeed.plans.cleaning import (
-    ColumnChoice,
-    all_columns,
-    loaded_columns,
-    select_mapped_columns,
-)
+from sheetfeed.operators.columns import explode_cells, explode_values
+from sheetfeed.plans.cleaning import ColumnChoice, all_columns, loaded_columns
 from sheetfeed.plans.spec import FeedSet, FeedSpec
 from sheetfeed.sources.archive import Archive, read_archive
 from sheetfeed.sources.tables import literal_table
@@ -46,7 +41,7 @@ def value_profile(records: DataFrame, feeds: FeedSet) -> DataFrame:
 
 def distinct_estimates(data_rows: DataFrame, feeds: FeedSet) -> DataFrame:
     """Per column: the cells that are present, and about how many different texts they hold."""
-    cells = explode_values(data_rows, select_mapped_columns(feeds), "feed")
+    cells = explode_cells(data_rows, feeds)
     estimates = cells.where(~is_missing(F.col("value"))).groupBy("feed", "index").agg(
         F.count("*").alias("n_present"),
         F.approx_count_distinct("value", DISTINCT_ERROR).alias("approx_distinct"),
@@ -56,6 +51,7 @@ def distinct_estimates(data_rows: DataFrame, feeds: FeedSet) -> DataFrame:
 
 def monthly_quantiles(archive: Archive, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Per feed, column and UTC month of saving: the count and quantiles of the raw numbers."""
+    archive = archive.with_columns(lambda spec: [c for c in spec.columns if c.name in columns])
     numbers = {}
     for name in columns:
         position = archive.feeds.setting(partial(_position_if_any, name))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.contacts import TEN_DIGITS
 from sheetfeed.functions.expressions import constant
 from sheetfeed.functions.missing import is_missing
-from sheetfeed.operators.columns import explode_values
+from sheetfeed.operators.columns import explode_cells
 from sheetfeed.operators.sheets import SHEET
-from sheetfeed.plans.cleaning import all_columns, column_attribute, select_mapped_columns
+from sheetfeed.plans.cleaning import all_columns, column_attribute
 from sheetfeed.plans.rules import RULES
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.archive import Archive, read_archive
@@ -44,7 +44,7 @@ SHARE_STEPS = (0.05, 0.25, 0.5, 0.75, 0.95)
 def column_examples(archive: Archive) -> DataFrame:
     """Per column of a sheet with enough cells: ``n_present``, ``actual_rule`` and ``shapes``."""
     feeds = archive.feeds
-    cells = explode_values(archive.data_rows(), select_mapped_columns(feeds), *SHEET)
+    cells = explode_cells(archive.data_rows(), feeds)
     cell = F.col("value")
     shape = F.coalesce(*[F.when(cell.rlike(p), i) for i, p in enumerate(CELL_SHAPES.values())])
     shaped = cells.where(~is_missing(cell)).withColumn("shape", shape)

@@ -4,6 +4,7 @@ A *version* is one row of the log and a *path* is its folder and file name. A fe
 version by its name, and *accepts* it if it is also readable and wide enough.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -20,6 +21,7 @@ from sheetfeed.operators.lookups import lookup_table
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.operators.sheets import SHEET
+from sheetfeed.plans.cleaning import ColumnChoice, loaded_columns
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import read_table
@@ -63,6 +65,11 @@ class Archive:
         """Like :meth:`with_versions` for accepted ``(feed, file_id)``, measuring no sheet again."""
         return replace(self, _known_blocks=self._accepted_blocks.join(accepted, SHEET))
 
+    def with_columns(self, choose: ColumnChoice) -> "Archive":
+        """The archive for a job that needs only the key and the chosen columns."""
+        rows, feeds = sheets.keep_columns(self.rows, self.feeds, choose)
+        return Archive(self.versions, rows, feeds, self._find_accepted_blocks())
+
     def current(self) -> "Archive":
         """The archive narrowed to what the folder holds now."""
         return self.with_versions(last_versions(self.versions).where(~F.col("is_removal")))
@@ -94,21 +101,23 @@ class Archive:
 
     def data_rows(self, *version_columns: str) -> DataFrame:
         """``(feed, file_id, sheet_row, cells)`` of accepted versions, plus the named columns."""
-        blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
-        return sheets.skip_header_rows(sheets.join_blocks(self.rows, blocks), self.feeds)
+        return self._data_rows(self.rows, version_columns)
 
     def keyed_rows(self, *version_columns: str) -> DataFrame:
         """The data rows with their item key, ``mdm_sort``."""
-        return sheets.with_item_key(self.data_rows(*version_columns), self.feeds)
+        return self._keyed_rows(self.rows, version_columns)
 
-    def kept_records(self, *version_columns: str) -> DataFrame:
+    def kept_records(
+        self, *version_columns: str, choose: ColumnChoice = loaded_columns
+    ) -> DataFrame:
         """The cleaned first record of each item key in each accepted version."""
-        return sheets.kept_records(self.data_rows(*version_columns), self.feeds)
+        kept = sheets.dedup_keep_first(self.keyed_rows(*version_columns), self.feeds)
+        return sheets.clean_rows(kept, self.feeds, choose)
 
     def kept_digests(self, *version_columns: str) -> DataFrame:
         """Like :meth:`kept_records`, with a digest, ``content``, so that no values are shuffled."""
-        spread_out = replace(self, rows=spread(self.rows))
-        records = sheets.clean_rows(spread_out.keyed_rows(*version_columns), self.feeds)
+        keyed = self._keyed_rows(spread(self.rows), version_columns)
+        records = sheets.clean_rows(keyed, self.feeds)
         digests = records.withColumn("content", digest(F.col("item_values"))).drop("item_values")
         return sheets.dedup_keep_first(digests, self.feeds)
 
@@ -125,6 +134,17 @@ class Archive:
         labelled = label_blocks(self.rows, blocks, self.feeds)
         return promote_header_row(self.rows, labelled, self.feeds)
 
+    def _data_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
+        blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
+        return sheets.skip_header_rows(sheets.join_blocks(rows, blocks), self.feeds)
+
+    def _keyed_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
+        # The cells up to the key travel apart, so that a job on keys alone shuffles no others.
+        n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
+        rows = rows.withColumn("leading", F.slice("cells", 1, n_leading))
+        data_rows = self._data_rows(rows, version_columns)
+        return sheets.with_item_key(data_rows, self.feeds, "leading").drop("leading")
+
     @cached_property
     def _accepted_blocks(self) -> DataFrame:
         return lookup_table(self._find_accepted_blocks())

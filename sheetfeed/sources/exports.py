@@ -86,11 +86,10 @@ class Exports:
         )
         records = F.filter("lines", lambda line: ~line.isin("", "\n", "\r\n"))
         numbered = F.posexplode_outer(F.when(F.col("reason").isNull(), records))
-        self._lines = materialize(
-            checked.select(
-                "file_id", "feed", "file_name", "reason", "n_fields", numbered.alias("no", "line")
-            )
+        lines = checked.select(
+            "file_id", "feed", "file_name", "reason", "n_fields", numbered.alias("no", "line")
         )
+        self._lines = materialize(lines.hint("rebalance"))
 
     def rejections(self) -> DataFrame:
         """``(file_id, feed, file_name, reason)`` per rejected file."""

@@ -35,11 +35,13 @@ def test_running_totals_equal_those_of_one_window(events):
     assert_same_rows(totals, expected)
 
 
-def test_neighbours_equal_those_of_one_window(events):
+def test_neighbours_equal_those_of_one_window(events, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     in_order, entry = Window.partitionBy("key").orderBy("time"), F.struct("time")
     functions = F.row_number(), F.lag(entry), F.lead(entry)
     expected = events.select("*", *[function.over(in_order) for function in functions])
-    found = with_neighbours(events, ["key"], F.floor(events.time / 16), ["time"])
+    found = with_neighbours(events, ["key"], ["time"])
     assert sorted(found.collect()) == sorted(expected.collect())
 
 

@@ -9,9 +9,10 @@ from sheetfeed.history.catalog import month_end_sizes
 from sheetfeed.history.prices import value_periods
 from sheetfeed.history.versions import version_changes
 from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
+from sheetfeed.operators.ordering import with_even_blocks
 from sheetfeed.operators.payloads import import_payloads
 from sheetfeed.operators.sheets import ROWS_PER_BLOCK, renumber_rows
-from sheetfeed.quality.duplicates import key_conflicts
+from sheetfeed.quality.duplicates import key_conflicts, repeats_per_sheet
 from sheetfeed.quality.files import unclaimed_files
 from sheetfeed.sources.archive import Archive, read_archive
 from tests.support.specs import FEEDS
@@ -62,6 +63,12 @@ def test_keep_first_drops_repeats_before_its_only_shuffle(spark, awkward_dir, pl
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def test_a_job_on_keys_shuffles_no_other_cells(spark, awkward_dir, no_broadcasts, plan_of):
+    plan = plan_of(repeats_per_sheet(read_archive(spark, awkward_dir)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
+    assert shuffled and not any("cells" in columns for columns in shuffled)
+
+
 def test_a_report_on_names_does_not_read_the_content(spark, awkward_dir, plan_of):
     plan = plan_of(unclaimed_files(spark, awkward_dir))
     assert "content" not in re.search("ReadSchema.*", plan)[0]
@@ -83,6 +90,12 @@ def test_a_salted_join_is_exact_and_spreads_hot_keys(spark, sixteen_tasks, how):
     assert largest_share(joined) < 0.2
 
 
+def test_a_burst_at_one_moment_is_cut_into_even_blocks(spark, sixteen_tasks):
+    burst = spark.range(10_000).withColumns({"feed": F.lit("north"), "sent_at": F.lit(at(1))})
+    blocks = with_even_blocks(burst, ["feed"], ["sent_at", "id"]).groupBy("block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 2000
+
+
 def test_one_very_long_sheet_is_spread_over_the_tasks(spark, sixteen_tasks):
     version = 1, "Shared Documents", "EAST MASTER", at(1), at(1), False
     rows = spark.range(128 * ROWS_PER_BLOCK).selectExpr(
