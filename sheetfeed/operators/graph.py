@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.partitioning import spread_by
 from sheetfeed.workspace import materialize, materialize_and_count, materialize_with
 
 
@@ -43,7 +44,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, n_longest = materialize_and_count(links.distinct())
     longest, covered = paths, 1
     while n_longest:
-        starts = longest.select("src", F.col("dst").alias("via"))
+        starts = spread_by(longest.select("src", F.col("dst").alias("via")), "src")
         extended = (
             starts.join(paths.toDF("via", "dst", "hops"), "via")
             .where(F.col("src") != F.col("dst"))

@@ -10,7 +10,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by key for work that waits on files or requests, and not on the size of the data.
+    """Partition by key for work that waits on files or requests, or that multiplies the rows.
 
     There is one partition per core, since Spark would merge small ones into a single task.
     """

@@ -2,9 +2,18 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be made when the application starts.
+START_SETTINGS = {
+    "spark.app.name": "sheetfeed",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle of all feeds generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the caller has made them.
+DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs a later stage its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sheets compress about twentyfold, so a split of the usual size is far too much for one task.
@@ -15,8 +24,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -24,5 +31,10 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` or Spark's default decides."""
-    builder = SparkSession.builder.appName("sheetfeed").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.config(map=START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

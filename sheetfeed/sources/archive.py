@@ -55,11 +55,11 @@ class Archive:
 
     def with_versions(self, versions: DataFrame) -> "Archive":
         """The archive narrowed to these versions, whose extra columns rows can then carry."""
-        return Archive(versions, self.rows, self.feeds)
+        return self._reselected(versions, self.feeds)
 
     def with_feeds(self, feeds: FeedSet) -> "Archive":
         """The archive as other feeds see it."""
-        return Archive(self.versions, self.rows, feeds)
+        return self._reselected(self.versions, feeds)
 
     def narrowed_to(self, accepted: DataFrame) -> "Archive":
         """Like :meth:`with_versions` for accepted ``(feed, file_id)``, measuring no sheet again."""
@@ -134,6 +134,11 @@ class Archive:
         labelled = label_blocks(self.rows, blocks, self.feeds)
         return promote_header_row(self.rows, labelled, self.feeds)
 
+    def _reselected(self, versions: DataFrame, feeds: FeedSet) -> "Archive":
+        if self._known_blocks is not None:
+            raise ValueError("choose versions and feeds before narrowing to sheets or columns")
+        return Archive(versions, self.rows, feeds)
+
     def _data_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
         blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
         return sheets.skip_header_rows(sheets.join_blocks(rows, blocks), self.feeds)

@@ -30,6 +30,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def n_bytes(self) -> int:
+        return self._files.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 

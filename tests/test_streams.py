@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from sheetfeed.sinks.table import Table
 from sheetfeed.sources.folder import stream_folder
+from sheetfeed.sources.tables import stream_table
 from sheetfeed.sql_definitions import sql_definitions
 from sheetfeed.streaming import items, monitors, watching
 from sheetfeed.streaming.triggers import MergedTable
 from tests.support.awkward import awkward_tables
 from tests.support.specs import EAST, FEEDS, NORTH, WEST, sheet
-from tests.support.tables import assert_same_rows, bag, run_sql, write_tables
+from tests.support.tables import assert_same_rows, at, bag, run_sql, write_tables
 from tests.support.workbooks import xlsb
 
 STREAMED_TABLES = {
@@ -58,6 +59,23 @@ def test_shuffled_pieces_with_a_crash_between(spark, awkward_dir, tmp_path, monk
     assert_same_rows(result, run_sql(awkward_dir, sql_definitions()[job.__name__]))
 
 
+def test_a_lateness_bound_drops_only_what_is_later_than_it(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
+    for arrivals in ([(1, at(6, 10))], [(1, at(6, 10)), (2, at(6, 9)), (3, at(1))]):
+        rows = [(n, 1, "west", "batch", 1, 1, 5, sent, sent, 200) for n, sent in arrivals]
+        receipts = stream_table(spark, write_tables(tmp_path, load_receipts=rows), "load_receipts")
+        monitors.start_receipt_windows(receipts, out_dir, None, "7 days").awaitTermination()
+    windows = monitors.windows_table(spark, out_dir).read().select("window_start", "n_requests")
+    assert_same_rows(windows, [(at(6, 10), 1), (at(6, 9), 1)])
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), 2)
+    for n_rows in (200_000, 1, 1, 1):
+        table.add(spark.range(n_rows))
+    assert len(Table(spark, str(tmp_path)).locations()) == 4
+
+
 def test_compaction_keeps_the_content_and_still_knows_its_triggers(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), 2)
     for n in (1, 2, 3, 3, 4):
