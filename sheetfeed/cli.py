@@ -10,9 +10,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from sheetfeed.jobs.exports import import_exports
-from sheetfeed.jobs.feeds import Files, run_feeds, stage_workbooks
+from sheetfeed.jobs.feeds import run_feeds
 from sheetfeed.jobs.remote import reload_remote
-from sheetfeed.jobs.workbooks import quarantine
+from sheetfeed.jobs.staging import Files, stage_workbooks
 from sheetfeed.operators.payloads import Envelope
 from sheetfeed.operators.sheets import BATCH_SIZE
 from sheetfeed.plans.spec import FeedSet, SpecError
@@ -72,7 +72,8 @@ def _reload_remote(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
 
 def _convert(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
     """Convert the feeds' workbooks to CSV files."""
-    quarantine(stage_workbooks(spark, _files(spark, args), feeds, args.out), args.out)
+    _, totals = stage_workbooks(spark, _files(spark, args), feeds, args.out)
+    print(json.dumps(totals))
     return 0
 
 

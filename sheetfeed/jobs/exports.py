@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.jobs.feeds import stage_workbooks
+from sheetfeed.jobs.staging import stage_workbooks
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.sheets import SHEET, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet

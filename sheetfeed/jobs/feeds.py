@@ -2,33 +2,28 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfeed.jobs.staging import Files, stage_workbooks
+from sheetfeed.jobs.threads import side_by_side
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.payloads import json_batches
 from sheetfeed.operators.sheets import BATCH_SIZE, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet, FeedSpec
 from sheetfeed.sinks import target as targets
-from sheetfeed.sinks.csv_files import staging_lines, write_staging_csv
 from sheetfeed.sinks.delivery import PAUSE_SECONDS, deliver_batches
 from sheetfeed.sinks.senders import Sender, dry_run
 from sheetfeed.sinks.table import PayloadTable, Table, publish
 from sheetfeed.sources.config import read_feeds
-from sheetfeed.sources.folder import scan_folder
-from sheetfeed.sources.intake import Intake
 from sheetfeed.sources.tables import literal_table, read_table
-from sheetfeed.workspace import new_folder, observe, scratch_scope
+from sheetfeed.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# A landing folder's path, or a table in the layout of `workbook_files`.
-Files = str | DataFrame
-
 RUN_SCHEMA = (
     "feed string, n_files bigint, n_failed bigint, n_read bigint, n_removed bigint, "
     "n_loaded bigint, n_purged bigint, n_target bigint, error string"
@@ -50,13 +45,6 @@ class FeedRun:
     error: str | None = None
 
 
-def stage_workbooks(spark: SparkSession, files: Files, feeds: FeedSet, out_dir: str) -> Intake:
-    """Find and decode the feeds' workbooks, and write the good ones to ``out_dir/staging``."""
-    intake = Intake(scan_folder(spark, files, feeds) if isinstance(files, str) else files, feeds)
-    write_staging_csv(staging_lines(intake), f"{out_dir}/staging")
-    return intake
-
-
 def run_feed(
     files: Files,
     spec: FeedSpec,
@@ -76,8 +64,7 @@ def run_feed(
     ``send``, a header-driven feed also uploads its records.
     """
     feeds = FeedSet([spec])
-    intake = stage_workbooks(target.spark, files, feeds, out_dir)
-    counts = _report_files(intake, f"{out_dir}/files")
+    intake, counts = stage_workbooks(target.spark, files, feeds, out_dir)
     sheet_rows = intake.data_rows() if spec.is_positional else intake.labelled_records()
 
     def for_target(rows: DataFrame) -> DataFrame:
@@ -116,8 +103,7 @@ def upload_feed(
     ``out_dir`` gets ``staging``, ``files``, ``payloads`` and ``receipts``. A later run with the
     same folder sends only the batches that were not accepted yet.
     """
-    intake = stage_workbooks(spark, files, FeedSet([spec]), out_dir)
-    _report_files(intake, f"{out_dir}/files")
+    intake, _ = stage_workbooks(spark, files, FeedSet([spec]), out_dir)
     return _upload(intake.labelled_records(), send, out_dir, pause, batch_size)
 
 
@@ -145,10 +131,7 @@ def run_feeds(
             log.exception("feed %s failed", spec.name)
             return FeedRun(spec.name, error=f"{type(error).__name__}: {error}")
 
-    with ThreadPoolExecutor() as pool:
-        # Each thread needs a wrapper of its own, which holds its copy of the job properties.
-        started = [pool.submit(inheritable_thread_target(spark)(run_isolated), s) for s in feeds]
-    runs = [future.result() for future in started]
+    runs = side_by_side(spark, *(partial(run_isolated, spec) for spec in feeds))
     _report_runs(spark, runs, out_dir)
     return runs
 
@@ -221,23 +204,5 @@ def _upload(
     return deliver_batches(payloads, send, receipts, pause)
 
 
-def _report_files(intake: Intake, path: str) -> dict[str, int]:
-    """Publish each file's status and its rows read, removed and kept; return their totals."""
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
-    report, totals = observe(
-        intake.load_report(),
-        n_files=F.count("*"),
-        n_failed=F.count_if(F.col("status") != "ok"),
-        n_read=total("n_read"),
-        n_removed=total("n_removed"),
-        n_loaded=total("n_kept"),
-    )
-    publish(report, path)
-    return totals.get
-
-
 def _report_runs(spark: SparkSession, runs: list[FeedRun], out_dir: str) -> None:
     publish(literal_table(spark, map(astuple, runs), RUN_SCHEMA), f"{out_dir}/report")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import resize
 from sheetfeed.functions.names import has_ending
-from sheetfeed.jobs.feeds import stage_workbooks
+from sheetfeed.jobs.staging import stage_workbooks
 from sheetfeed.sinks.csv_files import staging_lines
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.config import read_feeds
@@ -29,11 +29,6 @@ def decode_sheets(files: DataFrame, ending: str, out_dir: str) -> DataFrame:
     )
 
 
-def quarantine(intake: Intake, out_dir: str) -> None:
-    """List the files that are not ``ok``, with the reason, in ``out_dir/quarantine``."""
-    publish(intake.statuses().where(F.col("status") != "ok"), f"{out_dir}/quarantine")
-
-
 def decode_xlsm_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first sheet of every XML workbook as rows of text cells."""
     files = read_table(spark, data_dir, "workbook_files")
@@ -49,10 +44,10 @@ def decode_xlsb_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
 def quarantine_bad_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The status of every taken workbook. Bad files are set aside, and good rows go to ``rows``."""
+    """The status of every taken workbook. Bad files go to ``quarantine``, good rows to ``rows``."""
     out_dir = out_dir or new_folder(spark, "check")
     intake = Intake(read_table(spark, data_dir, "workbook_files"), read_feeds(spark, data_dir))
-    quarantine(intake, out_dir)
+    publish(intake.statuses().where(F.col("status") != "ok"), f"{out_dir}/quarantine")
     publish(intake.good_rows(), f"{out_dir}/rows")
     return intake.statuses().drop("file_name")
 
@@ -66,9 +61,8 @@ def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_workbooks_to_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every feed's good workbooks as CSV files, and return the lines written."""
+    """Write every feed's good workbooks as CSV files, report the bad, and return the lines."""
     out_dir = out_dir or new_folder(spark, "convert")
     files = read_table(spark, data_dir, "workbook_files")
-    intake = stage_workbooks(spark, files, read_feeds(spark, data_dir), out_dir)
-    quarantine(intake, out_dir)
+    intake, _ = stage_workbooks(spark, files, read_feeds(spark, data_dir), out_dir)
     return staging_lines(intake)

@@ -1,12 +1,12 @@
 """Learn product categories from descriptions, to fill blank ones and point out misfiled items.
 
-Naive Bayes needs one pass over the training rows and only adds up counts, so its model does not
-depend on their order, and scoring needs no shuffle.
+Naive Bayes only adds up counts, so its model does not depend on the order of the training rows,
+and scoring needs no shuffle.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +14,11 @@ from sheetfeed.functions.expressions import constant
 from sheetfeed.functions.text import strip_to_null, unescape_xml
 from sheetfeed.sinks.table import PublishedFolder, publish
 from sheetfeed.sources.tables import read_table
-from sheetfeed.workspace import new_folder
+from sheetfeed.workspace import materialize, new_folder
 
-# The model has a weight per category and term bucket, so these two bound its size. Typing errors
-# add categories without end; the model learns the most frequent ones.
-MAX_CATEGORIES, TERM_BUCKETS = 500, 2**15
+# The model has a weight per category and term, so these two bound its size. Typing errors and item
+# codes add categories and terms without end; the model learns the most frequent ones.
+MAX_CATEGORIES, MAX_TERMS = 500, 8192
 SMOOTHING = 0.3
 # Descriptions abbreviate words, as GALV for GALVANIZED, so each word also counts by its stem.
 STEM_LENGTH = 4
@@ -41,19 +41,17 @@ def with_roles(records: DataFrame) -> DataFrame:
 
 def train_model(labelled: DataFrame) -> PipelineModel | None:
     """Fit ``actual_category`` to ``long_description``; ``None`` if there are no rows."""
-    counts = labelled.groupBy("actual_category").count()
-    commonest = counts.orderBy(F.desc("count"), "actual_category").take(MAX_CATEGORIES)
-    if not commonest:
+    examples = materialize(labelled.select("actual_category", _terms()))
+    categories = _commonest(examples.select("actual_category"), MAX_CATEGORIES)
+    if not categories:
         return None
-    categories = [row.actual_category for row in commonest]
+    vocabulary = _commonest(examples.select(F.explode("terms")), MAX_TERMS) or [""]
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     label = F.array_position(constant(categories, "array<string>"), F.col("actual_category")) - 1
-    examples = labelled.select(label.alias("label"), _terms()).where(F.col("label") >= 0)
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
-    )
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
+    training = counting.transform(examples.withColumn("label", label).where("label >= 0"))
+    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(training)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([hashing, bayes.fit(hashing.transform(examples)), naming])
+    return PipelineModel([counting, bayes, naming])
 
 
 def score(records: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -91,6 +89,11 @@ def predict_product_category(
     return predictions
 
 
+def _commonest(values: DataFrame, n: int) -> list[str]:
+    counts = values.toDF("value").groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
+
+
 def _terms() -> Column:
     text = F.upper(unescape_xml(F.coalesce("long_description", F.lit(""))))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)

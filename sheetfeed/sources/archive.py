@@ -17,7 +17,7 @@ from sheetfeed.functions.numbers import parse_number
 from sheetfeed.operators import sheets
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.headers import label_blocks, promote_header_row
-from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.operators.sheets import SHEET
@@ -63,7 +63,7 @@ class Archive:
 
     def narrowed_to(self, accepted: DataFrame) -> "Archive":
         """Like :meth:`with_versions` for accepted ``(feed, file_id)``, measuring no sheet again."""
-        return replace(self, _known_blocks=self._accepted_blocks.join(accepted, SHEET))
+        return replace(self, _known_blocks=self._accepted_blocks.rows.join(accepted, SHEET))
 
     def with_columns(self, choose: ColumnChoice) -> "Archive":
         """The archive for a job that needs only the key and the chosen columns."""
@@ -86,7 +86,7 @@ class Archive:
 
     def accepted(self) -> DataFrame:
         """One row per version and ``feed`` that accepts it, with the sheet's ``width``."""
-        return self._accepted_blocks.where("is_first_block").drop("block", "is_first_block")
+        return self._accepted_blocks.rows.where("is_first_block").drop("block", "is_first_block")
 
     def statuses(self) -> DataFrame:
         """Each taken version as ``accepted``, ``removed``, ``read_error`` or ``too_narrow``."""
@@ -105,7 +105,11 @@ class Archive:
 
     def keyed_rows(self, *version_columns: str) -> DataFrame:
         """The data rows with their item key, ``mdm_sort``."""
-        return self._keyed_rows(self.rows, version_columns)
+        # The cells up to the key travel apart, so that a job on keys alone shuffles no others.
+        n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
+        rows = self.rows.withColumn("leading", F.slice("cells", 1, n_leading))
+        data_rows = self._data_rows(rows, version_columns)
+        return sheets.with_item_key(data_rows, self.feeds, "leading").drop("leading")
 
     def kept_records(
         self, *version_columns: str, choose: ColumnChoice = loaded_columns
@@ -116,7 +120,7 @@ class Archive:
 
     def kept_digests(self, *version_columns: str) -> DataFrame:
         """Like :meth:`kept_records`, with a digest, ``content``, so that no values are shuffled."""
-        keyed = self._keyed_rows(spread(self.rows), version_columns)
+        keyed = spread(self.keyed_rows(*version_columns), self.rows)
         records = sheets.clean_rows(keyed, self.feeds)
         digests = records.withColumn("content", digest(F.col("item_values"))).drop("item_values")
         return sheets.dedup_keep_first(digests, self.feeds)
@@ -132,7 +136,7 @@ class Archive:
         """The data rows of accepted versions, each as a ``record`` map under its sheet's labels."""
         blocks = self._find_accepted_blocks().select(*SHEET, "block", "width")
         labelled = label_blocks(self.rows, blocks, self.feeds)
-        return promote_header_row(self.rows, labelled, self.feeds)
+        return promote_header_row(spread(self.rows), labelled, self.feeds)
 
     def _reselected(self, versions: DataFrame, feeds: FeedSet) -> "Archive":
         if self._known_blocks is not None:
@@ -140,19 +144,12 @@ class Archive:
         return Archive(versions, self.rows, feeds)
 
     def _data_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
-        blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
+        blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns).hinted
         return sheets.skip_header_rows(sheets.join_blocks(rows, blocks), self.feeds)
 
-    def _keyed_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
-        # The cells up to the key travel apart, so that a job on keys alone shuffles no others.
-        n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
-        rows = rows.withColumn("leading", F.slice("cells", 1, n_leading))
-        data_rows = self._data_rows(rows, version_columns)
-        return sheets.with_item_key(data_rows, self.feeds, "leading").drop("leading")
-
     @cached_property
-    def _accepted_blocks(self) -> DataFrame:
-        return lookup_table(self._find_accepted_blocks())
+    def _accepted_blocks(self) -> Lookup:
+        return Lookup.of(self._find_accepted_blocks())
 
     def _find_accepted_blocks(self) -> DataFrame:
         """One row per block of each accepted sheet. Widths take a pass over the rows."""
