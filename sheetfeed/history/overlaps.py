@@ -31,10 +31,12 @@ def overlapping_files(data_rows: DataFrame) -> DataFrame:
     )
     alike = ["content", "n_rows"]
     originals = Lookup.of(files.groupBy(*alike).agg(F.min("file_id").alias("original")))
-    sizes = originals.select(F.col("original").alias("file_id"), "n_rows")
+    sizes = originals.select("n_rows", file_id="original")
     with_themselves = sizes.rows.select("file_id", "file_id", "n_rows")
     pairs = _shared_rows(sizes.join(members, ["file_id"], salt_by="row")).union(with_themselves)
-    return _for_all_copies(pairs, Lookup.of(originals.join(files, alike, salt_by="file_id")))
+    copies = originals.join(files, alike, salt_by="file_id")
+    copy = F.struct("file_id", "n_rows").alias("copy")
+    return _for_all_copies(pairs, Lookup.of(copies.select("original", copy)))
 
 
 def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +98,10 @@ def _rarity_limits(shared: DataFrame) -> DataFrame:
 
 def _for_all_copies(pairs: DataFrame, copies: Lookup) -> DataFrame:
     """Expand pairs of originals, or of an original with itself, to the pairs of their copies."""
-
-    def copies_of(side: str) -> Lookup:
-        file = F.struct("file_id", "n_rows").alias(f"{side}_file")
-        return copies.select(F.col("original").alias(side), file)
-
-    half_expanded = copies_of("small").join(pairs, ["small"], salt_by="large")
-    spread = spread_by(half_expanded, "small_file")
-    expanded = copies_of("large").join(spread, ["large"], salt_by="small_file")
+    small_copies = copies.select(small="original", small_file="copy")
+    large_copies = copies.select(large="original", large_file="copy")
+    half_expanded = spread_by(small_copies.join(pairs, ["small"], salt_by="large"), "small_file")
+    expanded = large_copies.join(half_expanded, ["large"], salt_by="small_file")
     once = (F.col("small") != F.col("large")) | (F.col("small_file") < F.col("large_file"))
     a, b = F.least("small_file", "large_file"), F.greatest("small_file", "large_file")
     return expanded.where(once).select(

@@ -36,13 +36,13 @@ def _publish_report(intake: Intake, path: str) -> dict[str, int]:
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
 
-    report, totals = observe(
-        intake.load_report(),
-        n_files=F.count("*"),
-        n_failed=F.count_if(F.col("status") != "ok"),
-        n_read=total("n_read"),
-        n_removed=total("n_removed"),
-        n_loaded=total("n_kept"),
-    )
+    aggregates = {
+        "n_files": F.count("*"),
+        "n_failed": F.count_if(F.col("status") != "ok"),
+        "n_read": total("n_read"),
+        "n_removed": total("n_removed"),
+        "n_loaded": total("n_kept"),
+    }
+    report, totals = observe(intake.load_report(), aggregates)
     publish(report, path)
     return totals.get

@@ -94,10 +94,10 @@ def _clusters_by_code(pairs: DataFrame) -> Lookup:
             F.sum(F.when(is_own, F.col("n_records"))).alias("n_records"),
         )
     )
-    edges = pairs
-    for code, end in (("stock_code", "src"), ("part_code", "dst")):
-        nodes = codes.select(F.col("code").alias(code), F.col("node").alias(end))
-        edges = nodes.join(edges, [code], salt_by="first_record")
+    stock_nodes = codes.select(stock_code="code", src="node")
+    part_nodes = codes.select(part_code="code", dst="node")
+    edges = stock_nodes.join(pairs, ["stock_code"], salt_by="first_record")
+    edges = part_nodes.join(edges, ["part_code"], salt_by="first_record")
     leaders = connected_components(edges).hinted
     placed = codes.rows.where(F.col("n_records") > 0).join(leaders, "node", "left")
     placed = materialize(placed.withColumn("leader", F.coalesce("leader", "node")))

@@ -4,12 +4,14 @@ Both need a number of passes that is logarithmic in the length of the longest ch
 stored, so plans stay short and a lost executor repeats only part of one pass.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.partitioning import spread_by
-from sheetfeed.workspace import materialize, materialize_and_count, materialize_with
+from sheetfeed.workspace import materialize, materialize_and_count
 
 
 def connected_components(edges: DataFrame) -> Lookup:
@@ -30,7 +32,7 @@ def connected_components(edges: DataFrame) -> Lookup:
     for earlier in reversed(passes):
         followed = _relabel(earlier.rows, "leader", leaders, "node")
         # Relabelling keeps the size of a table, so a small one needs no measuring again.
-        leaders = Lookup(followed, True) if earlier.is_small else Lookup.of(followed)
+        leaders = replace(earlier, rows=followed) if earlier.is_small else Lookup.of(followed)
     return leaders
 
 
@@ -53,10 +55,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         covered *= 2
         is_longest = F.col("hops") == covered
-        found, totals = materialize_with(
-            extended.join(paths, ["src", "dst"], "anti"), n_longest=F.count_if(is_longest)
-        )
-        paths, longest, n_longest = paths.union(found), found.where(is_longest), totals["n_longest"]
+        new = extended.join(paths, ["src", "dst"], "anti")
+        found, n_longest = materialize_and_count(new, where=is_longest)
+        paths, longest = paths.union(found), found.where(is_longest)
     return paths
 
 
@@ -70,7 +71,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(pairs: DataFrame, column: str, leaders: Lookup, other_column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+    renamed = leaders.select(**{column: "node"}, _leader="leader")
     joined = renamed.join(pairs, [column], "left", salt_by=other_column)
     return joined.select(other_column, F.coalesce("_leader", column).alias(column))
 

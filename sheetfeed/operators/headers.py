@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.expressions import once, resize
 from sheetfeed.functions.missing import is_missing, missing_to_null
 from sheetfeed.functions.text import WHITE_SPACE, fold_label
-from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import join_blocks, skip_header_rows
 from sheetfeed.plans.spec import LABEL_ROW, FeedSet, FeedSpec
 
@@ -35,15 +35,15 @@ def unique_labels(header: Column, width: Column) -> Column:
     return once(F.transform(cells, named), made_unique)
 
 
-def label_blocks(rows: DataFrame, blocks: DataFrame, feeds: FeedSet) -> DataFrame:
+def label_blocks(rows: DataFrame, blocks: DataFrame, feeds: FeedSet) -> Lookup:
     """``blocks`` with its ``width`` replaced by ``labels``, at most the feed's ``n_columns``."""
     width = F.least("width", feeds.setting(lambda spec: spec.n_columns))
     headed = with_header(blocks, rows, "left")
     labelled = headed.withColumn("labels", unique_labels(F.col("header"), width))
-    return lookup_table(labelled.drop("header", "width"))
+    return Lookup.of(labelled.drop("header", "width"))
 
 
-def promote_header_row(rows: DataFrame, labelled_blocks: DataFrame, feeds: FeedSet) -> DataFrame:
+def promote_header_row(rows: DataFrame, labelled_blocks: Lookup, feeds: FeedSet) -> DataFrame:
     """Data rows as ``record``, an ordered map from their own sheet's labels to cells or null.
 
     As maps, records of any number of different headers share one table and line up by label.

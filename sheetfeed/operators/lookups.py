@@ -5,11 +5,12 @@ after it has shuffled the large side. So the smaller side is stored and measured
 broadcast if it is within the limit; otherwise the join is sort-merge, with hot keys salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, TimestampType
 
 from sheetfeed.workspace import materialize, materialize_with
 
@@ -22,26 +23,32 @@ MAX_HOT_KEYS = 50_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table, and whether it is small enough to broadcast."""
+    """A stored table, and about how many bytes each of its columns takes in memory."""
 
     rows: DataFrame
-    is_small: bool
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
         """Store the frame and measure it in the same pass."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        stored, totals = materialize_with(frame, n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
-        limit = _setting(frame, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
-        return cls(stored, totals["n_bytes"] <= limit)
+        sizes = {f.name: F.expr(f"coalesce(sum({_value_bytes(f)}), 0)") for f in frame.schema}
+        return cls(*materialize_with(frame, sizes))
+
+    @property
+    def is_small(self) -> bool:
+        limit = _setting(self.rows, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+        return sum(self.column_bytes.values()) <= limit
 
     @property
     def hinted(self) -> DataFrame:
+        """The table with its join strategy, for a join in which no key can be frequent."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
-    def select(self, *columns: str | Column) -> "Lookup":
-        """The same table with fewer or renamed columns."""
-        return Lookup(self.rows.select(*columns), self.is_small)
+    def select(self, *names: str, **renamed: str) -> "Lookup":
+        """The table with only these columns; ``new="old"`` keeps one under another name."""
+        sources = {name: name for name in names} | renamed
+        rows = self.rows.select(*sources.values()).toDF(*sources)
+        return Lookup(rows, {name: self.column_bytes[old] for name, old in sources.items()})
 
     def join(
         self, facts: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: str | Column
@@ -68,9 +75,13 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """The frame stored, measured and hinted, for a join in which no key can be frequent."""
-    return Lookup.of(frame).hinted
+def _value_bytes(field: StructField) -> str:
+    """SQL for a value's size: a slot of eight bytes, plus the text of anything longer."""
+    if isinstance(field.dataType, NumericType | BooleanType | TimestampType):
+        return "8"
+    is_text = isinstance(field.dataType, StringType)
+    text = f"`{field.name}`" if is_text else f"to_json(array(`{field.name}`))"
+    return f"8 + coalesce(octet_length({text}), 0)"
 
 
 def _setting(frame: DataFrame, name: str, default: int) -> int:

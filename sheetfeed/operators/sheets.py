@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
 from sheetfeed.plans.cleaning import (
     ColumnChoice,
@@ -46,9 +46,16 @@ def sheet_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def join_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give rows the attributes of their file from a table keyed by ``file_id`` and ``block``."""
-    return rows.withColumn("block", row_block()).join(blocks, ["file_id", "block"]).drop("block")
+def join_blocks(rows: DataFrame, blocks: Lookup) -> DataFrame:
+    """The rows of the listed ``file_id`` and ``block``, with the other columns of that table.
+
+    If only the table's keys are small enough to broadcast, they keep other rows out of the shuffle.
+    """
+    key = ["file_id", "block"]
+    rows = rows.withColumn("block", row_block())
+    if not blocks.is_small and (listed := blocks.select(*key)).is_small:
+        rows = rows.join(listed.hinted, key, "semi")
+    return rows.join(blocks.hinted, key).drop("block")
 
 
 def skip_header_rows(rows: DataFrame, feeds: FeedSet) -> DataFrame:
@@ -145,6 +152,6 @@ def assign_batches(rows: DataFrame, batch_size: int | None = BATCH_SIZE) -> Data
         F.ceil(F.min(row_no) / batch_size).cast("int").alias("n_started"),
         F.collect_list(F.when(row_no % batch_size == 0, sheet_row)).alias("starts"),
     )
-    placed = rows.withColumn("block", row_block()).join(lookup_table(starts), BLOCK, "left")
+    placed = rows.withColumn("block", row_block()).join(Lookup.of(starts).hinted, BLOCK, "left")
     n_started = F.col("n_started") + F.size(F.filter("starts", lambda start: start <= sheet_row))
     return placed.select(*rows.columns, F.coalesce(n_started, F.lit(1)).alias("batch_no"))

@@ -47,7 +47,7 @@ def similar_sets(sets: DataFrame, threshold: float, across: str | None = None) -
         .distinct()
     )
     for end, other_end in (("small", "large"), ("large", "small")):
-        tokens = ordered.select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
+        tokens = ordered.select(**{end: "id", f"{end}_tokens": "tokens"})
         candidates = tokens.join(candidates, [end], salt_by=other_end)
     n_shared = F.size(F.array_intersect("small_tokens", "large_tokens"))
     n_either = F.size("small_tokens") + F.size("large_tokens") - n_shared

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.functions.expressions import pick, switch
+from sheetfeed.functions.expressions import once, pick, switch
 from sheetfeed.functions.missing import is_missing
 from sheetfeed.functions.text import fold_label
 from sheetfeed.operators import sheets
 from sheetfeed.operators.headers import folded_labels, locate_columns, with_header
-from sheetfeed.operators.lookups import lookup_table
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.cleaning import all_columns, column_attribute, loaded_columns
 from sheetfeed.plans.spec import KEY, LABEL_ROW, FeedSpec
@@ -90,14 +90,17 @@ def realigned_records(archive: Archive) -> DataFrame:
     A column whose label is not found is blank, and ``n_not_found`` counts those of the sheet.
     """
     feeds = archive.feeds
-    headers = with_header(archive.taken().where(is_readable()), archive.rows)
-    located = headers.select(*SHEET, locate_columns(F.col("header"), feeds).alias("found"))
-    blocks = lookup_table(located.join(sheets.sheet_blocks(archive.rows), "file_id").drop("width"))
     key_index = feeds.packed.setting(lambda spec: spec.column(KEY).position)
-    moved = F.zip_with(
-        "found", column_attribute(feeds, all_columns, "position"), lambda at, home: at != home
-    )
-    displaced = blocks.where(F.get("found", key_index).isNotNull() & F.array_contains(moved, True))
+    expected = column_attribute(feeds, all_columns, "position")
+
+    def if_recoverable(found: Column) -> Column:
+        has_moved = F.array_contains(F.zip_with(found, expected, lambda a, b: a != b), True)
+        return F.when(F.get(found, key_index).isNotNull() & has_moved, F.array(found))
+
+    found = F.explode(once(locate_columns(F.col("header"), feeds), if_recoverable)).alias("found")
+    headers = with_header(archive.taken().where(is_readable()), archive.rows)
+    blocks = sheets.sheet_blocks(archive.rows).select("file_id", "block")
+    displaced = Lookup.of(headers.select(*SHEET, found).join(blocks, "file_id"))
     rows = sheets.skip_header_rows(sheets.join_blocks(archive.rows, displaced), feeds).select(
         *SHEET,
         "sheet_row",

@@ -9,6 +9,7 @@ from sheetfeed.functions.names import format_by_ending
 from sheetfeed.operators.audit import count_repeats
 from sheetfeed.operators.files import taken_by_any, takes
 from sheetfeed.operators.headers import label_blocks, promote_header_row
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.sheets import (
     SHEET,
     is_wide_enough,
@@ -67,7 +68,10 @@ class Intake:
         n_read = F.when(F.col("status") == "ok", F.col("n_data_rows")).otherwise(0)
         n_removed = F.coalesce("n_removed", F.lit(0))
         return self.statuses().join(repeats, SHEET, "left").select(
-            *[*SHEET, "file_name", "status", "detail"],
+            *SHEET,
+            "file_name",
+            "status",
+            "detail",
             n_read.alias("n_read"),
             n_removed.alias("n_removed"),
             (n_read - n_removed).alias("n_kept"),
@@ -84,7 +88,7 @@ class Intake:
 
     def labels(self) -> DataFrame:
         """``(feed, file_id, file_name, labels)`` per good file of the header-driven feeds."""
-        return self._labelled_blocks.where(F.col("block") == 0).drop("block")
+        return self._labelled_blocks.rows.where(F.col("block") == 0).drop("block")
 
     def labelled_records(self) -> DataFrame:
         """The header-driven feeds' data rows, each as a ``record`` map."""
@@ -92,7 +96,7 @@ class Intake:
         return promote_header_row(rows, self._labelled_blocks, self.feeds)
 
     @cached_property
-    def _labelled_blocks(self) -> DataFrame:
+    def _labelled_blocks(self) -> Lookup:
         feeds = self.feeds.header_driven
         good_files = self._by_feed.where((F.col("sheet_row") == 0) & is_wide_enough(feeds))
         block = F.explode(F.sequence(F.lit(0), row_block("n_rows"))).alias("block")

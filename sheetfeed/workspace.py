@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -85,19 +85,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, also returning aggregates that are taken in the same pass."""
-    observed, observation = observe(frame, **aggregates)
+def materialize_with(
+    frame: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, also returning named aggregates that are taken in the same pass."""
+    observed, observation = observe(frame, aggregates)
     return materialize(observed), observation.get
 
 
-def materialize_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also returning the number of rows."""
-    stored, totals = materialize_with(frame, n_rows=F.count("*"))
+def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the number of rows, or of those that meet ``where``."""
+    count = F.count("*") if where is None else F.count_if(where)
+    stored, totals = materialize_with(frame, {"n_rows": count})
     return stored, totals["n_rows"]
 
 
-def observe(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observe(frame: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """The frame, and named aggregates that are filled in when it is first written."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

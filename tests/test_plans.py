@@ -11,7 +11,7 @@ from sheetfeed.history.versions import version_changes
 from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
 from sheetfeed.operators.ordering import with_even_blocks
 from sheetfeed.operators.payloads import import_payloads
-from sheetfeed.operators.sheets import ROWS_PER_BLOCK, renumber_rows
+from sheetfeed.operators.sheets import ROWS_PER_BLOCK, join_blocks, renumber_rows
 from sheetfeed.quality.duplicates import key_conflicts, repeats_per_sheet
 from sheetfeed.quality.files import unclaimed_files
 from sheetfeed.sources.archive import Archive, read_archive
@@ -76,8 +76,17 @@ def test_a_report_on_names_does_not_read_the_content(spark, awkward_dir, plan_of
 
 def test_a_table_is_broadcast_by_its_real_size_and_not_its_compressed_size(spark, set_conf):
     set_conf(BROADCAST_SETTING, "100000")
-    assert Lookup.of(spark.range(1000)).is_small
-    assert not Lookup.of(spark.range(1000).withColumn("text", F.lit("x" * 1000))).is_small
+    text = F.lit("x" * 1000)
+    table = Lookup.of(spark.range(1000).withColumns({"text": text, "texts": F.array(text)}))
+    assert [table.select(name).is_small for name in table.rows.columns] == [True, False, False]
+
+
+def test_keys_that_fit_a_broadcast_filter_rows_before_the_shuffle(spark, set_conf, plan_of):
+    set_conf(BROADCAST_SETTING, "100")
+    blocks = frame(spark, "file_id bigint, block bigint, text string", [(1, 0, "x" * 200)])
+    joined = join_blocks(frame(spark, "sheet_rows", [(1, 3), (2, 3)]), Lookup.of(blocks))
+    assert re.search("SortMergeJoin.*BroadcastHashJoin LeftSemi", plan_of(joined), re.DOTALL)
+    assert_same_rows(joined, [(1, 3, None, "x" * 200)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
