@@ -5,12 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING
 from sheetfeed.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_tables
+from tests.support.tables import NO_BROADCASTS, write_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +65,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def no_broadcasts(set_conf: Callable[[str, str], None]) -> None:
-    """Plan every join as it would be planned on very large tables."""
-    set_conf(BROADCAST_SETTING, "-1")
-    set_conf(HOT_KEY_SETTING, "3")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in NO_BROADCASTS.items():
+        set_conf(key, value)

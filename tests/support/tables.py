@@ -11,10 +11,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING
 from sheetfeed.sources.tables import SCHEMAS
 from sheetfeed.sql_definitions import with_shared_terms
 from tests.support.specs import ITEM_COLUMNS
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
+# Settings under which every join is planned as it would be on very large tables.
+NO_BROADCASTS = {
+    BROADCAST_SETTING: "-1",
+    HOT_KEY_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -73,7 +82,7 @@ def ask(data_dir: str, query: str) -> list[tuple]:
     return list(bag(run_sql(data_dir, with_shared_terms(query))).elements())
 
 
-def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
+def bag(result: Rows) -> Counter:
     """Rows as a multiset of tuples, in which lists have become tuples too."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -82,7 +91,7 @@ def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in result)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     got, wanted = bag(actual), bag(expected)
     surplus, lacking = list(got - wanted), list(wanted - got)
     assert not surplus and not lacking, f"surplus: {surplus[:3]}\nlacking: {lacking[:3]}"
