@@ -1,4 +1,7 @@
-"""Item tables that follow the archive as saves and rows arrive."""
+"""Item tables that follow the archive as saves and rows arrive.
+
+Where versions are the stream, a version's rows must be stored before the version is logged.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -119,19 +122,20 @@ def first_rows_table(spark: SparkSession, out_dir: str) -> MergedTable:
 
 def start_keep_first(
     rows: DataFrame,
-    versions: DataFrame,
+    read_versions: TableReader,
     feeds: FeedSet,
     out_dir: str,
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Keep each sheet's first record per key and the key's ``n_rows``, from a stream of rows.
 
-    Widths are not checked, because a sheet is never known to be complete.
+    A version must be logged before its rows arrive. Widths are not checked, because a sheet is
+    never known to be complete.
     """
     kept = first_rows_table(rows.sparkSession, out_dir)
-    taken = Lookup.of(assign_feeds(versions.where(is_readable()), feeds).select(*SHEET))
 
     def update(arrived: DataFrame, tag: str) -> None:
+        taken = Lookup.of(assign_feeds(read_versions().where(is_readable()), feeds).select(*SHEET))
         by_feed = taken.join(arrived, ["file_id"], salt_by="sheet_row")
         data_rows = sheets.skip_header_rows(by_feed, feeds)
         keyed = sheets.with_item_key(data_rows, feeds).withColumn("n_rows", F.lit(1))
@@ -161,9 +165,9 @@ def stream_keep_first(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The winning row of every key in every sheet after streaming ``sheet_rows``."""
     out_dir = out_dir or new_folder(spark, "first-rows")
     rows = stream_table(spark, data_dir, "sheet_rows")
-    versions = read_table(spark, data_dir, "sheet_files")
+    read_versions = partial(read_table, spark, data_dir, "sheet_files")
     feeds = read_feeds(spark, data_dir).positional
-    start_keep_first(rows, versions, feeds, out_dir, None).awaitTermination()
+    start_keep_first(rows, read_versions, feeds, out_dir, None).awaitTermination()
     kept = first_rows_table(spark, out_dir).read().withColumnRenamed("sheet_row", "kept_row")
     return kept.select(*SHEET, KEY, "kept_row", "n_rows", "long_description", "sugg_sell_price")
 
