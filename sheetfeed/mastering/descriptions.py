@@ -51,21 +51,9 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
     )
     sets = Lookup.of(items.groupBy("is_coded", "tokens").agg(F.min("record_id").alias("id")))
     described = sets.join(items, ["is_coded", "tokens"], salt_by="record_id")
-    uncoded = described.where("NOT is_coded")
-
     pairs = similar_sets(sets.rows, threshold, across="is_coded")
-    both_ways = F.array(
-        F.struct(F.col("id_a").alias("id"), F.col("id_b").alias("uncoded_id")),
-        F.struct(F.col("id_b").alias("id"), F.col("id_a").alias("uncoded_id")),
-    )
-    offers = (
-        _by_evidence(described.where("is_coded"), band_offsets=(-1, 0, 1))
-        .groupBy("id", "evidence")
-        .agg(F.min("cluster_id").alias("cluster_id"))
-        .join(pairs.select(F.inline(both_ways), "similarity"), "id")
-        .select(F.col("uncoded_id").alias("id"), "evidence", "cluster_id", "similarity")
-    )
-    best_offers = keep_first(offers, ["id", "evidence"], [F.desc("similarity"), "cluster_id"])
+    offers = Lookup.of(_best_offers(described.where("is_coded"), pairs))
+    wanted = _by_evidence(described.where("NOT is_coded").drop("cluster_id"), band_offsets=(0,))
 
     same_maker, same_price = F.col("evidence.maker").isNotNull(), F.col("evidence.band").isNotNull()
     score = (
@@ -73,9 +61,7 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
         + MAKER_WEIGHT * same_maker.cast("int")
         + PRICE_WEIGHT * same_price.cast("int")
     )
-    wanted = _by_evidence(uncoded.drop("cluster_id"), band_offsets=(0,))
-    offered = Lookup.of(best_offers).join(wanted, ["id", "evidence"], "left", salt_by="record_id")
-    scored = offered.select(
+    scored = offers.join(wanted, ["id", "evidence"], "left", salt_by="record_id").select(
         "record_id",
         "cluster_id",
         "similarity",
@@ -96,6 +82,19 @@ def match_uncoded_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_uncoded(read_table(spark, data_dir, "hosted_records"))
 
 
+def _best_offers(coded: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per uncoded description ``id`` and ``evidence``, the most similar product that has it."""
+    either_way = pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, uncoded)", "similarity")
+    offers = (
+        _by_evidence(coded, band_offsets=(-1, 0, 1))
+        .groupBy("id", "evidence")
+        .agg(F.min("cluster_id").alias("cluster_id"))
+        .join(either_way, "id")
+        .select(F.col("uncoded").alias("id"), "evidence", "cluster_id", "similarity")
+    )
+    return keep_first(offers, ["id", "evidence"], [F.desc("similarity"), "cluster_id"])
+
+
 def _price_band() -> Column:
     """The band of the selling price; null unless that is a number above zero."""
     return F.floor(F.log(PRICE_BAND_RATIO, parse_number(F.col("sugg_sell_price"))))

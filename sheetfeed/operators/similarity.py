@@ -3,8 +3,8 @@
 It uses prefix filtering (Xiao et al., WWW 2008) with longer prefixes (Wang et al., SIGMOD 2012).
 With tokens ordered rarest first, two sets that share at least ``o`` tokens share ``k`` of their
 first ``size - o + k``. Sets are joined on those ``k``-token combinations and not on single tokens,
-because in a large catalog even the rarest token of a description is common, while three are not.
-No pair is lost, and no candidate list is cut.
+because in a large catalog even the rarest token of a description is common, while several together
+are not. No pair is lost, and no candidate list is cut.
 """
 
 from fractions import Fraction
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
 
-# Tokens per signature, by the size of a pair's smaller set. Large sets have too many combinations.
-SIGNATURE_TOKENS_UP_TO_SIZE = {24: 3, 96: 2}
+# Tokens per signature, by how many more tokens than a pair's smaller set its partner can have. The
+# more of them, the more combinations there are, so the shorter a signature has to be.
+SIGNATURE_TOKENS_UP_TO_SLACK = {3: 5, 8: 3, 24: 2}
 
 
 def similar_sets(sets: DataFrame, threshold: float, across: str | None = None) -> DataFrame:
@@ -65,7 +66,8 @@ def _ceil(n: Column, factor: Fraction) -> Column:
 
 
 def _signature_length(smaller_size: Column, t: Fraction) -> Column:
-    steps = [F.when(smaller_size <= size, k) for size, k in SIGNATURE_TOKENS_UP_TO_SIZE.items()]
+    slack = F.floor(smaller_size / float(t)) - smaller_size
+    steps = [F.when(slack <= most, k) for most, k in SIGNATURE_TOKENS_UP_TO_SLACK.items()]
     return F.least(F.coalesce(*steps, F.lit(1)), _ceil(smaller_size, 2 * t / (1 + t)))
 
 
@@ -84,7 +86,7 @@ def _signatures(sets: DataFrame, overlap: Column) -> DataFrame:
     chosen = sets.withColumns(
         {"slack": F.col("size") - overlap, "at": F.lit(-1), "signature": F.xxhash64("side", "k")}
     )
-    for n_chosen in range(max(SIGNATURE_TOKENS_UP_TO_SIZE.values())):
+    for n_chosen in range(max(SIGNATURE_TOKENS_UP_TO_SLACK.values())):
         choices = F.sequence(F.col("at") + 1, F.col("slack") + n_chosen)
         chosen = chosen.withColumn("at", F.explode_outer(F.when(F.col("k") > n_chosen, choices)))
         chosen = chosen.withColumn("signature", F.xxhash64("signature", F.get("tokens", "at")))

@@ -48,7 +48,7 @@ def select_mapped_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) ->
 
 def coerce_columns(feeds: FeedSet, choose: ColumnChoice = all_columns) -> Column:
     """The chosen cells after their coercions, with null for missing and rejected ones."""
-    return _treat(feeds, choose, lambda column: (column.coercion,), coerce_cell, None)
+    return _treat(feeds, choose, _coercion_only, coerce_cell, None)
 
 
 def apply_column_rules(feeds: FeedSet, choose: ColumnChoice = loaded_columns) -> Column:
@@ -86,6 +86,10 @@ def item_key(feeds: FeedSet, key_cell_column: str) -> Column:
     return F.coalesce(switch(number, cases, cell), F.lit(""))
 
 
+def _coercion_only(column: ColumnSpec) -> tuple[str]:
+    return (column.coercion,)
+
+
 def _coercion_and_rule(column: ColumnSpec) -> tuple[str, str]:
     return column.coercion, column.rule
 

@@ -98,7 +98,7 @@ def test_graphs_without_edges(spark):
 @pytest.mark.parametrize(("threshold", "across"), [(0.8, None), (0.5, "side"), (1.0, None)])
 def test_the_similarity_join_loses_no_pair(spark, threshold, across):
     random, vocabulary, sets = Random(5), [f"t{n}" for n in range(160)], [set()]
-    for size in (1, 2, 3, 4, 5, 9, 10, 11, 22, 24, 27, 90, 100):
+    for size in (1, 2, 3, 4, 5, 9, 10, 11, 16, 22, 24, 27, 37, 90, 100, 110):
         original = random.sample(vocabulary, size)
         for _ in range(12):
             kept = random.sample(original, size - random.randint(0, size // 5))
