@@ -210,6 +210,22 @@ hosted_items AS (
         coalesce(list(value ORDER BY col_pos) FILTER (field_no > 0), []) AS item_values
     FROM hosted_values LEFT JOIN feed_columns USING (feed, col_name) GROUP BY ALL
 ),
+hosted_clusters AS (
+    WITH RECURSIVE codes AS (
+        SELECT record_id, col_name, if(col_name = 'sim', code, part_key) AS link
+        FROM hosted_values WHERE col_name IN ('sim', 'manufacturer_part_no')
+    ),
+    linked AS (
+        SELECT a.record_id, b.record_id AS other_id FROM codes a JOIN codes b USING (col_name, link)
+    ),
+    reached AS (
+        SELECT record_id, record_id AS other_id FROM hosted_records
+        UNION
+        SELECT r.record_id, l.other_id FROM reached r JOIN linked l ON l.record_id = r.other_id
+    )
+    SELECT record_id, min(other_id) AS cluster_id, count(*) AS cluster_size
+    FROM reached GROUP BY record_id
+),
 
 -- Each logged request once, with its outcome.
 logged_requests AS (

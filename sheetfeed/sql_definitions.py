@@ -1,6 +1,6 @@
 """What the queries return, stated a second time in DuckDB SQL so that tests can compare the two.
 
-``<query>.sql`` lies beside the query's code. ``sources/archive_terms.sql`` defines the terms that
+``<query>.sql`` lies beside the query's code. ``sources/shared_terms.sql`` defines the terms that
 many of them share, as common table expressions.
 """
 
@@ -8,7 +8,7 @@ import re
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
-SHARED_TERMS = PACKAGE / "sources" / "archive_terms.sql"
+SHARED_TERMS = PACKAGE / "sources" / "shared_terms.sql"
 
 
 def sql_definitions() -> dict[str, str]:

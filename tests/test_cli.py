@@ -52,6 +52,15 @@ def test_a_remote_reload_without_a_service_is_a_dry_run(spark, run, tmp_path):
     assert_same_rows(requests, [("purge", None), ("import", 1)])
 
 
+def test_a_service_that_cannot_be_reached_fails_the_run(spark, run, tmp_path):
+    # This address is made up for the test. Its scheme fails before any connection is tried.
+    service = tmp_path / "service.json"
+    service.write_text(json.dumps({"urls": {"batch": "nowhere:records", "purge": "nowhere:purge"}}))
+    assert run("run", "--feed", "depot_raw", "--service", str(service)) == 1
+    assert "URLError" in Table(spark, f"{tmp_path}/out/depot_raw/receipts").read().first().response
+    assert run("reload-remote", "--service", str(service)) == 1
+
+
 def test_an_unknown_feed_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("run", "--feed", "nowhere")
