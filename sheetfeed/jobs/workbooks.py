@@ -11,8 +11,8 @@ from sheetfeed.sinks.table import publish
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.intake import Intake
 from sheetfeed.sources.tables import read_table
-from sheetfeed.sources.workbooks import scan_workbooks
-from sheetfeed.workspace import materialize, new_folder
+from sheetfeed.sources.workbooks import decode_once
+from sheetfeed.workspace import new_folder
 
 
 def decode_sheets(files: DataFrame, ending: str, out_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def decode_sheets(files: DataFrame, ending: str, out_dir: str) -> DataFrame:
     Files that cannot be decoded give no rows and are listed in ``out_dir/undecodable``.
     """
     named = files.where(has_ending(F.col("file_name"), [ending]))
-    decoded = materialize(scan_workbooks(named.select("file_id", "file_name", "content")))
+    decoded = decode_once(named.select("file_id", "file_name", "content"))
     failures = decoded.where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
     publish(failures, f"{out_dir}/undecodable")
     return decoded.where(F.col("sheet_row") > 0).select(

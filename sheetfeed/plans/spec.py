@@ -1,5 +1,6 @@
 """What a feed takes, how it reads it and where its columns go. A new feed is only a new spec."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -66,6 +67,8 @@ class FeedSpec:
     columns: tuple[ColumnSpec, ...] = ()
 
     def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w[\w -]*", self.name):
+            raise SpecError(f"feed name {self.name!r} cannot be the name of a folder")
         _require_known(f"reader of {self.name}", self.reader, READERS)
         _require_known(f"dedup stage of {self.name}", self.dedup_stage, DEDUP_STAGES)
         _require_known(f"load mode of {self.name}", self.load_mode, LOAD_MODES)

@@ -18,8 +18,7 @@ from sheetfeed.operators.sheets import (
     with_item_key,
 )
 from sheetfeed.plans.spec import FeedSet, FeedSpec, SpecError
-from sheetfeed.sources.workbooks import NO_CONTENT, scan_workbooks
-from sheetfeed.workspace import materialize
+from sheetfeed.sources.workbooks import NO_CONTENT, decode_once
 
 
 class Intake:
@@ -33,7 +32,7 @@ class Intake:
         if not feeds:
             raise SpecError("there is no feed to take workbooks for")
         self.feeds = feeds
-        self._decoded = materialize(scan_workbooks(_by_expected_format(files, feeds)))
+        self._decoded = decode_once(_by_expected_format(files, feeds))
         self._by_feed = self._decoded.withColumn("feed", F.explode("feeds"))
 
     def statuses(self) -> DataFrame:

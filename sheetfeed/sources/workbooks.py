@@ -21,11 +21,13 @@ from sheetfeed.operators.partitioning import spread
 from sheetfeed.sources.office import SparseRows
 from sheetfeed.sources.xlsb import xlsb_rows
 from sheetfeed.sources.xlsm import xlsm_rows
+from sheetfeed.workspace import materialize
 
 ROW_READERS = {"xlsb": xlsb_rows, "xlsm": xlsm_rows}
 # The size of a worksheet in both formats. An address outside it means that the file is damaged.
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
 ROWS_PER_CHUNK = 2048
+ROWS_PER_STORED_FILE = 25_000
 NO_CONTENT = "the file has no content"
 
 DECODED = pa.schema(
@@ -53,6 +55,11 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     return spread(files).mapInArrow(_decode_files, schema)
 
 
+def decode_once(files: DataFrame) -> DataFrame:
+    """:func:`scan_workbooks`, stored in pieces, so that later steps share out a long sheet."""
+    return materialize(scan_workbooks(files), ROWS_PER_STORED_FILE)
+
+
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         attributes = batch.drop_columns("content")

@@ -71,14 +71,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute the frame once, as a scratch table, and return that table.
 
     Unlike a checkpoint, a table can be read by column and tells the optimizer its true size.
+    ``rows_per_file`` cuts up what one task wrote, so that several can read it without a shuffle.
     """
     spark = frame.sparkSession
     folder = _ScratchFolder(spark)
-    frame.write.parquet(folder.path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     folder.remove_at_exit()
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)

@@ -31,6 +31,8 @@ def test_a_feed_needs_its_key_and_a_name_of_its_own():
         replace(NORTH, columns=NORTH.columns[1:])
     with pytest.raises(SpecError, match="repeated feed names"):
         FeedSet([NORTH, NORTH])
+    with pytest.raises(SpecError, match="folder"):
+        replace(NORTH, name="../north")
 
 
 def test_several_columns_may_go_unloaded():

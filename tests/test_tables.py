@@ -12,13 +12,14 @@ from sheetfeed.history.prices import value_periods
 from sheetfeed.jobs import archive as archive_jobs
 from sheetfeed.jobs import targets
 from sheetfeed.operators.sheets import kept_records
+from sheetfeed.sinks.csv_files import write_feed_csv
 from sheetfeed.sinks.table import PublishedFolder, Table
 from sheetfeed.sinks.target import append_records, target_rows
 from sheetfeed.sources.archive import read_archive
 from sheetfeed.sql_definitions import sql_definitions
 from sheetfeed.workspace import materialize, scratch_scope, shared_folder
 from tests.support import plain
-from tests.support.specs import FEEDS, NORTH
+from tests.support.specs import FEEDS, NORTH, labels
 from tests.support.tables import ask, assert_same_rows, at, frame, run_sql
 
 ROWS = "feed string, file_id bigint, sheet_row bigint, cells array<string>"
@@ -93,6 +94,14 @@ def test_every_backup_file_starts_with_its_feeds_labels(spark, awkward_dir, tmp_
         assert file.read_bytes().decode() == "\n".join([header, *own_lines, ""])
 
 
+def test_a_backup_from_several_tasks_has_a_header_in_each_file(spark, tmp_path):
+    lines = spark.range(30, numPartitions=3).selectExpr("'north' AS feed", "string(id) AS line")
+    write_feed_csv(lines, FEEDS.only("north"), str(tmp_path))
+    files = [file.read_text().splitlines() for file in tmp_path.glob("*/feed=north/part-*")]
+    assert [file[0] for file in files] == [plain.csv_line(labels(NORTH))] * 3
+    assert sorted(int(line) for file in files for line in file[1:]) == list(range(30))
+
+
 def test_a_repeated_backfill_holds_no_record_twice(spark, awkward_dir, tmp_path):
     runs = (archive_jobs.backfill_archived_sheets(spark, awkward_dir, str(tmp_path)) for _ in "12")
     assert_same_rows(*runs)
