@@ -21,8 +21,13 @@ def takes(spec: FeedSpec) -> Column:
 
 @reusable
 def taken_by_any(feeds: FeedSet) -> Column:
-    """Whether some feed takes the file, in a form that is pushed down to a table scan."""
-    return reduce(or_, map(takes, feeds), F.lit(False))
+    """Whether some feed takes the file. The token test is repeated in a form that scans can use."""
+    return has_token(F.col("file_name"), feeds) & reduce(or_, map(takes, feeds), F.lit(False))
+
+
+def has_token(name: Column, feeds: FeedSet) -> Column:
+    """Whether the name contains some feed's token."""
+    return reduce(or_, (name.contains(spec.name_token) for spec in feeds), F.lit(False))
 
 
 def assign_feeds(files: DataFrame, feeds: FeedSet) -> DataFrame:

@@ -1,14 +1,11 @@
 """Which files of the library are loaded, and why the others are not."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.names import derive_output_name
 from sheetfeed.operators.audit import count_files
-from sheetfeed.operators.files import assign_feeds, taken_by_any
+from sheetfeed.operators.files import assign_feeds, has_token, taken_by_any
 from sheetfeed.plans.spec import LANDING_FOLDER, FeedSet
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import read_table
@@ -31,14 +28,10 @@ def matched_files(files: DataFrame, feeds: FeedSet) -> DataFrame:
 
 def unmatched_files(files: DataFrame, feeds: FeedSet) -> DataFrame:
     """The files that no feed takes, with the ``reason``: folder, ending, case or no_token."""
-
-    def has_token(name: Column) -> Column:
-        return reduce(or_, (name.contains(spec.name_token) for spec in feeds), F.lit(False))
-
     reason = (
         F.when(F.col("folder") != LANDING_FOLDER, "folder")
-        .when(has_token(F.col("file_name")), "ending")
-        .when(has_token(F.upper("file_name")), "case")
+        .when(has_token(F.col("file_name"), feeds), "ending")
+        .when(has_token(F.upper("file_name"), feeds), "case")
         .otherwise("no_token")
     )
     untaken = files.where(~taken_by_any(feeds))

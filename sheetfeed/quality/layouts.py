@@ -23,15 +23,18 @@ def layout_report(archive: Archive) -> DataFrame:
     Rows are counted by every feed's layout in one pass, so that no row takes part in a join.
     """
     feeds = archive.feeds
+    first_value = F.when(~is_missing(F.get("cells", 0)), 1).otherwise(
+        F.array_position(F.transform("cells", is_missing), False)
+    )
+    rows = archive.rows.withColumns({"width": F.size("cells"), "first_value": first_value})
 
     def row_counts(spec: FeedSpec) -> Column:
         is_data = F.col("sheet_row") >= spec.first_data_row
-        has_value = F.exists(F.slice("cells", 1, spec.n_columns), lambda cell: ~is_missing(cell))
-        is_empty = is_missing(F.get("cells", 0)) & ~has_value
+        is_empty = ~F.col("first_value").between(1, spec.n_columns)
         return F.array(F.count_if(is_data), F.count_if(is_data & is_empty))
 
-    measures = archive.rows.groupBy("file_id").agg(
-        F.max(F.size("cells")).alias("width"),
+    measures = rows.groupBy("file_id").agg(
+        F.max("width").alias("width"),
         *[row_counts(spec).alias(f"counts_{i}") for i, spec in enumerate(feeds)],
     )
     by_feed = {name: F.col(f"counts_{i}") for i, name in enumerate(feeds.names)}

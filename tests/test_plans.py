@@ -13,7 +13,7 @@ from sheetfeed.operators.ordering import with_even_blocks
 from sheetfeed.operators.payloads import import_payloads
 from sheetfeed.operators.sheets import ROWS_PER_BLOCK, join_blocks, renumber_rows
 from sheetfeed.quality.duplicates import key_conflicts, repeats_per_sheet
-from sheetfeed.quality.files import unclaimed_files
+from sheetfeed.quality.files import match_feed_files, unclaimed_files
 from sheetfeed.sources.archive import Archive, read_archive
 from tests.support.specs import FEEDS
 from tests.support.tables import assert_same_rows, at, frame
@@ -74,6 +74,11 @@ def test_a_report_on_names_does_not_read_the_content(spark, awkward_dir, plan_of
     assert "content" not in re.search("ReadSchema.*", plan)[0]
 
 
+def test_folder_and_token_are_tested_by_the_scan(spark, awkward_dir, plan_of):
+    pushed = re.search("PushedFilters.*", plan_of(match_feed_files(spark, awkward_dir)))[0]
+    assert "EqualTo(folder" in pushed and "StringContains(file_name" in pushed
+
+
 def test_a_table_is_broadcast_by_its_real_size_and_not_its_compressed_size(spark, set_conf):
     set_conf(BROADCAST_SETTING, "100000")
     text = F.lit("x" * 1000)
