@@ -27,16 +27,20 @@ class Lookup:
 
     rows: DataFrame
     column_bytes: Mapping[str, int]
+    default_limit: int = DEFAULT_BROADCAST_BYTES
 
     @classmethod
-    def of(cls, frame: DataFrame) -> "Lookup":
-        """Store the frame and measure it in the same pass."""
+    def of(cls, frame: DataFrame, default_limit: int = DEFAULT_BROADCAST_BYTES) -> "Lookup":
+        """Store the frame and measure it in the same pass.
+
+        It may be broadcast up to ``default_limit`` bytes, unless the session sets another limit.
+        """
         sizes = {f.name: F.expr(f"coalesce(sum({_value_bytes(f)}), 0)") for f in frame.schema}
-        return cls(*materialize_with(frame, sizes))
+        return cls(*materialize_with(frame, sizes), default_limit)
 
     @property
     def is_small(self) -> bool:
-        limit = _setting(self.rows, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+        limit = setting(self.rows, BROADCAST_SETTING, self.default_limit)
         return sum(self.column_bytes.values()) <= limit
 
     @property
@@ -48,7 +52,8 @@ class Lookup:
         """The table with only these columns; ``new="old"`` keeps one under another name."""
         sources = {name: name for name in names} | renamed
         rows = self.rows.select(*sources.values()).toDF(*sources)
-        return Lookup(rows, {name: self.column_bytes[old] for name, old in sources.items()})
+        column_bytes = {name: self.column_bytes[old] for name, old in sources.items()}
+        return Lookup(rows, column_bytes, self.default_limit)
 
     def join(
         self, facts: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: str | Column
@@ -61,7 +66,7 @@ class Lookup:
         if self.is_small:
             return facts.join(self.hinted, list(keys), how)
         key = F.struct(*keys).alias("_key")
-        n_salts = F.ceil(F.count("*") / _setting(facts, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS))
+        n_salts = F.ceil(F.count("*") / setting(facts, HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS))
         frequent = facts.groupBy(key).agg(n_salts.alias("_n_salts")).where("_n_salts > 1")
         hot = F.broadcast(materialize(frequent.orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS)))
 
@@ -84,5 +89,5 @@ def _value_bytes(field: StructField) -> str:
     return f"8 + coalesce(octet_length({text}), 0)"
 
 
-def _setting(frame: DataFrame, name: str, default: int) -> int:
+def setting(frame: DataFrame, name: str, default: int) -> int:
     return int(frame.sparkSession.conf.get(name, str(default)))
