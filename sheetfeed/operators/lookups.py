@@ -38,6 +38,10 @@ class Lookup:
         sizes = {f.name: F.expr(f"coalesce(sum({_value_bytes(f)}), 0)") for f in frame.schema}
         return cls(*materialize_with(frame, sizes), default_limit)
 
+    @property
+    def is_empty(self) -> bool:
+        return not any(self.column_bytes.values())
+
     @property
     def is_small(self) -> bool:
         limit = setting(self.rows, BROADCAST_SETTING, self.default_limit)

@@ -21,7 +21,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     meets in exactly one tile. Both sides are read twice, and so should be stored or cheap.
     """
     grids = Lookup.of(_grids(left, right, key))
-    if not any(grids.column_bytes.values()):
+    if grids.is_empty:
         return left.join(right.hint("merge"), key)
     spark = left.sparkSession
     n_tasks = max(
