@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfeed.llm.byte_bpe import ByteBpe
+from sheetfeed.llm.decontamination import flag_contaminated
+from sheetfeed.llm.language_model import score_texts, train_language_model
 from sheetfeed.llm.main_text import extract_main_text
+from sheetfeed.llm.near_duplicates import near_duplicate_classes
+from sheetfeed.llm.quality import CLEAN, MIN_PROBABILITY, grades_from_labels, train_quality_model
+from sheetfeed.llm.repeats import remove_repeats
 from sheetfeed.llm.token_counts import WordPieces, count_tokens
 from sheetfeed.llm.token_files import ids_crc32, read_token_files, write_token_files
 from sheetfeed.llm.top_k import to_fixed_point, top_k_inner_products
@@ -15,6 +20,7 @@ from sheetfeed.workspace import new_folder
 
 RANK_FILE, TOKENIZER_JSON = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 EMBEDDING_SCALE, N_NEIGHBOURS, QUERY_EVERY = 1024, 10, 100
+N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -25,6 +31,14 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "counts.*")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's scores under a model that has learnt from all but a held-out seventh."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +49,11 @@ def byte_bpe_round_trip(
     return encoded.select("doc_id", "tokens.*").drop("token_ids")
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and the number of documents it is linked to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth id, the ten other embeddings of highest fixed-point inner product."""
     vector = to_fixed_point(F.col("embedding"), EMBEDDING_SCALE).alias("vector")
@@ -43,6 +62,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(queries, vectors, N_NEIGHBOURS)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it overlaps the benchmark, and how many of its items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,8 +79,30 @@ def token_file_index(
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents already have, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return remove_repeats(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether to keep it, its expected grade and its probability of being clean."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, grades_from_labels(read_table(spark, data_dir, "labels")))
+    rated = spread(docs).select("doc_id", model.rate("text", CLEAN).alias("rating"))
+    keep = F.col("rating.tail_probability") >= MIN_PROBABILITY
+    return rated.select("doc_id", keep.alias("keep"), "rating.*")
