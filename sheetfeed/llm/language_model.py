@@ -31,6 +31,8 @@ from sheetfeed.sources.tables import literal_path
 from sheetfeed.workspace import materialize
 
 ORDER = 4
+# No word is empty, so the empty one stands for the end of a text.
+END = b""
 # At most this many words, of up to so many bytes, and this many grams are broadcast.
 BROADCAST_ENTRIES, BROADCAST_WORD_BYTES = 2**19, 32
 # Each batch pays for one pass over the broadcast entries.
@@ -47,7 +49,7 @@ PARTIAL_TYPE = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The PPM trie, and ``(word, n)`` of all training tokens, of which the empty one is the end."""
+    """The PPM trie, and ``(word, n)`` of all training tokens."""
 
     trie: ContextTrie
     words: Lookup
@@ -97,7 +99,7 @@ def score_texts(
     A null or empty text consists of its end alone.
     """
     spark, trie = docs.sparkSession, model.trie
-    is_end = F.octet_length("word") == 0
+    is_end = F.col("word") == END
     totals = model.words.rows.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n"))))
     n_trained, n_distinct, n_ends = (total or 0 for total in totals.first())
     word_weight = F.log10(F.col("n") + 1)
@@ -149,10 +151,11 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
     for _, texts in text_batches(batches, BATCH_BYTES):
         texts = _ascii_lower_case(texts)
-        words, grams = Words.between_spaces(texts).spellings(), grams_of(texts, order).values
-        for name, found in (("word", words), ("gram", pa.array(grams))):
+        tokens = [Words.between_spaces(texts).spellings(), pa.repeat(END, len(texts))]
+        grams = [pa.array(grams_of(texts, order).values)]
+        for name, found in (("word", tokens), ("gram", grams)):
             keys, counts = held[name]
-            numbered = pc.dictionary_encode(pa.concat_arrays([keys, found]))
+            numbered = pc.dictionary_encode(pa.concat_arrays([keys, *found]))
             sums = np.bincount(numbered.indices[len(keys) :], minlength=len(numbered.dictionary))
             held[name] = numbered.dictionary, sums + np.pad(counts, (0, len(sums) - len(keys)))
             if len(sums) >= COUNTED_ENTRIES or numbered.dictionary.nbytes > 32 * COUNTED_ENTRIES:
