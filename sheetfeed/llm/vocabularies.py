@@ -5,13 +5,14 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from sheetfeed.llm.arrays import Ragged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHE_BYTES = 48 * 2**20
+CACHE_BYTES = 40 * 2**20
 # Each batch pays for one pass over the cache, so batches are larger here than elsewhere.
 ENCODING_BATCH_BYTES = 4 * 2**20
 
@@ -44,13 +45,24 @@ class PieceCache:
 
     def encode(self, texts: Ragged, pieces: Ragged) -> Ragged:
         """The ids of each text, given the same bytes cut into pieces that are encoded apart."""
-        n_known = len(self._pieces)
-        # Known pieces come first, and so keep their numbers.
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces.to_binary()]))
-        self._ids = pa.concat_arrays([self._ids, self._encode(numbered.dictionary[n_known:])])
-        self._pieces = numbered.dictionary
-        ids = Ragged.of(self._ids.take(numbered.indices[n_known:]))
+        distinct = pc.dictionary_encode(pieces.to_binary())
+        slots = self._slots(distinct.dictionary)
+        ids = Ragged.of(self._ids.take(slots).take(distinct.indices))
         while len(self._ids) and self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
             n_kept = len(self._ids) // 2
             self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
         return Ragged(ids.values, ids.offsets[pieces.offsets.searchsorted(texts.offsets)])
+
+    def _slots(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Where the cache has each piece, once the new ones are added."""
+        # Looking the cache up in the batch needs a far smaller hash table than the reverse.
+        wanted_as = pc.index_in(self._pieces, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._pieces) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(distinct.take(new))])
+        self._pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        # Arrow would hold on to the buffers that the cache has outgrown.
+        pa.default_memory_pool().release_unused()
+        return slots
