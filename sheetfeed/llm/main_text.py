@@ -13,14 +13,14 @@ from pyspark.sql.types import DataType
 
 from sheetfeed.llm.arrays import Ragged
 from sheetfeed.llm.corpus import lookup, row_with
-from sheetfeed.llm.page_layout import read_layout
+from sheetfeed.llm.page_layout import INHERITED_SHARE, read_layout
 from sheetfeed.llm.tasks import ragged_udf, utf8_bytes
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.workspace import materialize
 
 LAYOUT_TYPE = (
     "struct<blocks:array<string>,"
-    "containers:array<struct<path:string,first:int,end:int,score:double>>>"
+    "containers:array<struct<path:string,first:int,end:int,score:double,outer:int>>>"
 )
 HOST_PATTERN = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # A path wins with this many different texts voting for it, if most pages that have it agree.
@@ -94,7 +94,7 @@ def _containers(layouts: DataFrame) -> DataFrame:
         F.transform("containers", with_digest).alias("containers"),
     )
     listed = digested.select("*", F.posexplode("containers").alias("position", "container"))
-    fields = [f"container.{name}" for name in ("path", "score", "digest")]
+    fields = [f"container.{name}" for name in ("path", "score", "outer", "digest")]
     return materialize(listed.select("page", "host", "page_digest", "position", *fields))
 
 
@@ -105,6 +105,11 @@ def _with_own_choice(containers: DataFrame) -> DataFrame:
     is_template = never_changes & (F.count_distinct("page_digest") >= MIN_TEMPLATE_PAGES)
     template = lookup(paths.agg(is_template.alias("is_template")).where("is_template"))
     marked = template.join(containers, HOST_PATH, "left", salt_by="page")
+    # Template text is no reason to prefer the container around it.
+    lent = marked.where("is_template").groupBy("page", F.col("outer").alias("position"))
+    lent = lent.agg((INHERITED_SHARE * F.sum("score")).alias("lent"))
+    marked = marked.join(lent.hint("merge"), ["page", "position"], "left")
+    marked = marked.withColumn("score", F.col("score") - F.coalesce("lent", F.lit(0)))
     order = Window.partitionBy("page").orderBy("is_template", F.desc("score"), F.desc("position"))
     is_best = F.row_number().over(order) == 1
     return marked.fillna({"is_template": False}).withColumn("is_best", is_best)

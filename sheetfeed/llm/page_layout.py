@@ -62,8 +62,8 @@ ARTICLE_WEIGHT = 1.25
 # A path is a depth and this many last steps, so that deep nesting costs linear space.
 PATH_STEPS = 8
 
-# A container's path, its first block, the block after its last, and its score.
-Container = tuple[str, int, int, float]
+# A container's path, first block, block after its last, score, and the container around it.
+Container = tuple[str, int, int, float, int]
 
 
 @dataclass(slots=True)
@@ -88,6 +88,7 @@ class _Element:
     has_headline: bool = False
     kept_prose: int = 0
     score: float = 0.0
+    container_no: int = -1
 
 
 def read_layout(html: str) -> tuple[list[str], list[Container]]:
@@ -98,12 +99,14 @@ def read_layout(html: str) -> tuple[list[str], list[Container]]:
     _mark_furniture(parser.elements)
     kept = [element for element in parser.elements if not element.is_furniture]
     _score(kept)
-    n_kept_before = [0, *accumulate(not owner.is_furniture for _, owner in parser.blocks)]
-    containers = [
-        (_path(e), int(n_kept_before[e.first_block]), int(n_kept_before[e.end_block]), e.score)
-        for e in kept
-        if e.tag in CONTAINER_TAGS or e.parent is None
-    ]
+    n_kept_before = [0, *accumulate(int(not owner.is_furniture) for _, owner in parser.blocks)]
+    containers: list[Container] = []
+    for element in kept:
+        element.container_no = outer = element.parent.container_no if element.parent else -1
+        if element.tag in CONTAINER_TAGS or element.parent is None:
+            element.container_no = len(containers)
+            first, end = n_kept_before[element.first_block], n_kept_before[element.end_block]
+            containers.append((_path(element), first, end, element.score, outer))
     return [text for text, owner in parser.blocks if not owner.is_furniture], containers
 
 
