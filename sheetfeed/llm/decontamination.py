@@ -1,14 +1,14 @@
 """Find the training documents that overlap a benchmark, even where words were substituted.
 
 A *spaced seed* hashes only some of the words in a stretch, chosen by a fixed mask, and so survives
-substitutions among the others. Seeds of the benchmark and of the documents are joined, and the words
+substitutions among the others. The benchmark's seeds are joined with the documents', and the words
 around each hit are then compared. A Bloom filter of bounded size keeps seeds that cannot match out
 of the join; it changes the cost, and never the result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -111,11 +111,12 @@ def drop_contaminated(
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     text = valid_utf8_bytes("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("bigint"), text).distinct()
-    item_seeds = items.mapInArrow(partial(_seeds, overlap=overlap), f"item_id bigint, {SEED_SCHEMA}")
+    all_seeds = partial(_seeds, overlap=overlap)
+    item_seeds = items.mapInArrow(all_seeds, f"item_id bigint, {SEED_SCHEMA}")
     tests = lookup(item_seeds).select("seed", "item_id", n_item_words="n_words", expected="context")
 
     texts = spread(docs.select(*key_columns(), F.col("doc_id").cast("bigint"), text))
-    likely_seeds = partial(_seeds, overlap=overlap, bloom=_bloom_filter(tests))
+    likely_seeds = partial(all_seeds, bloom=_bloom_filter(tests))
     seeds = texts.mapInArrow(likely_seeds, f"{KEY_SCHEMA}, doc_id bigint, {SEED_SCHEMA}")
     hits = tests.join(seeds, ["seed"], salt_by="key_hash")
     windows = _verified_windows(hits, overlap)
@@ -188,8 +189,8 @@ def _verified_windows(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows around each hit that lie in both texts and have few enough substitutions."""
 
     def bit_per_word(test: str) -> Column:
-        cases = range(overlap.reach + overlap.window)
-        return reduce(Column.bitwiseOR, (F.expr(f"if({test.format(i)}, {2**i}L, 0L)") for i in cases))
+        places = range(overlap.reach + overlap.window)
+        return F.expr(" | ".join(f"if({test.format(i)}, {2**i}L, 0L)" for i in places))
 
     length = F.least("n_item_words", F.lit(overlap.window))
     tolerances = F.lit([overlap.tolerance(n) for n in range(overlap.window + 1)])

@@ -1,8 +1,8 @@
 """Score documents by a byte-level PPM model, beside a baseline of smoothed word frequencies.
 
-Both models are tables that grow with the training corpus, and nothing is pruned from them. To score,
-a bounded number of their most frequent entries is broadcast, which settles nearly all of a text
-where it lies. Every other word or gram is joined with the whole model.
+Both models are tables that grow with the training corpus, and nothing is pruned from them. For
+scoring, a bounded number of their most frequent entries is broadcast, which settles nearly all of a
+text where it lies. Every other word or gram is joined with the whole model.
 
 Texts are read with A to Z in lower case. Their tokens are the words between ASCII white space, and
 then one end.

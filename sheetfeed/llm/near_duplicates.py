@@ -55,7 +55,7 @@ def near_duplicate_classes(
     """``(doc_id, class_id, class_size, n_links)`` for every row.
 
     ``n_links`` counts the other rows that are similar enough, copies included. A class is what
-    chains of links connect, and is named by its smallest ``doc_id``. Every row counts as a document,
+    chains of links connect, and is named by its smallest ``doc_id``. Every row is a document,
     even if its id is null or repeated. Null and wordless texts are copies of each other.
     """
     with releasing_shuffles(docs.sparkSession):
@@ -105,7 +105,8 @@ def _classes(docs: DataFrame, similarity: Similarity, cell_sets: int) -> DataFra
 
     leaders = connected_components(links.select("src", "dst")).rows.toDF("set_id", "leader")
     counts = links.groupBy(F.col("src").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-    linked = sets.join(lookup(counts.join(leaders.hint("merge"), "set_id")).hinted, "set_id", "left")
+    led = lookup(counts.join(leaders.hint("merge"), "set_id"))
+    linked = sets.join(led.hinted, "set_id", "left")
     members = materialize(
         linked.where(F.col("leader").isNotNull() | (F.col("n_copies") > 1)).select(
             "digest",

@@ -114,8 +114,8 @@ def train_quality_model(
     vector = ragged_udf(partial(_vectors, hash_bits=hash_bits), vector_type)
     lot = F.xxhash64("doc_id", "text", "grade").alias("lot")
     vectors = texts.select(lot, "grade", vector(valid_utf8_bytes("text")).alias("vector"))
-    n_entries = {"n": F.sum(F.size("features") + 1)}
-    stored, total = materialize_with(vectors.select("lot", "grade", "vector.*").distinct(), n_entries)
+    distinct = vectors.select("lot", "grade", "vector.*").distinct()
+    stored, total = materialize_with(distinct, {"n": F.sum(F.size("features") + 1)})
     is_drawn = F.pmod("lot", F.lit(total["n"] or 1)) < max_entries
     table = stored.where(is_drawn).toArrow().sort_by("lot")
 

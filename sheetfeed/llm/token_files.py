@@ -122,8 +122,8 @@ def read_token_range(spark: SparkSession, path: str, first: int, stop: int) -> D
         begins_in_time = (F.col("shard") < high.shard) | (F.col("offset") < stop - high.start)
         tokens = tokens.where(F.col("shard").between(low.shard, high.shard) & begins_in_time)
     begin = F.greatest(start, F.lit(first))
-    n_skipped, n_taken = (begin - start).cast("int"), (F.least(end, F.lit(stop)) - begin).cast("int")
-    part = F.slice("token_ids", n_skipped + 1, n_taken).alias("token_ids")
+    n_taken = (F.least(end, F.lit(stop)) - begin).cast("int")
+    part = F.slice("token_ids", (begin - start).cast("int") + 1, n_taken).alias("token_ids")
     return _with_starts(tokens, path).where(is_wanted).select("doc_id", begin.alias("start"), part)
 
 
