@@ -7,6 +7,12 @@ from sheetfeed.functions.text import strip
 
 MIN_PART_KEY_LENGTH = 6
 
+# Legal forms, which people add to a company's name or leave off at will.
+LEGAL_FORMS = (
+    "AG", "CO", "COMPANY", "CORP", "CORPORATION", "GMBH", "INC", "INCORPORATED", "LIMITED", "LLC",
+    "LLP", "LP", "LTD", "PLC", "SA",
+)
+
 
 def numeric_code(text: Column) -> Column:
     """A non-zero code of ASCII digits without its leading zeros, which some feeds drop; or null."""
@@ -20,3 +26,10 @@ def part_key(text: Column) -> Column:
     """
     key = F.regexp_replace(text, "[^A-Za-z0-9]+", "")
     return F.upper(F.regexp_substr(key, F.lit(rf"\A(?=.*[0-9]).{{{MIN_PART_KEY_LENGTH},}}")))
+
+
+def company_key(name: Column) -> Column:
+    """A company's whole name without case, spacing, punctuation and legal form; null if empty."""
+    words = F.regexp_extract_all(F.replace(F.upper(name), F.lit(".")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    bare = F.regexp_replace(F.array_join(words, " "), rf"(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", "")
+    return F.nullif(F.replace(bare, F.lit(" ")), F.lit(""))

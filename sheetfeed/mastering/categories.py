@@ -1,28 +1,38 @@
 """Learn product categories from descriptions, to fill blank ones and point out misfiled items.
 
-Naive Bayes only adds up counts, so its model does not depend on the order of the training rows,
-and scoring needs no shuffle.
+The model is multinomial Naive Bayes, held as two tables of counts, so it has every category and
+every term of its training rows. Scores are sums of whole numbers, and thus do not depend on the
+order in which Spark adds them up.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.functions.expressions import constant
 from sheetfeed.functions.text import strip_to_null, unescape_xml
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.sinks.table import PublishedFolder, publish
 from sheetfeed.sources.tables import read_table
 from sheetfeed.workspace import materialize, new_folder
 
-# The model has a weight per category and term, so these two bound its size. Typing errors and item
-# codes add categories and terms without end; the model learns the most frequent ones.
-MAX_CATEGORIES, MAX_TERMS = 500, 8192
 SMOOTHING = 0.3
 # Descriptions abbreviate words, as GALV for GALVANIZED, so each word also counts by its stem.
 STEM_LENGTH = 4
 HOLDOUT_EVERY = 5
+LOG_SCALE = 10**9
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """``terms`` has ``(term, category, n)``; ``categories`` has ``(category, n_rows, n_terms)``."""
+
+    terms: DataFrame
+    categories: DataFrame
+
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(f"{path}/terms.parquet")
+        self.categories.write.parquet(f"{path}/categories.parquet")
 
 
 def with_roles(records: DataFrame) -> DataFrame:
@@ -39,32 +49,37 @@ def with_roles(records: DataFrame) -> DataFrame:
     )
 
 
-def train_model(labelled: DataFrame) -> PipelineModel | None:
-    """Fit ``actual_category`` to ``long_description``; ``None`` if there are no rows."""
-    examples = materialize(labelled.select("actual_category", _terms()))
-    categories = _commonest(examples.select("actual_category"), MAX_CATEGORIES)
-    if not categories:
-        return None
-    vocabulary = _commonest(examples.select(F.explode("terms")), MAX_TERMS) or [""]
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    label = F.array_position(constant(categories, "array<string>"), F.col("actual_category")) - 1
-    training = counting.transform(examples.withColumn("label", label).where("label >= 0"))
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([counting, bayes, naming])
+def train_model(labelled: DataFrame) -> CategoryModel:
+    """Count how often each term of ``long_description`` goes with each ``actual_category``."""
+    examples = materialize(labelled.select(F.col("actual_category").alias("category"), _terms()))
+    pairs = examples.select(F.explode("terms").alias("term"), "category")
+    sizes = F.count("*").alias("n_rows"), F.sum(F.size("terms")).alias("n_terms")
+    return CategoryModel(
+        materialize(pairs.groupBy("term", "category").agg(F.count("*").alias("n"))),
+        materialize(examples.groupBy("category").agg(*sizes)),
+    )
 
 
-def score(records: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_category`` to records that have a ``long_description``."""
-    if model is None:
-        return records.withColumn("predicted_category", F.lit(None).cast("string"))
-    scored = model.transform(records.select("*", _terms()))
-    return scored.select(*records.columns, "predicted_category")
+def score(records: DataFrame, model: CategoryModel) -> DataFrame:
+    """Add ``predicted_category`` to records that have a ``record_id`` and a ``long_description``.
 
+    It is the likeliest of the categories that have seen one of the description's terms. Without
+    any, it is the commonest category, or null for a model that has learnt nothing.
+    """
+    distinct = records.select("long_description").distinct()
+    texts = materialize(distinct.select("*", _terms(), F.monotonically_increasing_id().alias("id")))
+    best = texts.join(_likeliest(texts, model).hint("merge"), "id")
+    predictions = Lookup.of(best.select("long_description", "predicted_category"))
+    scored = predictions.join(records, ["long_description"], "left", salt_by="record_id")
+    commonest = model.categories.agg(F.min(F.struct(-F.col("n_rows"), "category"))["category"])
+    predicted = F.coalesce("predicted_category", F.lit(commonest.first()[0]))
+    return scored.select(*records.columns, predicted.alias("predicted_category"))
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+
+def load_model(spark: SparkSession, path: str) -> CategoryModel:
     """The model that was last published at ``path``, for scoring later loads."""
-    return PipelineModel.load(PublishedFolder(spark, path).locations()[0])
+    location = PublishedFolder(spark, path).locations()[0]
+    return CategoryModel(*(read_table(spark, location, name) for name in ("terms", "categories")))
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
@@ -82,16 +97,34 @@ def predict_product_category(
     out_dir = out_dir or new_folder(spark, "categories")
     records = with_roles(read_table(spark, data_dir, "hosted_records"))
     model = train_model(records.where(F.col("data_role") == "train"))
-    if model:
-        PublishedFolder(spark, f"{out_dir}/model").publish(model.save)
+    PublishedFolder(spark, f"{out_dir}/model").publish(model.save)
     predictions = publish(score(records, model).drop("long_description"), f"{out_dir}/predictions")
     publish(holdout_accuracy(predictions), f"{out_dir}/accuracy")
     return predictions
 
 
-def _commonest(values: DataFrame, n: int) -> list[str]:
-    counts = values.toDF("value").groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
+def _likeliest(texts: DataFrame, model: CategoryModel) -> DataFrame:
+    """``(id, predicted_category)`` for the texts that have a known term.
+
+    Every known term costs a category the same, except that those it has seen give some of it back.
+    """
+    gain = _scaled_log(1 + F.col("n") / SMOOTHING).alias("gain")
+    vocabulary = Lookup.of(model.terms.select("term").distinct())
+    terms = texts.select("id", F.explode("terms").alias("term"))
+    known = vocabulary.join(terms, ["term"], "semi", salt_by="id").groupBy("id").count()
+    matches = Lookup.of(model.terms.select("term", "category", gain))
+    gains = matches.join(terms, ["term"], salt_by="id").groupBy("id", "category")
+    gains = materialize(gains.agg(F.sum("gain").alias("gain")))
+
+    cost = _scaled_log(F.col("n_terms") / SMOOTHING + vocabulary.rows.count())
+    log_odds = _scaled_log(F.col("n_rows")) + F.col("gain") - F.col("count") * cost
+    rivals = Lookup.of(model.categories).join(gains, ["category"], salt_by="id")
+    winner = F.min(F.struct(-log_odds, "category"))["category"].alias("predicted_category")
+    return rivals.join(known.hint("merge"), "id").groupBy("id").agg(winner)
+
+
+def _scaled_log(value: Column) -> Column:
+    return F.floor(F.ln(value) * LOG_SCALE)
 
 
 def _terms() -> Column:
@@ -99,4 +132,4 @@ def _terms() -> Column:
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
     stems = F.regexp_extract_all(text, F.lit(rf"(\p{{L}}{{{STEM_LENGTH}}})\p{{L}}*"))
     marked_stems = F.transform(stems, lambda stem: F.concat(stem, F.lit("-")))
-    return F.concat(words, marked_stems).alias("terms")
+    return F.array_distinct(F.concat(words, marked_stems)).alias("terms")

@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfeed.functions.identifiers import company_key
 from sheetfeed.functions.numbers import parse_number
 from sheetfeed.functions.text import token_set, unescape_xml
 from sheetfeed.mastering.identity import with_clusters
@@ -45,7 +46,7 @@ def match_uncoded(records: DataFrame, threshold: float = MATCH_SIMILARITY) -> Da
             "cluster_id",
             F.col("code").isNotNull().alias("is_coded"),
             token_set(unescape_xml(F.col("long_description"))).alias("tokens"),
-            F.upper(F.regexp_substr("manufacturer", F.lit(r"[\p{L}\p{Nd}]+"))).alias("maker"),
+            company_key(unescape_xml(F.col("manufacturer"))).alias("maker"),
             _price_band().alias("band"),
         )
     )
