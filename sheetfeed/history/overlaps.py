@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sheetfeed.functions.expressions import set_digest
 from sheetfeed.functions.missing import is_missing
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.partitioning import spread_by
+from sheetfeed.operators.pairs import join_in_tiles
 from sheetfeed.plans.spec import LABEL_ROW
 from sheetfeed.sources.archive import is_readable, last_versions
 from sheetfeed.sources.tables import read_table
@@ -36,7 +36,7 @@ def overlapping_files(data_rows: DataFrame) -> DataFrame:
     pairs = _shared_rows(sizes.join(members, ["file_id"], salt_by="row")).union(with_themselves)
     copies = originals.join(files, alike, salt_by="file_id")
     copy = F.struct("file_id", "n_rows").alias("copy")
-    return _for_all_copies(pairs, Lookup.of(copies.select("original", copy)))
+    return _for_all_copies(pairs, materialize(copies.select("original", copy)))
 
 
 def overlapping_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,12 @@ def _shared_rows(members: DataFrame) -> DataFrame:
         "row",
         (F.col("n_holders") <= F.col("rare_up_to")).alias("is_rare"),
     )
+    small = materialize(small)
     large = shared.select(F.col("file_id").alias("large"), F.col("n_rows").alias("n_large"), "row")
 
     pair = ["small", "n_small", "large"]
     is_smaller = F.struct("n_small", "small") < F.struct("n_large", "large")
-    rare_matches = small.where("is_rare").join(large.hint("merge"), "row").where(is_smaller)
+    rare_matches = join_in_tiles(small.where("is_rare"), large, "row").where(is_smaller)
     partners = Lookup.of(rare_matches.groupBy(*pair).count())
     to_check = partners.join(small.where("NOT is_rare"), ["small", "n_small"], salt_by="row")
     common_matches = to_check.join(large.hint("merge"), ["large", "row"], "semi")
@@ -96,12 +97,12 @@ def _rarity_limits(shared: DataFrame) -> DataFrame:
     )
 
 
-def _for_all_copies(pairs: DataFrame, copies: Lookup) -> DataFrame:
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Expand pairs of originals, or of an original with itself, to the pairs of their copies."""
-    small_copies = copies.select(small="original", small_file="copy")
-    large_copies = copies.select(large="original", large_file="copy")
-    half_expanded = spread_by(small_copies.join(pairs, ["small"], salt_by="large"), "small_file")
-    expanded = large_copies.join(half_expanded, ["large"], salt_by="small_file")
+    small_copies = copies.toDF("small", "small_file")
+    large_copies = copies.toDF("large", "large_file")
+    half_expanded = join_in_tiles(materialize(pairs), small_copies, "small")
+    expanded = join_in_tiles(materialize(half_expanded), large_copies, "large")
     once = (F.col("small") != F.col("large")) | (F.col("small_file") < F.col("large_file"))
     a, b = F.least("small_file", "large_file"), F.greatest("small_file", "large_file")
     return expanded.where(once).select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.partitioning import spread_by
+from sheetfeed.operators.pairs import join_in_tiles
 from sheetfeed.workspace import materialize, materialize_and_count
 
 
@@ -46,9 +46,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths, n_longest = materialize_and_count(links.distinct())
     longest, covered = paths, 1
     while n_longest:
-        starts = spread_by(longest.select("src", F.col("dst").alias("via")), "src")
+        starts = longest.select("src", F.col("dst").alias("via"))
         extended = (
-            starts.join(paths.toDF("via", "dst", "hops"), "via")
+            join_in_tiles(starts, paths.toDF("via", "dst", "hops"), "via")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg((F.min("hops") + covered).alias("hops"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.pairs import join_in_tiles
+from sheetfeed.workspace import materialize
 
 # Tokens per signature, by how many more tokens than a pair's smaller set its partner can have. The
 # more of them, the more combinations there are, so the shorter a signature has to be.
@@ -40,8 +42,8 @@ def similar_sets(sets: DataFrame, threshold: float, across: str | None = None) -
         as_larger = as_larger.withColumn("side", ~F.col("side"))
     small = _signatures(as_smaller, overlap_with_larger).toDF("signature", "small", "n_small")
     large = _signatures(as_larger, overlap_with_smaller).toDF("signature", "large", "n_large")
-    candidates = (
-        small.join(large.hint("merge"), "signature")
+    candidates = materialize(
+        join_in_tiles(small, large, "signature")
         .where(F.struct("n_small", "small") < F.struct("n_large", "large"))
         .where(F.col("n_small") >= _ceil(F.col("n_large"), t))
         .select("small", "large")
