@@ -8,20 +8,25 @@ from dataclasses import asdict
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from sheetfeed.jobs.exports import import_exports
 from sheetfeed.jobs.feeds import run_feeds
+from sheetfeed.jobs.polling import RemoteWatch, poll_folder
 from sheetfeed.jobs.remote import reload_remote
 from sheetfeed.jobs.staging import Files, stage_workbooks
 from sheetfeed.operators.payloads import Envelope
 from sheetfeed.operators.sheets import BATCH_SIZE
 from sheetfeed.plans.spec import FeedSet, SpecError
+from sheetfeed.quality.files import take_inventory
 from sheetfeed.session import build_session
 from sheetfeed.sinks.delivery import PAUSE_SECONDS
 from sheetfeed.sinks.senders import HttpSender, Sender, dry_run
-from sheetfeed.sinks.table import Table
+from sheetfeed.sinks.table import PublishedFolder, Table
 from sheetfeed.sources.config import feeds_from_json, read_feeds
 from sheetfeed.sources.exports import scan_export_folder
+from sheetfeed.sources.folder import scan_folder
+from sheetfeed.sources.staging import Staging
 from sheetfeed.streaming.triggers import POLL_SECONDS
 from sheetfeed.streaming.watching import start_folder_refresh
 
@@ -44,22 +49,36 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
     """Run one cycle of each feed into its target table."""
     send, _ = _service(args)
-    runs = run_feeds(spark, _files(spark, args), feeds, args.out, send=send, pause=args.pause)
+    options = {"send": send, "pause": args.pause, "allow_empty": args.allow_empty}
+    runs = run_feeds(spark, _files(spark, args), feeds, args.out, **options)
     for run in runs:
         print(json.dumps(asdict(run)))
     return int(any(run.error for run in runs))
 
 
 def _watch(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
-    """Run a feed's cycle whenever its workbooks change, until stopped."""
-    send, _ = _service(args)
+    """Run a feed's cycle whenever its workbooks change; with --service, in its hosted table too."""
+    send, envelope = _service(args)
+    options = {"send": send, "pause": args.pause, "allow_empty": args.allow_empty}
     query = start_folder_refresh(
-        spark, args.landing, feeds, args.out, args.poll_seconds, send=send, pause=args.pause
+        spark, args.landing, feeds, args.out, args.poll_seconds, envelope=envelope, **options
     )
     query.awaitTermination()
     return 0
 
 
+def _watch_remote(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
+    """Purge and reload the hosted tables at every poll; without --service, a dry run."""
+    (send, envelope), feeds = _service(args), feeds.reloaded
+    options = {"envelope": envelope, "batch_size": args.batch_size or None, "pause": args.pause}
+    RemoteWatch(spark, feeds, send or dry_run, args.out, **options).run(
+        lambda _: poll_folder(spark, _files(spark, args), feeds, f"{args.out}/last_poll"),
+        args.last_poll,
+        args.poll_seconds,
+    )
+    return 0
+
+
 def _reload_remote(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
     """Purge and reload the positional feeds' hosted tables; without --service, a dry run."""
     send, envelope = _service(args)
@@ -78,12 +97,26 @@ def _convert(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
 
 
 def _import_csv(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
-    """Append a folder of one feed's CSV exports to its target table."""
-    if len(feeds) != 1 or not feeds.positional:
+    """Append what "convert" staged, or a folder of one feed's CSV exports, to the target tables."""
+    folders = (args.landing, f"{args.landing}/staging")
+    staged = next((f for f in folders if PublishedFolder(spark, f).locations()), None)
+    if not staged and (len(feeds) != 1 or not feeds.positional):
         raise SpecError("name exactly one positional feed with --feed")
-    (feed,) = feeds.names
-    files, folder = scan_export_folder(spark, args.landing, feed), f"{args.out}/{feed}"
-    import_exports(files, feeds, Table(spark, f"{folder}/target"), folder)
+    for feed in feeds.positional.names:
+        if staged:
+            files = Staging(spark, staged).chunks().where(F.col("feed") == feed)
+        else:
+            files = scan_export_folder(spark, args.landing, feed)
+        folder = f"{args.out}/{feed}"
+        import_exports(files, feeds.only(feed), Table(spark, f"{folder}/target"), folder)
+    return 0
+
+
+def _scan(spark: SparkSession, feeds: FeedSet, args: Namespace) -> int:
+    """List every file of the folder with its size, its digest and the feeds that take it."""
+    take_inventory(scan_folder(spark, args.landing), feeds, args.out)
+    counts = dict(Table(spark, f"{args.out}/feed_counts").read().collect())
+    print(json.dumps(dict.fromkeys(feeds.names, 0) | counts))
     return 0
 
 
@@ -100,7 +133,9 @@ def _service(args: Namespace) -> tuple[Sender | None, Envelope]:
 
 
 def _parser() -> ArgumentParser:
-    common, table, sending, polling, batching = (ArgumentParser(add_help=False) for _ in range(5))
+    common, table, sending, polling, batching, emptying, ending = (
+        ArgumentParser(add_help=False) for _ in range(7)
+    )
     common.add_argument("landing", help="the folder with the input files")
     common.add_argument("out", help="the folder for targets, staged files and reports")
     common.add_argument(
@@ -112,15 +147,21 @@ def _parser() -> ArgumentParser:
     sending.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds per batch")
     polling.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)
     batching.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="0: one per file")
+    emptying.add_argument(
+        "--allow-empty", action="store_true", help="purge a target even without a usable workbook"
+    )
+    ending.add_argument("--last-poll", type=int, help="the number of the poll after which to stop")
 
     parser = ArgumentParser(prog="sheetfeed", description="Load item-master spreadsheets.")
     commands = parser.add_subparsers(required=True)
     for name, command, options in (
-        ("run", _run, [table, sending]),
-        ("watch", _watch, [sending, polling]),
+        ("run", _run, [table, sending, emptying]),
+        ("watch", _watch, [sending, polling, emptying]),
+        ("watch-remote", _watch_remote, [table, sending, polling, batching, ending]),
         ("reload-remote", _reload_remote, [table, sending, batching]),
         ("convert", _convert, [table]),
         ("import-csv", _import_csv, []),
+        ("scan", _scan, []),
     ):
         subparser = commands.add_parser(name, help=command.__doc__, parents=[common, *options])
         subparser.set_defaults(command=command)

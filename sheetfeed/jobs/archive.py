@@ -29,7 +29,7 @@ def backfill(archive: Archive, out_dir: str) -> DataFrame:
     """
     last = last_versions(archive.versions).select("file_id", F.lit(True).alias("is_current"))
     versions = archive.versions.join(last, "file_id", "left").fillna({"is_current": False})
-    flagged = archive.with_versions(versions)
+    flagged = archive.with_versions(versions).deduplicated()
     rejected = flagged.statuses().where(~F.col("status").isin("accepted", "removed"))
     publish(rejected, f"{out_dir}/rejected")
     return publish_kept_records(flagged, f"{out_dir}/history", "modified_at", "is_current")
@@ -59,4 +59,4 @@ def promote_header_records(
     """Publish all archived sheets of the header-driven feed as one table, lined up by label."""
     archive = read_archive(spark, data_dir, "west")
     path = f"{out_dir or new_folder(spark, 'labelled')}/records"
-    return as_label_lists(publish(archive.labelled_records(), path))
+    return as_label_lists(publish(archive.labelled_records().drop("row_no"), path))

@@ -7,10 +7,11 @@ from sheetfeed.jobs.staging import stage_workbooks
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.sheets import SHEET, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet
-from sheetfeed.sinks.table import PublishedFolder, Table, publish
+from sheetfeed.sinks.table import Table, publish
 from sheetfeed.sinks.target import append_records, hosted_rows, not_yet_loaded, target_rows
 from sheetfeed.sources.config import read_feeds
-from sheetfeed.sources.exports import Exports, scan_staging
+from sheetfeed.sources.exports import Exports
+from sheetfeed.sources.staging import Staging
 from sheetfeed.sources.tables import read_table
 from sheetfeed.workspace import new_folder
 
@@ -57,9 +58,8 @@ def load_through_staging(
     out_dir = out_dir or new_folder(spark, "two-steps")
     feeds = read_feeds(spark, data_dir).positional
     stage_workbooks(spark, read_table(spark, data_dir, "workbook_files"), feeds, out_dir)
-    (staged,) = PublishedFolder(spark, f"{out_dir}/staging").locations()
     target = Table(spark, f"{out_dir}/target")
-    import_exports(scan_staging(spark, staged), feeds, target, out_dir)
+    import_exports(Staging(spark, f"{out_dir}/staging").chunks(), feeds, target, out_dir)
     return _imported_rows(target, feeds)
 
 

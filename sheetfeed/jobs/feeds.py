@@ -8,18 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfeed.jobs.remote import send_intake
 from sheetfeed.jobs.staging import Files, stage_workbooks
-from sheetfeed.jobs.threads import side_by_side
 from sheetfeed.operators.columns import item_values
-from sheetfeed.operators.payloads import json_batches
-from sheetfeed.operators.sheets import BATCH_SIZE, kept_records
+from sheetfeed.operators.lookups import Lookup
+from sheetfeed.operators.payloads import Envelope, json_batches
+from sheetfeed.operators.sheets import BATCH_SIZE, SHEET, kept_records
 from sheetfeed.plans.spec import KEY, FeedSet, FeedSpec
 from sheetfeed.sinks import target as targets
 from sheetfeed.sinks.delivery import PAUSE_SECONDS, deliver_batches
 from sheetfeed.sinks.senders import Sender, dry_run
 from sheetfeed.sinks.table import PayloadTable, Table, publish
 from sheetfeed.sources.config import read_feeds
+from sheetfeed.sources.intake import Intake
 from sheetfeed.sources.tables import literal_table, read_table
+from sheetfeed.threads import side_by_side
 from sheetfeed.workspace import new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -54,6 +57,7 @@ def run_feed(
     purge_all: bool = False,
     allow_empty: bool = False,
     send: Sender | None = None,
+    envelope: Envelope | None = None,
     pause: float = PAUSE_SECONDS,
 ) -> FeedRun:
     """Run one cycle of a feed into ``target``, with a status per file in ``out_dir/files``.
@@ -61,7 +65,8 @@ def run_feed(
     A ``reload`` feed purges its rows with a positive key, or with ``purge_all`` all its rows, and
     adds its records in the same step. Without a usable workbook it changes nothing, unless
     ``allow_empty`` is set. An ``append`` feed adds the workbooks that the target lacks. With
-    ``send``, a header-driven feed also uploads its records.
+    ``send``, a header-driven feed also uploads its records, each workbook once. With
+    ``envelope`` as well, a positional feed also loads its table in the hosted service.
     """
     feeds = FeedSet([spec])
     intake, counts = stage_workbooks(target.spark, files, feeds, out_dir)
@@ -71,19 +76,26 @@ def run_feed(
         records = kept_records(rows, feeds) if spec.is_positional else rows
         return targets.target_rows(records.drop("file_name"), feeds)
 
-    n_purged, error = 0, None
+    n_purged, n_target, error = 0, None, None
     if spec.load_mode == "append":
         targets.append_records(target, for_target(targets.not_yet_loaded(sheet_rows, target)))
     elif allow_empty or counts["n_files"] > counts["n_failed"]:
         is_purged = F.col("feed") == spec.name
         if spec.is_positional and not purge_all:
             is_purged &= targets.has_positive_key()
-        n_purged = targets.full_refresh(target, for_target(sheet_rows), is_purged)
+        n_purged, n_spared = targets.full_refresh(target, for_target(sheet_rows), is_purged)
+        n_target = n_spared + counts["n_loaded"]
+    if n_target is None:
+        n_target = target.read().count() if target.exists() else 0
+
     if send and not spec.is_positional:
-        n_stopped = _upload(sheet_rows, send, out_dir, pause).where("sent AND NOT accepted").count()
+        n_stopped = _upload_new(intake, send, out_dir, pause)
         error = f"the upload of {n_stopped} workbooks stopped early" if n_stopped else None
+    elif send and envelope:
+        requests = send_intake(intake, send, out_dir, envelope, pause=pause)
+        n_refused = requests.where("sent AND NOT accepted").count()
+        error = f"the hosted service refused {n_refused} requests" if n_refused else None
 
-    n_target = target.read().count() if target.exists() else 0
     run = FeedRun(spec.name, **counts, n_purged=n_purged, n_target=n_target, error=error)
     log.info("%s", run)
     return run
@@ -104,7 +116,7 @@ def upload_feed(
     same folder sends only the batches that were not accepted yet.
     """
     intake, _ = stage_workbooks(spark, files, FeedSet([spec]), out_dir)
-    return _upload(intake.labelled_records(), send, out_dir, pause, batch_size)
+    return _upload(intake.numbered_records(), send, out_dir, pause, batch_size)
 
 
 def run_feeds(
@@ -196,6 +208,18 @@ def _hosted_target(spark: SparkSession, data_dir: str, spec: FeedSpec, path: str
     return Table(spark, path, initial=targets.hosted_rows(own_columns, FeedSet([spec])))
 
 
+def _upload_new(intake: Intake, send: Sender, out_dir: str, pause: float) -> int:
+    """Upload the workbooks that never went through whole; return how many stopped early."""
+    records = intake.numbered_records()
+    uploaded = Table(records.sparkSession, f"{out_dir}/uploaded")
+    if uploaded.exists():
+        records = Lookup.of(uploaded.read()).join(records, SHEET, "anti", salt_by="sheet_row")
+    receipts = _upload(records, send, out_dir, pause)
+    files = receipts.groupBy(*SHEET).agg(F.bool_and("accepted").alias("is_whole"))
+    uploaded.append(files.where("is_whole").select(*SHEET))
+    return files.where("NOT is_whole").count()
+
+
 def _upload(
     records: DataFrame, send: Sender, out_dir: str, pause: float, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfeed.jobs.threads import side_by_side
 from sheetfeed.plans.spec import FeedSet
-from sheetfeed.sinks.csv_files import staging_lines, write_staging_csv
+from sheetfeed.sinks.csv_files import write_staging_csv
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.folder import scan_folder
 from sheetfeed.sources.intake import Intake
+from sheetfeed.threads import side_by_side
 from sheetfeed.workspace import observe
 
 # A landing folder's path, or a table in the layout of `workbook_files`.
@@ -20,13 +20,13 @@ def stage_workbooks(
 ) -> tuple[Intake, dict[str, int]]:
     """Decode the feeds' workbooks, and return them with their totals of files and rows.
 
-    ``out_dir/staging`` gets a CSV per good workbook. ``out_dir/files`` gets each workbook's status,
-    the reason if it is bad, and its rows read, removed and kept.
+    ``out_dir/staging`` gets a CSV per good workbook and their manifest. ``out_dir/files`` gets each
+    workbook's status, the reason if it is bad, and its rows read, removed and kept.
     """
     intake = Intake(scan_folder(spark, files, feeds) if isinstance(files, str) else files, feeds)
     _, totals = side_by_side(
         spark,
-        lambda: write_staging_csv(staging_lines(intake), f"{out_dir}/staging"),
+        lambda: write_staging_csv(intake, f"{out_dir}/staging"),
         lambda: _publish_report(intake, f"{out_dir}/files"),
     )
     return intake, totals

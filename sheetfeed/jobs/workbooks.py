@@ -10,6 +10,7 @@ from sheetfeed.sinks.csv_files import staging_lines
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.intake import Intake
+from sheetfeed.sources.staging import Staging
 from sheetfeed.sources.tables import read_table
 from sheetfeed.sources.workbooks import decode_once
 from sheetfeed.workspace import new_folder
@@ -46,7 +47,8 @@ def quarantine_bad_workbooks(
 ) -> DataFrame:
     """The status of every taken workbook. Bad files go to ``quarantine``, good rows to ``rows``."""
     out_dir = out_dir or new_folder(spark, "check")
-    intake = Intake(read_table(spark, data_dir, "workbook_files"), read_feeds(spark, data_dir))
+    files = read_table(spark, data_dir, "workbook_files")
+    intake = Intake(files, read_feeds(spark, data_dir), surplus_columns=True)
     publish(intake.statuses().where(F.col("status") != "ok"), f"{out_dir}/quarantine")
     publish(intake.good_rows(), f"{out_dir}/rows")
     return intake.statuses().drop("file_name")
@@ -66,3 +68,13 @@ def convert_workbooks_to_csv(
     files = read_table(spark, data_dir, "workbook_files")
     intake, _ = stage_workbooks(spark, files, read_feeds(spark, data_dir), out_dir)
     return staging_lines(intake)
+
+
+def staged_csv_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stage every feed's good workbooks, and describe each output from the staging folder alone."""
+    out_dir = out_dir or new_folder(spark, "convert")
+    files = read_table(spark, data_dir, "workbook_files")
+    stage_workbooks(spark, files, read_feeds(spark, data_dir), out_dir)
+    return Staging(spark, f"{out_dir}/staging").measured()

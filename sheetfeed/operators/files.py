@@ -30,7 +30,12 @@ def has_token(name: Column, feeds: FeedSet) -> Column:
     return reduce(or_, (name.contains(spec.name_token) for spec in feeds), F.lit(False))
 
 
+def taking_feeds(feeds: FeedSet) -> Column:
+    """The names of the feeds that take the file."""
+    takers = F.array(*[F.when(takes(spec), spec.name) for spec in feeds])
+    return F.array_compact(takers.cast("array<string>"))
+
+
 def assign_feeds(files: DataFrame, feeds: FeedSet) -> DataFrame:
     """One row per file and ``feed`` that takes it."""
-    takers = F.array(*[F.when(takes(spec), spec.name) for spec in feeds]).cast("array<string>")
-    return files.where(taken_by_any(feeds)).withColumn("feed", F.explode(F.array_compact(takers)))
+    return files.where(taken_by_any(feeds)).withColumn("feed", F.explode(taking_feeds(feeds)))

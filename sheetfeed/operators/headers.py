@@ -36,9 +36,12 @@ def unique_labels(header: Column, width: Column) -> Column:
 
 
 def label_blocks(rows: DataFrame, blocks: DataFrame, feeds: FeedSet) -> Lookup:
-    """``blocks`` with its ``width`` replaced by ``labels``, at most the feed's ``n_columns``."""
+    """``blocks`` with its ``width`` replaced by ``labels``, at most the feed's ``n_columns``.
+
+    The label rows are looked up in ``rows``, unless the blocks already have their ``header``.
+    """
     width = F.least("width", feeds.setting(lambda spec: spec.n_columns))
-    headed = with_header(blocks, rows, "left")
+    headed = blocks if "header" in blocks.columns else with_header(blocks, rows, "left")
     labelled = headed.withColumn("labels", unique_labels(F.col("header"), width))
     return Lookup.of(labelled.drop("header", "width"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.ordering import first_rows, keep_first, running_totals
+from sheetfeed.operators.ordering import first_rows, keep_first
 from sheetfeed.plans.cleaning import (
     ColumnChoice,
     apply_column_rules,
@@ -46,6 +46,40 @@ def sheet_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
+def outline_blocks(rows: DataFrame, **of_sheet: Column) -> DataFrame:
+    """Say in one short row per block which rows of the sheets are ``is_listed``.
+
+    They are those from ``first_row`` to ``last_row`` but for the ``gaps``, and the sheet has
+    ``n_before`` of them in earlier blocks. Each ``name=value`` gives that value's maximum over all
+    rows of the sheet. Full rows can then be picked and numbered by a join, and need no sorting.
+    """
+    listed = F.collect_list(F.when(F.col("is_listed"), F.col("sheet_row"))).alias("listed")
+    maxima = [F.max(value).alias(name) for name, value in of_sheet.items()]
+    sheet, size = Window.partitionBy(*SHEET), F.size("listed")
+    first, last = F.array_min("listed"), F.array_max("listed")
+    return rows.groupBy(*SHEET, row_block().alias("block")).agg(listed, *maxima).select(
+        *BLOCK,
+        *(F.max(name).over(sheet).alias(name) for name in of_sheet),
+        (F.col("block") == F.min("block").over(sheet)).alias("is_first_block"),
+        F.struct(
+            first.alias("first_row"),
+            last.alias("last_row"),
+            F.array_except(F.sequence(first, last), "listed").alias("gaps"),
+            (F.sum(size).over(sheet.orderBy("block")) - size).alias("n_before"),
+        ).alias("outline"),
+    )
+
+
+def follow_outline(rows: DataFrame) -> DataFrame:
+    """The rows that their block's ``outline`` lists, which gives way to their ``row_no`` from 0."""
+    outline, row = F.col("outline"), F.col("sheet_row")
+    is_in_range = row.between(outline.first_row, outline.last_row)
+    is_listed = is_in_range & ~F.array_contains(outline.gaps, row)
+    n_skipped = F.size(F.filter(outline.gaps, lambda gap: gap < row))
+    row_no = outline.n_before + row - outline.first_row - n_skipped
+    return rows.where(is_listed).withColumn("row_no", row_no).drop("outline")
+
+
 def join_blocks(rows: DataFrame, blocks: Lookup) -> DataFrame:
     """The rows of the listed ``file_id`` and ``block``, with the other columns of that table.
 
@@ -105,12 +139,16 @@ def where_key(keyed_rows: DataFrame, condition: Column) -> DataFrame:
     return keyed_rows.withColumn(KEY, F.explode(F.when(condition, F.array(KEY))))
 
 
+def rivalry(feeds: FeedSet) -> list[str | Column]:
+    """What keyed rows have in common if they compete. Rows of different files never do."""
+    exempt = [spec.name for spec in feeds if spec.dedup_stage == "none"]
+    own_row = [F.when(F.col("feed").isin(exempt), F.col("sheet_row"))] if exempt else []
+    return [*SHEET, KEY, *own_row]
+
+
 def dedup_keep_first(keyed_rows: DataFrame, feeds: FeedSet) -> DataFrame:
-    """Keep the lowest ``sheet_row`` per item key within each file; files never compete."""
-    keys: list[str | Column] = [*SHEET, KEY]
-    if exempt := [spec.name for spec in feeds if spec.dedup_stage == "none"]:
-        keys.append(F.when(F.col("feed").isin(exempt), F.col("sheet_row")))
-    return keep_first(keyed_rows, keys, ["sheet_row"])
+    """Keep the lowest ``sheet_row`` per item key within each file."""
+    return keep_first(keyed_rows, rivalry(feeds), ["sheet_row"])
 
 
 def clean_rows(rows: DataFrame, feeds: FeedSet, choose: ColumnChoice = loaded_columns) -> DataFrame:
@@ -132,26 +170,21 @@ def preview_head(data_rows: DataFrame, feeds: FeedSet, n: int = 5) -> DataFrame:
 
 def renumber_rows(rows: DataFrame) -> DataFrame:
     """Add ``row_no``, the row's place in its file from 0, without the gaps of ``sheet_row``."""
-    numbered = running_totals(rows, SHEET, row_block(), ["sheet_row"], row_no=F.lit(1))
-    return numbered.withColumn("row_no", F.col("row_no") - 1).drop("row_no_total")
+    blocks = outline_blocks(rows.select(*SHEET, "sheet_row", F.lit(True).alias("is_listed")))
+    outlines = Lookup.of(blocks.select(*BLOCK, "outline"))
+    placed = rows.withColumn("block", row_block()).join(outlines.hinted, BLOCK)
+    return follow_outline(placed).select(*rows.columns, "row_no")
 
 
 def assign_batches(rows: DataFrame, batch_size: int | None = BATCH_SIZE) -> DataFrame:
     """Add ``batch_no``: consecutive batches per file from 1, or one per file for ``None``.
 
-    Only row numbers are sorted. They give the rows at which a file's later batches start, and the
-    full rows look those up, so that they are usually not shuffled at all.
+    Rows that already have their ``row_no`` are not read again to number them.
     """
     if batch_size is None:
         return rows.withColumn("batch_no", F.lit(1))
     if batch_size < 1:
         raise ValueError(f"batch_size must be positive, not {batch_size}")
-    row_no, sheet_row = F.col("row_no"), F.col("sheet_row")
-    later_rows = renumber_rows(rows.select(*SHEET, sheet_row)).where(row_no >= batch_size)
-    starts = later_rows.groupBy(*SHEET, row_block().alias("block")).agg(
-        F.ceil(F.min(row_no) / batch_size).cast("int").alias("n_started"),
-        F.collect_list(F.when(row_no % batch_size == 0, sheet_row)).alias("starts"),
-    )
-    placed = rows.withColumn("block", row_block()).join(Lookup.of(starts).hinted, BLOCK, "left")
-    n_started = F.col("n_started") + F.size(F.filter("starts", lambda start: start <= sheet_row))
-    return placed.select(*rows.columns, F.coalesce(n_started, F.lit(1)).alias("batch_no"))
+    numbered = rows if "row_no" in rows.columns else renumber_rows(rows)
+    batch_no = F.floor(F.col("row_no") / batch_size).cast("int") + 1
+    return numbered.withColumn("batch_no", batch_no).drop("row_no")

@@ -21,7 +21,7 @@ LOAD_MODES = ("reload", "append")
 # Columns that the jobs store beside the item columns.
 RESERVED_NAMES = (
     "feed", "file_id", "folder", "file_name", "modified_at", "is_current", "sheet_row", "n_rows",
-    "record_id", "loaded_at", "origin", "origin_id", "outcome", "key_value",
+    "record_id", "loaded_at", "origin", "origin_id", "outcome", "key_value", "poll_no",
 )
 
 
@@ -87,6 +87,11 @@ class FeedSpec:
         """The columns that have a target field."""
         return tuple(column for column in self.columns if column.field_no > 0)
 
+    @property
+    def reach(self) -> int:
+        """How many leading columns of a sheet the feed may look at."""
+        return max([self.n_columns, *(column.position + 1 for column in self.columns)])
+
     def column(self, name: str) -> ColumnSpec:
         """The column of that name; an unknown name is refused."""
         for column in self.columns:
@@ -127,6 +132,11 @@ class FeedSet:
     def header_driven(self) -> "FeedSet":
         return FeedSet(spec for spec in self if not spec.is_positional)
 
+    @property
+    def reloaded(self) -> "FeedSet":
+        """The positional feeds whose tables are purged before each load."""
+        return FeedSet(spec for spec in self.positional if spec.load_mode == "reload")
+
     @property
     def packed(self) -> "FeedSet":
         """The same feeds for rows that hold just their columns, in order and without gaps."""

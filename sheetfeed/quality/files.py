@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sheetfeed.functions.names import derive_output_name
 from sheetfeed.operators.audit import count_files
-from sheetfeed.operators.files import assign_feeds, has_token, taken_by_any
+from sheetfeed.operators.files import assign_feeds, has_token, taken_by_any, taking_feeds
 from sheetfeed.plans.spec import LANDING_FOLDER, FeedSet
+from sheetfeed.sinks.table import publish
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import read_table
 
@@ -38,6 +39,23 @@ def unmatched_files(files: DataFrame, feeds: FeedSet) -> DataFrame:
     return untaken.select("file_id", "folder", "file_name", reason.alias("reason"))
 
 
+def take_inventory(files: DataFrame, feeds: FeedSet, out_dir: str) -> DataFrame:
+    """Publish every file's size, digest and feeds as ``inventory``, and return that.
+
+    ``out_dir/feed_counts`` gets the number of files that each feed takes.
+    """
+    listed = files.select(
+        "file_name",
+        F.length("content").cast("bigint").alias("n_bytes"),
+        F.sha2("content", 256).alias("content_sha256"),
+        F.sort_array(taking_feeds(feeds)).alias("feeds"),
+    )
+    inventory = publish(listed, f"{out_dir}/inventory")
+    taken = inventory.select(F.explode("feeds").alias("feed"))
+    publish(count_files(taken), f"{out_dir}/feed_counts")
+    return inventory
+
+
 def match_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of ``workbook_files`` that each feed takes."""
     return matched_files(read_table(spark, data_dir, "workbook_files"), read_feeds(spark, data_dir))

@@ -1,6 +1,6 @@
 """Headed UTF-8 CSV outputs. Lines are encoded beforehand, so the dialect is exactly ours."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,7 @@ from sheetfeed.plans.cleaning import all_columns, coerce_columns, column_attribu
 from sheetfeed.plans.spec import FeedSet
 from sheetfeed.sinks.table import PublishedFolder
 from sheetfeed.sources.intake import Intake
-
-# A folder's name keeps the end of the output name, and shows any other character than these as "_".
-# File systems allow 255 bytes, and a JVM in an ASCII locale cannot create other names at all.
-FOLDER_NAME_LENGTH = 200
-UNSAFE_IN_FOLDER_NAME = r"[^A-Za-z0-9 ._()+&,~$-]"
+from sheetfeed.threads import side_by_side
 
 
 def staging_lines(intake: Intake) -> DataFrame:
@@ -44,15 +40,28 @@ def staging_lines(intake: Intake) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def write_staging_csv(lines: DataFrame, path: str) -> None:
-    """Publish one file per feed and workbook, under ``feed=/file_id=/output_name=``.
+def write_staging_csv(intake: Intake, path: str) -> None:
+    """Publish one CSV per feed and good workbook, and a manifest that has their exact names.
 
-    One task writes one workbook's lines, whose number the workbook formats bound.
+    Not every name can be a file's, so folders are named by feed and file id. One task streams one
+    workbook's lines, whose number the workbook formats bound.
     """
-    safe_name = F.regexp_replace("output_name", UNSAFE_IN_FOLDER_NAME, "_")
-    folder_name = F.right(safe_name, F.lit(FOLDER_NAME_LENGTH))
-    workbooks = spread_by(lines.withColumn("output_name", folder_name), *SHEET)
-    _publish_lines(workbooks, path, [*SHEET, "output_name"])
+    lines = spread_by(staging_lines(intake), *SHEET)
+
+    def write_manifest(location: str) -> None:
+        pattern = f"{location.rpartition('/')[2]}/csv/feed=%s/file_id=%d"
+        manifest = intake.statuses().where(F.col("status") == "ok").select(
+            *SHEET,
+            derive_output_name(F.col("file_name")).alias("output_name"),
+            F.format_string(pattern, *SHEET).alias("location"),
+        )
+        manifest.write.parquet(f"{location}/manifest.parquet")
+
+    def write(location: str) -> None:
+        write_outputs = partial(_write_lines, lines, SHEET, f"{location}/csv")
+        side_by_side(lines.sparkSession, write_outputs, partial(write_manifest, location))
+
+    PublishedFolder(lines.sparkSession, path).publish(write)
 
 
 def write_feed_csv(lines: DataFrame, feeds: FeedSet, path: str) -> None:
@@ -73,10 +82,10 @@ def write_feed_csv(lines: DataFrame, feeds: FeedSet, path: str) -> None:
     # The lower 33 bits of this id count the rows of a task.
     marked = lines.withColumn("is_first", F.monotonically_increasing_id() % 2**33 == 0)
     with_headers = F.when(F.col("is_first"), F.concat(headers, own)).otherwise(own)
-    _publish_lines(marked.select(F.inline(with_headers)), path, ["feed"])
+    write = partial(_write_lines, marked.select(F.inline(with_headers)), ["feed"])
+    PublishedFolder(lines.sparkSession, path).publish(write)
 
 
-def _publish_lines(lines: DataFrame, path: str, folders: list[str]) -> None:
+def _write_lines(lines: DataFrame, folders: list[str], location: str) -> None:
     ordered = lines.sortWithinPartitions(*folders, "line_no").select(*folders, "line")
-    writer = ordered.write.option("maxRecordsPerFile", 0).partitionBy(*folders)
-    PublishedFolder(lines.sparkSession, path).publish(writer.text)
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy(*folders).text(location)

@@ -2,8 +2,8 @@
 
 Overwriting a folder in place destroys the old data before the new exists. So every write goes to
 a new subfolder, ``<number>.<replace|append>.<tag>``, and is published by a marker file afterwards.
-The content is the last published replacement plus the appends since. Nothing is ever deleted, and
-an output must have one writer at a time.
+The content is the last published replacement plus the appends since. Nothing is ever deleted here,
+but the owner may delete what is superseded. An output must have one writer at a time.
 """
 
 import re
@@ -30,12 +30,13 @@ class PublishedFolder:
 
     def publish(
         self, write: Callable[[str], None], mode: str = "replace", tag: str = UNTAGGED
-    ) -> None:
-        """Call ``write`` with a new location, and make that visible if it returns."""
+    ) -> str:
+        """Call ``write`` with a new location. If it returns, make that visible and return it."""
         number = max((int(name["number"]) for name in self._writes()), default=0) + 1
         name = f"{number:08d}.{mode}.{tag}"
         write(f"{self.path}/{name}")
         self._folder.touch(f"{name}/{MARKER}")
+        return f"{self.path}/{name}"
 
     def locations(self) -> list[str]:
         """The subfolders that make up the present content, newest first."""
@@ -46,9 +47,20 @@ class PublishedFolder:
                 break
         return live
 
+    def superseded(self) -> list[str]:
+        """The subfolders from before the last replacement, which no new reader will need."""
+        oldest_live = min(self.locations(), default="")
+        everything = (f"{self.path}/{name.string}" for name in self._writes())
+        return [location for location in everything if location < oldest_live]
+
+    def tagged(self, tag: str) -> list[str]:
+        """The published subfolders that have this tag."""
+        writes = (name for name in self._writes() if name["tag"] == tag)
+        return [f"{self.path}/{name.string}" for name in filter(self._is_published, writes)]
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was published, so that repeating it can be skipped."""
-        return any(self._is_published(name) for name in self._writes() if name["tag"] == tag)
+        return bool(self.tagged(tag))
 
     def _writes(self) -> list[re.Match]:
         return [match for name in self._folder.names() if (match := WRITE_NAME.fullmatch(name))]
@@ -80,6 +92,10 @@ class Table(PublishedFolder):
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return self._initial
 
+    def read_tag(self, tag: str) -> DataFrame:
+        """The rows that were written under this tag."""
+        return self.read(self.tagged(tag))
+
     def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._write(rows, "replace", tag)

@@ -22,9 +22,10 @@ from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.cleaning import ColumnChoice, loaded_columns
-from sheetfeed.plans.spec import KEY, FeedSet
+from sheetfeed.plans.spec import KEY, LABEL_ROW, FeedSet
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import read_table
+from sheetfeed.workspace import materialize
 
 PATH = ["folder", "file_name"]
 VERSION_ORDER = ["modified_at", "file_id"]
@@ -80,13 +81,30 @@ class Archive:
             raise ValueError("the moment needs a time zone")
         return self.with_versions(self.versions.where(F.col("seen_at") <= moment)).current()
 
+    def deduplicated(self) -> "Archive":
+        """The archive narrowed to the first data row of each item key in each version.
+
+        One pass over the keys finds those rows, along with the widths. Full rows are then picked
+        where they meet their version's attributes, and can carry their ``row_no``.
+        """
+        if self._known_blocks is not None:
+            raise ValueError("deduplicate before narrowing to sheets or columns")
+        surveyed = self._surveyed(self._leading_cells())
+        keyed = sheets.with_item_key(surveyed, self.feeds, "leading")
+        firsts = keyed.groupBy(*sheets.rivalry(self.feeds), "is_listed").agg(
+            F.min("sheet_row").alias("sheet_row"), F.max("width").alias("width")
+        )
+        blocks = sheets.outline_blocks(firsts, width=F.col("width"))
+        return replace(self, _known_blocks=self._only_accepted(blocks))
+
     def taken(self) -> DataFrame:
         """One row per version and ``feed`` that takes it."""
         return assign_feeds(self.versions, self.feeds)
 
     def accepted(self) -> DataFrame:
         """One row per version and ``feed`` that accepts it, with the sheet's ``width``."""
-        return self._accepted_blocks.rows.where("is_first_block").drop("block", "is_first_block")
+        firsts = self._accepted_blocks.rows.where("is_first_block")
+        return firsts.drop("block", "is_first_block", "outline")
 
     def statuses(self) -> DataFrame:
         """Each taken version as ``accepted``, ``removed``, ``read_error`` or ``too_narrow``."""
@@ -105,18 +123,20 @@ class Archive:
 
     def keyed_rows(self, *version_columns: str) -> DataFrame:
         """The data rows with their item key, ``mdm_sort``."""
-        # The cells up to the key travel apart, so that a job on keys alone shuffles no others.
-        n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
-        rows = self.rows.withColumn("leading", F.slice("cells", 1, n_leading))
-        data_rows = self._data_rows(rows, version_columns)
+        data_rows = self._data_rows(self.rows.select("*", self._leading_cells()), version_columns)
         return sheets.with_item_key(data_rows, self.feeds, "leading").drop("leading")
 
     def kept_records(
         self, *version_columns: str, choose: ColumnChoice = loaded_columns
     ) -> DataFrame:
         """The cleaned first record of each item key in each accepted version."""
-        kept = sheets.dedup_keep_first(self.keyed_rows(*version_columns), self.feeds)
-        return sheets.clean_rows(kept, self.feeds, choose)
+        archive = self.deduplicated() if self._known_blocks is None else self
+        rows = archive.keyed_rows(*version_columns)
+        if not archive._is_outlined:
+            rows = sheets.dedup_keep_first(rows, self.feeds)
+        elif archive._accepted_blocks.is_small:
+            rows = spread(rows, self.rows)
+        return sheets.clean_rows(rows, self.feeds, choose)
 
     def kept_digests(self, *version_columns: str) -> DataFrame:
         """Like :meth:`kept_records`, with a digest, ``content``, so that no values are shuffled."""
@@ -133,10 +153,14 @@ class Archive:
         return sheets.clean_rows(winners, self.feeds)
 
     def labelled_records(self) -> DataFrame:
-        """The data rows of accepted versions, each as a ``record`` map under its sheet's labels."""
-        blocks = self._find_accepted_blocks().select(*SHEET, "block", "width")
-        labelled = label_blocks(self.rows, blocks, self.feeds)
-        return promote_header_row(spread(self.rows), labelled, self.feeds)
+        """The data rows of accepted versions with their ``row_no``, each as a ``record`` map."""
+        header = F.when(F.col("sheet_row") == LABEL_ROW, F.col("cells")).alias("header")
+        measures = {name: F.col(name) for name in ("width", "header")}
+        blocks = sheets.outline_blocks(self._surveyed(header), **measures).drop("is_first_block")
+        accepted = blocks.where(sheets.is_wide_enough(self.feeds))
+        labelled = label_blocks(self.rows, accepted, self.feeds)
+        rows = spread(self.rows) if labelled.is_small else self.rows
+        return sheets.follow_outline(promote_header_row(rows, labelled, self.feeds))
 
     def _reselected(self, versions: DataFrame, feeds: FeedSet) -> "Archive":
         if self._known_blocks is not None:
@@ -144,8 +168,32 @@ class Archive:
         return Archive(versions, self.rows, feeds)
 
     def _data_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
-        blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
-        return sheets.skip_header_rows(sheets.join_blocks(rows, blocks), self.feeds)
+        if not self._is_outlined:
+            blocks = self._accepted_blocks.select(*SHEET, "block", *version_columns)
+            return sheets.skip_header_rows(sheets.join_blocks(rows, blocks), self.feeds)
+        carried = [name for name in version_columns if name != "row_no"]
+        blocks = self._accepted_blocks.select(*SHEET, "block", "outline", *carried)
+        listed = sheets.follow_outline(sheets.join_blocks(rows, blocks))
+        return listed if "row_no" in version_columns else listed.drop("row_no")
+
+    @property
+    def _is_outlined(self) -> bool:
+        return self._known_blocks is not None and "outline" in self._known_blocks.columns
+
+    def _leading_cells(self) -> Column:
+        """The cells up to the key. They travel apart, so that a job on keys shuffles no others."""
+        n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
+        return F.slice("cells", 1, n_leading).alias("leading")
+
+    def _surveyed(self, *extracts: Column) -> DataFrame:
+        """The wanted versions' rows without their cells; ``is_listed`` marks the data rows."""
+        narrow = self.rows.select("file_id", "sheet_row", F.size("cells").alias("width"), *extracts)
+        wanted = Lookup.of(self.taken().where(is_readable()).select(*SHEET))
+        # A salted join reads its input twice, and the cells are not to be decoded twice.
+        narrow = narrow if wanted.is_small else materialize(narrow)
+        is_data = F.col("sheet_row") >= self.feeds.setting(lambda spec: spec.first_data_row)
+        by_feed = wanted.join(narrow, ["file_id"], salt_by="sheet_row")
+        return by_feed.withColumn("is_listed", is_data)
 
     @cached_property
     def _accepted_blocks(self) -> Lookup:
@@ -155,8 +203,13 @@ class Archive:
         """One row per block of each accepted sheet. Widths take a pass over the rows."""
         if self._known_blocks is not None:
             return self._known_blocks
+        return self._only_accepted(sheets.sheet_blocks(self.rows))
+
+    def _only_accepted(self, blocks: DataFrame) -> DataFrame:
+        """The measured blocks of the accepted sheets, with the attributes of their versions."""
         readable = self.taken().where(is_readable()).drop("seen_at", "is_removal", "read_error")
-        measured = readable.join(sheets.sheet_blocks(self.rows).hint("merge"), "file_id", "left")
+        key = [name for name in SHEET if name in blocks.columns]
+        measured = readable.join(blocks.hint("merge"), key, "left")
         measured = measured.fillna({"width": 0, "is_first_block": True})
         return measured.where(sheets.is_wide_enough(self.feeds))
 

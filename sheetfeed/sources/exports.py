@@ -2,20 +2,22 @@
 
 Spark's CSV source reads neither from a column nor with record numbers, and cannot reject a whole
 file. So an export is cut into records with one regular expression, and the records are split into
-fields afterwards, spread over the cluster.
+fields afterwards, spread over the cluster. A long export is first cut into pieces of whole records.
+Each gets a copy of the header, and is then read like an export of its own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfeed.functions.expressions import resize
 from sheetfeed.functions.missing import missing_to_null
+from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.partitioning import spread
 from sheetfeed.plans.cleaning import all_columns, column_attribute
 from sheetfeed.plans.spec import FeedSet
-from sheetfeed.sources.folder import BINARY_FILE_SCHEMA, scan_folder
-from sheetfeed.sources.tables import SCHEMAS, literal_path, literal_table
-from sheetfeed.workspace import Folder, materialize
+from sheetfeed.sources.chunks import EXPORT, chunks_of_files, chunks_of_texts, whole_records
+from sheetfeed.sources.folder import list_folder, open_folder
+from sheetfeed.workspace import materialize, materialize_and_count
 
 # A field may start with a quoted part. All quantifiers are possessive, so matching stays linear.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -25,32 +27,17 @@ FIRST_RECORD = rf"\A(?:\r?\n)*+({FIELD}(?:,{FIELD})*+){LINE_END}"
 # The record that starts where the last match ended, if it has at most %d commas between fields.
 NEXT_RECORD = rf"\G{FIELD}(?:,{FIELD}){{0,%d}}+{LINE_END}"
 ONLY_EMPTY_LINES = r"\A(?:\r?\n)*+\z"
+HEADER_FAULTS = UNKNOWN_FEED, HEADER_MISMATCH = "unknown_feed", "header_mismatch"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 
 
 def scan_export_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """A folder of one feed's UTF-8 CSV files, in the layout of ``staged_files``."""
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-    return scan_folder(spark, folder).select(
-        "file_id",
-        F.lit(feed).alias("feed"),
-        "file_name",
-        F.col("modified_at").alias("staged_at"),
-        text.alias("csv_text"),
-    )
-
-
-def scan_staging(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files that a feed run staged at ``location``, in the layout of ``staged_files``."""
-    if not any(name.startswith("feed=") for name in Folder(spark, location).names()):
-        return literal_table(spark, [], SCHEMAS["staged_files"])
-    schema = f"{BINARY_FILE_SCHEMA}, feed string, file_id bigint, output_name string"
-    return spark.read.load(literal_path(location), "binaryFile", schema).select(
-        "file_id",
-        "feed",
-        F.col("output_name").alias("file_name"),
-        F.col("modificationTime").alias("staged_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    """A folder of one feed's UTF-8 CSV files, as chunks and without byte order marks."""
+    listing = list_folder(spark, folder).withColumn("feed", F.lit(feed))
+    chunks = chunks_of_files(listing, open_folder(spark, folder)[0])
+    n_marked = len(BYTE_ORDER_MARK)
+    is_marked = (F.col("chunk_no") == 0) & (F.substring("chunk", 1, n_marked) == BYTE_ORDER_MARK)
+    return chunks.withColumn("chunk", F.substr("chunk", is_marked.cast("int") * n_marked + 1))
 
 
 def split_fields(record: Column) -> Column:
@@ -67,29 +54,22 @@ def split_fields(record: Column) -> Column:
 
 
 class Exports:
-    """Cuts exports in the layout of ``staged_files`` into records, once, on creation.
+    """Cuts exports into records, once, on creation. It takes chunks, or a ``staged_files`` table.
 
     A file without a header, with an unclosed quote or with a record longer than its header is
     rejected whole. With ``feeds``, so is one whose header is not exactly its feed's labels.
     """
 
     def __init__(self, files: DataFrame, feeds: FeedSet | None = None) -> None:
-        text = F.col("csv_text")
-        header = split_fields(F.regexp_extract(text, FIRST_RECORD, 1))
-        # Matching stops at the first record that is malformed or has too many fields.
-        fitting = F.format_string(NEXT_RECORD, F.size("header") - 1)
-        checked = (
-            spread(files)
-            .withColumn("header", header)
-            .withColumn("lines", F.regexp_extract_all(text, fitting, 0))
-            .withColumns({"reason": _rejection(feeds), "n_fields": F.size("header")})
-        )
-        records = F.filter("lines", lambda line: ~line.isin("", "\n", "\r\n"))
-        numbered = F.posexplode_outer(F.when(F.col("reason").isNull(), records))
-        lines = checked.select(
-            "file_id", "feed", "file_name", "reason", "n_fields", numbered.alias("no", "line")
+        chunks = chunks_of_texts(spread(files)) if "csv_text" in files.columns else files
+        is_long = F.col("n_chunks") > 1
+        firsts = chunks.where(F.col("chunk_no") == 0).select(
+            *EXPORT, "n_chunks", F.when(~is_long, F.col("chunk").cast("string")).alias("text")
         )
-        self._lines = materialize(lines.hint("rebalance"))
+        lines, n_long = materialize_and_count(_lines(firsts, feeds).hint("rebalance"), is_long)
+        self._lines = lines.where(~is_long).drop("n_chunks")
+        if n_long:
+            self._lines = self._lines.unionByName(_lines_of_long(chunks.where(is_long), feeds))
 
     def rejections(self) -> DataFrame:
         """``(file_id, feed, file_name, reason)`` per rejected file."""
@@ -108,8 +88,51 @@ class Exports:
         )
 
 
+def _lines(texts: DataFrame, feeds: FeedSet | None) -> DataFrame:
+    """Each ``text`` as its records, with ``no`` from 0, or as one row with a ``reason``."""
+    header = split_fields(F.regexp_extract("text", FIRST_RECORD, 1))
+    # Matching stops at the first record that is malformed or has too many fields.
+    fitting = F.format_string(NEXT_RECORD, F.size("header") - 1)
+    checked = (
+        texts.withColumn("header", header)
+        .withColumn("lines", F.regexp_extract_all("text", fitting, 0))
+        .withColumns({"reason": _rejection(feeds), "n_fields": F.size("header")})
+    )
+    records = F.filter("lines", lambda line: ~line.isin("", "\n", "\r\n"))
+    numbered = F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("no", "line")
+    return checked.select(*texts.drop("text").columns, "reason", "n_fields", numbered)
+
+
+def _lines_of_long(chunks: DataFrame, feeds: FeedSet | None) -> DataFrame:
+    """:func:`_lines` piece by piece, with numbers and rejections carried across each export."""
+    export, piece_no = ["file_id", "feed"], F.col("piece_no")
+    pieces = whole_records(chunks)
+    place = F.struct(F.col("text").rlike(ONLY_EMPTY_LINES), piece_no)
+    opening = F.struct(piece_no, F.regexp_extract("text", FIRST_RECORD, 0).alias("header"))
+    openings = Lookup.of(pieces.groupBy(*export).agg(F.min_by(opening, place).alias("opening")))
+    header = F.when(piece_no > F.col("opening.piece_no"), F.col("opening.header"))
+    headed = openings.join(pieces, export, salt_by="piece_no")
+    headed = headed.where(piece_no >= F.col("opening.piece_no"))
+    headed = headed.select(*EXPORT, piece_no, F.concat_ws("", header, "text").alias("text"))
+    lines = materialize(_lines(headed, feeds))
+
+    # Every piece has the faults of the header, but a malformed record goes before those.
+    reason, whole = F.col("reason"), Window.partitionBy(*export)
+    fault = F.when(reason.isNotNull(), F.struct(reason.isin(*HEADER_FAULTS), piece_no))
+    carried = lines.groupBy(*export, piece_no, reason).agg(F.max("no").alias("n_records")).select(
+        *export,
+        piece_no,
+        (F.sum("n_records").over(whole.orderBy(piece_no)) - F.col("n_records")).alias("n_before"),
+        F.min(fault).over(whole)["piece_no"].alias("first_fault"),
+    )
+    telling = Lookup.of(carried.where(F.coalesce("first_fault", piece_no) == piece_no))
+    told = lines.join(telling.hinted, [*export, "piece_no"]).where(~F.col("no").eqNullSafe(0))
+    number = (F.col("no") + F.col("n_before")).alias("no")
+    return told.select(*EXPORT, "reason", "n_fields", number, "line")
+
+
 def _rejection(feeds: FeedSet | None) -> Column:
-    text = F.col("csv_text")
+    text = F.col("text")
     matched = F.concat_ws("", "lines")
     rest = F.substr(text, F.length(matched) + 1)
     malformed = F.when(rest.rlike(FIRST_RECORD), "overlong_record").otherwise("unclosed_quote")
@@ -119,6 +142,5 @@ def _rejection(feeds: FeedSet | None) -> Column:
     if feeds is None:
         return reason
     labels = column_attribute(feeds.positional, all_columns, "label")
-    return reason.when(labels.isNull(), "unknown_feed").when(
-        F.col("header") != labels, "header_mismatch"
-    )
+    reason = reason.when(labels.isNull(), UNKNOWN_FEED)
+    return reason.when(F.col("header") != labels, HEADER_MISMATCH)

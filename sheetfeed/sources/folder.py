@@ -1,49 +1,89 @@
-"""A landing folder on any Spark file system, read in the layout of ``workbook_files``.
+"""A landing folder, read in the layout of ``workbook_files``.
 
-Only files directly in the folder are read. Like every Spark file source, this passes over empty
-files and names that start with ``_`` or ``.``, so uploads in progress can use such a name.
-As in the archive, a ``file_id`` names one save of a file, so an edited file gets a new one.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``. A reload would
+then purge such a workbook's rows without a word. So the listing comes from the file system itself,
+and the executors fetch the bytes. Both go through Arrow's file systems, such as local, HDFS and S3.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfeed.operators.files import has_token
 from sheetfeed.plans.spec import LANDING_FOLDER, FeedSet
-from sheetfeed.sources.tables import ANY_FILE_AGE, literal_path
+from sheetfeed.workspace import Folder
+
+BYTES_PER_TASK = 32 * 2**20
+LISTING = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "n_bytes": pa.int64()}
+)
+
+
+def open_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a folder as Spark understands it, and the folder's path there."""
+    root, path = Folder(spark, folder).root_and_path()
+    # Arrow takes the bucket of an object store for the first part of a path.
+    files, bucket = fs.FileSystem.from_uri(root)
+    return files, bucket.rstrip("/") + path
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# People remove files at any time, also between their listing and their reading.
-MAY_VANISH = {"ignoreMissingFiles": "true"}
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, folder, file_name, modified_at, n_bytes, path)`` of all files directly in it.
+
+    A ``file_id`` stands for the path, so touching or editing a file does not make it a new one.
+    """
+    files, path = open_folder(spark, folder)
+    entries = [entry for entry in files.get_file_info(fs.FileSelector(path)) if entry.is_file]
+    rows = [{"path": e.path, "modified_at": e.mtime, "n_bytes": e.size} for e in entries]
+    n_tasks = math.ceil(sum(entry.size for entry in entries) / BYTES_PER_TASK)
+    n_tasks = min(max(n_tasks, spark.sparkContext.defaultParallelism), len(entries) or 1)
+    listing = spark.createDataFrame(pa.Table.from_pylist(rows, LISTING))
+    return listing.repartition(n_tasks).select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(LANDING_FOLDER).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "modified_at",
+        "n_bytes",
+        "path",
+    )
 
 
 def scan_folder(spark: SparkSession, folder: str, feeds: FeedSet | None = None) -> DataFrame:
-    """The folder's files. With ``feeds``, files without any of their tokens are never opened."""
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**MAY_VANISH)
-    return _as_files(reader.load(literal_path(folder), pathGlobFilter=_name_pattern(feeds)))
+    """The folder's files, or those with a token of ``feeds``. Only ``content`` opens them.
 
+    A file that is removed between its listing and its reading is passed over.
+    """
+    files, _ = open_folder(spark, folder)
 
-def stream_folder(
-    spark: SparkSession, folder: str, feeds: FeedSet | None = None, files_per_trigger: int = 100_000
-) -> DataFrame:
-    """The files that arrive in the folder, each path once; later edits of a file are not seen."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_trigger, **ANY_FILE_AGE, **MAY_VANISH)
-    return _as_files(reader.load(literal_path(folder), pathGlobFilter=_name_pattern(feeds)))
+    def exist(paths: pa.Array) -> pa.Array:
+        return pa.array([e.is_file for e in files.get_file_info(paths.to_pylist())], pa.bool_())
 
+    listing = list_folder(spark, folder)
+    if feeds:
+        listing = listing.where(has_token(F.col("file_name"), feeds))
+    present = listing.where(F.arrow_udf(exist, "boolean")("path"))
+    return present.withColumn("content", read_bytes(files, F.col("path"), F.lit(0))).drop("path")
 
-def _name_pattern(feeds: FeedSet | None) -> str:
-    if not feeds:
-        return "*"
-    escaped = {"".join(c if c.isalnum() else f"\\{c}" for c in spec.name_token) for spec in feeds}
-    return f"*{{{','.join(sorted(escaped))}}}*"
 
+def read_bytes(
+    files: fs.FileSystem, path: Column, offset: Column, n_bytes: int | None = None
+) -> Column:
+    """Up to ``n_bytes`` of a file from ``offset`` on, or all that follow; null if it is gone."""
 
-def _as_files(listing: DataFrame) -> DataFrame:
-    return listing.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.lit(LANDING_FOLDER).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        "content",
-    )
+    def read(place: dict) -> bytes | None:
+        try:
+            with files.open_input_file(place["path"]) as file:
+                file.seek(place["offset"])
+                return file.read(n_bytes)
+        except FileNotFoundError:
+            return None
+
+    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (pa.array([read(place)], pa.binary()) for place in batch.to_pylist())
+
+    return F.arrow_udf(read_each, "binary")(F.struct(path.alias("path"), offset.alias("offset")))

@@ -18,21 +18,23 @@ from sheetfeed.operators.sheets import (
     with_item_key,
 )
 from sheetfeed.plans.spec import FeedSet, FeedSpec, SpecError
-from sheetfeed.sources.workbooks import NO_CONTENT, decode_once
+from sheetfeed.sources.workbooks import NO_CONTENT, SHEET_COLUMNS, decode_once
 
 
 class Intake:
     """Decodes the taken files on creation; every view below reads that stored result.
 
     ``files`` is in the layout of ``workbook_files``. Feeds that expect the same format of a file
-    share one decoding of it.
+    share one decoding of it. Cells to the right of all that the feeds read are kept only with
+    ``surplus_columns``.
     """
 
-    def __init__(self, files: DataFrame, feeds: FeedSet) -> None:
+    def __init__(self, files: DataFrame, feeds: FeedSet, surplus_columns: bool = False) -> None:
         if not feeds:
             raise SpecError("there is no feed to take workbooks for")
         self.feeds = feeds
-        self._decoded = decode_once(_by_expected_format(files, feeds))
+        n_columns = SHEET_COLUMNS if surplus_columns else max(spec.reach for spec in feeds)
+        self._decoded = decode_once(_by_expected_format(files, feeds), n_columns)
         self._by_feed = self._decoded.withColumn("feed", F.explode("feeds"))
 
     def statuses(self) -> DataFrame:
@@ -94,6 +96,11 @@ class Intake:
         rows = self._decoded.where(F.col("sheet_row") > 0).select("file_id", "sheet_row", "cells")
         return promote_header_row(rows, self._labelled_blocks, self.feeds)
 
+    def numbered_records(self) -> DataFrame:
+        """:meth:`labelled_records` with their ``row_no`` from 0. Decoded sheets have no gaps."""
+        row_no = F.col("sheet_row") - self.feeds.setting(lambda spec: spec.first_data_row)
+        return self.labelled_records().withColumn("row_no", row_no)
+
     @cached_property
     def _labelled_blocks(self) -> Lookup:
         feeds = self.feeds.header_driven

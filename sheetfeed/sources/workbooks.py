@@ -1,12 +1,14 @@
 """Decode many workbooks in parallel into rows of text cells.
 
-A compressed sheet cannot be split, so each workbook is read by one task. The formats allow at
-most 1,048,576 rows, which bounds that task; the rows are ordinary Spark rows from then on.
+A compressed sheet cannot be split, so each workbook is read by one task. It holds only the
+cells that have values, and lays them out as rows a bounded chunk at a time.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
 from io import BytesIO
-from itertools import islice
+from itertools import chain, groupby
 from zipfile import ZipFile
 
 import numpy as np
@@ -26,7 +28,7 @@ from sheetfeed.workspace import materialize
 ROW_READERS = {"xlsb": xlsb_rows, "xlsm": xlsm_rows}
 # The size of a worksheet in both formats. An address outside it means that the file is damaged.
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
-ROWS_PER_CHUNK = 2048
+ROWS_PER_CHUNK, CELLS_PER_BATCH = 2048, 2**20
 ROWS_PER_STORED_FILE = 25_000
 NO_CONTENT = "the file has no content"
 
@@ -41,75 +43,108 @@ DECODED = pa.schema(
 )
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
+def scan_workbooks(files: DataFrame, n_columns: int = SHEET_COLUMNS) -> DataFrame:
     """Decode the first sheet of each file, as its ``format`` column or else its name's ending says.
 
     The result has the files' other columns without ``content``, and ``error``, ``width``,
     ``n_rows``, ``sheet_row`` and ``cells``. Every file has a summary row with ``sheet_row`` 0. If
     its ``error`` is null, rows 1 to ``n_rows`` follow, each cut after its last value. A file that
-    is damaged anywhere gives only the summary row, and never fails the job.
+    is damaged anywhere gives only the summary row, and never fails the job. Cells past
+    ``n_columns`` are left out, but still count for ``width`` and ``n_rows``.
     """
     if "format" not in files.columns:
         files = files.withColumn("format", format_by_ending(F.col("file_name")))
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(DECODED)])
-    return spread(files).mapInArrow(_decode_files, schema)
+    return spread(files).mapInArrow(partial(_decode_files, n_columns=n_columns), schema)
 
 
-def decode_once(files: DataFrame) -> DataFrame:
+def decode_once(files: DataFrame, n_columns: int = SHEET_COLUMNS) -> DataFrame:
     """:func:`scan_workbooks`, stored in pieces, so that later steps share out a long sheet."""
-    return materialize(scan_workbooks(files), ROWS_PER_STORED_FILE)
-
-
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return materialize(scan_workbooks(files, n_columns), ROWS_PER_STORED_FILE)
+
+
+@dataclass
+class _SparseSheet:
+    """A sheet's values by chunk of rows, each with its row within the chunk and its column."""
+
+    width: int = 0
+    n_rows: int = 0
+    chunks: dict[int, tuple[np.ndarray, np.ndarray, pa.Array]] = field(default_factory=dict)
+
+    def fill(self, stored: SparseRows, n_columns: int) -> None:
+        for number, rows in groupby(self._checked(stored), lambda row: row[0] // ROWS_PER_CHUNK):
+            indexes, cells = zip(*rows, strict=True)
+            places = np.repeat(np.mod(indexes, ROWS_PER_CHUNK), list(map(len, cells)))
+            columns = np.fromiter(chain.from_iterable(cells), np.uint16)
+            values = pa.array(list(chain.from_iterable(map(dict.values, cells))), pa.string())
+            kept = columns < n_columns
+            self.chunks[number] = places[kept].astype(np.int16), columns[kept], values.filter(kept)
+
+    def rows(self) -> Iterator[pa.ListArray]:
+        """Every row up to the last that holds a value, each cut after its last value."""
+        nothing = np.zeros(0, int), np.zeros(0, int), pa.array([], pa.string())
+        for number, first in enumerate(range(0, self.n_rows, ROWS_PER_CHUNK)):
+            places, columns, values = self.chunks.get(number, nothing)
+            lengths = np.zeros(min(ROWS_PER_CHUNK, self.n_rows - first), np.int32)
+            np.maximum.at(lengths, places, columns.astype(np.int32) + 1)
+            step = CELLS_PER_BATCH // max(int(lengths.max()), 1)
+            for start in range(0, len(lengths), step):
+                offsets = np.append(0, lengths[start : start + step].cumsum()).astype(np.int32)
+                own = np.arange(*places.searchsorted([start, start + step]))
+                sources = np.full(offsets[-1], -1)
+                sources[offsets[places[own] - start] + columns[own]] = own
+                cells = values.take(pa.array(sources, mask=sources < 0))
+                yield pa.ListArray.from_arrays(offsets, cells)
+
+    def _checked(self, stored: SparseRows) -> SparseRows:
+        """The rows that hold values, numbered from 0, while measuring the sheet."""
+        for row_no, values in stored:
+            if values:
+                self.width = max(self.width, max(values) + 1)
+                if not self.n_rows < row_no <= SHEET_ROWS or self.width > SHEET_COLUMNS:
+                    raise ValueError(f"row {row_no} is out of order or outside the sheet")
+                self.n_rows = row_no
+                yield row_no - 1, values
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         attributes = batch.drop_columns("content")
         for i, (content, kind) in enumerate(zip(batch["content"], batch["format"], strict=True)):
-            for decoded in _decode_file(content.as_py(), kind.as_py()):
+            for decoded in _decode_file(content.as_py(), kind.as_py(), n_columns):
                 repeated = attributes.take(np.full(decoded.num_rows, i))
                 yield pa.record_batch(
                     repeated.columns + decoded.columns, repeated.schema.names + DECODED.names
                 )
 
 
-def _decode_file(content: bytes | None, kind: str | None) -> Iterator[pa.RecordBatch]:
-    chunks, error = _read_sheet(content, kind)
-    width = max((int(np.diff(chunk.offsets).max()) for chunk in chunks), default=0)
-    summary = (error, None, None) if error else (None, width, sum(map(len, chunks)))
+def _decode_file(
+    content: bytes | None, kind: str | None, n_columns: int
+) -> Iterator[pa.RecordBatch]:
+    sheet, error = _read_sheet(content, kind, n_columns)
+    summary = (error, None, None) if error else (None, sheet.width, sheet.n_rows)
     first_row = 0
-    for cells in [[None], *chunks]:
+    for cells in chain([[None]], sheet.rows()):
         row_numbers = np.arange(first_row, first_row + len(cells))
         constants = [[value] * len(cells) for value in summary]
         yield pa.record_batch([*constants, row_numbers, cells], schema=DECODED)
         first_row += len(cells)
 
 
-def _read_sheet(content: bytes | None, kind: str | None) -> tuple[list[pa.Array], str | None]:
-    """The sheet's rows in compact chunks, held back until all are known to be sound; or why not."""
+def _read_sheet(
+    content: bytes | None, kind: str | None, n_columns: int
+) -> tuple[_SparseSheet, str | None]:
+    """The sheet, held back until all of it is known to be sound; or an empty one and why."""
+    sheet = _SparseSheet()
     if not content:
-        return [], NO_CONTENT
+        return sheet, NO_CONTENT
     if kind not in ROW_READERS:
-        return [], "the name ends neither in .xlsb nor in .xlsm"
+        return sheet, "the name ends neither in .xlsb nor in .xlsm"
     try:
         with ZipFile(BytesIO(content)) as package:
-            rows, chunks = _dense_rows(ROW_READERS[kind](package)), []
-            while chunk := list(islice(rows, ROWS_PER_CHUNK)):
-                chunks.append(pa.array(chunk, DECODED.field("cells").type))
-            return chunks, None
+            sheet.fill(ROW_READERS[kind](package), n_columns)
+        return sheet, None
     except MemoryError:
         raise
     except Exception as error:
-        return [], f"not a readable .{kind} workbook ({type(error).__name__}: {error})"
-
-
-def _dense_rows(stored: SparseRows) -> Iterator[list[str | None]]:
-    """Every row from the first to the last that holds a value, empty ones included."""
-    last_row = 0
-    for row_no, values in stored:
-        if not values:
-            continue
-        width = max(values) + 1
-        if not last_row < row_no <= SHEET_ROWS or width > SHEET_COLUMNS:
-            raise ValueError(f"row {row_no} is out of order or outside the sheet")
-        yield from ([] for _ in range(last_row + 1, row_no))
-        yield list(map(values.get, range(width)))
-        last_row = row_no
+        return _SparseSheet(), f"not a readable .{kind} workbook ({type(error).__name__}: {error})"

@@ -29,11 +29,18 @@ from sheetfeed.sources.archive import (
 )
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import read_table, stream_table
-from sheetfeed.streaming.triggers import POLL_SECONDS, MergedTable, start, within_id_range
-from sheetfeed.workspace import new_folder
+from sheetfeed.streaming.triggers import (
+    POLL_SECONDS,
+    MergedTable,
+    PartitionedLog,
+    start,
+    within_id_ranges,
+)
+from sheetfeed.workspace import materialize, new_folder
 
 # Reads a table anew. A frame made once would not see the files that are added later.
 TableReader = Callable[[], DataFrame]
+PATH_PARTITIONS = 64
 
 
 def mirror_table(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -44,7 +51,8 @@ def mirror_table(spark: SparkSession, out_dir: str) -> MergedTable:
 
     def merge(rows: DataFrame) -> DataFrame:
         last = last_versions(rows.where(F.col("feed").isNull())).select("file_id")
-        return rows.join(last, "file_id", "semi").select(*rows.columns)
+        current = Lookup.of(last).join(rows, ["file_id"], "semi", salt_by="sheet_row")
+        return current.select(*rows.columns)
 
     return MergedTable(spark, f"{out_dir}/target", merge)
 
@@ -68,21 +76,21 @@ def start_full_refresh(
     save that is older than another of its path shows as ``superseded``.
     """
     spark = versions.sparkSession
-    target, statuses = mirror_table(spark, out_dir), Table(spark, f"{out_dir}/files")
+    target, statuses = mirror_table(spark, out_dir), MergedTable(spark, f"{out_dir}/files")
+    seen = PartitionedLog(spark, f"{out_dir}/seen", F.pmod(F.hash(*PATH), F.lit(PATH_PARTITIONS)))
     entry = [*PATH, *VERSION_ORDER]
 
     def refresh(arrived: DataFrame, tag: str) -> None:
-        known = arrived.select(*entry)
-        if target.exists():
-            known = known.union(target.read().where(F.col("feed").isNull()).select(*entry))
-        last = last_versions(known).select("file_id")
+        arrived = materialize(arrived)
+        known = seen.extend(arrived.select(*entry), tag)
+        last = Lookup.of(last_versions(known).select("file_id")).hinted
         newest = arrived.join(last, "file_id", "semi")
-        archive = Archive(newest, within_id_range(read_rows(), arrived), feeds)
+        archive = Archive(newest, within_id_ranges(read_rows(), newest), feeds).deduplicated()
         superseded = assign_feeds(arrived.join(last, "file_id", "anti"), feeds).select(
             "feed", *entry, F.lit("superseded").alias("status"), "read_error"
         )
         report = archive.statuses().unionByName(superseded)
-        statuses.append(report.withColumn("cycle", F.lit(tag)), tag)
+        statuses.add(report.withColumn("cycle", F.lit(tag)), tag)
         records = to_named_columns(archive.kept_records(), feeds)
         target.add(records.unionByName(newest.select(*entry), allowMissingColumns=True), tag)
 
@@ -108,7 +116,7 @@ def start_item_upserts(
     target = newest_items_table(versions.sparkSession, out_dir)
 
     def upsert(arrived: DataFrame, tag: str) -> None:
-        archive = Archive(arrived, within_id_range(read_rows(), arrived), feeds)
+        archive = Archive(arrived, within_id_ranges(read_rows(), arrived), feeds)
         offered = sheets.where_key(archive.keyed_rows("modified_at"), is_positive(F.col(KEY)))
         target.add(to_named_columns(sheets.clean_rows(_newest_per_key(offered), feeds), feeds), tag)
 
@@ -129,14 +137,16 @@ def start_keep_first(
 ) -> StreamingQuery:
     """Keep each sheet's first record per key and the key's ``n_rows``, from a stream of rows.
 
-    A version must be logged before its rows arrive. Widths are not checked, because a sheet is
-    never known to be complete.
+    Rows that arrive before their version is logged wait in a table for a later trigger. Widths are
+    not checked, because a sheet is never known to be complete.
     """
     kept = first_rows_table(rows.sparkSession, out_dir)
+    waiting = Table(rows.sparkSession, f"{out_dir}/waiting")
 
     def update(arrived: DataFrame, tag: str) -> None:
+        due = _hold_back_unlisted(arrived, read_versions(), waiting, tag)
         taken = Lookup.of(assign_feeds(read_versions().where(is_readable()), feeds).select(*SHEET))
-        by_feed = taken.join(arrived, ["file_id"], salt_by="sheet_row")
+        by_feed = taken.join(due, ["file_id"], salt_by="sheet_row")
         data_rows = sheets.skip_header_rows(by_feed, feeds)
         keyed = sheets.with_item_key(data_rows, feeds).withColumn("n_rows", F.lit(1))
         kept.add(to_named_columns(sheets.clean_rows(_first_with_count(keyed), feeds), feeds), tag)
@@ -182,6 +192,25 @@ def _follow_versions(
     return feeds
 
 
+def _hold_back_unlisted(
+    arrived: DataFrame, versions: DataFrame, waiting: Table, tag: str
+) -> DataFrame:
+    """The new and the waiting rows whose versions are logged.
+
+    What waits and what is let go is written down first, so that a replay decides the same.
+    """
+    if not waiting.has(tag):
+        listed = Lookup.of(versions.select("file_id", F.lit(True).alias("is_due")))
+        held = listed.join(arrived, ["file_id"], "anti", salt_by="sheet_row")
+        if waiting.exists():
+            held = held.unionByName(waiting.read().where(F.isnull("is_due")).drop("is_due"))
+        waiting.replace(listed.join(held, ["file_id"], "left", salt_by="sheet_row"), tag)
+    decided = waiting.read()
+    unlisted = Lookup.of(decided.where(F.isnull("is_due")).select("file_id").distinct())
+    on_time = unlisted.join(arrived, ["file_id"], "anti", salt_by="sheet_row")
+    return on_time.unionByName(decided.where("is_due").drop("is_due"))
+
+
 def _newest_per_key(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["feed", KEY], [*newest_first(), "sheet_row"])
 

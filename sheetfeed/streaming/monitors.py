@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetfeed.functions.dates import utc_date
 from sheetfeed.monitoring.receipts import is_kind, with_outcomes
 from sheetfeed.operators.files import assign_feeds
 from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import FeedSet
-from sheetfeed.sinks.table import Table
 from sheetfeed.sources.archive import is_readable
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.tables import stream_table
-from sheetfeed.streaming.triggers import POLL_SECONDS, MergedTable, start, within_id_range
-from sheetfeed.workspace import new_folder
+from sheetfeed.streaming.triggers import POLL_SECONDS, MergedTable, PartitionedLog, start
+from sheetfeed.workspace import materialize, new_folder
 
 WINDOW = "5 minutes"
 WINDOW_KEY = ["feed", "request_kind", "window_start"]
+# Saves and imports wait in partitions of neighbouring file ids.
+FILES_PER_PARTITION, MAX_PARTITIONS = 4096, 1024
 
 
 def windows_table(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -30,35 +32,33 @@ def windows_table(spark: SparkSession, out_dir: str) -> MergedTable:
 
 
 def start_receipt_windows(
-    receipts: DataFrame,
-    out_dir: str,
-    poll_seconds: float | None = POLL_SECONDS,
-    max_lateness: str | None = None,
+    receipts: DataFrame, out_dir: str, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
     """Count requests, failures and accepted records per feed, kind and window of ``sent_at``.
 
-    Each receipt counts once, however late. That keeps every id in the state store; a
-    ``max_lateness`` such as ``"7 days"`` bounds the state, and drops receipts later than that.
+    Each receipt counts once, however late. Executor state would have to hold every id for ever, so
+    receipts are kept in a table by day, and a trigger recounts only the windows that it touches.
     """
+    spark = receipts.sparkSession
+    seen = PartitionedLog(spark, f"{out_dir}/seen", utc_date(F.col("window_start")))
+    windows = windows_table(spark, out_dir)
+    window_start = F.window("sent_at", WINDOW)["start"].alias("window_start")
     outcomes = with_outcomes(receipts).select(
-        "receipt_id", "feed", "request_kind", "sent_at", "n_records", "ok"
+        "receipt_id", "feed", "request_kind", window_start, "n_records", "ok"
     )
-    if max_lateness:
-        outcomes = outcomes.withWatermark("sent_at", max_lateness)
-    counts = (
-        outcomes.dropDuplicates(["receipt_id", "sent_at"])
-        .groupBy("feed", "request_kind", F.window("sent_at", WINDOW))
-        .agg(
+
+    def recount(arrived: DataFrame, tag: str) -> None:
+        arrived = materialize(arrived)
+        touched = Lookup.of(arrived.select(*WINDOW_KEY).distinct())
+        known = touched.join(seen.extend(arrived, tag), WINDOW_KEY, "semi", salt_by="receipt_id")
+        counts = known.distinct().groupBy(*WINDOW_KEY).agg(
             F.count("*").alias("n_requests"),
             F.count_if(~F.col("ok")).alias("n_failed"),
             F.expr("coalesce(sum(n_records) FILTER (WHERE ok), 0) AS n_records_ok"),
         )
-    )
-    changed = counts.withColumn("window", F.col("window.start"))
-    changed = changed.withColumnRenamed("window", "window_start")
-    table = windows_table(receipts.sparkSession, out_dir)
-    # A replayed trigger must be computed again to restore the state; its repeated rows merge away.
-    return start(changed, lambda rows, _: table.add(rows), out_dir, poll_seconds, "update")
+        windows.add(counts, tag)
+
+    return start(outcomes, recount, out_dir, poll_seconds)
 
 
 def delays_table(spark: SparkSession, out_dir: str) -> MergedTable:
@@ -80,14 +80,15 @@ def start_time_to_load(
     in executor state for ever, so they wait in a table, and a trigger revisits only its own files.
     """
     spark = versions.sparkSession
-    seen, delays = Table(spark, f"{out_dir}/seen"), delays_table(spark, out_dir)
+    partition = F.pmod(F.floor(F.col("file_id") / FILES_PER_PARTITION), F.lit(MAX_PARTITIONS))
+    seen, delays = PartitionedLog(spark, f"{out_dir}/seen", partition), delays_table(spark, out_dir)
     saves = assign_feeds(versions.where(is_readable()), feeds).select(*SHEET, "modified_at")
-    imports = with_outcomes(receipts).where(is_kind("import") & F.col("ok"))
+    imports = with_outcomes(receipts.dropna(subset="file_id")).where(is_kind("import")).where("ok")
     events = saves.unionByName(imports.select(*SHEET, "sent_at"), allowMissingColumns=True)
 
     def update(arrived: DataFrame, tag: str) -> None:
-        seen.append(arrived, tag)
-        delays.add(_first_imports(within_id_range(seen.read(), arrived), arrived), tag)
+        arrived = materialize(arrived)
+        delays.add(_first_imports(seen.extend(arrived, tag), arrived), tag)
 
     return start(events, update, out_dir, poll_seconds)
 
@@ -117,7 +118,7 @@ def stream_time_to_load(
 def _first_imports(events: DataFrame, touched: DataFrame) -> DataFrame:
     """``imported_at`` and ``delay_seconds`` for the known saves among the touched files."""
     modified_at, sent_at = F.col("modified_at"), F.col("sent_at")
-    known_saves = events.where(modified_at.isNotNull()).drop("sent_at")
+    known_saves = events.where(modified_at.isNotNull()).drop("sent_at").distinct()
     saves = Lookup.of(known_saves.join(touched.select(*SHEET).distinct(), SHEET, "semi"))
     matched = saves.join(events.drop("modified_at"), SHEET, salt_by="sent_at")
     imports = matched.where(sent_at >= modified_at)

@@ -16,7 +16,7 @@ from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.folder import scan_folder
 from sheetfeed.sources.intake import Intake
 from sheetfeed.sources.tables import stream_table
-from sheetfeed.streaming.triggers import POLL_SECONDS, start
+from sheetfeed.streaming.triggers import POLL_SECONDS, MergedTable, start
 from sheetfeed.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -27,16 +27,16 @@ def start_new_files(
 ) -> StreamingQuery:
     """Append each arriving workbook of a header-driven feed to ``out_dir/target``, exactly once.
 
-    ``files`` is a stream from ``stream_folder`` or ``stream_table``. Each file's status is appended
-    to ``out_dir/files``.
+    ``files`` is a stream of a table of files; :func:`start_folder_refresh` watches a real folder.
+    Each file's status is appended to ``out_dir/files``.
     """
     spark = files.sparkSession
-    target, statuses = Table(spark, f"{out_dir}/target"), Table(spark, f"{out_dir}/files")
+    target, statuses = (MergedTable(spark, f"{out_dir}/{name}") for name in ("target", "files"))
 
     def load(arrived: DataFrame, tag: str) -> None:
         intake = Intake(arrived, FeedSet([spec]))
-        statuses.append(intake.statuses(), tag)
-        target.append(intake.labelled_records(), tag)
+        statuses.add(intake.statuses(), tag)
+        target.add(intake.labelled_records(), tag)
 
     return start(files.where(takes(spec)), load, out_dir, poll_seconds)
 
@@ -52,8 +52,9 @@ def start_folder_refresh(
     """Run each feed anew whenever one of its workbooks was added, edited or removed.
 
     A file stream sees neither edits nor removals, so a clock drives this one. Reloads replace the
-    whole target; otherwise rows without a positive key would pile up. A failed feed or listing is
-    tried again at the next tick. ``options`` go to ``run_feeds``.
+    whole target; otherwise rows without a positive key would pile up. An ``append`` feed takes each
+    path once. A failed feed or listing is tried again at the next tick.
+    ``options`` go to ``run_feeds``.
     """
     loaded: dict[str, list[int] | None] = dict.fromkeys(feeds.names, [])
 
@@ -84,5 +85,5 @@ def watch_new_workbooks(
 
 def _listing_digests(files: DataFrame, feeds: FeedSet) -> dict[str, list[int]]:
     """For each feed with files, a digest that changes whenever one of them does."""
-    listing = set_digest(digest(F.struct("file_id")))
+    listing = set_digest(digest(F.struct("file_id", F.unix_micros("modified_at"), "n_bytes")))
     return dict(assign_feeds(files, feeds).groupBy("feed").agg(listing).collect())

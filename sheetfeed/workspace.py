@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def root_and_path(self) -> tuple[str, str]:
+        """The URI of the folder's file system, and its absolute path there."""
+        uri = self._files.makeQualified(self._root).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", uri.getPath()
+
     def n_bytes(self) -> int:
         return self._files.getContentSummary(self._root).getLength()
 
@@ -71,7 +76,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def materialize(
+    frame: DataFrame, rows_per_file: int = 0, partition_by: str | None = None, **options: str
+) -> DataFrame:
     """Compute the frame once, as a scratch table, and return that table.
 
     Unlike a checkpoint, a table can be read by column and tells the optimizer its true size.
@@ -79,7 +86,8 @@ def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = _ScratchFolder(spark)
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    writer = frame.write.options(maxRecordsPerFile=rows_per_file, **options)
+    writer.parquet(folder.path, partitionBy=partition_by)
     folder.remove_at_exit()
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)

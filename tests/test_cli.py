@@ -39,13 +39,35 @@ def test_a_new_feed_needs_only_configuration(spark, run, tmp_path, capsys):
     assert_same_rows(target(spark, tmp_path), CLEANED)
 
 
-def test_converted_files_can_be_imported(spark, run, tmp_path):
-    assert run("convert", "--feed", "depot") == 0
-    (staged,) = tmp_path.glob("out/staging/*/feed=depot/*/*")
-    assert run("import-csv", "--feed", "depot", source=staged) == 0
+def test_all_that_was_converted_can_be_imported(spark, run, tmp_path):
+    assert run("convert") == 0
+    assert run("import-csv", source=tmp_path / "out") == 0
     assert_same_rows(target(spark, tmp_path), CLEANED)
 
 
+def test_a_folder_of_exports_is_imported_once(spark, run, tmp_path):
+    export = tmp_path / "exports" / "_depot.csv"
+    export.parent.mkdir()
+    for _ in range(2):
+        export.write_text(f"{','.join(LABELS)}\n1,Nut & bolt,45292,yes,2.675\n", "utf-8-sig")
+        assert run("import-csv", "--feed", "depot", source=export.parent) == 0
+    assert_same_rows(target(spark, tmp_path), CLEANED)
+
+
+def test_a_scan_counts_the_files_of_each_feed(run, capsys):
+    assert run("scan") == 0
+    assert json.loads(capsys.readouterr().out) == {"depot": 1, "depot_raw": 1}
+
+
+def test_polls_of_a_folder_resume_and_notice_a_removal(spark, run, tmp_path):
+    assert run("watch-remote", "--last-poll", "1") == 0
+    (tmp_path / "landing" / "DEPOT ITEMS.xlsm").unlink()
+    assert run("watch-remote", "--last-poll", "2") == 0
+    polls = Table(spark, f"{tmp_path}/out/polls").read().select("poll_no", "status")
+    assert_same_rows(polls, [(1, "complete"), (2, "no_workbook")])
+    assert_same_rows(Table(spark, f"{tmp_path}/out/copy").read().select("mdm_sort"), [("1",)])
+
+
 def test_a_remote_reload_without_a_service_is_a_dry_run(spark, run, tmp_path):
     assert run("reload-remote") == 0
     requests = Table(spark, f"{tmp_path}/out/requests").read().select("request_kind", "n_added")

@@ -2,8 +2,12 @@
 
 from itertools import product
 
+import pytest
+from pyspark.sql import functions as F
+
 from sheetfeed.jobs.exports import import_staged_csv, read_staged_csv
 from sheetfeed.sinks.table import Table
+from sheetfeed.sources.chunks import CHUNK_BYTES, chunks_of_texts, whole_records
 from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.exports import Exports
 from tests.support import plain
@@ -11,9 +15,13 @@ from tests.support.specs import FEEDS, labels
 from tests.support.tables import assert_same_rows, frame, table_rows
 
 
-def exports_of(spark, texts, feeds=None):
+def chunks_of(spark, texts, chunk_bytes):
     files = [{"file_id": n, "feed": "north", "csv_text": text} for n, text in enumerate(texts)]
-    return Exports(frame(spark, "staged_files", files), feeds)
+    return chunks_of_texts(frame(spark, "staged_files", files), chunk_bytes)
+
+
+def exports_of(spark, texts, feeds=None, chunk_bytes=CHUNK_BYTES):
+    return Exports(chunks_of(spark, texts, chunk_bytes), feeds)
 
 
 def plain_rows(file_id, text):
@@ -36,7 +44,24 @@ def test_long_fields_and_long_files_are_read_whole(spark):
     assert_same_rows(exports_of(spark, [text]).records().drop("feed"), plain_rows(0, text))
 
 
-def test_rejections_give_their_reason(spark):
+@pytest.mark.parametrize("chunk_bytes", [1, 4])
+def test_chunks_may_start_anywhere(spark, chunk_bytes):
+    texts = ['\n\r\n"a\n",b\r\n"""\n,é"x"y,"\r\n"\n\nz"\n,""\r\n\r', "a\n", 'a\n1\n"2']
+    expected = [row for n, text in enumerate(texts) for row in plain_rows(n, text)]
+    assert_same_rows(exports_of(spark, texts, None, chunk_bytes).records().drop("feed"), expected)
+
+
+def test_a_long_export_is_cut_into_records_by_several_tasks(spark):
+    text = "a,b\n" + "".join(f'{n},"two\nlines"\n' for n in range(20_000))
+    pieces = whole_records(chunks_of(spark, [text], 20_000))
+    sizes = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect()
+    assert max(size for _, size in sizes) < len(text) / 3
+    records = exports_of(spark, [text], None, 20_000).records()
+    assert_same_rows(records.drop("feed"), plain_rows(0, text))
+
+
+@pytest.mark.parametrize("chunk_bytes", [2, CHUNK_BYTES])
+def test_rejections_give_their_reason(spark, chunk_bytes):
     reasons = {
         "\n\r\n": "no_header",
         '"a\n1': "unclosed_quote",
@@ -44,7 +69,7 @@ def test_rejections_give_their_reason(spark):
         "a,b\n1\n1,2,\n3": "overlong_record",
         "a\n1": "header_mismatch",
     }
-    rejections = exports_of(spark, reasons, FEEDS).rejections()
+    rejections = exports_of(spark, reasons, FEEDS, chunk_bytes).rejections()
     assert_same_rows(rejections.select("file_id", "reason"), enumerate(reasons.values()))
 
 

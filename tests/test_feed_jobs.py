@@ -1,6 +1,8 @@
 """Whole feed cycles, compared with the same work done in plain Python."""
 
+import hashlib
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -10,16 +12,18 @@ from sheetfeed import FeedSet
 from sheetfeed.jobs import feeds as jobs
 from sheetfeed.jobs import workbooks as workbook_jobs
 from sheetfeed.jobs.exports import load_through_staging
+from sheetfeed.jobs.staging import stage_workbooks
 from sheetfeed.operators.columns import FIELD_NUMBERS
 from sheetfeed.sinks.table import PublishedFolder, Table
 from sheetfeed.sinks.target import hosted_rows
 from sheetfeed.sources.config import read_feeds
+from sheetfeed.sources.staging import Staging
 from sheetfeed.streaming.watching import watch_new_workbooks
 from tests.support import plain
 from tests.support.plain_workbooks import decode, good_sheets, taken_sheets
 from tests.support.specs import EAST, FEEDS, NORTH, WEST, sheet
 from tests.support.tables import assert_same_rows, frame, table_rows
-from tests.support.workbooks import xlsb
+from tests.support.workbooks import cell_record, raw_xlsb, record, row_record, wide, xlsb
 
 
 def new_records(data_dir, spec):
@@ -41,8 +45,8 @@ def hosted_records(data_dir, spec, purged):
 def staged_texts(spark, folder):
     (location,) = PublishedFolder(spark, f"{folder}/staging").locations()
     return [
-        (file.parts[-4][5:], int(file.parts[-3][8:]), file.read_bytes().decode())
-        for file in Path(location).glob("feed=*/file_id=*/output_name=*/part-*")
+        (file.parts[-3][5:], int(file.parts[-2][8:]), file.read_bytes().decode())
+        for file in Path(location).glob("csv/feed=*/file_id=*/part-*")
     ]
 
 
@@ -170,6 +174,68 @@ def test_conversion_writes_one_ordered_csv_per_workbook(spark, any_dir, tmp_path
     assert sorted(staged_texts(spark, tmp_path)) == sorted(texts)
 
 
+def test_the_manifest_describes_the_staged_bytes(spark, any_dir, tmp_path):
+    manifest = workbook_jobs.staged_csv_manifest(spark, any_dir, str(tmp_path))
+    texts = {(feed, n): text.encode() for feed, n, text in staged_texts(spark, tmp_path)}
+    expected = []
+    for spec in read_feeds(spark, any_dir):
+        for file, rows in good_sheets(any_dir, spec):
+            data = texts[spec.name, file["file_id"]]
+            name, digest = file["file_name"].replace(".xlsb", ".csv"), hashlib.sha256(data)
+            measures = len(rows[spec.first_data_row - 1 :]), len(data), digest.hexdigest()
+            expected.append((spec.name, file["file_id"], name, *measures))
+    assert_same_rows(manifest.drop("location"), expected)
+
+
+def test_staged_outputs_are_found_by_their_exact_names(spark, tmp_path):
+    stem = "NORTH ITEMS 50% #1 dépôt/北 " + "x" * 250
+    names = [f"{stem}.xlsb.xlsb", f"{stem}.csv.xlsb", f"y{stem}.csv.xlsb"]
+    rows = [(n, "Shared Documents", names[n], None, xlsb(sheet(NORTH, [n]))) for n in range(3)]
+    stage_workbooks(spark, frame(spark, "workbook_files", rows), FEEDS, str(tmp_path))
+    found = Staging(spark, f"{tmp_path}/staging").find("north", f"{stem}.csv.csv").collect()
+    assert sorted(row.file_id for row in found) == [0, 1]
+    for row in found:
+        (output,) = (tmp_path / "staging" / row.location).glob("part-*")
+        assert output.read_text().endswith(f"\n{row.file_id},,,,,,,\n")
+
+
+def test_empty_and_hidden_files_of_a_real_folder_are_accounted_for(spark, landing, tmp_path):
+    for name in ("_NORTH ITEMS b.xlsb", ".NORTH ITEMS: c.xlsb"):
+        (landing / name).write_bytes(xlsb(sheet(NORTH, [5])))
+    (landing / "NORTH ITEMS empty.xlsb").touch()
+    run = jobs.run_feed(str(landing), NORTH, Table(spark, f"{tmp_path}/target"), f"{tmp_path}/out")
+    assert (run.n_files, run.n_failed, run.n_target) == (4, 1, 4)
+
+
+def test_a_touched_or_edited_file_is_neither_appended_nor_sent_again(spark, landing, tmp_path):
+    workbook, journal = landing / "EAST MASTER a.xlsb", tmp_path / "journal"
+
+    def send(request):
+        with open(journal, "a") as file:
+            file.write("sent ")
+        return 200, None
+
+    def cycle():
+        target = Table(spark, f"{tmp_path}/target")
+        run = jobs.run_feed(str(landing), WEST, target, f"{tmp_path}/out", send=send)
+        return run.n_target, run.error, journal.read_text()
+
+    assert cycle() == (2, None, "sent ")
+    os.utime(workbook, (1e9, 1e9))
+    assert cycle() == (2, None, "sent ")
+    workbook.write_bytes(xlsb(sheet(EAST, [1], [2], [3], [4])))
+    assert cycle() == (2, None, "sent ")
+
+
+def test_a_long_sheet_with_values_in_the_last_column_loads(spark, tmp_path):
+    stray = cell_record(6, 16_383, wide("stray"))
+    rows = (row_record(n) + cell_record(6, 0, wide(str(n))) + stray for n in range(100_000))
+    file = 1, "Shared Documents", "NORTH ITEMS.xlsb", None, raw_xlsb(b"".join(rows) + record(146))
+    files = frame(spark, "workbook_files", [file])
+    run = jobs.run_feed(files, NORTH, Table(spark, f"{tmp_path}/target"), f"{tmp_path}/out")
+    assert Table(spark, f"{tmp_path}/target").read().count() == run.n_target == 99_998
+
+
 def test_a_second_cycle_reloads_positive_keys_and_appends_nothing_twice(spark, landing, tmp_path):
     feeds, out = FEEDS.only("north", "west"), str(tmp_path / "out")
     jobs.run_feeds(spark, str(landing), feeds, out)

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sheetfeed.history import overlaps
 from sheetfeed.history.catalog import month_end_sizes
 from sheetfeed.history.prices import value_periods
 from sheetfeed.history.versions import version_changes
+from sheetfeed.operators import graph, similarity
 from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
 from sheetfeed.operators.ordering import with_even_blocks
-from sheetfeed.operators.payloads import import_payloads
-from sheetfeed.operators.sheets import ROWS_PER_BLOCK, join_blocks, renumber_rows
+from sheetfeed.operators.pairs import join_in_tiles
+from sheetfeed.operators.payloads import import_payloads, json_batches
+from sheetfeed.operators.sheets import ROWS_PER_BLOCK, join_blocks, kept_records, renumber_rows
 from sheetfeed.quality.duplicates import key_conflicts, repeats_per_sheet
 from sheetfeed.quality.files import match_feed_files, unclaimed_files
 from sheetfeed.sources.archive import Archive, read_archive
@@ -58,11 +62,37 @@ def test_archive_jobs_stay_in_the_jvm_and_in_parallel(spark, awkward_dir, plan_o
 
 
 def test_keep_first_drops_repeats_before_its_only_shuffle(spark, awkward_dir, plan_of):
-    plan = plan_of(read_archive(spark, awkward_dir).kept_records())
+    archive = read_archive(spark, awkward_dir)
+    plan = plan_of(kept_records(archive.data_rows(), archive.feeds))
     steps = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)$", plan, re.MULTILINE)
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+@pytest.mark.parametrize(
+    ("feed", "job"),
+    [
+        ("north", Archive.kept_records),
+        ("north", lambda archive: import_payloads(archive.kept_records("row_no"), archive.feeds)),
+        ("west", lambda archive: json_batches(archive.labelled_records())),
+    ],
+    ids=["records", "imports", "batches"],
+)
+def test_cells_are_read_twice_and_shuffled_once(
+    spark, awkward_dir, no_broadcasts, plan_of, monkeypatch, feed, job
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(job(read_archive(spark, awkward_dir, feed).current())))
+    everything = "\n".join(plans)
+    assert len(re.findall("ReadSchema.*cells", everything)) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput.*cells#", everything, re.MULTILINE)) == 1
+
+
 def test_a_job_on_keys_shuffles_no_other_cells(spark, awkward_dir, no_broadcasts, plan_of):
     plan = plan_of(repeats_per_sheet(read_archive(spark, awkward_dir)))
     shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
@@ -104,6 +134,38 @@ def test_a_salted_join_is_exact_and_spreads_hot_keys(spark, sixteen_tasks, how):
     assert largest_share(joined) < 0.2
 
 
+def test_a_tiled_join_is_exact(spark, sixteen_tasks):
+    left = spark.range(900).selectExpr("nullif(least(id % 9, id % 5), 4) AS key", "id % 700 AS a")
+    right = spark.range(300).selectExpr("least(id % 200, 2) AS key", "id AS b")
+    assert_same_rows(join_in_tiles(left, right, "key"), left.join(right, "key"))
+
+
+@pytest.mark.parametrize("module", [similarity, overlaps, graph], ids=lambda each: each.__name__)
+def test_no_task_makes_most_of_the_pairs_of_one_key(spark, sixteen_tasks, monkeypatch, module):
+    shares = []
+
+    def measured_join(*arguments):
+        joined = join_in_tiles(*arguments)
+        if not shares:
+            shares.append((joined.count(), largest_share(joined)))
+        return joined
+
+    monkeypatch.setattr(module, "join_in_tiles", measured_join)
+    ids = spark.range(1, 301)
+    if module is similarity:
+        tokens = "array_append(split('a b c d e f g h i', ' '), string(id)) AS tokens"
+        n_pairs = similarity.similar_sets(ids.selectExpr("id", tokens), 0.8).count()
+    elif module is overlaps:
+        cells = "explode(array(array('shared'), array(string(id)))) AS cells"
+        n_pairs = overlaps.overlapping_files(ids.selectExpr("id AS file_id", cells)).count()
+    else:
+        edges = ids.selectExpr("stack(2, id, 0L, 0L, -id) AS (src, dst)")
+        n_pairs = graph.shortest_paths(edges).where("hops = 2 AND src < -dst").count()
+    ((n_joined, share),) = shares
+    assert n_joined >= n_pairs == 300 * 299 // 2
+    assert share < 0.2
+
+
 def test_a_burst_at_one_moment_is_cut_into_even_blocks(spark, sixteen_tasks):
     burst = spark.range(10_000).withColumns({"feed": F.lit("north"), "sent_at": F.lit(at(1))})
     blocks = with_even_blocks(burst, ["feed"], ["sent_at", "id"]).groupBy("block").count()

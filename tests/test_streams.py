@@ -1,6 +1,6 @@
 """Streams give the batch result however their input is cut, ordered, restarted and replayed."""
 
-import os
+import shutil
 import time
 from itertools import count
 from random import Random
@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sheetfeed.operators.payloads import Envelope
+from sheetfeed.sinks.senders import dry_run
 from sheetfeed.sinks.table import Table
-from sheetfeed.sources.folder import stream_folder
 from sheetfeed.sources.tables import stream_table
 from sheetfeed.sql_definitions import sql_definitions
 from sheetfeed.streaming import items, monitors, watching
-from sheetfeed.streaming.triggers import MergedTable
+from sheetfeed.streaming.triggers import MergedTable, PartitionedLog
 from tests.support.awkward import awkward_tables
-from tests.support.specs import EAST, FEEDS, NORTH, WEST, sheet
+from tests.support.specs import CONFIG_TABLES, EAST, FEEDS, NORTH, WEST, sheet
 from tests.support.tables import assert_same_rows, at, bag, run_sql, write_tables
 from tests.support.workbooks import xlsb
 
@@ -59,14 +60,34 @@ def test_shuffled_pieces_with_a_crash_between(spark, awkward_dir, tmp_path, monk
     assert_same_rows(result, run_sql(awkward_dir, sql_definitions()[job.__name__]))
 
 
-def test_a_lateness_bound_drops_only_what_is_later_than_it(spark, tmp_path):
+def test_a_receipt_that_is_months_late_counts_once(spark, tmp_path):
     out_dir = str(tmp_path / "out")
-    for arrivals in ([(1, at(6, 10))], [(1, at(6, 10)), (2, at(6, 9)), (3, at(1))]):
+    for arrivals in ([(1, at(1))], [(2, at(6))], [(1, at(1)), (3, at(1)), (3, at(1))]):
         rows = [(n, 1, "west", "batch", 1, 1, 5, sent, sent, 200) for n, sent in arrivals]
         receipts = stream_table(spark, write_tables(tmp_path, load_receipts=rows), "load_receipts")
-        monitors.start_receipt_windows(receipts, out_dir, None, "7 days").awaitTermination()
+        monitors.start_receipt_windows(receipts, out_dir, None).awaitTermination()
     windows = monitors.windows_table(spark, out_dir).read().select("window_start", "n_requests")
-    assert_same_rows(windows, [(at(6, 10), 1), (at(6, 9), 1)])
+    assert_same_rows(windows, [(at(1), 2), (at(6), 1)])
+
+
+def test_a_trigger_opens_only_the_partitions_that_it_touches(spark, tmp_path):
+    log = PartitionedLog(spark, str(tmp_path), F.col("id") % 10, changes_per_compaction=2)
+    for n in range(4):
+        log.extend(spark.range(10 * n, 10 * n + 10), f"trigger-{n}")
+    alike = log.extend(spark.range(43, 44), "trigger-4")
+    assert_same_rows(alike, zip(range(3, 44, 10)))
+    assert all("/part=3/" in file for file in alike.inputFiles())
+
+
+def test_rows_wait_for_their_version(spark, tmp_path):
+    def version(file_id):
+        return file_id, "Shared Documents", f"NORTH ITEMS {file_id}.xlsb", at(1), at(1), False
+
+    write_tables(tmp_path, **CONFIG_TABLES)
+    for versions, rows in (([1], [(2, 3, ["7"])]), ([], [(1, 3, ["7"])]), ([2], [(2, 4, ["7"])])):
+        data_dir = write_tables(tmp_path, sheet_files=map(version, versions), sheet_rows=rows)
+        kept = items.stream_keep_first(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(kept.select("file_id", "kept_row", "n_rows"), [(1, 3, 1), (2, 3, 2)])
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
@@ -76,27 +97,31 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert len(Table(spark, str(tmp_path)).locations()) == 4
 
 
-def test_compaction_keeps_the_content_and_still_knows_its_triggers(spark, tmp_path):
+def test_compaction_and_expiry_keep_the_content_and_the_last_trigger(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")), 2)
     for n in (1, 2, 3, 3, 4):
         table.add(spark.range(n, n + 1), f"trigger-{n}")
+        for location in Table(spark, str(tmp_path)).superseded():
+            shutil.rmtree(location)
     assert table.read().first().id == 10
-    assert len(Table(spark, str(tmp_path)).locations()) == 2
+    assert len(Table(spark, str(tmp_path)).locations()) == len(list(tmp_path.iterdir())) == 2
+
 
+def test_new_files_are_loaded_once(spark, tmp_path, monkeypatch):
+    out_dir = str(tmp_path / "out")
 
-def test_new_files_of_a_real_folder_are_loaded_once(spark, tmp_path, monkeypatch):
-    landing, out_dir = tmp_path / "landing", str(tmp_path / "out")
-    landing.mkdir()
+    def arrive(file_id, content):
+        file = file_id, "Shared Documents", f"EAST MASTER {file_id}.xlsb", at(1), content
+        write_tables(tmp_path, workbook_files=[file])
 
     def run():
-        files = stream_folder(spark, str(landing), FEEDS)
+        files = stream_table(spark, str(tmp_path), "workbook_files")
         watching.start_new_files(files, WEST, out_dir, None).awaitTermination()
 
-    (landing / "EAST MASTER 50%.xlsb").write_bytes(xlsb(sheet(EAST, [], [1])))
-    (landing / "EAST MASTER bad.xlsb").write_bytes(b"no workbook")
+    arrive(1, xlsb(sheet(EAST, [], [1])))
+    arrive(2, b"no workbook")
     run()
-    (landing / "EAST MASTER old.xlsb").write_bytes(xlsb(sheet(EAST, [], [2])))
-    os.utime(landing / "EAST MASTER old.xlsb", (1e9, 1e9))
+    arrive(3, xlsb(sheet(EAST, [], [2])))
     crash_after(monkeypatch, Table, "append", run)
     run()
     run()
@@ -122,7 +147,10 @@ def test_a_watch_outlasts_a_missing_folder_and_shows_edits_and_removals(spark, t
             time.sleep(0.3)
 
     feeds = FEEDS.only("north")
-    query = watching.start_folder_refresh(spark, str(landing), feeds, f"{tmp_path}/out", 0.5)
+    options = {"allow_empty": True, "send": dry_run, "envelope": Envelope()}
+    query = watching.start_folder_refresh(
+        spark, str(landing), feeds, f"{tmp_path}/out", 0.5, **options
+    )
     try:
         while query.isActive and not query.recentProgress:
             time.sleep(0.1)
@@ -133,5 +161,9 @@ def test_a_watch_outlasts_a_missing_folder_and_shows_edits_and_removals(spark, t
         save("a", 0, 3, 4)
         (landing / "NORTH ITEMS b.xlsb").unlink()
         await_keys("0", "3", "4")
+        requests = Table(spark, f"{tmp_path}/out/north/requests").read().where("accepted")
+        assert {row.request_kind for row in requests.collect()} == {"purge", "import"}
+        (landing / "NORTH ITEMS a.xlsb").write_bytes(b"no workbook")
+        await_keys()
     finally:
         query.stop()
