@@ -29,15 +29,13 @@ from sheetfeed.llm.arrays import (
 from sheetfeed.llm.corpus import (
     KEY,
     KEY_SCHEMA,
-    join_by_key,
     key_columns,
-    lookup,
+    keyed_rows,
     releasing_shuffles,
     row_with,
 )
 from sheetfeed.llm.suffix_arrays import longest_previous_factors
 from sheetfeed.llm.tasks import streaming_udf, struct_of, utf8_bytes, whole_groups
-from sheetfeed.operators.lookups import Lookup
 from sheetfeed.workspace import materialize
 
 MIN_BYTES = 50
@@ -72,7 +70,9 @@ def remove_repeats(
         spans = _later_copies(_routed_passages(docs, min_bytes, block_bytes), min_bytes)
     cut = streaming_udf(partial(_cut_out, whole_characters=whole_characters), CUT_TYPE)
     text_and_spans = F.struct(utf8_bytes("row.text").alias("text"), "spans")
-    joined = join_by_key(docs, spans, "left").select("row", cut(text_and_spans).alias("cut"))
+    # A large share of any corpus has spans, so they are never worth broadcasting.
+    joined = keyed_rows(docs).join(spans.hint("merge"), KEY, "left")
+    joined = joined.select("row", cut(text_and_spans).alias("cut"))
     return row_with(joined, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 
 
@@ -154,7 +154,7 @@ def _folded(
     yield table(rows, 0 * rows, pa.nulls(len(rows), pa.binary()), ends - starts, places)
 
 
-def _later_copies(passages: DataFrame, min_bytes: int) -> Lookup:
+def _later_copies(passages: DataFrame, min_bytes: int) -> DataFrame:
     """``KEY`` and the ``spans``, which may overlap, that earlier documents have too."""
     same_passage = Window.partitionBy("route", "passage").orderBy("key_id")
     met = passages.where(F.col("passage").isNotNull()).repartition("route")
@@ -165,7 +165,7 @@ def _later_copies(passages: DataFrame, min_bytes: int) -> Lookup:
     copies = met.where("is_later").drop("is_later").union(passages.where(F.col("passage").isNull()))
     whole = copies.select(*KEY, "length", "starts").mapInArrow(_whole_spans, SPAN_SCHEMA)
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    return lookup(matched.union(whole).groupBy(*KEY).agg(spans))
+    return materialize(matched.union(whole).groupBy(*KEY).agg(spans))
 
 
 def _match_routes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
