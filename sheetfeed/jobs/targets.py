@@ -37,7 +37,7 @@ def upsert(archive: Archive, target: Table) -> None:
     incoming = materialize(archive.newest_records().drop("modified_at"))
     old = target.read().withColumn("key_value", parse_number(F.col(KEY)))
     old_keys = old.groupBy(*ITEM).agg(F.min("record_id").alias("record_id"))
-    matched = Lookup.of(old_keys.join(incoming, ITEM, "semi"))
+    matched = Lookup.of(old_keys.join(incoming.hint("merge"), ITEM, "semi"))
     unmatched = matched.join(old, ITEM, "anti", salt_by=F.struct("origin_id", "sheet_row"))
     kept = unmatched.withColumn("outcome", F.lit("kept"))
     merged = (

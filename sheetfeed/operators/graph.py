@@ -55,7 +55,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         covered *= 2
         is_longest = F.col("hops") == covered
-        new = extended.join(paths, ["src", "dst"], "anti")
+        new = extended.join(paths.hint("merge"), ["src", "dst"], "anti")
         found, n_longest = materialize_and_count(new, where=is_longest)
         paths, longest = paths.union(found), found.where(is_longest)
     return paths
