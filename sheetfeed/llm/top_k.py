@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfeed.llm.arrays import Ragged, ranges, run_offsets
+from sheetfeed.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from sheetfeed.operators.ordering import first_rows
 from sheetfeed.workspace import materialize_with
 
@@ -25,8 +25,7 @@ IMPACT_LEVELS = 32
 CHECKPOINTS = (0.5, 0.7, 0.8, 0.9, 1.0)
 # It stops once all but this share of the shard, or all but k vectors, are proven to be out.
 RESCORED_SHARE = 1 / 16
-# Below this squared norm, no inner product can overflow 64 bits.
-MAX_SQUARED_NORM = 2.0**62
+MIN_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
 
 HITS_SCHEMA = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
@@ -49,7 +48,7 @@ def top_k_inner_products(
     Both inputs have a ``vec_id`` and an integer ``vector``. A query never finds its own id. Ties go
     to the smaller id. A shorter vector counts as padded with zeros. A repeated query is answered
     once, while a repeated vector is found once per row. A row takes no part if its id, its vector
-    or a component is null, or if its norm is ``2**31`` or more, so that a score could overflow.
+    or a component is null. A score beyond the range of a bigint counts as the end of that range.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -95,8 +94,8 @@ class ImpactIndex:
         segments = run_offsets(dimensions[order], levels[order])
         self._postings = Ragged(vectors.row_of_values()[posted[order]], segments)
         self._segment_dimensions = dimensions[order][segments[:-1]]
-        lowest = np.minimum.reduceat(values[order], segments[:-1])
-        highest = np.maximum.reduceat(values[order], segments[:-1])
+        lowest = np.minimum.reduceat(values[order], segments[:-1]).astype(float)
+        highest = np.maximum.reduceat(values[order], segments[:-1]).astype(float)
         # A posting's true value is within its segment's error of the segment's impact.
         self._impacts, self._errors = (highest + lowest) / 2, (highest - lowest) / 2
 
@@ -105,7 +104,8 @@ class ImpactIndex:
         query = np.pad(query[: self._width], (0, max(self._width - len(query), 0)))
         possible = self.possible_members(query, k, self._ids != own_id)
         scores = self._exact_scores(query, possible)
-        best = np.lexsort((self._ids[possible], -scores))[:k]
+        # Inverting the bits reverses the order; negating would overflow at the lowest score.
+        best = np.lexsort((self._ids[possible], ~scores))[:k]
         return self._ids[possible[best]], scores[best]
 
     def possible_members(self, query: np.ndarray, k: int, is_allowed: np.ndarray) -> np.ndarray:
@@ -121,7 +121,7 @@ class ImpactIndex:
         taken = np.cumsum(lengths[order])
         stops = taken.searchsorted(np.multiply(CHECKPOINTS[:-1], taken.max(initial=0)))
 
-        sums = np.where(is_allowed, 0.0, -np.inf)
+        sums, rounding = np.where(is_allowed, 0.0, -np.inf), 1e-12 * doubts.sum()
         for segments in np.split(order, stops):
             postings = ranges(self._postings.offsets[segments], lengths[segments])
             added = np.repeat(gains[segments], lengths[segments])
@@ -130,9 +130,9 @@ class ImpactIndex:
             # A vector is in at most one segment per dimension.
             by_dimension = np.zeros(self._width)
             np.maximum.at(by_dimension, self._segment_dimensions, doubts)
-            rounding = 1e-12 * np.abs(gains).sum()
+            at_most = np.maximum(sums + (by_dimension.sum() + rounding), MIN_SCORE)
             to_beat = self._exact_scores(query, np.argpartition(sums, -k)[-k:]).min()
-            possible = np.flatnonzero(sums + (by_dimension.sum() + rounding) >= to_beat)
+            possible = np.flatnonzero(is_allowed & (at_most >= to_beat))
             if len(possible) <= max(k, RESCORED_SHARE * len(sums)):
                 break
         return possible
@@ -141,15 +141,16 @@ class ImpactIndex:
         offsets = self._vectors.offsets
         lengths = offsets[rows + 1] - offsets[rows]
         components = ranges(offsets[rows], lengths)
-        products = self._vectors.values[components] * query[self._dimensions[components]]
-        return Ragged(products, np.append(0, np.cumsum(lengths))).sums()
+        values, weights = self._vectors.values[components], query[self._dimensions[components]]
+        if np.abs(values).astype(float) @ np.abs(weights) > MAX_SCORE / 2:
+            values, weights = values.astype(object), weights.astype(object)
+        scores = Ragged(values * weights, offsets_of(lengths)).sums()
+        return scores.clip(MIN_SCORE, MAX_SCORE).astype(np.int64)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<bigint>")
-    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+    return usable.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
 
 
 def _dealt(rows: DataFrame, name: str, n_components: int) -> tuple[DataFrame, int]:

@@ -14,9 +14,13 @@ from sheetfeed.llm.top_k import ImpactIndex, to_fixed_point, top_k_inner_product
 from tests.support.tables import assert_same_rows, table_rows
 
 
+def score_of(query, vector):
+    return min(max(sum(a * b for a, b in zip(query, vector)), -(2**63)), 2**63 - 1)
+
+
 def plain_top_k(asked, vectors, k):
     for query_id, query in asked:
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in vectors if n != query_id]
+        scores = [(-score_of(query, vector), n) for n, vector in vectors if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -27,10 +31,10 @@ def index_of(vectors):
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.lists(st.integers(-3, 3) | st.integers(-(10**9), 10**9), max_size=4), min_size=1),
+    st.lists(st.lists(st.integers(-3, 3) | st.integers(-(2**62), 2**62), max_size=4), min_size=1),
     st.integers(1, 4),
 )
-def test_the_index_is_exact_with_ties_zeros_and_uneven_lengths(vectors, k):
+def test_the_index_is_exact_with_ties_zeros_huge_values_and_uneven_lengths(vectors, k):
     expected = [hit[2:] for hit in plain_top_k([(0, vectors[0])], list(enumerate(vectors)), k)]
     assert list(zip(*index_of(vectors).search(np.array(vectors[0], int), k, 0))) == expected
 
@@ -43,8 +47,8 @@ def test_most_vectors_are_ruled_out_without_rescoring():
 
 def test_odd_rows_across_many_shards(spark):
     usable = [(n % 37, [n % 5 / 4, -0.3, n % 3 - 1.0][: n % 4]) for n in range(60)]
-    usable += usable[:3]
-    odd = [None, [None], [math.nan], [1.0, math.inf], [1e30], [1e7]]
+    usable += [*usable[:3], (40, [1e7]), (41, [-1e15, 2.0])]
+    odd = [None, [None], [math.nan], [1.0, math.inf], [1e30]]
     rows = [*usable, (None, [1.0]), *enumerate(odd, 100)]
     table = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
     fixed = to_fixed_point(F.col("vector"), 1024)
