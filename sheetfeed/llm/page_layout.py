@@ -7,9 +7,10 @@ lists that are mostly links, are left out here. Unnamed furniture is left to the
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate
 
+from sheetfeed.llm import markup
+
 # HTML's elements, by the part that they play in laying out text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
@@ -51,14 +52,27 @@ ARTICLE_WORDS = frozenset("article entry main post story".split())
 INCIDENTAL_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category|author|lang)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-DIGITS = re.compile(r"\d+")
+# The numbers in names like post-17 or story20240101, which change from page to page.
+SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
+GRID_CLASS = re.compile(r"(?:col|grid|span)\b")
+# Headings that open a section of furniture.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?|leave a (?:comment|reply)|related (?:articles|links|posts|stories)"
+    r"|advertisement|sponsored",
+    re.IGNORECASE,
+)
 
 # A list is a menu if it has this many links and this share of its text is in them.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
 # The share of a container's score that goes to the container around it.
 INHERITED_SHARE = 0.5
-# An <article>, or what holds the headline, scores this much for each character within it.
-ARTICLE_WEIGHT = 1.25
+# An <article> scores this much for each character within it, and a headline raises a score so much.
+ARTICLE_WEIGHT, HEADLINE_WEIGHT = 1.25, 1.5
+# A headline at most this many blocks before a container, as above a byline, belongs to it.
+HEADLINE_BLOCKS = 3
+# A form with less prose than this is never taken for a wrapper of the page.
+WRAPPER_PROSE = 300
 # A path is a depth and this many last steps, so that deep nesting costs linear space.
 PATH_STEPS = 8
 
@@ -85,36 +99,39 @@ class _Element:
     has_heading: bool = False
     has_landmark: bool = False
     is_furniture: bool = False
-    has_headline: bool = False
+    n_children: int = 0
     kept_prose: int = 0
+    direct_prose: int = 0
     score: float = 0.0
     container_no: int = -1
 
 
 def read_layout(html: str) -> tuple[list[str], list[Container]]:
     """A page's blocks without furniture, and its containers. The first is the whole page."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser = _BlockParser(html)
     _mark_furniture(parser.elements)
     kept = [element for element in parser.elements if not element.is_furniture]
     _score(kept)
     n_kept_before = [0, *accumulate(int(not owner.is_furniture) for _, owner in parser.blocks)]
+    blocks = [(text, owner.tag) for text, owner in parser.blocks if not owner.is_furniture]
+    tags = [tag for _, tag in blocks]
     containers: list[Container] = []
     for element in kept:
         element.container_no = outer = element.parent.container_no if element.parent else -1
         if element.tag in CONTAINER_TAGS or element.parent is None:
             element.container_no = len(containers)
             first, end = n_kept_before[element.first_block], n_kept_before[element.end_block]
-            containers.append((_path(element), first, end, element.score, outer))
-    return [text for text, owner in parser.blocks if not owner.is_furniture], containers
+            score = element.score
+            if element.direct_prose and (headline := _headline(tags, first)) is not None:
+                first, score = headline, score + (HEADLINE_WEIGHT - 1) * element.direct_prose
+            containers.append((_path(element), first, end, score, outer))
+    return [text for text, _ in blocks], containers
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Collects blocks and their elements, and ends unclosed elements much as a browser does."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self._element = _Element("body", None, frozenset(), ("body",), 0, 0, False)
         self.elements = [self._element]
         self.blocks: list[tuple[str, _Element]] = []
@@ -124,17 +141,27 @@ class _BlockParser(HTMLParser):
         self._inside = Counter()
         self._parts: list[str] = []
         self._link_text = 0
+        for kind, value, attributes in markup.tokens(html):
+            if kind == markup.START:
+                self._start_tag(value, attributes)
+            elif kind == markup.END:
+                self._end_tag(value)
+            else:
+                self._add_text(value)
+        self._close_from(0)
+        self._end_block()
+        self._element.end_block = len(self.blocks)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             if tag in ("br", "hr") and not self._inside["hidden"]:
                 self._end_block()
             return
-        words, step, hides = _describe(tag, dict(attrs)) if attrs else (frozenset(), tag, False)
+        words, label, hides = _describe(tag, attributes) if attributes else (frozenset(), "", False)
         if tag in BLOCK_TAGS and not self._inside["unread"]:
             while self._element.tag == "p" or self._element.tag in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(self._element.tag)
-            self._start_element(tag, words, step)
+                self._end_tag(self._element.tag)
+            self._start_element(tag, words, label)
         elif not (self._positions.get("pre") or self._positions.get("code")):
             hides |= not words.isdisjoint(FURNITURE_WORDS)
         hides |= tag in UNREAD_TAGS
@@ -144,7 +171,7 @@ class _BlockParser(HTMLParser):
         self._positions.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, hides, self._element))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if positions := self._positions.get(tag):
             _, hides, element = self._open[positions[-1]]
             # The end of a mere <b> or <a> does not end the blocks that were begun within it.
@@ -155,26 +182,18 @@ class _BlockParser(HTMLParser):
         elif tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._inside["hidden"]:
             self._parts.append(data)
             if self._positions.get("a"):
                 self._link_text += len(data.strip())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take ``<![…>`` for a comment, as browsers do; the base class may raise on it."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._close_from(0)
-        self._end_block()
-        self._element.end_block = len(self.blocks)
-
-    def _start_element(self, tag: str, words: frozenset[str], step: str) -> None:
+    def _start_element(self, tag: str, words: frozenset[str], label: str) -> None:
         self._end_block()
         parent, words = self._element, words | {tag}
-        steps = (*parent.steps[1 - PATH_STEPS :], step)
+        # An element without a name is told from its siblings by its position.
+        parent.n_children += tag in CONTAINER_TAGS or tag == "tr"
+        steps = (*parent.steps[1 - PATH_STEPS :], tag + (label or f"[{parent.n_children}]"))
         in_article = parent.in_article or not words.isdisjoint(ARTICLE_WORDS)
         first = len(self.blocks)
         self._element = _Element(tag, parent, words, steps, parent.depth + 1, first, in_article)
@@ -200,24 +219,34 @@ class _BlockParser(HTMLParser):
             link_text = min(self._link_text, len(text))
             self._element.link_text += link_text
             self._element.own_prose += len(text) - link_text
+            if _opens_furniture(self._element, text):
+                self._element.parent.is_furniture = self._element.depth > 1
             self.blocks.append((text, self._element))
         self._parts, self._link_text = [], 0
 
 
-def _describe(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], str, bool]:
-    """The words in an element's names, its step in a path, and whether it is hidden."""
-    classes = (attributes.get("class") or "").split()
-    names = [name for name in classes if not INCIDENTAL_CLASS.match(name)]
+def _describe(tag: str, source: str) -> tuple[frozenset[str], str, bool]:
+    """The words in an element's names, its label in a path, and whether it is hidden."""
+    attributes = markup.parse_attributes(source)
+    names = [n for n in attributes.get("class", "").split() if not INCIDENTAL_CLASS.match(n)]
     # The id of a heading or an anchor repeats its text, which may well be "Comments on cookies".
-    own_id = "" if tag in HEADING_TAGS or tag not in BLOCK_TAGS else attributes.get("id") or ""
-    words = NAME_WORD.findall(" ".join([*names, own_id, attributes.get("role") or ""]))
-    label = "".join(f".{name}" for name in sorted(names)) or (own_id and f"#{own_id}")
+    own_id = "" if tag in HEADING_TAGS or tag not in BLOCK_TAGS else attributes.get("id", "")
+    words = NAME_WORD.findall(" ".join([*names, own_id, attributes.get("role", "")]))
+    general = (n if GRID_CLASS.match(n) else SERIAL_NUMBER.sub("*", n) for n in sorted(names))
+    by_id = SERIAL_NUMBER.sub("*", own_id and f"#{own_id}")
+    label = "".join(f".{name}" for name in general) or by_id
     is_hidden = (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        or bool(HIDING_STYLE.search(attributes.get("style", "")))
     )
-    return frozenset(map(str.lower, words)), tag + DIGITS.sub("*", label), is_hidden
+    return frozenset(map(str.lower, words)), label, is_hidden
+
+
+def _opens_furniture(element: _Element, text: str) -> bool:
+    is_subheading = element.tag in HEADING_TAGS and element.tag != "h1"
+    opens_parent = is_subheading and element.first_block == element.parent.first_block
+    return opens_parent and bool(FURNITURE_HEADING.fullmatch(text))
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
@@ -229,7 +258,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
             parent.prose += element.prose
             parent.has_heading |= element.has_heading
             parent.has_landmark |= element.has_landmark
-            element.is_furniture = _is_menu(element)
+            element.is_furniture |= _is_menu(element)
             # A long menu does not make one of whatever holds it.
             if not element.is_furniture and element.words.isdisjoint(FURNITURE_WORDS):
                 parent.link_text += element.link_text
@@ -250,25 +279,41 @@ def _is_named_furniture(element: _Element, page_prose: int) -> bool:
     if not marks or element.tag == "main":
         return False
     heads_article = marks == {"header"} and element.parent.in_article and element.has_heading
-    wraps_page = marks <= LAYOUT_WORDS and element.has_landmark and 2 * element.prose > page_prose
+    has_content = element.has_landmark or (marks == {"form"} and element.prose >= WRAPPER_PROSE)
+    wraps_page = marks <= LAYOUT_WORDS and has_content and 2 * element.prose > page_prose
     return not (heads_article or wraps_page)
 
 
 def _score(elements: list[_Element]) -> None:
-    """A container scores its own prose, and a share of the scores of the containers in it."""
+    """A container scores the prose directly in it, and a share of its inner containers' scores."""
     for element in reversed(elements):
         element.score += element.own_prose
         element.kept_prose += element.own_prose
-        if not (parent := element.parent):
-            break
-        is_container = element.tag in CONTAINER_TAGS
-        parent.kept_prose += element.kept_prose
-        parent.score += element.score * (INHERITED_SHARE if is_container else 1)
-        # A headline belongs to the nearest container that holds something else too.
-        holds_little = not is_container or element.end_block - element.first_block < 2
-        parent.has_headline |= element.tag == "h1" or (element.has_headline and holds_little)
-        if element.tag == "article" or (is_container and element.has_headline):
+        element.direct_prose += element.own_prose
+        if parent := element.parent:
+            stands_apart = element.tag in CONTAINER_TAGS and not _is_part_of_a_text(element)
+            parent.kept_prose += element.kept_prose
+            parent.direct_prose += 0 if stands_apart else element.direct_prose
+            parent.score += element.score * (INHERITED_SHARE if stands_apart else 1)
+        if element.tag == "article":
             element.score = ARTICLE_WEIGHT * element.kept_prose
+            element.direct_prose = element.kept_prose
+
+
+def _is_part_of_a_text(element: _Element) -> bool:
+    """Whether a container is an unnamed section, or an unnamed <div> that serves as a paragraph."""
+    is_paragraph = element.end_block - element.first_block == 1 and element.own_prose
+    return element.depth > 1 and (
+        element.words == {"section"} or (element.words == {"div"} and bool(is_paragraph))
+    )
+
+
+def _headline(tags: list[str], first: int) -> int | None:
+    """The <h1> that a text starts with or closely follows, unless it has another heading there."""
+    for block in range(first, max(first - HEADLINE_BLOCKS, 0) - 1, -1):
+        if tags[block] in HEADING_TAGS:
+            return block if tags[block] == "h1" else None
+    return None
 
 
 def _path(element: _Element) -> str:

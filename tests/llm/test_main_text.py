@@ -38,6 +38,16 @@ ALONE = {
     ),
     f"<div><section><p>{A}</section><section><p>End</section></div><div>Other</div>": f"{A}\nEnd",
     f"<div><b><p>{A}</b> on</p><![odd]><svg><title>x</title></svg></span></div>": f"{A} on",
+    f"<div id=p><div class=t><h1>T</h1></div><div class=u><p>{A}</div><div class=v>Bye": f"T\n{A}",
+    f"<div id=a><div id=b><h1>Site</h1></div><div id=c><h2>T</h2><p>{A}</div></div>": f"T\n{A}",
+    f"<div><p>Welcome</div><div><p>{A}<p>{B}</div><div><p>Bye</div>": f"{A}\n{B}",
+    f"<table><tr><td>Welcome<tr><td>Left<td>{A}<br>{B}<td>Right</table>": f"{A}\n{B}",
+    f"<div class=story><h2>T</h2><div>{A}</div><div>End</div></div><div>Bye</div>": f"T\n{A}\nEnd",
+    f"<article><p>{A}</p><section><h2>3 Comments</h2><p>{NOISE}</section></article>": A,
+    f"<form><div class=menu>Home</div><div class=text><p>{NOISE}</div></form>": NOISE,
+    "<p title='a>b'>x &#" + "9" * 10_000 + "; &#" + "0" * 10_000 + "65;": "x \ufffd A",
+    A + '<a b="' * 200_000: A,
+    A + "<!--" * 200_000: A,
     "<div>" * 5000 + A: A,
     "<article>" + f"<div>{A}</div>" * 5000: "\n".join([A] * 5000),
 }
@@ -60,7 +70,7 @@ def test_any_tag_soup_gives_containers_within_its_blocks(parts):
 def test_the_host_outvotes_a_misleading_page(spark, no_broadcasts):
     def page(n, article, remarks):
         return (
-            f"<div class=k>{NOISE}</div><div class='x p{n}'><p>{article}</p>"
+            f"<div class=k>{NOISE}</div><div class='x post-{n}'><p>{article}</p>"
             f"<div class=z>Join us</div></div><div class=y><p>{remarks}</p></div>"
         )
 
