@@ -11,6 +11,7 @@ from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.table import publish
 from sheetfeed.sources.archive import Archive, last_versions, read_archive
+from sheetfeed.threads import side_by_side
 from sheetfeed.workspace import new_folder
 
 DEFAULT_RESTORE_POINT = datetime(2024, 7, 1, tzinfo=UTC)
@@ -28,11 +29,14 @@ def backfill(archive: Archive, out_dir: str) -> DataFrame:
     Saves that a feed takes but does not accept are listed in ``out_dir/rejected``.
     """
     last = last_versions(archive.versions).select("file_id", F.lit(True).alias("is_current"))
-    versions = archive.versions.join(last, "file_id", "left").fillna({"is_current": False})
-    flagged = archive.with_versions(versions).deduplicated()
+    flagged = archive.with_attributes(last, is_current=False).deduplicated()
     rejected = flagged.statuses().where(~F.col("status").isin("accepted", "removed"))
-    publish(rejected, f"{out_dir}/rejected")
-    return publish_kept_records(flagged, f"{out_dir}/history", "modified_at", "is_current")
+    _, history = side_by_side(
+        rejected.sparkSession,
+        lambda: publish(rejected, f"{out_dir}/rejected"),
+        lambda: publish_kept_records(flagged, f"{out_dir}/history", "modified_at", "is_current"),
+    )
+    return history
 
 
 def backfill_archived_sheets(

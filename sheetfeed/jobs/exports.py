@@ -13,6 +13,7 @@ from sheetfeed.sources.config import read_feeds
 from sheetfeed.sources.exports import Exports
 from sheetfeed.sources.staging import Staging
 from sheetfeed.sources.tables import read_table
+from sheetfeed.threads import side_by_side
 from sheetfeed.workspace import new_folder
 
 
@@ -22,12 +23,15 @@ def import_exports(files: DataFrame, feeds: FeedSet, target: Table, out_dir: str
     Rejected files are listed in ``out_dir/quarantine``. A file is never appended twice.
     """
     exports = Exports(files, feeds)
-    publish(exports.rejections(), f"{out_dir}/quarantine")
     rows = exports.records().select(
         *SHEET, F.col("record_no").alias("sheet_row"), F.col("cell_values").alias("cells")
     )
     records = kept_records(not_yet_loaded(rows, target, "export"), feeds.positional.packed)
-    append_records(target, target_rows(records, feeds, "export"))
+    side_by_side(
+        target.spark,
+        lambda: publish(exports.rejections(), f"{out_dir}/quarantine"),
+        lambda: append_records(target, target_rows(records, feeds, "export")),
+    )
 
 
 def read_staged_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

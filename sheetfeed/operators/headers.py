@@ -47,12 +47,16 @@ def label_blocks(rows: DataFrame, blocks: DataFrame, feeds: FeedSet) -> Lookup:
 
 
 def promote_header_row(rows: DataFrame, labelled_blocks: Lookup, feeds: FeedSet) -> DataFrame:
-    """Data rows as ``record``, an ordered map from their own sheet's labels to cells or null.
+    """The data rows of the labelled blocks, :func:`as_records`."""
+    return as_records(skip_header_rows(join_blocks(rows, labelled_blocks), feeds))
+
+
+def as_records(data_rows: DataFrame) -> DataFrame:
+    """Replace ``labels`` and ``cells`` by ``record``, an ordered map to the cells or null.
 
     As maps, records of any number of different headers share one table and line up by label.
     """
     cells = F.transform(resize(F.col("cells"), F.size("labels")), missing_to_null)
-    data_rows = skip_header_rows(join_blocks(rows, labelled_blocks), feeds)
     records = data_rows.withColumn("record", F.map_from_arrays("labels", cells))
     return records.drop("labels", "cells")
 

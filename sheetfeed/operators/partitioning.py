@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of costly per-row work, if the input has fewer splits than cores.
+def spread(rows: DataFrame, scan: DataFrame | None = None, splits_per_core: int = 1) -> DataFrame:
+    """Give every core a share of costly per-row work, if the input has too few splits.
 
     ``scan`` is the table that the rows come from, if they are not a plain scan themselves.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if n_splits < cores else rows
+    return rows.repartition(cores) if n_splits < splits_per_core * cores else rows
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:

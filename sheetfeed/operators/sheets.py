@@ -34,11 +34,11 @@ def row_block(sheet_row: str = "sheet_row") -> Column:
     return F.floor(F.col(sheet_row) / ROWS_PER_BLOCK)
 
 
-def sheet_blocks(rows: DataFrame) -> DataFrame:
+def sheet_blocks(row_widths: DataFrame) -> DataFrame:
     """``(file_id, block, width, is_first_block)`` per block with rows; the width is the sheet's."""
-    blocks = rows.groupBy("file_id", row_block().alias("block"))
+    blocks = row_widths.groupBy("file_id", row_block().alias("block"))
     sheet = Window.partitionBy("file_id")
-    return blocks.agg(F.max(F.size("cells")).alias("width")).withColumns(
+    return blocks.agg(F.max("width").alias("width")).withColumns(
         {
             "width": F.max("width").over(sheet),
             "is_first_block": F.col("block") == F.min("block").over(sheet),

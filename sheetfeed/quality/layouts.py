@@ -102,7 +102,7 @@ def realigned_records(archive: Archive) -> DataFrame:
 
     found = F.explode(once(locate_columns(F.col("header"), feeds), if_recoverable)).alias("found")
     headers = with_header(archive.taken().where(is_readable()), archive.rows)
-    blocks = sheets.sheet_blocks(archive.rows).select("file_id", "block")
+    blocks = archive.rows.select("file_id", sheets.row_block().alias("block")).distinct()
     displaced = Lookup.of(headers.select(*SHEET, found).join(blocks, "file_id"))
     rows = sheets.skip_header_rows(sheets.join_blocks(archive.rows, displaced), feeds).select(
         *SHEET,

@@ -16,7 +16,7 @@ from sheetfeed.functions.expressions import digest
 from sheetfeed.functions.numbers import parse_number
 from sheetfeed.operators import sheets
 from sheetfeed.operators.files import assign_feeds
-from sheetfeed.operators.headers import label_blocks, promote_header_row
+from sheetfeed.operators.headers import as_records, label_blocks
 from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.ordering import keep_first
 from sheetfeed.operators.partitioning import spread
@@ -29,6 +29,8 @@ from sheetfeed.workspace import materialize
 
 PATH = ["folder", "file_name"]
 VERSION_ORDER = ["modified_at", "file_id"]
+# Some of the versions may fill only one in so many splits of the rows.
+SPLITS_PER_CORE_IF_NARROWED = 4
 
 
 def newest_first() -> list[Column]:
@@ -53,14 +55,20 @@ class Archive:
     rows: DataFrame
     feeds: FeedSet
     _known_blocks: DataFrame | None = None
+    _has_all_versions: bool = True
 
     def with_versions(self, versions: DataFrame) -> "Archive":
         """The archive narrowed to these versions, whose extra columns rows can then carry."""
-        return self._reselected(versions, self.feeds)
+        return self._reselected(versions=versions, _has_all_versions=False)
+
+    def with_attributes(self, attributes: DataFrame, **defaults: object) -> "Archive":
+        """The same versions with more columns, by ``file_id``, which rows can then carry."""
+        versions = self.versions.join(attributes, "file_id", "left")
+        return self._reselected(versions=versions.fillna(defaults))
 
     def with_feeds(self, feeds: FeedSet) -> "Archive":
         """The archive as other feeds see it."""
-        return self._reselected(self.versions, feeds)
+        return self._reselected(feeds=feeds)
 
     def narrowed_to(self, accepted: DataFrame) -> "Archive":
         """Like :meth:`with_versions` for accepted ``(feed, file_id)``, measuring no sheet again."""
@@ -95,7 +103,7 @@ class Archive:
             F.min("sheet_row").alias("sheet_row"), F.max("width").alias("width")
         )
         blocks = sheets.outline_blocks(firsts, width=F.col("width"))
-        return replace(self, _known_blocks=self._only_accepted(blocks))
+        return replace(self, _known_blocks=self._only_accepted(self._stored_versions.rows, blocks))
 
     def taken(self) -> DataFrame:
         """One row per version and ``feed`` that takes it."""
@@ -134,8 +142,8 @@ class Archive:
         rows = archive.keyed_rows(*version_columns)
         if not archive._is_outlined:
             rows = sheets.dedup_keep_first(rows, self.feeds)
-        elif archive._accepted_blocks.is_small:
-            rows = spread(rows, self.rows)
+        else:
+            rows = self._shared_out(rows, archive._accepted_blocks)
         return sheets.clean_rows(rows, self.feeds, choose)
 
     def kept_digests(self, *version_columns: str) -> DataFrame:
@@ -159,13 +167,18 @@ class Archive:
         blocks = sheets.outline_blocks(self._surveyed(header), **measures).drop("is_first_block")
         accepted = blocks.where(sheets.is_wide_enough(self.feeds))
         labelled = label_blocks(self.rows, accepted, self.feeds)
-        rows = spread(self.rows) if labelled.is_small else self.rows
-        return sheets.follow_outline(promote_header_row(rows, labelled, self.feeds))
+        rows = sheets.follow_outline(sheets.join_blocks(self.rows, labelled))
+        return as_records(self._shared_out(rows, labelled))
+
+    def _shared_out(self, rows: DataFrame, blocks: Lookup) -> DataFrame:
+        """Rows that have met their blocks, on all cores, yet never shuffled a second time."""
+        n_splits = 1 if self._has_all_versions else SPLITS_PER_CORE_IF_NARROWED
+        return spread(rows, self.rows, n_splits) if blocks.is_small else rows
 
-    def _reselected(self, versions: DataFrame, feeds: FeedSet) -> "Archive":
+    def _reselected(self, **changes: object) -> "Archive":
         if self._known_blocks is not None:
             raise ValueError("choose versions and feeds before narrowing to sheets or columns")
-        return Archive(versions, self.rows, feeds)
+        return replace(self, **changes)
 
     def _data_rows(self, rows: DataFrame, version_columns: Sequence[str]) -> DataFrame:
         if not self._is_outlined:
@@ -185,16 +198,26 @@ class Archive:
         n_leading = max((spec.column(KEY).position + 1 for spec in self.feeds), default=0)
         return F.slice("cells", 1, n_leading).alias("leading")
 
+    def _widths(self, *extracts: Column) -> DataFrame:
+        return self.rows.select("file_id", "sheet_row", F.size("cells").alias("width"), *extracts)
+
     def _surveyed(self, *extracts: Column) -> DataFrame:
         """The wanted versions' rows without their cells; ``is_listed`` marks the data rows."""
-        narrow = self.rows.select("file_id", "sheet_row", F.size("cells").alias("width"), *extracts)
-        wanted = Lookup.of(self.taken().where(is_readable()).select(*SHEET))
+        narrow = self._widths(*extracts)
+        wanted = self._stored_versions.select(*SHEET)
         # A salted join reads its input twice, and the cells are not to be decoded twice.
         narrow = narrow if wanted.is_small else materialize(narrow)
         is_data = F.col("sheet_row") >= self.feeds.setting(lambda spec: spec.first_data_row)
         by_feed = wanted.join(narrow, ["file_id"], salt_by="sheet_row")
         return by_feed.withColumn("is_listed", is_data)
 
+    def _readable_versions(self) -> DataFrame:
+        return self.taken().where(is_readable()).drop("seen_at", "is_removal", "read_error")
+
+    @cached_property
+    def _stored_versions(self) -> Lookup:
+        return Lookup.of(self._readable_versions())
+
     @cached_property
     def _accepted_blocks(self) -> Lookup:
         return Lookup.of(self._find_accepted_blocks())
@@ -203,13 +226,16 @@ class Archive:
         """One row per block of each accepted sheet. Widths take a pass over the rows."""
         if self._known_blocks is not None:
             return self._known_blocks
-        return self._only_accepted(sheets.sheet_blocks(self.rows))
+        if self._has_all_versions:
+            versions, widths = self._readable_versions(), self._widths()
+        else:
+            versions, widths = self._stored_versions.rows, self._surveyed()
+        return self._only_accepted(versions, sheets.sheet_blocks(widths))
 
-    def _only_accepted(self, blocks: DataFrame) -> DataFrame:
+    def _only_accepted(self, versions: DataFrame, blocks: DataFrame) -> DataFrame:
         """The measured blocks of the accepted sheets, with the attributes of their versions."""
-        readable = self.taken().where(is_readable()).drop("seen_at", "is_removal", "read_error")
         key = [name for name in SHEET if name in blocks.columns]
-        measured = readable.join(blocks.hint("merge"), key, "left")
+        measured = versions.join(blocks.hint("merge"), key, "left")
         measured = measured.fillna({"width": 0, "is_first_block": True})
         return measured.where(sheets.is_wide_enough(self.feeds))
 
