@@ -100,21 +100,20 @@ class Table(PublishedFolder):
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._write(rows, "replace", tag)
 
-    def append(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
-        """Add ``rows``, which must have the table's columns. A tagged append happens only once."""
-        if tag != UNTAGGED and self.has(tag):
-            return
+    def append(self, rows: DataFrame, tag: str = UNTAGGED) -> str:
+        """Add rows of the table's columns, and say where. A tagged append happens only once."""
+        if tag != UNTAGGED and (earlier := self.tagged(tag)):
+            return earlier[0]
         if self._initial is not None and not self.locations():
-            self._write(self._initial.unionByName(rows), "replace", tag)
-        else:
-            self._write(rows, "append", tag)
+            return self._write(self._initial.unionByName(rows), "replace", tag)
+        return self._write(rows, "append", tag)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, tag: str) -> str:
         def write(location: str) -> None:
             rows.write.options(**self.write_options).parquet(location)
             self._written_schemas = {location: rows.schema}
 
-        self.publish(write, mode, tag)
+        return self.publish(write, mode, tag)
 
 
 class PayloadTable(Table):

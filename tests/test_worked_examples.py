@@ -224,7 +224,7 @@ def test_polls_pile_up_unkeyed_rows_and_resume_after_a_crash(
         outcomes = polling.RemoteWatch._outcomes
 
         def crash_in_the_second_poll(watch, requests):
-            if watch.table("polls").exists():
+            if watch.tables["polls"].exists():
                 raise OSError("the application was lost")
             return outcomes(watch, requests)
 
