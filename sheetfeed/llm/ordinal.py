@@ -4,14 +4,17 @@ One score ``s = w · x`` serves all grades: ``P(grade >= g) = sigmoid(s - thresh
 thresholds that rise with the grade. An L1 penalty keeps only the features that earn their place.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from sheetfeed.llm.arrays import Ragged, offsets_of
+from sheetfeed.llm.arrays import Ragged, bounded_slices, offsets_of
 
 # The features with the steepest gradients join the fit a round at a time.
 ROUNDS, FEATURES_PER_ROUND, STEPS_PER_ROUND = 8, 200, 60
+# Passes over all features take this many entries at a time, which bounds their working memory.
+ENTRIES_PER_PART = 2**19
 RIDGE = 0.01
 MIN_THRESHOLD_GAP = 1e-3
 
@@ -24,17 +27,42 @@ class Examples:
     values: np.ndarray
     levels: np.ndarray
 
+    def parts(self) -> Iterator["Examples"]:
+        offsets = self.features.offsets
+        for rows in bounded_slices(self.features.lengths, ENTRIES_PER_PART):
+            values = self.values[offsets[rows.start] : offsets[rows.stop]]
+            yield Examples(self.features[rows], values, self.levels[rows])
+
     def only(self, chosen: np.ndarray, n_features: int) -> "Examples":
         """The same rows with only the chosen features, numbered in that order."""
-        numbers = np.full(n_features, -1)
+        numbers, kept = np.full(n_features, -1, np.int32), []
         numbers[chosen] = np.arange(len(chosen))
-        stays = (numbers >= 0)[self.features.values]
-        offsets = offsets_of(Ragged(stays, self.features.offsets).sums())
-        features = Ragged(numbers[self.features.values[stays]], offsets)
-        return Examples(features, self.values[stays], self.levels)
+        for part in self.parts():
+            renumbered = numbers[part.features.values]
+            stays = renumbered >= 0
+            lengths = Ragged(stays, part.features.offsets).sums()
+            kept.append((renumbered[stays], part.values[stays], lengths))
+        features, values, lengths = map(np.concatenate, zip(*kept, strict=True))
+        return Examples(Ragged(features.astype(np.intp), offsets_of(lengths)), values, self.levels)
+
+    def steepness(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """The size of the gradient of the negative log likelihood by each weight."""
+        gradient = np.zeros(len(weights), np.float32)
+        for part in self.parts():
+            _, by_entry, _ = part._terms(weights, thresholds)
+            np.add.at(gradient, part.features.values, by_entry.astype(np.float32))
+        return np.abs(gradient, out=gradient)
 
     def loss(self, weights: np.ndarray, thresholds: np.ndarray) -> tuple[float, np.ndarray]:
-        """The negative log likelihood, and its gradient by the weights and then the thresholds."""
+        """The negative log likelihood with a ridge, and its gradient by weights and thresholds."""
+        loss, by_entry, by_threshold = self._terms(weights, thresholds)
+        by_weight = np.bincount(self.features.values, by_entry, len(weights)) + RIDGE * weights
+        return loss + RIDGE / 2 * weights @ weights, np.append(by_weight, by_threshold)
+
+    def _terms(
+        self, weights: np.ndarray, thresholds: np.ndarray
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The negative log likelihood, and its gradient's parts by entry and by threshold."""
         score = scores(self.features, self.values, weights)
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         above, below = score - bounds[self.levels], bounds[self.levels + 1] - score
@@ -45,8 +73,7 @@ class Examples:
         pulls = np.repeat(down - up, self.features.lengths) * self.values
         by_bound = np.bincount(self.levels, up + apart, len(bounds))
         by_bound -= np.bincount(self.levels + 1, down + apart, len(bounds))
-        by_weight = np.bincount(self.features.values, pulls, len(weights)) + RIDGE * weights
-        return losses.sum() + RIDGE / 2 * weights @ weights, np.append(by_weight, by_bound[1:-1])
+        return losses.sum(), pulls, by_bound[1:-1]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -62,8 +89,8 @@ def fit(examples: Examples, n_features: int, penalty: float) -> tuple[np.ndarray
     shares_below = np.cumsum(np.bincount(examples.levels))[:-1] / max(len(examples.levels), 1)
     weights, thresholds = np.zeros(n_features), np.log(shares_below / (1 - shares_below))
     for _ in range(ROUNDS if len(thresholds) else 0):
-        steepness = np.abs(examples.loss(weights, thresholds)[1][:n_features]) * (weights == 0)
-        promising = np.flatnonzero(steepness > penalty)
+        steepness = examples.steepness(weights, thresholds)
+        promising = np.flatnonzero((steepness > penalty) & (weights == 0))
         joining = promising[np.argsort(-steepness[promising], kind="stable")[:FEATURES_PER_ROUND]]
         active = np.union1d(np.flatnonzero(weights), joining)
         narrowed = examples.only(active, n_features)

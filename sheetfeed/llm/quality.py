@@ -117,11 +117,8 @@ def train_quality_model(
     distinct = vectors.select("lot", "grade", "vector.*").distinct()
     stored, total = materialize_with(distinct, {"n": F.sum(F.size("features") + 1)})
     is_drawn = F.pmod("lot", F.lit(total["n"] or 1)) < max_entries
-    table = stored.where(is_drawn).toArrow().sort_by("lot")
-
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    values = Ragged.of(table["values"]).values
-    examples = ordinal.Examples(Ragged.of(table["features"]), values, levels)
+    grades, examples = _fetch(stored.where(is_drawn))
+    pa.default_memory_pool().release_unused()
     weights, thresholds = ordinal.fit(examples, 2**hash_bits, penalty)
     used = np.flatnonzero(weights)
     fitted = (array.tolist() for array in (grades, thresholds, used, weights[used]))
@@ -138,6 +135,14 @@ def select_by_quality(
     return docs.where(model.rate("text", min_grade)["tail_probability"] >= min_probability)
 
 
+def _fetch(sample: DataFrame) -> tuple[np.ndarray, ordinal.Examples]:
+    """The grades that occur, and the examples in an order that does not depend on partitions."""
+    table = sample.orderBy("lot").toArrow()
+    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    features, values = (Ragged.of(table[name]) for name in ("features", "values"))
+    return grades, ordinal.Examples(features, values.values, levels)
+
+
 def _vectors(texts: Ragged, hash_bits: int) -> pa.StructArray:
     features, values = hashed_features(texts, hash_bits)
     return struct_of(features=features.to_list(), values=Ragged(values, features.offsets).to_list())
