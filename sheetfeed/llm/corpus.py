@@ -41,7 +41,9 @@ def row_with(joined: DataFrame, **added: Column) -> DataFrame:
     """The columns in ``row`` and the added ones, which replace any of the same name."""
     names = [name for name in joined.schema["row"].dataType.names if name.lower() not in added]
     own = [F.col("row")[name].alias(name) for name in names]
-    return joined.select(*own, *(column.alias(name) for name, column in added.items()))
+    # In a single step, Spark could take a name in an added column for one of the row's own.
+    computed = joined.select("row", *(column.alias(name) for name, column in added.items()))
+    return computed.select(*own, *added)
 
 
 def lookup(frame: DataFrame) -> Lookup:
