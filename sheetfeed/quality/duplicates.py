@@ -28,8 +28,9 @@ def discarded_rows(archive: Archive) -> DataFrame:
     Only the rows of repeated keys are cleaned. They meet their winner in a join and not in a
     window, because a single key, such as the blank one, can hold much of a sheet.
     """
+    archive, keys = archive.measured_with_keys()
     keyed, item = archive.keyed_rows(), [*SHEET, KEY]
-    keys = keyed.groupBy(*item).agg(F.min("sheet_row").alias("kept_row"), F.count("*").alias("n"))
+    keys = keys.groupBy(*item).agg(F.min("sheet_row").alias("kept_row"), F.count("*").alias("n"))
     repeated = Lookup.of(keys.where(F.col("n") > 1).drop("n"))
     contested = repeated.join(keyed, item, salt_by="sheet_row")
     rivals = materialize(clean_rows(contested, archive.feeds))

@@ -95,16 +95,21 @@ class Archive:
         One pass over the keys finds those rows, along with the widths. Full rows are then picked
         where they meet their version's attributes, and can carry their ``row_no``.
         """
-        if self._known_blocks is not None:
-            raise ValueError("deduplicate before narrowing to sheets or columns")
-        surveyed = self._surveyed(self._leading_cells())
-        keyed = sheets.with_item_key(surveyed, self.feeds, "leading")
-        firsts = keyed.groupBy(*sheets.rivalry(self.feeds), "is_listed").agg(
+        firsts = self._skimmed_keys().groupBy(*sheets.rivalry(self.feeds), "is_listed").agg(
             F.min("sheet_row").alias("sheet_row"), F.max("width").alias("width")
         )
         blocks = sheets.outline_blocks(firsts, width=F.col("width"))
         return replace(self, _known_blocks=self._only_accepted(self._stored_versions.rows, blocks))
 
+    def measured_with_keys(self) -> tuple["Archive", DataFrame]:
+        """The archive with its sheets measured, and the data rows' keys, from a single pass.
+
+        The keys are those of all readable versions that the feeds take, even of too narrow ones.
+        """
+        keyed = materialize(self._skimmed_keys())
+        blocks = self._only_accepted(self._stored_versions.rows, sheets.sheet_blocks(keyed))
+        return replace(self, _known_blocks=blocks), keyed.where("is_listed")
+
     def taken(self) -> DataFrame:
         """One row per version and ``feed`` that takes it."""
         return assign_feeds(self.versions, self.feeds)
@@ -164,7 +169,7 @@ class Archive:
         """The data rows of accepted versions with their ``row_no``, each as a ``record`` map."""
         header = F.when(F.col("sheet_row") == LABEL_ROW, F.col("cells")).alias("header")
         measures = {name: F.col(name) for name in ("width", "header")}
-        blocks = sheets.outline_blocks(self._surveyed(header), **measures).drop("is_first_block")
+        blocks = sheets.outline_blocks(self._skimmed(header), **measures).drop("is_first_block")
         accepted = blocks.where(sheets.is_wide_enough(self.feeds))
         labelled = label_blocks(self.rows, accepted, self.feeds)
         rows = sheets.follow_outline(sheets.join_blocks(self.rows, labelled))
@@ -201,7 +206,7 @@ class Archive:
     def _widths(self, *extracts: Column) -> DataFrame:
         return self.rows.select("file_id", "sheet_row", F.size("cells").alias("width"), *extracts)
 
-    def _surveyed(self, *extracts: Column) -> DataFrame:
+    def _skimmed(self, *extracts: Column) -> DataFrame:
         """The wanted versions' rows without their cells; ``is_listed`` marks the data rows."""
         narrow = self._widths(*extracts)
         wanted = self._stored_versions.select(*SHEET)
@@ -211,6 +216,12 @@ class Archive:
         by_feed = wanted.join(narrow, ["file_id"], salt_by="sheet_row")
         return by_feed.withColumn("is_listed", is_data)
 
+    def _skimmed_keys(self) -> DataFrame:
+        if self._known_blocks is not None:
+            raise ValueError("look at the keys before narrowing to sheets or columns")
+        skimmed = self._skimmed(self._leading_cells())
+        return sheets.with_item_key(skimmed, self.feeds, "leading").drop("leading")
+
     def _readable_versions(self) -> DataFrame:
         return self.taken().where(is_readable()).drop("seen_at", "is_removal", "read_error")
 
@@ -229,7 +240,7 @@ class Archive:
         if self._has_all_versions:
             versions, widths = self._readable_versions(), self._widths()
         else:
-            versions, widths = self._stored_versions.rows, self._surveyed()
+            versions, widths = self._stored_versions.rows, self._skimmed()
         return self._only_accepted(versions, sheets.sheet_blocks(widths))
 
     def _only_accepted(self, versions: DataFrame, blocks: DataFrame) -> DataFrame:
