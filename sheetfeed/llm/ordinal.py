@@ -2,6 +2,8 @@
 
 One score ``s = w · x`` serves all grades: ``P(grade >= g) = sigmoid(s - threshold_g)``, with
 thresholds that rise with the grade. An L1 penalty keeps only the features that earn their place.
+It is lighter for a feature that occurs on only one side of a threshold, by its naive Bayes ratio
+(Wang and Manning, ACL 2012), so that a few telling words win over many common ones.
 """
 
 from collections.abc import Iterator
@@ -16,6 +18,8 @@ ROUNDS, FEATURES_PER_ROUND, STEPS_PER_ROUND = 8, 200, 60
 # Passes over all features take this many entries at a time, which bounds their working memory.
 ENTRIES_PER_PART = 2**19
 RIDGE = 0.01
+# Added to a feature's sum on both sides of a threshold, so that one occurrence proves little.
+PRIOR_SUM = 1.0
 MIN_THRESHOLD_GAP = 1e-3
 
 
@@ -45,6 +49,15 @@ class Examples:
         features, values, lengths = map(np.concatenate, zip(*kept, strict=True))
         return Examples(Ragged(features.astype(np.intp), offsets_of(lengths)), values, self.levels)
 
+    def one_sidedness(self, n_features: int) -> np.ndarray:
+        """Half the largest log ratio of each feature's rates below and above a threshold."""
+        largest = np.zeros(n_features, np.float32)
+        for level in range(1, self.levels.max(initial=0) + 1):
+            below, above = (self._scaled_sums(level, side, n_features) for side in (False, True))
+            below /= above
+            np.maximum(largest, np.abs(np.log(below, out=below), out=below), out=largest)
+        return largest / 2
+
     def steepness(self, weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         """The size of the gradient of the negative log likelihood by each weight."""
         gradient = np.zeros(len(weights), np.float32)
@@ -59,6 +72,16 @@ class Examples:
         by_weight = np.bincount(self.features.values, by_entry, len(weights)) + RIDGE * weights
         return loss + RIDGE / 2 * weights @ weights, np.append(by_weight, by_threshold)
 
+    def _scaled_sums(self, level: int, reaches: bool, n_features: int) -> np.ndarray:
+        """Each feature's sum on one side of a level, as if all rows were on that side."""
+        sums = np.full(n_features, PRIOR_SUM, np.float32)
+        share = np.mean((self.levels >= level) == reaches)
+        for part in self.parts():
+            on_side = np.repeat((part.levels >= level) == reaches, part.features.lengths)
+            scaled = (part.values[on_side] / share).astype(np.float32)
+            np.add.at(sums, part.features.values[on_side], scaled)
+        return sums
+
     def _terms(
         self, weights: np.ndarray, thresholds: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -88,18 +111,20 @@ def fit(examples: Examples, n_features: int, penalty: float) -> tuple[np.ndarray
     """The weights, and one threshold for each level but the lowest. Every level must occur."""
     shares_below = np.cumsum(np.bincount(examples.levels))[:-1] / max(len(examples.levels), 1)
     weights, thresholds = np.zeros(n_features), np.log(shares_below / (1 - shares_below))
+    one_sidedness = examples.one_sidedness(n_features)
     for _ in range(ROUNDS if len(thresholds) else 0):
         steepness = examples.steepness(weights, thresholds)
+        steepness *= one_sidedness
         promising = np.flatnonzero((steepness > penalty) & (weights == 0))
         joining = promising[np.argsort(-steepness[promising], kind="stable")[:FEATURES_PER_ROUND]]
         active = np.union1d(np.flatnonzero(weights), joining)
-        narrowed = examples.only(active, n_features)
-        weights[active], thresholds = _descend(narrowed, weights[active], thresholds, penalty)
+        narrowed, penalties = examples.only(active, n_features), penalty / one_sidedness[active]
+        weights[active], thresholds = _descend(narrowed, weights[active], thresholds, penalties)
     return weights, thresholds
 
 
 def _descend(
-    examples: Examples, weights: np.ndarray, thresholds: np.ndarray, penalty: float
+    examples: Examples, weights: np.ndarray, thresholds: np.ndarray, penalties: np.ndarray
 ) -> list[np.ndarray]:
     """Accelerated proximal gradient steps, in which rarer features take longer strides."""
     n = len(weights)
@@ -113,7 +138,7 @@ def _descend(
         stride *= 1.25
         while True:
             moved = ahead - stride * gradient / scale
-            shrinkage = stride * penalty / scale[:n]
+            shrinkage = stride * penalties / scale[:n]
             moved[:n] -= np.clip(moved[:n], -shrinkage, shrinkage)
             moved[n:] = np.maximum.accumulate(moved[n:] - least_rise) + least_rise
             change = moved - ahead

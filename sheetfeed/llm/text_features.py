@@ -1,19 +1,18 @@
 """A text as a sparse vector of hashed features: its words, stems, shapes and repetitiveness."""
 
-from dataclasses import replace
-
 import numpy as np
 
-from sheetfeed.llm.arrays import Ragged, mix, offsets_of, run_offsets
+from sheetfeed.llm.arrays import Ragged, mix, offsets_of, run_offsets, words_at_every_byte
 from sheetfeed.llm.words import Words, lower_case
 
 WORD, STEM, SHAPE, REPETITION = (np.uint64(kind << 56) for kind in range(4))
-# Inflected forms are each too rare to learn, so a word also counts by its first bytes.
-STEM_BYTES = 6
+# Inflected forms are each too rare to learn, so a word also counts by its first bytes. Where
+# a stem ends differs from word to word, and is left to the fit.
+STEM_BYTES = (4, 5, 6, 7)
 # Shares are taken of this many more words than a text has, so that short texts look less extreme.
 PRIOR_WORDS = 20
-# A word's or a shape's feature is fully on once it makes up this share of the text.
-FULL_WORD_SHARE, FULL_SHAPE_SHARE = 1 / 40, 1 / 4
+# A feature is fully on once it makes up this share of the text.
+FULL_SHARES = {WORD: 1 / 40, STEM: 1 / 40, SHAPE: 1 / 4}
 # Repetitiveness is told by which of this many equal steps it reaches.
 REPETITION_STEPS = 10
 REPEATED_RUN_WORDS = 3
@@ -23,12 +22,13 @@ def hashed_features(texts: Ragged, hash_bits: int) -> tuple[Ragged, np.ndarray]:
     """Each text's feature numbers, below ``2**hash_bits``, and their values, from 0 to 1."""
     spelled = Words.alphanumeric(lower_case(texts))
     words = spelled.hashes()
-    stems = replace(spelled, lengths=np.minimum(spelled.lengths, STEM_BYTES)).hashes()
+    shapes = _shapes(Words.between_spaces(texts))
+    stems = (_stems(spelled, n_bytes) for n_bytes in STEM_BYTES)
     step_rows, steps = _repetition_steps(words)
     kinds = [
-        _shares(words, WORD, hash_bits, FULL_WORD_SHARE),
-        _shares(stems, STEM, hash_bits, FULL_WORD_SHARE),
-        _shares(_shapes(Words.between_spaces(texts)), SHAPE, hash_bits, FULL_SHAPE_SHARE),
+        _shares(words, words.lengths, WORD, hash_bits),
+        *(_shares(names, words.lengths, STEM, hash_bits) for names in stems),
+        _shares(shapes, shapes.lengths, SHAPE, hash_bits),
         (step_rows, _numbers(steps, REPETITION, hash_bits), np.ones(len(steps))),
     ]
     rows, features, values = map(np.concatenate, zip(*kinds, strict=True))
@@ -42,14 +42,21 @@ def _numbers(names: np.ndarray, kind: np.uint64, hash_bits: int) -> np.ndarray:
 
 
 def _shares(
-    names: Ragged, kind: np.uint64, hash_bits: int, full_share: float
+    names: Ragged, n_words: np.ndarray, kind: np.uint64, hash_bits: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, their distinct features, and values that grow with their shares of the row."""
     keys = np.sort(names.row_of_values() << hash_bits | _numbers(names.values, kind, hash_bits))
     runs = run_offsets(keys)
     rows, features = np.divmod(keys[runs[:-1]], 2**hash_bits)
-    shares = np.diff(runs) / (names.lengths[rows] + PRIOR_WORDS)
-    return rows, features, np.sqrt(np.minimum(shares / full_share, 1))
+    shares = np.diff(runs) / (n_words[rows] + PRIOR_WORDS)
+    return rows, features, np.sqrt(np.minimum(shares / FULL_SHARES[kind], 1))
+
+
+def _stems(words: Words, n_bytes: int) -> Ragged:
+    """The first ``n_bytes``, up to eight, of each word that has as many."""
+    is_long = words.lengths >= n_bytes
+    eights = words_at_every_byte(words.data)[words.starts[is_long]]
+    return Ragged(eights & np.uint64(256**n_bytes - 1), offsets_of(is_long)[words.offsets])
 
 
 def _shapes(tokens: Words) -> Ragged:

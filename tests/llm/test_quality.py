@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sheetfeed.llm import ordinal, quality, queries
 from sheetfeed.llm.arrays import Ragged
 from sheetfeed.llm.quality import CLEAN, JUNK, TOXIC, QualityModel, train_quality_model
+from sheetfeed.llm.text_features import hashed_features
 from sheetfeed.sources.tables import read_table
-from tests.llm.support import docs_of, odd_rows, prose
+from tests.llm.support import docs_of, odd_rows, prose, texts_of
 from tests.support.tables import assert_same_rows, frame
 
 RATINGS = "doc_id bigint, grade int"
@@ -26,6 +28,31 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.15)
 
 
+def test_a_feature_on_one_side_of_a_threshold_is_penalised_least():
+    # Feature 0 is in every row, 1 in the lowest level, 2 in a single row and 3 in none.
+    rows = [[0, 1]] * 10 + [[0]] * 19 + [[0, 2]]
+    features = Ragged.of(pa.array(rows))
+    examples = ordinal.Examples(features, np.ones(len(features.values)), np.arange(30) // 10)
+    everywhere, telling, rare, absent = examples.one_sidedness(4)
+    assert telling == pytest.approx(np.log(31) / 2) and rare == pytest.approx(np.log(4) / 2)
+    assert everywhere == absent == 0
+
+
+@pytest.mark.parametrize("stem", ["gorb", "gorbl", "górbl", "gorblax"])
+def test_unseen_forms_of_a_stem_of_any_length_are_recognised(stem):
+    def text(n):
+        # Harmless words share all of the stem but its last letter, and no ending comes twice.
+        start = stem if n % 2 else f"{stem[:-1]}q"
+        return f"{prose(60, n, 50)} {start}{chr(0x4E00 + n) if n < 100 else n}"
+
+    learnt, unseen = (
+        hashed_features(texts_of(*map(text, range(first, first + 100))), 20) for first in (0, 100)
+    )
+    levels = 1 - np.arange(100) % 2
+    weights, (threshold,) = ordinal.fit(ordinal.Examples(*learnt, levels), 2**20, quality.PENALTY)
+    assert np.array_equal(ordinal.scores(*unseen, weights) > threshold, levels)
+
+
 def test_grades_follow_from_the_flags(spark):
     grades = {(1, 0): CLEAN, (1, 1): TOXIC, (0, 1): JUNK, (0, None): JUNK, (1, None): None}
     rows = [(n, *flags) for n, flags in enumerate(grades)]
