@@ -7,6 +7,10 @@
 3. In each tile, signatures are compared a few hashes at a time, and a pair is dropped as soon as it
    is too unlikely to reach the threshold.
 4. Shingles are fetched only for the sets that are left, whose pairs are then verified exactly.
+
+Where only the classes are wanted, a large group of near copies is first connected along a ring of
+its cells, and the other tiles within it are skipped. Its cost then grows with its size, and not
+with the square of it.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfeed.llm.arrays import Ragged, run_offsets
@@ -32,11 +36,14 @@ from sheetfeed.workspace import materialize
 
 # A cell has about this many sets and shingles at most.
 CELL_SETS, CELL_SHINGLES = 512, 2**19
+# Up to this many cells of similar sets, comparing all costs less than connecting them beforehand.
+MAX_UNCONNECTED_CELLS = 8
 # Entries of the matrix of sets by shingles that is multiplied at once.
 MATRIX_ENTRIES = 2**22
 
 TILE = ["cell", "other_cell"]
 CANDIDATE_SCHEMA = "cell bigint, other_cell bigint, set_ids array<bigint>, partners array<binary>"
+LINK_SCHEMA = "src bigint, dst bigint, n_links bigint"
 
 
 @dataclass(frozen=True)
@@ -59,13 +66,25 @@ def near_duplicate_classes(
     even if its id is null or repeated. Null and wordless texts are copies of each other.
     """
     with releasing_shuffles(docs.sparkSession):
-        return _classes(docs, similarity, cell_sets).drop(*KEY, "is_first")
+        sketches = _sketches(docs, similarity)
+        sets = _distinct_sets(sketches)
+        members = _cells(_followers(sets), cell_sets)
+        links = _links(docs, members, _tiles(members), similarity)
+        return _classes(sketches, sets, links).drop(*KEY, "is_first")
+
 
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """Exactly one row of each class: that with the smallest ``doc_id``, then by a hash.
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class: that with the smallest ``doc_id``, then by a hash."""
+    The classes are those of :func:`near_duplicate_classes`, with the same rules for odd rows.
+    """
     with releasing_shuffles(docs.sparkSession):
-        classes = _classes(docs, similarity, CELL_SETS).where("class_size > 1")
+        sketches = _sketches(docs, similarity)
+        sets = _distinct_sets(sketches)
+        links = _spanning_links(docs, sets, similarity, cell_sets)
+        classes = _classes(sketches, sets, links).where("class_size > 1")
         rows = classes.groupBy(*KEY, "is_first").count().where("NOT is_first OR count > 1")
         doomed = lookup(rows.drop("count"))
         repeated_firsts = lookup(doomed.rows.where("is_first").select(*KEY))
@@ -91,18 +110,13 @@ def similar_pairs(
 
     schema = "doc_id_a bigint, doc_id_b bigint, similarity double"
     with releasing_shuffles(docs.sparkSession):
-        sets = _distinct_sets(_sketches(docs, similarity))
-        candidates = _candidates(docs, sets, similarity, cell_sets)
+        members = _cells(_followers(_distinct_sets(_sketches(docs, similarity))), cell_sets)
+        candidates = _candidates(docs, members, _tiles(members), similarity)
     return candidates.mapInArrow(partial(_verify, similarity=similarity, report=pairs), schema)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, cell_sets: int) -> DataFrame:
-    sketches = _sketches(docs, similarity)
-    sets = _distinct_sets(sketches)
-    verify = partial(_verify, similarity=similarity, report=_link_summary)
-    candidates = _candidates(docs, sets, similarity, cell_sets)
-    links = materialize(candidates.mapInArrow(verify, "src bigint, dst bigint, n_links bigint"))
-
+def _classes(sketches: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each sketched row's class, the links that were counted for it, and whether it comes first."""
     leaders = connected_components(links.select("src", "dst")).rows.toDF("set_id", "leader")
     counts = links.groupBy(F.col("src").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     led = lookup(counts.join(leaders.hint("merge"), "set_id"))
@@ -145,22 +159,28 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _cells(sets: DataFrame, cell_sets: int) -> Lookup:
-    """The sets that share a band, each with its ``cell``.
-
-    A set follows the first set that it shares a band with, so that similar sets land together.
-    """
+def _followers(sets: DataFrame) -> DataFrame:
+    """The sets that share a band, each with the first set that it shares one with as ``leader``."""
     entries = sets.select("set_id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
     met = lookup(buckets.where("n > 1").drop("n")).join(entries, ["band"], salt_by="set_id")
     leaders = lookup(met.groupBy("set_id").agg(F.min("leader").alias("leader")))
-    followers = sets.join(leaders.hinted, "set_id")
-    n_cells = F.ceil(F.greatest(F.count("*") / cell_sets, F.sum("n_shingles") / CELL_SHINGLES))
-    crowds = lookup(followers.groupBy("leader").agg(n_cells.alias("n_cells")).where("n_cells > 1"))
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("n_cells", F.lit(1)))
-    placed = crowds.join(followers, ["leader"], "left", salt_by="set_id")
     columns = ["set_id", "first.key_id", "first.key_hash", "n_copies", "n_shingles", "signature"]
-    return lookup(placed.select(F.xxhash64("leader", part).alias("cell"), *columns, "bands"))
+    return sets.join(leaders.hinted, "set_id").select("leader", "digest", *columns, "bands")
+
+
+def _cells(followers: DataFrame, cell_sets: int) -> DataFrame:
+    """Add each set's ``cell``, which is one ``part`` of the ``n_cells`` that follow its leader."""
+    crowds = lookup(followers.groupBy("leader").agg(_n_cells(cell_sets)).where("n_cells > 1"))
+    placed = crowds.join(followers, ["leader"], "left", salt_by="set_id").fillna({"n_cells": 1})
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("digest"), "n_cells"))
+    return materialize(placed.withColumn("cell", F.xxhash64("leader", "part")))
+
+
+def _n_cells(cell_sets: int) -> Column:
+    """An aggregate: how many cells a group of sets needs."""
+    loads = F.count("*") / cell_sets, F.sum("n_shingles") / CELL_SHINGLES
+    return F.ceil(F.greatest(*loads)).alias("n_cells")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -171,22 +191,72 @@ def _tiles(members: DataFrame) -> DataFrame:
     return materialize(pairs.union(members.select("cell", "cell")).distinct())
 
 
-def _candidates(
+def _spanning_links(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, cell_sets: int
+) -> DataFrame:
+    """Enough links to connect every class: all but some of those within a *core*.
+
+    A core is a large group of sets that verified links between neighbouring cells have connected.
+    """
+    members = _cells(_followers(sets), cell_sets)
+    crowded = members.where(F.col("n_cells") > MAX_UNCONNECTED_CELLS)
+    if crowded.isEmpty():
+        return _links(docs, members, _tiles(members), similarity)
+    next_cell = F.xxhash64("leader", (F.col("part") + 1) % F.col("n_cells"))
+    ring = crowded.select("cell", F.explode(F.array("cell", next_cell)).alias("other_cell"))
+    along_ring = _links(docs, crowded, materialize(ring.distinct()), similarity)
+
+    in_cores = members.join(_cores(crowded, along_ring, cell_sets).hinted, "set_id", "left")
+    regrouped = in_cores.withColumn("leader", F.coalesce("core", "leader")).drop("n_cells")
+    members = _cells(regrouped, cell_sets)
+    return along_ring.union(_links(docs, members, _tiles_beyond_cores(members), similarity))
+
+
+def _cores(members: DataFrame, links: DataFrame, cell_sets: int) -> Lookup:
+    """``(set_id, core)`` of the connected groups that outgrow a cell. Their ids are negative."""
+    groups = connected_components(links.select("src", "dst")).rows.toDF("set_id", "core")
+    sizes = members.select("set_id", "n_shingles")
+    grouped = materialize(sizes.join(groups.hint("merge"), "set_id"))
+    large = grouped.groupBy("core").agg(_n_cells(cell_sets)).where("n_cells > 1")
+    inside = lookup(large).join(grouped, ["core"], "semi", salt_by="set_id")
+    return lookup(inside.select("set_id", F.bitwise_not("core").alias("core")))
+
+
+def _tiles_beyond_cores(members: DataFrame) -> DataFrame:
+    """Like :func:`_tiles`, but a core never meets itself, and meets others with all its cells."""
+    tiles = _tiles(members.withColumn("cell", F.coalesce("core", "cell")))
+    cores = lookup(members.where(F.col("core").isNotNull()).select("core", "cell").distinct())
+    for side, other_side in (TILE, reversed(TILE)):
+        inner_cells = cores.select(**{side: "core"}, inner_cell="cell")
+        tiles = inner_cells.join(tiles, [side], "left", salt_by=other_side)
+        tiles = tiles.where("inner_cell IS NULL OR cell != other_cell")
+        tiles = materialize(tiles.withColumn(side, F.coalesce("inner_cell", side)).select(*TILE))
+    return tiles
+
+
+def _links(
+    docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity
+) -> DataFrame:
+    verify = partial(_verify, similarity=similarity, report=_link_summary)
+    candidates = _candidates(docs, members, tiles, similarity)
+    return materialize(candidates.mapInArrow(verify, LINK_SCHEMA))
+
+
+def _candidates(
+    docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The sets of each tile that are left after pruning, in order and with their shingles."""
-    members = _cells(sets, cell_sets)
     listed = F.sort_array(F.collect_list(F.struct("set_id", "n_shingles", "signature")))
-    cells = lookup(members.rows.groupBy("cell").agg(listed.alias("sets")))
+    cells = lookup(members.groupBy("cell").agg(listed.alias("sets")))
     other_cells = cells.select(other_cell="cell", other_sets="sets")
-    tiles = cells.join(spread(_tiles(members.rows)), ["cell"], salt_by="other_cell")
+    tiles = cells.join(spread(tiles), ["cell"], salt_by="other_cell")
     tiles = other_cells.join(tiles, ["other_cell"], salt_by="cell")
     prune_tiles = partial(_prune, similarity=similarity, fewest=similarity.fewest_matches())
     pruned = tiles.mapInArrow(prune_tiles, CANDIDATE_SCHEMA)
     slots = pruned.select(*TILE, F.posexplode(F.arrays_zip("set_ids", "partners")))
     slots = materialize(slots.select(*TILE, "pos", "col.*").withColumnRenamed("set_ids", "set_id"))
 
-    wanted = members.rows.join(slots.select("set_id").distinct().hint("merge"), "set_id")
+    wanted = members.join(slots.select("set_id").distinct().hint("merge"), "set_id")
     texts = join_by_key(docs, lookup(wanted.select(*KEY, "set_id", "n_copies")), "inner")
     shingles = ragged_udf(lambda batch: similarity.shingles(batch).to_binary(), "binary")
     shingled = texts.select(

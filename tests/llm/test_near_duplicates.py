@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfeed.llm import queries
+from sheetfeed.llm import near_duplicates, queries
 from sheetfeed.llm.minhash import Similarity, prune
 from sheetfeed.llm.near_duplicates import (
     drop_near_duplicates,
@@ -84,6 +84,34 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_same_rows(drop_near_duplicates(docs), [(*row, 1, "own") for row in expected])
 
 
+def test_large_groups_are_connected_without_comparing_all_their_cells(spark, monkeypatch):
+    def near_copies(base, n):
+        return [[*base[: i % 200], f"edit{i}", *base[i % 200 + 1 :]] for i in range(n)]
+
+    # One text bridges the first two groups. The third shares bands with them, but no link.
+    long = words(400, "long")
+    groups = [text for start in (0, 30, 70) for text in near_copies(long[start:][:200], 200)]
+    stragglers = [long[start:][:200] for start in (15, 88, 106, 150)]
+    rows = [(-n, " ".join(text)) for n, text in enumerate([*groups, *stragglers])]
+    n_tiles, find_links = [], near_duplicates._links
+
+    def count_tiles(docs, members, tiles, similarity):
+        n_tiles.append(tiles.count())
+        return find_links(docs, members, tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", count_tiles)
+    kept = drop_near_duplicates(docs_of(spark, rows), cell_sets=16).select("doc_id")
+    firsts = {class_id for _, class_id, _, _ in plain_classes(rows)}
+    assert_same_rows(kept, zip(firsts))
+    assert len(firsts) == 3 and len(n_tiles) == 2
+
+    n_tiles.clear()
+    one_group = [(n, " ".join(text)) for n, text in enumerate(near_copies(long[:200], 1600))]
+    assert_same_rows(drop_near_duplicates(docs_of(spark, one_group), cell_sets=16), one_group[:1])
+    # A hundred cells have 5,050 tiles.
+    assert sum(n_tiles) <= 200
+
+
 def test_the_documents(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(data_dir, "documents")]
     assert_same_rows(queries.near_duplicate_links(spark, data_dir), plain_classes(rows))
