@@ -8,7 +8,8 @@ from sheetfeed.functions.numbers import parse_number
 from sheetfeed.functions.text import strip_to_null
 from sheetfeed.operators.audit import count_repeats
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.sheets import SHEET, clean_rows, where_key
+from sheetfeed.operators.ordering import keep_first
+from sheetfeed.operators.sheets import SHEET, clean_rows, where_key, with_item_key
 from sheetfeed.plans.spec import KEY
 from sheetfeed.sinks.target import RECORD_COLUMNS, has_positive_key, purge_where
 from sheetfeed.sources.archive import VERSION_ORDER, Archive, read_archive
@@ -29,17 +30,15 @@ def discarded_rows(archive: Archive) -> DataFrame:
     window, because a single key, such as the blank one, can hold much of a sheet.
     """
     archive, keys = archive.measured_with_keys()
-    keyed, item = archive.keyed_rows(), [*SHEET, KEY]
-    keys = keys.groupBy(*item).agg(F.min("sheet_row").alias("kept_row"), F.count("*").alias("n"))
-    repeated = Lookup.of(keys.where(F.col("n") > 1).drop("n"))
-    contested = repeated.join(keyed, item, salt_by="sheet_row")
-    rivals = materialize(clean_rows(contested, archive.feeds))
-    is_kept = F.col("sheet_row") == F.col("kept_row")
-    winners = Lookup.of(rivals.where(is_kept).select(*item, F.col("item_values").alias("kept")))
-    differing = F.filter("item_values", lambda value, i: value != F.get("kept", i))
-    return winners.join(rivals.where(~is_kept), item, salt_by="sheet_row").select(
-        *SHEET, "sheet_row", KEY, "kept_row", F.size(differing).alias("n_differing")
-    )
+    feeds, item = archive.feeds, [*SHEET, KEY]
+    repeated = Lookup.of(keys.groupBy(*item).count().where("count > 1").select(*item))
+    contested = archive.rows_at(repeated.join(keys, item, "semi", salt_by="sheet_row"))
+    rivals = materialize(clean_rows(with_item_key(contested, feeds), feeds))
+    firsts = Lookup.of(keep_first(rivals, item, ["sheet_row"]))
+    winners = firsts.select(*item, kept_row="sheet_row", kept="item_values")
+    losers = winners.join(rivals, item, salt_by="sheet_row").where("sheet_row > kept_row")
+    n_differing = F.size(F.filter("item_values", lambda value, i: value != F.get("kept", i)))
+    return losers.select(*SHEET, "sheet_row", KEY, "kept_row", n_differing.alias("n_differing"))
 
 
 def key_conflicts(archive: Archive) -> DataFrame:

@@ -134,6 +134,17 @@ class Archive:
         """``(feed, file_id, sheet_row, cells)`` of accepted versions, plus the named columns."""
         return self._data_rows(self.rows, version_columns)
 
+    def rows_at(self, places: DataFrame) -> DataFrame:
+        """The rows of accepted versions that ``(feed, file_id, sheet_row)`` name.
+
+        Places are listed per block, so one join picks the rows, and no key of it is frequent.
+        """
+        listed = places.groupBy(*SHEET, sheets.row_block().alias("block"))
+        listed = listed.agg(F.collect_set("sheet_row").alias("wanted"))
+        accepted = self._accepted_blocks.select(*sheets.BLOCK).hinted
+        rows = sheets.join_blocks(self.rows, Lookup.of(listed.join(accepted, sheets.BLOCK, "semi")))
+        return rows.where(F.array_contains("wanted", F.col("sheet_row"))).drop("wanted")
+
     def keyed_rows(self, *version_columns: str) -> DataFrame:
         """The data rows with their item key, ``mdm_sort``."""
         data_rows = self._data_rows(self.rows.select("*", self._leading_cells()), version_columns)

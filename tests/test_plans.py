@@ -16,7 +16,7 @@ from sheetfeed.operators.ordering import with_even_blocks
 from sheetfeed.operators.pairs import join_in_tiles
 from sheetfeed.operators.payloads import import_payloads, json_batches
 from sheetfeed.operators.sheets import ROWS_PER_BLOCK, join_blocks, kept_records, renumber_rows
-from sheetfeed.quality.duplicates import key_conflicts, repeats_per_sheet
+from sheetfeed.quality.duplicates import discarded_rows, key_conflicts, repeats_per_sheet
 from sheetfeed.quality.files import match_feed_files, unclaimed_files
 from sheetfeed.sources.archive import Archive, read_archive
 from tests.support.specs import FEEDS
@@ -74,8 +74,9 @@ def test_keep_first_drops_repeats_before_its_only_shuffle(spark, awkward_dir, pl
         ("north", Archive.kept_records),
         ("north", lambda archive: import_payloads(archive.kept_records("row_no"), archive.feeds)),
         ("west", lambda archive: json_batches(archive.labelled_records())),
+        ("north", discarded_rows),
     ],
-    ids=["records", "imports", "batches"],
+    ids=["records", "imports", "batches", "discarded"],
 )
 def test_cells_are_read_twice_and_shuffled_once(
     spark, awkward_dir, no_broadcasts, plan_of, monkeypatch, feed, job
