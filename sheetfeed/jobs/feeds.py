@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfeed.jobs.remote import send_intake
-from sheetfeed.jobs.staging import Files, stage_workbooks
+from sheetfeed.jobs.staging import Files, as_file_table, stage_workbooks
 from sheetfeed.operators.columns import item_values
 from sheetfeed.operators.lookups import Lookup
 from sheetfeed.operators.payloads import Envelope, json_batches
@@ -67,8 +67,17 @@ def run_feed(
     ``allow_empty`` is set. An ``append`` feed adds the workbooks that the target lacks. With
     ``send``, a header-driven feed also uploads its records, each workbook once. With
     ``envelope`` as well, a positional feed also loads its table in the hosted service.
+
+    An ``append`` feed does not open, stage or count a workbook again once it is loaded and
+    uploaded. Only one that sends imports does, since those are resumed by their receipts.
     """
     feeds = FeedSet([spec])
+    files = as_file_table(target.spark, files, feeds)
+    uploads = bool(send) and not spec.is_positional
+    imports = bool(send and envelope) and spec.is_positional
+    uploaded = Table(target.spark, f"{out_dir}/uploaded")
+    if spec.load_mode == "append" and not imports:
+        files = _unfinished(files, spec, target, uploaded if uploads else None)
     intake, counts = stage_workbooks(target.spark, files, feeds, out_dir)
     sheet_rows = intake.data_rows() if spec.is_positional else intake.labelled_records()
 
@@ -88,10 +97,10 @@ def run_feed(
     if n_target is None:
         n_target = target.read().count() if target.exists() else 0
 
-    if send and not spec.is_positional:
-        n_stopped = _upload_new(intake, send, out_dir, pause)
+    if uploads:
+        n_stopped = _upload_new(intake, send, uploaded, out_dir, pause)
         error = f"the upload of {n_stopped} workbooks stopped early" if n_stopped else None
-    elif send and envelope:
+    elif imports:
         requests = send_intake(intake, send, out_dir, envelope, pause=pause)
         n_refused = requests.where("sent AND NOT accepted").count()
         error = f"the hosted service refused {n_refused} requests" if n_refused else None
@@ -208,10 +217,21 @@ def _hosted_target(spark: SparkSession, data_dir: str, spec: FeedSpec, path: str
     return Table(spark, path, initial=targets.hosted_rows(own_columns, FeedSet([spec])))
 
 
-def _upload_new(intake: Intake, send: Sender, out_dir: str, pause: float) -> int:
+def _unfinished(
+    files: DataFrame, spec: FeedSpec, target: Table, uploaded: Table | None
+) -> DataFrame:
+    """The files that the target lacks, or that are missing from a table of ``uploaded`` ones."""
+    if not target.exists() or (uploaded and not uploaded.exists()):
+        return files
+    finished = targets.loaded_files(target).where(F.col("feed") == spec.name)
+    if uploaded:
+        finished = finished.join(uploaded.read().hint("merge"), SHEET, "semi")
+    return files.join(Lookup.of(finished.select("file_id")).hinted, "file_id", "anti")
+
+
+def _upload_new(intake: Intake, send: Sender, uploaded: Table, out_dir: str, pause: float) -> int:
     """Upload the workbooks that never went through whole; return how many stopped early."""
     records = intake.numbered_records()
-    uploaded = Table(records.sparkSession, f"{out_dir}/uploaded")
     if uploaded.exists():
         records = Lookup.of(uploaded.read()).join(records, SHEET, "anti", salt_by="sheet_row")
     receipts = _upload(records, send, out_dir, pause)

@@ -15,6 +15,11 @@ from sheetfeed.workspace import observe
 Files = str | DataFrame
 
 
+def as_file_table(spark: SparkSession, files: Files, feeds: FeedSet) -> DataFrame:
+    """The files as a table. A folder's files are opened only if their ``content`` is used."""
+    return scan_folder(spark, files, feeds) if isinstance(files, str) else files
+
+
 def stage_workbooks(
     spark: SparkSession, files: Files, feeds: FeedSet, out_dir: str
 ) -> tuple[Intake, dict[str, int]]:
@@ -23,7 +28,7 @@ def stage_workbooks(
     ``out_dir/staging`` gets a CSV per good workbook and their manifest. ``out_dir/files`` gets each
     workbook's status, the reason if it is bad, and its rows read, removed and kept.
     """
-    intake = Intake(scan_folder(spark, files, feeds) if isinstance(files, str) else files, feeds)
+    intake = Intake(as_file_table(spark, files, feeds), feeds)
     _, totals = side_by_side(
         spark,
         lambda: write_staging_csv(intake, f"{out_dir}/staging"),

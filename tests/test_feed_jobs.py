@@ -227,6 +227,24 @@ def test_a_touched_or_edited_file_is_neither_appended_nor_sent_again(spark, land
     assert cycle() == (2, None, "sent ")
 
 
+def test_an_append_feed_opens_a_workbook_only_until_it_is_loaded_and_uploaded(
+    spark, landing, tmp_path, monkeypatch
+):
+    def cycle(status):
+        target, out = Table(spark, f"{tmp_path}/target"), f"{tmp_path}/out"
+        run = jobs.run_feed(str(landing), WEST, target, out, send=lambda _: (status, None), pause=0)
+        return run.n_files, run.n_target, run.error is None
+
+    assert cycle(503) == (1, 2, False)
+    assert cycle(200) == (1, 2, True)
+
+    def fail_on_opening(_files, path, _offset):
+        return F.raise_error(path).cast("binary")
+
+    monkeypatch.setattr("sheetfeed.sources.folder.read_bytes", fail_on_opening)
+    assert cycle(503) == (0, 2, True)
+
+
 def test_a_long_sheet_with_values_in_the_last_column_loads(spark, tmp_path):
     stray = cell_record(6, 16_383, wide("stray"))
     rows = (row_record(n) + cell_record(6, 0, wide(str(n))) + stray for n in range(100_000))
