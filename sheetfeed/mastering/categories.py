@@ -6,7 +6,11 @@ order in which Spark adds them up.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ SMOOTHING = 0.3
 STEM_LENGTH = 4
 HOLDOUT_EVERY = 5
 LOG_SCALE = 10**9
+# A tile is a group of texts with about so many terms in all, and a band of so many categories.
+TILE = ["group", "band"]
+TERMS_PER_GROUP, CATEGORIES_PER_BAND = 2**20, 2048
 
 
 @dataclass(frozen=True)
@@ -106,21 +113,69 @@ def predict_product_category(
 def _likeliest(texts: DataFrame, model: CategoryModel) -> DataFrame:
     """``(id, predicted_category)`` for the texts that have a known term.
 
-    Every known term costs a category the same, except that those it has seen give some of it back.
+    Nearly every category has seen the common words, so there are about as many scores as texts
+    times categories. They are worked out tile by tile, and only a text's best one leaves the task.
     """
-    gain = _scaled_log(1 + F.col("n") / SMOOTHING).alias("gain")
+    n_terms = texts.agg(F.sum(F.size("terms"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(ceil(n_terms / TERMS_PER_GROUP), cores)
+    n_bands = max(ceil(model.categories.count() / CATEGORIES_PER_BAND), 1)
+    each_band = F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))).alias("band")
+
+    grouped = texts.select("id", "terms", F.pmod(F.hash("id"), F.lit(n_groups)).alias("group"))
     vocabulary = Lookup.of(model.terms.select("term").distinct())
-    terms = texts.select("id", F.explode("terms").alias("term"))
-    known = vocabulary.join(terms, ["term"], "semi", salt_by="id").groupBy("id").count()
-    matches = Lookup.of(model.terms.select("term", "category", gain))
-    gains = matches.join(terms, ["term"], salt_by="id").groupBy("id", "category")
-    gains = materialize(gains.agg(F.sum("gain").alias("gain")))
-
-    cost = _scaled_log(F.col("n_terms") / SMOOTHING + vocabulary.rows.count())
-    log_odds = _scaled_log(F.col("n_rows")) + F.col("gain") - F.col("count") * cost
-    rivals = Lookup.of(model.categories).join(gains, ["category"], salt_by="id")
-    winner = F.min(F.struct(-log_odds, "category"))["category"].alias("predicted_category")
-    return rivals.join(known.hint("merge"), "id").groupBy("id").agg(winner)
+    used = grouped.select("group", F.explode("terms").alias("term")).distinct()
+    known = materialize(used.join(vocabulary.hinted, "term"))
+    categories = model.categories.select(
+        "category",
+        F.pmod(F.hash("category"), F.lit(n_bands)).alias("band"),
+        _scaled_log(F.col("n_rows")).alias("prior"),
+        _scaled_log(F.col("n_terms") / SMOOTHING + vocabulary.rows.count()).alias("cost"),
+    )
+    gains = model.terms.withColumn("gain", _scaled_log(1 + F.col("n") / SMOOTHING)).drop("n")
+    weights = Lookup.of(categories).join(gains, ["category"], salt_by="term")
+    seen = known.join(weights.hint("merge"), "term")
+    needed = seen.unionByName(known.select("*", each_band), allowMissingColumns=True)
+
+    text_tiles, weight_tiles = (
+        side.repartition(n_groups * n_bands, *TILE).groupBy(*TILE)
+        for side in (grouped.select("*", each_band), needed)
+    )
+    best = text_tiles.cogroup(weight_tiles).applyInArrow(
+        _best_in_tile, "id bigint, log_odds bigint, category string"
+    )
+    winner = F.min(F.struct(-F.col("log_odds"), "category"))["category"]
+    return best.groupBy("id").agg(winner.alias("predicted_category"))
+
+
+def _best_in_tile(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """Each text's likeliest category among those that have seen a term of it; ties go by name.
+
+    Every known term costs a category the same, except that those it has seen give some of it back.
+    The rows of ``weights`` without a category list the terms that are known, in whatever band.
+    """
+    vocabulary = weights["term"].filter(weights["category"].is_null())
+    seen = weights.drop_null().sort_by("category")
+    seen_terms = pc.index_in(seen["term"], vocabulary).to_numpy()
+    gains, priors, costs = (seen[name].to_numpy() for name in ("gain", "prior", "cost"))
+    ends = np.cumsum(pc.value_counts(seen["category"]).field("counts").to_numpy())
+
+    places = pc.index_in(pc.list_flatten(texts["terms"]), vocabulary)
+    owners = pc.list_parent_indices(texts["terms"]).filter(places.is_valid()).to_numpy()
+    terms = places.drop_null().to_numpy().astype(np.intp)
+    rows, starts, n_known = np.unique(owners, return_index=True, return_counts=True)
+
+    best, winners = np.full(len(rows), np.iinfo(np.int64).min), np.full(len(rows), -1)
+    for first, end in zip([0, *ends], ends):
+        gain_of_term = np.zeros(len(vocabulary), np.int64)
+        gain_of_term[seen_terms[first:end]] = gains[first:end]
+        gain = np.add.reduceat(gain_of_term[terms], starts)
+        log_odds = priors[first] + gain - n_known * costs[first]
+        is_better = (gain > 0) & (log_odds > best)
+        best[is_better], winners[is_better] = log_odds[is_better], first
+    found = winners >= 0
+    ids, names = texts["id"].take(rows[found]), seen["category"].take(winners[found])
+    return pa.table({"id": ids, "log_odds": best[found], "category": names})
 
 
 def _scaled_log(value: Column) -> Column:
