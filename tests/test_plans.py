@@ -10,7 +10,7 @@ from sheetfeed.history import overlaps
 from sheetfeed.history.catalog import month_end_sizes
 from sheetfeed.history.prices import value_periods
 from sheetfeed.history.versions import version_changes
-from sheetfeed.operators import graph, similarity
+from sheetfeed.operators import graph, sheets, similarity
 from sheetfeed.operators.lookups import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
 from sheetfeed.operators.ordering import with_even_blocks
 from sheetfeed.operators.pairs import join_in_tiles
@@ -181,3 +181,21 @@ def test_one_very_long_sheet_is_spread_over_the_tasks(spark, sixteen_tasks):
     archive = Archive(frame(spark, "sheet_files", [version]), rows, FEEDS.positional)
     for result in (archive.data_rows(), archive.kept_records(), renumber_rows(archive.data_rows())):
         assert largest_share(result) < 0.2
+
+
+def test_a_preview_sorts_only_the_cells_that_it_shows(spark, monkeypatch):
+    n_sorted, first_rows = [], sheets.first_rows
+
+    def count_and_sort(rows, *arguments):
+        if "cells" in rows.columns:
+            n_sorted.append(rows.count())
+        return first_rows(rows, *arguments)
+
+    monkeypatch.setattr(sheets, "first_rows", count_and_sort)
+    places = {1: range(500, 2, -1), 2: range(3, 90_000, 5000), 3: [7]}
+    rows = [("north", file_id, n, [str(n)]) for file_id in places for n in places[file_id]]
+    schema = "feed string, file_id bigint, sheet_row bigint, cells array<string>"
+    heads = sheets.preview_head(frame(spark, schema, rows), FEEDS.only("north"))
+    expected = [(f, *row) for f in places for row in enumerate(sorted(places[f])[:5])]
+    assert_same_rows(heads.select("file_id", "row_no", "sheet_row"), expected)
+    assert sum(n_sorted) == len(expected)
