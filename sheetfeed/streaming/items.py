@@ -15,7 +15,8 @@ from sheetfeed.operators import sheets
 from sheetfeed.operators.columns import item_values, to_named_columns
 from sheetfeed.operators.files import assign_feeds, taken_by_any
 from sheetfeed.operators.lookups import Lookup
-from sheetfeed.operators.ordering import keep_first
+from sheetfeed.operators.ordering import keep_first, split_off_repeats
+from sheetfeed.operators.partitioning import spread
 from sheetfeed.operators.sheets import SHEET
 from sheetfeed.plans.spec import KEY, FeedSet
 from sheetfeed.sinks.table import Table
@@ -149,7 +150,8 @@ def start_keep_first(
         by_feed = taken.join(due, ["file_id"], salt_by="sheet_row")
         data_rows = sheets.skip_header_rows(by_feed, feeds)
         keyed = sheets.with_item_key(data_rows, feeds).withColumn("n_rows", F.lit(1))
-        kept.add(to_named_columns(sheets.clean_rows(_first_with_count(keyed), feeds), feeds), tag)
+        firsts = _first_with_count(keyed, arrived)
+        kept.add(to_named_columns(sheets.clean_rows(firsts, feeds), feeds), tag)
 
     return start(rows, update, out_dir, poll_seconds)
 
@@ -215,12 +217,17 @@ def _newest_per_key(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["feed", KEY], [*newest_first(), "sheet_row"])
 
 
-def _first_with_count(rows: DataFrame) -> DataFrame:
-    """Per sheet and key, the row with the lowest ``sheet_row`` and the sum of ``n_rows``."""
+def _first_with_count(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Per sheet and key, the row with the lowest ``sheet_row`` and the sum of ``n_rows``.
+
+    Most keys come once, and their rows stay in place, unless ``scan`` has too few splits.
+    """
     key = [*SHEET, KEY]
+    alone, rivals = split_off_repeats(rows, key)
     values = ", ".join(f"`{name}`" for name in rows.columns if name not in (*key, "n_rows"))
-    merged = rows.groupBy(*key).agg(
+    merged = rivals.groupBy(*key).agg(
         F.sum("n_rows").alias("n_rows"),
         F.min_by(F.expr(f"struct({values})"), "sheet_row").alias("first"),
     )
-    return merged.select(*key, "n_rows", "first.*")
+    firsts = merged.select(*key, "n_rows", "first.*")
+    return firsts.unionByName(alone if scan is None else spread(alone, scan))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sheetfeed.operators import ordering
 from sheetfeed.operators.payloads import Envelope
 from sheetfeed.sinks.senders import dry_run
 from sheetfeed.sinks.table import Table
@@ -167,3 +168,29 @@ def test_a_watch_outlasts_a_missing_folder_and_shows_edits_and_removals(spark, t
         await_keys()
     finally:
         query.stop()
+
+
+def test_only_the_cells_of_repeated_keys_are_grouped(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    n_grouped, group = [], frame_type.groupBy
+
+    def count_and_group(rows, *keys):
+        if "cells" in rows.columns:
+            n_grouped.append(rows.count())
+        return group(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", count_and_group)
+    version = 1, "Shared Documents", "NORTH ITEMS.xlsb", at(1), at(1), False
+    rows = [(1, 900, ["7"]), (1, 901, ["7.0"]), *((1, n, [str(n)]) for n in range(3, 500))]
+    data_dir = write_tables(tmp_path, sheet_files=[version], sheet_rows=rows, **CONFIG_TABLES)
+    kept = items.stream_keep_first(spark, data_dir).select("mdm_sort", "kept_row", "n_rows")
+    assert_same_rows(kept, [(str(n), n, 3 if n == 7 else 1) for n in range(3, 500)])
+    assert sum(n_grouped) == 3
+
+
+def test_a_crowded_filter_takes_no_repeated_key_for_a_lone_one(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "FILTER_WORDS", 2)
+    rows = spark.range(1100).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    alone, others = ordering.split_off_repeats(rows, ["key"])
+    assert_same_rows(alone.union(others), rows)
+    assert set() < {row.id for row in alone.collect()} < set(range(100, 1000))
