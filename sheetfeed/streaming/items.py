@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetfeed.functions.numbers import is_positive
 from sheetfeed.operators import sheets
 from sheetfeed.operators.columns import item_values, to_named_columns
 from sheetfeed.operators.files import assign_feeds, taken_by_any
@@ -118,8 +117,8 @@ def start_item_upserts(
 
     def upsert(arrived: DataFrame, tag: str) -> None:
         archive = Archive(arrived, within_id_ranges(read_rows(), arrived), feeds)
-        offered = sheets.where_key(archive.keyed_rows("modified_at"), is_positive(F.col(KEY)))
-        target.add(to_named_columns(sheets.clean_rows(_newest_per_key(offered), feeds), feeds), tag)
+        newest = archive.newest_rows().drop("key_value")
+        target.add(to_named_columns(sheets.clean_rows(newest, feeds), feeds), tag)
 
     return start(versions.where(taken_by_any(feeds)), upsert, out_dir, poll_seconds)
 
@@ -214,7 +213,8 @@ def _hold_back_unlisted(
 
 
 def _newest_per_key(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, ["feed", KEY], [*newest_first(), "sheet_row"])
+    """A trigger writes a key only once, so sorting whole splits before the shuffle is of no use."""
+    return keep_first(rows.repartition("feed", KEY), ["feed", KEY], [*newest_first(), "sheet_row"])
 
 
 def _first_with_count(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:

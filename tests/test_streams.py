@@ -194,3 +194,21 @@ def test_a_crowded_filter_takes_no_repeated_key_for_a_lone_one(spark, monkeypatc
     alone, others = ordering.split_off_repeats(rows, ["key"])
     assert_same_rows(alone.union(others), rows)
     assert set() < {row.id for row in alone.collect()} < set(range(100, 1000))
+
+
+def test_an_upsert_sorts_only_the_cells_of_the_winning_rows(spark, tmp_path, monkeypatch):
+    n_sorted, first_rows = [], ordering.first_rows
+
+    def count_and_sort(rows, *arguments):
+        if "cells" in rows.columns:
+            n_sorted.append(rows.count())
+        return first_rows(rows, *arguments)
+
+    monkeypatch.setattr(ordering, "first_rows", count_and_sort)
+    saves = [(n, "Shared Documents", "NORTH ITEMS.xlsb", at(9 - n), at(9), False) for n in range(8)]
+    places = [(0, 3), *((file_id, n) for file_id in range(8) for n in range(3, 53))]
+    rows = [(file_id, n, [str(n)] * NORTH.min_width) for file_id, n in places]
+    data_dir = write_tables(tmp_path, sheet_files=saves, sheet_rows=rows, **CONFIG_TABLES)
+    newest = items.stream_upsert_items(spark, data_dir).select("mdm_sort", "file_id", "sheet_row")
+    assert_same_rows(newest, [(str(n), 0, n) for n in range(3, 53)])
+    assert sum(n_sorted) == 51
